@@ -1,6 +1,6 @@
 """Date and time expressions that do not depend on the time zone of the session or the machine."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,9 @@ def moment(value: datetime) -> Column:
 def month_of(day: str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
+
+
+def shift_months(month: date, months: int) -> date:
+    """The first day of the month that lies some months after a date, or before it if negative."""
+    year, index = divmod(month.year * 12 + month.month - 1 + months, 12)
+    return date(year, index + 1, 1)

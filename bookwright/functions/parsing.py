@@ -10,9 +10,9 @@ _LEADING_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ZERO_FRACTION = r"\A(-?[0-9]+)\.0+\z"
 
 
-def parse_whole_number(text: Column, data_type: T.DataType) -> Column:
-    """Digits, optionally followed by ``.0``, as a number of the given type."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(data_type)
+def parse_digits(text: Column) -> Column:
+    """The digits of a text that holds nothing else, but for an optional ``.0``."""
+    return F.nullif(F.regexp_extract(text, _WHOLE_NUMBER, 1), F.lit(""))
 
 
 def parse_decimal(text: Column, data_type: T.DecimalType) -> Column:

@@ -1,0 +1,19 @@
+"""The settings and dates of the 2024 year-end close, which jobs use unless they are given others."""
+
+from datetime import date, datetime
+
+from bookwright.settings import Settings
+
+STANDARD = Settings(home_currency="USD", as_of=date(2025, 1, 1))
+ALL_SOURCES = STANDARD.with_all_sources()
+CORRECTED = ALL_SOURCES.but(corrected=True)
+
+BOOKS_START = date(2022, 1, 1)
+YEAR_START = date(2024, 1, 1)
+HALF_YEAR_END = date(2024, 6, 30)
+THIRD_QUARTER_END = date(2024, 9, 30)
+YEAR_END = date(2024, 12, 31)
+
+# When the build before the close was made, and when the close itself was run, in UTC.
+PREVIOUS_BUILD = datetime(2024, 12, 1)
+CLOSED_AT = datetime(2025, 1, 3, 12)

@@ -29,7 +29,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     allowance = _broadcast_limit(table.sparkSession)
     for file in map(unquote, files):
-        allowance -= FileSystem(table.sparkSession, file).size(file)
+        allowance -= FileSystem(table.sparkSession.sparkContext, file).size(file)
         if allowance < 0:
             return False
     return True

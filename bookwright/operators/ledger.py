@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from bookwright import schemas
 from bookwright.functions.dates import month_of
-from bookwright.functions.keys import ACCOUNT, LEG, SERIES, surrogate_key
-from bookwright.operators.joins import look_up
+from bookwright.functions.keys import ACCOUNT, COMPANY, LEG, SERIES, surrogate_key
+from bookwright.functions.money import money
+from bookwright.operators.joins import join_null_safe, look_up, union_all
+from bookwright.operators.postings import document_type
 from bookwright.operators.running import running_totals
+from bookwright.sources.scratch import materialize
 
 # Each running balance and the amount that it accumulates.
 RUNNING_BALANCES = {"running_balance": "adjusted_amount", "running_converted_balance": "adjusted_converted_amount"}
@@ -41,7 +44,7 @@ def general_ledger(legs: DataFrame, chart: DataFrame) -> DataFrame:
     Account details are attached after the sort, which keeps the shuffled rows narrow.
     """
     signed = sign_legs(legs, chart).selectExpr(*SIGNED_LEG)
-    return describe_legs(running_totals(signed, SERIES, ledger_order(), RUNNING_BALANCES), chart)
+    return _describe(running_totals(signed, SERIES, ledger_order(), RUNNING_BALANCES), chart)
 
 
 def ledger_without_balances(legs: DataFrame, chart: DataFrame) -> DataFrame:
@@ -49,7 +52,35 @@ def ledger_without_balances(legs: DataFrame, chart: DataFrame) -> DataFrame:
     return _as_ledger(sign_legs(legs, chart)).drop(*RUNNING_BALANCES)
 
 
-def describe_legs(balanced: DataFrame, chart: DataFrame) -> DataFrame:
+def replace_documents(ledger: DataFrame, documents: DataFrame, legs: DataFrame, chart: DataFrame) -> DataFrame:
+    """A stored ledger with all legs of some documents swapped for new ones.
+
+    A series is sorted again only from the day of its first change. Its earlier rows, and all rows
+    of the other series, are carried over as they are.
+    """
+    key = ["transaction_id", COMPANY, "txn_type"]
+    replaced = documents.withColumnRenamed("txn_id", "transaction_id")
+    stored = ledger.withColumn("txn_type", document_type())
+    fresh = sign_legs(legs, chart).selectExpr(*SIGNED_LEG)
+
+    day = "coalesce(transaction_date, DATE '9999-12-31')"
+    changed = stored.join(replaced, key, "semi").selectExpr(*SIGNED_LEG).unionByName(fresh)
+    restarts = materialize(changed.groupBy(*SERIES).agg(F.expr(f"min({day}) AS restart")), "restarts")
+    stored = join_null_safe(stored, restarts, SERIES, "left")
+
+    openings = (
+        stored.where(f"{day} < restart")
+        .groupBy(*SERIES)
+        .agg(F.expr("true AS is_opening"), *(money(f"sum({name})").alias(name) for name in RUNNING_BALANCES.values()))
+    )
+    reopened = stored.where(f"{day} >= restart").join(replaced, key, "anti").selectExpr(*SIGNED_LEG)
+    tail = materialize(union_all([reopened, fresh, openings]), "reopened")
+    balanced = running_totals(tail, SERIES, [F.asc_nulls_last("is_opening"), *ledger_order()], RUNNING_BALANCES)
+    settled = stored.where(f"restart IS NULL OR {day} < restart").to(schemas.LEDGER)
+    return settled.unionByName(_describe(balanced.where("is_opening IS NULL"), chart))
+
+
+def _describe(balanced: DataFrame, chart: DataFrame) -> DataFrame:
     """Turn ``SIGNED_LEG`` rows with running balances into ledger rows."""
     return _as_ledger(look_up(balanced, chart, ACCOUNT, spread_by="transaction_id"))
 

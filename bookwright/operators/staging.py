@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.keys import DOCUMENT, LINE
@@ -66,6 +66,11 @@ class Staged:
         self.source = source
         self._tables = dict(ready or {})
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: Source | str) -> Staged:
+        """The clean tables of a source, or of a folder of raw Parquet tables."""
+        return cls(Source.of(spark, source))
+
     def table(self, name: str) -> DataFrame:
         """One whole clean table."""
         if name not in self._tables:

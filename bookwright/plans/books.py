@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,16 @@ from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
 
 
+class _once(cached_property):
+    """A cached property that reports published from several threads do not compute twice."""
+
+    def __get__(self, books: Books | None, owner: type | None = None) -> object:
+        if books is None:
+            return self
+        with books._lock:
+            return super().__get__(books, owner)
+
+
 class Books:
     """The books of any number of companies under one set of settings.
 
@@ -26,13 +37,14 @@ class Books:
         self.staged = staged
         self.settings = settings
         self._stored_legs = legs
+        self._lock = RLock()
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source | str, settings: Settings | None = None) -> Books:
         """The books in a source, or in a folder of raw Parquet tables."""
-        return cls(Staged(Source.of(spark, source)), settings or Settings())
+        return cls(Staged.open(spark, source), settings or Settings())
 
-    @cached_property
+    @_once
     def chart(self) -> DataFrame:
         """Every live account with its class, statement, normal side and parent."""
         return accounts.classify_accounts(self.staged.table("accounts"))
@@ -42,30 +54,31 @@ class Books:
         """The debit and credit legs of all enabled documents."""
         return self._posted if self._stored_legs is None else self._stored_legs
 
-    @cached_property
+    @_once
     def activity(self) -> DataFrame:
         """Turnover and net change per account and class, for the months that have legs."""
         return periods.monthly_activity(self._turnover, self.chart)
 
-    @cached_property
+    @_once
     def calendar(self) -> periods.Calendar:
         """The months from the first leg of any company to the last."""
         return periods.Calendar.spanning(self._turnover)
 
-    @cached_property
+    @_once
     def retained_earnings(self) -> DataFrame:
         """The monthly net income adjustment of each company."""
         return periods.retained_earnings(self.activity, self.calendar, self.settings.corrected)
 
-    @cached_property
+    @_once
     def balances(self) -> DataFrame:
         """The balances of every account and class in every month, retained earnings included."""
         return periods.account_balances(self.activity, self.calendar).unionByName(self.retained_earnings)
 
     def store_legs(self) -> DataFrame:
         """Post now, so that everything asked for afterwards reads the stored legs."""
-        if self._stored_legs is None:
-            self._stored_legs = materialize(self._posted, "legs")
+        with self._lock:
+            if self._stored_legs is None:
+                self._stored_legs = materialize(self._posted, "legs")
         return self._stored_legs
 
     def ledger_rows(self) -> DataFrame:
@@ -100,6 +113,14 @@ class Books:
             raise ValueError("The payables and receivables report needs bills, invoices and their payments")
         return settlement.payables_receivables(self.staged, self.settings)
 
+    def expense_lines(self) -> DataFrame:
+        """The expense half of ``expenses_sales_report``, without party names."""
+        return document_lines.reported_lines(self.staged, self.chart, self.settings, sales=False)
+
+    def sales_lines(self) -> DataFrame:
+        """The sales half of ``expenses_sales_report``, without party names."""
+        return document_lines.reported_lines(self.staged, self.chart, self.settings, expenses=False)
+
     def expenses_sales_report(self) -> DataFrame:
         """Expense and sales lines with account and party names."""
         return document_lines.expenses_sales(self.staged, self.chart, self.settings)
@@ -110,10 +131,10 @@ class Books:
         needed = [*settlement.PAID_BY, *settlement.PAID_BY.values()]
         return self.settings.enabled(*needed) == needed
 
-    @cached_property
+    @_once
     def _posted(self) -> DataFrame:
         return postings.post(self.staged, self.settings)
 
-    @cached_property
+    @_once
     def _turnover(self) -> DataFrame:
         return materialize(periods.monthly_turnover(self.legs), "turnover")

@@ -1,14 +1,14 @@
 """The few file operations that DataFrames lack, on any file system that the cluster can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 
 class FileSystem:
     """The Hadoop file system that serves a location."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, context: SparkContext, location: str) -> None:
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def size(self, path: str) -> int:
         """The length of a file in bytes."""

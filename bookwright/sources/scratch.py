@@ -4,6 +4,7 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.sources.files import FileSystem
@@ -11,7 +12,7 @@ from bookwright.sources.files import FileSystem
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet. What is written there is removed when the application ends."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -35,7 +36,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
+def _application_folder(context: SparkContext, shared: str) -> str:
     folder = f"{shared}/bookwright-{uuid4().hex}"
-    FileSystem(spark, shared).create_temporary_folder(folder)
+    FileSystem(context, shared).create_temporary_folder(folder)
     return folder

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bookwright.parallel import run_together
 from bookwright.sources.files import FileSystem
 from bookwright.sources.scratch import scratch_folder
 
@@ -40,7 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else scratch_folder(spark, "warehouse")
-        self._files = FileSystem(spark, self.root)
+        self._files = FileSystem(spark.sparkContext, self.root)
 
     def section(self, name: str) -> Warehouse:
         """A separate set of tables in a subfolder."""
@@ -55,6 +57,10 @@ class Warehouse:
         """
         return self._publish(name, rows, self.snapshot(name), [], partition_by, notes)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several independent tables side by side. Each is committed by itself."""
+        return run_together(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
+
     def append(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Add rows to an unpartitioned table, all or none of them, and return the whole table."""
         current = self.snapshot(name)
@@ -66,6 +72,11 @@ class Warehouse:
         """A table as last published, or in an earlier version."""
         return self._open(name, self._published(name, version))
 
+    def read_last_written(self, name: str) -> DataFrame:
+        """Only the rows that a table's latest ``append`` or ``replace`` wrote."""
+        current = self._published(name)
+        return self._open(name, replace(current, folders=current.folders[-1:]))
+
     def snapshot(self, name: str, version: int | None = None) -> Snapshot | None:
         """The manifest of a table, or None if it was never published."""
         version = version or self._latest_version(name)
