@@ -2,7 +2,8 @@
 
 from bookwright.plans.books import Books
 from bookwright.settings import AccountNames, Settings
+from bookwright.sources.entity_tables import EntityTables
 from bookwright.sources.source import Source
 from bookwright.sources.warehouse import Warehouse
 
-__all__ = ["AccountNames", "Books", "Settings", "Source", "Warehouse"]
+__all__ = ["AccountNames", "Books", "EntityTables", "Settings", "Source", "Warehouse"]

@@ -23,7 +23,7 @@ def settlement_clusters(staged: Staged) -> DataFrame:
     edges = (
         union_all(
             rows.selectExpr(COMPANY, node, "concat(linked_id, ':', linked_type) AS neighbour")
-            for rows in (staged.table("txn_links"), staged.lines(*PAID_BY.values()))
+            for rows in (staged.table("txn_links"), staged.payment_lines(*PAID_BY.values()))
         )
         .where("node <> neighbour")
         .selectExpr(COMPANY, "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")

@@ -1,12 +1,18 @@
-"""Jobs that load hand-made CSV files into a warehouse."""
+"""Jobs that bring data of other shapes into a warehouse: entity tables, exports and rule files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bookwright.functions.keys import COMPANY
 from bookwright.functions.types import DATE, FLAG, INT, MONEY, RATE, TEXT, schema
+from bookwright.jobs.close import ALL_SOURCES
 from bookwright.operators.joins import union_all
 from bookwright.operators.report_rules import audit_rules
 from bookwright.operators.staging import drop_deleted
+from bookwright.settings import Settings
+from bookwright.sources.entity_layout import entities_in_use
+from bookwright.sources.entity_tables import EntityTables
 from bookwright.sources.exports import read_company_exports
 from bookwright.sources.rule_files import read_rule_file
 from bookwright.sources.warehouse import Warehouse
@@ -22,6 +28,14 @@ INVOICE_EXPORT = schema(
 )
 
 
+def stage_entity_tables(tables: EntityTables, output: str | None = None, settings: Settings = ALL_SOURCES) -> DataFrame:
+    """Publish each enabled entity of all companies as one clean table, and count its rows per company."""
+    staged = {entity: tables.staged(entity) for entity in entities_in_use(settings)}
+    published = Warehouse(tables.spark, output).section("entities").replace_all(staged)
+    rows = union_all(rows.selectExpr(f"'{entity}' AS entity", COMPANY) for entity, rows in published.items())
+    return rows.groupBy("entity", COMPANY).agg(F.expr("count(*) AS staged_rows"))
+
+
 def union_company_exports(
     spark: SparkSession,
     folder: str,

@@ -47,17 +47,15 @@ def forecast_receipts(monthly: DataFrame, start: date, months: int) -> DataFrame
     past = monthly.where(F.col(MONTH) < start)
     index = _market_index(past.where(F.col(MONTH) >= history.first))
 
-    # Older months collapse into one undated row, which shows that the company existed all along.
-    recent = past.groupBy(COMPANY, F.when(F.col(MONTH) >= history.first, F.col(MONTH)).alias(MONTH)).agg(
-        total("amount").alias("amount"), F.min(MONTH).alias("since")
-    )
+    # Older months become undated rows, which keep a company that has since gone quiet in the forecast.
+    recent = past.withColumns({MONTH: F.when(F.col(MONTH) >= history.first, F.col(MONTH)), "traded": F.lit(1)})
     levels = (
-        fill_months(recent, [COMPANY], history, {"to_date": "amount"})
+        fill_months(recent, [COMPANY], history, {"amount_to_date": "amount", "months_traded": "traded"})
         .withColumn("multiple", F.try_divide("amount", F.try_element_at(_by_month(index), F.col(MONTH))))
         .groupBy(COMPANY)
         .agg(
             F.expr(f"double(sum(amount) FILTER (WHERE period_index > {_HISTORY_MONTHS - 12})) / 12 AS baseline_amount"),
-            F.expr(f"greatest(median(multiple) FILTER (WHERE {MONTH} >= since), 0D) AS level"),
+            F.expr("greatest(median(multiple) FILTER (WHERE months_traded > 0), 0D) AS level"),
         )
     )
     return (

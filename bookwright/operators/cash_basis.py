@@ -20,7 +20,7 @@ def cash_basis_legs(legs: DataFrame, staged: Staged) -> DataFrame:
     A month recognises the same share of all of a document's legs, its receivable or payable leg
     included, so the books balance as before. That leg then cancels the payment's own, and only
     unapplied money remains on the control accounts. Unpaid documents are not recognised at all.
-    The result has the columns that ``monthly_turnover`` needs. ``legs`` is read twice.
+    The result has the columns that ``monthly_activity`` needs. ``legs`` is read twice.
     """
     place = [*SERIES, "transaction_type"]
     typed = legs.withColumns({"txn_type": document_type(), "txn_id": F.col("transaction_id")})
@@ -45,7 +45,7 @@ def settled_shares(staged: Staged) -> DataFrame:
     settles = " OR ".join(f"(linked_type = '{debt}' AND txn_type = '{paid}')" for debt, paid in SETTLED_BY.items())
     payments = staged.documents(*payment_types).where("transaction_date IS NOT NULL")
     monthly = (
-        staged.lines(*payment_types)
+        staged.payment_lines(*payment_types)
         .where(settles)
         .join(payments.select(*DOCUMENT, month_of("transaction_date").alias("month")), DOCUMENT)
         .groupBy(F.expr("linked_id AS txn_id"), COMPANY, F.expr("linked_type AS txn_type"), "month")

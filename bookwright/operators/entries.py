@@ -17,7 +17,11 @@ from bookwright.settings import Settings
 TAGS = ("class_id", "customer_id", "vendor_id", "department_id")
 
 # What an entry may add to its document key, line index, amount and account.
-_OPTIONAL_COLUMNS = {**dict.fromkeys((*TAGS, "side", "label"), "STRING"), "is_tax": "BOOLEAN", "classless": "BOOLEAN"}
+_OPTIONAL_COLUMNS = {
+    **dict.fromkeys((*TAGS, "side", "label", "bundle_id"), "STRING"),
+    **dict.fromkeys(("is_tax", "classless"), "BOOLEAN"),
+}
+_INVOICE_COLUMNS = ("detail_type", "bundle_id", "discount_account_id")
 
 
 class Entries:
@@ -29,11 +33,7 @@ class Entries:
 
     def of(self, line_types: Sequence[str], tax_types: Sequence[str]) -> DataFrame:
         """Entries for the lines of some document types and the tax lines of some, in one shape."""
-        parts = []
-        if "invoice" in line_types:
-            parts.append(self._invoice_lines())
-        if coded := [txn_type for txn_type in line_types if txn_type in LINE_CODINGS]:
-            parts.append(self._coded_lines(coded))
+        parts = [self._lines(line_types)] if line_types else []
         if "purchase" in tax_types:
             parts.append(self._purchase_tax())
         if owed := [txn_type for txn_type in tax_types if txn_type != "purchase"]:
@@ -46,96 +46,82 @@ class Entries:
     def _items(self) -> DataFrame:
         return accounts.item_accounts(self._staged.table("products"))
 
-    def _with_item_accounts(self, lines: DataFrame, item: Column) -> DataFrame:
-        items = self._items.withColumnRenamed("item_id", "line_item_id")
-        return look_up(lines.withColumn("line_item_id", item), items, ["line_item_id", COMPANY], spread_by="txn_id")
-
-    def _coded_lines(self, txn_types: Sequence[str]) -> DataFrame:
+    def _lines(self, txn_types: Sequence[str]) -> DataFrame:
         def coded(attribute: str) -> Column:
             return by_type({txn_type: getattr(LINE_CODINGS[txn_type], attribute) for txn_type in txn_types})
 
-        lines = self._staged.lines(*txn_types).where(coded("posts_if"))
-        if any(LINE_CODINGS[txn_type].item for txn_type in txn_types):
-            lines = self._with_item_accounts(lines, coded("item"))
-        return lines.select(*LINE, *(coded(name).alias(name) for name in ("amount", "account_id", "side", *TAGS)))
-
-    def _invoice_lines(self) -> DataFrame:
-        """Sales credit revenue, discounts debit it, and subtotals and lines without any account are dropped."""
-        lines = self._with_item_accounts(self._staged.lines("invoice"), F.coalesce("sales_item_item_id", "item_id"))
-        lines = lines.selectExpr(
-            *LINE,
-            "amount",
-            "detail_type",
-            "bundle_id",
-            "discount_account_id",
-            "coalesce(sales_item_class_id, discount_class_id) AS class_id",
-            "coalesce(account_id, sales_item_account_id, parent_income_account_id, income_account_id) AS sold_to",
-            "coalesce(account_id, sales_item_account_id, income_account_id) AS account_id",
-        )
-        # Without bundles, a parent item's account marks a line as a sale but does not receive it.
+        columns = [coded(name).alias(name) for name in ("amount", "item_id", "account_id", "side", *TAGS, "posts_if")]
+        if "invoice" in txn_types:
+            columns += [by_type({"invoice": name}).alias(name) for name in _INVOICE_COLUMNS]
+        lines = self._staged.line_values(txn_types, *columns).where("posts_if")
+
+        if any(LINE_CODINGS[txn_type].item_id for txn_type in txn_types):
+            lines = look_up(lines, self._items, ["item_id", COMPANY], spread_by="txn_id")
+        lines = lines.withColumn("item_account_id", coded("item_account_id"))
+        if "invoice" in txn_types:
+            return self._apply_invoice_rules(lines)
+        return lines.selectExpr(*LINE, "amount", "coalesce(account_id, item_account_id) AS account_id", "side", *TAGS)
+
+    def _apply_invoice_rules(self, lines: DataFrame) -> DataFrame:
+        """Drop invoices' subtotals and lines without any account, and turn their discounts around.
+
+        A parent item's income account always marks a line as a sale, but receives it only in books
+        with bundles. Lines of other documents pass through.
+        """
+        parent = "IF(txn_type = 'invoice', parent_income_account_id, NULL)"
         if self._settings.bundles:
-            lines = self._expand_bundles(lines).selectExpr("*", "sold_to AS account_id")
-        kind = """coalesce(detail_type, CASE WHEN sold_to IS NOT NULL THEN 'SalesItemLineDetail'
-                                             WHEN discount_account_id IS NOT NULL THEN 'DiscountLineDetail'
-                                             ELSE 'NoAccountMapping' END) AS kind"""
+            lines = self._expand_bundles(lines)
+            account = f"coalesce(part_account_id, account_id, {parent}, item_account_id, bundle_account_id)"
+        else:
+            account = "coalesce(account_id, item_account_id)"
+        kind = f"""CASE WHEN detail_type IS NOT NULL THEN detail_type
+                        WHEN txn_type <> 'invoice' OR coalesce({account}, {parent}) IS NOT NULL THEN 'ordinary'
+                        WHEN discount_account_id IS NOT NULL THEN 'DiscountLineDetail' END"""
         return (
-            lines.selectExpr("*", kind)
+            lines.selectExpr("*", f"{kind} AS kind")
             .where("kind NOT IN ('SubTotalLineDetail', 'NoAccountMapping')")
             .selectExpr(
                 *LINE,
                 "amount",
-                "class_id",
-                "coalesce(account_id, discount_account_id) AS account_id",
-                f"IF(kind = 'DiscountLineDetail', '{DEBIT}', NULL) AS side",
+                *TAGS,
+                f"coalesce({account}, discount_account_id) AS account_id",
+                f"IF(kind = 'DiscountLineDetail', '{DEBIT}', side) AS side",
                 f"IF(kind = 'DiscountLineDetail', '{INVOICE_DISCOUNT_LABEL}', NULL) AS label",
-                *(["bundle_id IS NOT NULL AS is_bundle"] if self._settings.bundles else []),
+                *(["bundle_id"] if self._settings.bundles else []),
             )
         )
 
     def _expand_bundles(self, lines: DataFrame) -> DataFrame:
-        """One row per line and component, with the component's values in place of the line's.
+        """One row per line, bundle account and component, with the component's values in place of the line's.
 
         Uncorrected books pair every line of an invoice with each of the invoice's components.
-        Corrected ones pair a line with its own components only.
+        Corrected ones pair a line with its own components only, and give a bundle one account.
         """
+        bundle = ["bundle_id", COMPANY]
+        holder = LINE if self._settings.corrected else DOCUMENT
+        bundles = accounts.bundle_income_accounts(
+            self._staged.table("bundle_items"), self._items, self._staged.table("accounts"), self._settings.names
+        ).withColumnRenamed("account_id", "bundle_account_id")
+        if self._settings.corrected:
+            bundles = first_per_group(bundles, bundle, *id_order("bundle_account_id"))
+        overridden = ("line_index", "amount", "class_id")
         components = self._staged.table("bundle_lines").selectExpr(
             "txn_id",
             COMPANY,
-            "invoice_line_index AS line_index",
-            "line_index AS part_index",
-            "amount AS part_amount",
-            "account_id AS part_account_id",
-            "class_id AS part_class_id",
-        )
-        lines = self._with_bundle_accounts(lines)
-        if self._settings.corrected:
-            lines = look_up(lines, components, ["txn_id", COMPANY, "line_index"])
-        else:
-            lines = look_up(lines, components.drop("line_index"), ["txn_id", COMPANY])
-        return lines.selectExpr(
-            *DOCUMENT,
-            "detail_type",
-            "bundle_id",
-            "discount_account_id",
-            "coalesce(part_index, line_index) AS line_index",
-            "coalesce(part_amount, amount) AS amount",
-            "coalesce(part_class_id, class_id) AS class_id",
-            "coalesce(part_account_id, sold_to, bundle_account_id) AS sold_to",
+            "'invoice' AS txn_type",
+            *(["invoice_line_index AS line_index"] if self._settings.corrected else []),
+            *(f"{name} AS part_{name}" for name in (*overridden, "account_id")),
         )
 
-    def _with_bundle_accounts(self, lines: DataFrame) -> DataFrame:
-        key = ["bundle_id", COMPANY]
-        bundles = accounts.bundle_income_accounts(
-            self._staged.table("bundle_items"), self._items, self._staged.table("accounts"), self._settings.names
-        )
-        if self._settings.corrected:
-            bundles = first_per_group(bundles, key, *id_order("account_id"))
-        bundles = bundles.withColumnRenamed("account_id", "bundle_account_id")
-        if fits_broadcast(bundles):
-            return lines.join(F.broadcast(bundles), key, "left")
-        # Few lines sell a bundle, so the others are kept out of this shuffle.
-        sold = lines.where("bundle_id IS NOT NULL").join(bundles, key, "left")
-        return union_all([sold, lines.where("bundle_id IS NULL")])
+        if fits_broadcast(bundles) and fits_broadcast(components):
+            lines = lines.join(F.broadcast(bundles), bundle, "left").join(F.broadcast(components), holder, "left")
+        else:
+            # Only the lines that can match are shuffled. The filters reach the scans, so none is cleaned twice.
+            invoices = lines.where("txn_type = 'invoice'")
+            sold_as_bundle = invoices.where("bundle_id IS NOT NULL").join(bundles, bundle, "left")
+            invoices = union_all([sold_as_bundle, invoices.where("bundle_id IS NULL")])
+            lines = union_all([look_up(invoices, components, holder), lines.where("txn_type <> 'invoice'")])
+        return lines.withColumns({name: F.expr(f"coalesce(part_{name}, {name})") for name in overridden})
 
     def _tax_lines(self, *txn_types: str) -> DataFrame:
         return self._staged.tax_lines(*txn_types).selectExpr(
@@ -161,7 +147,7 @@ class Entries:
 
     def _purchase_tax(self) -> DataFrame:
         """Tax paid is part of the cost: it goes to each line's account, or in corrected books to the first's."""
-        lines = self._coded_lines(["purchase"])
+        lines = self._lines(["purchase"])
         if self._settings.corrected:
             lines = first_per_group(lines, DOCUMENT, "line_index")
         coding = lines.selectExpr(*DOCUMENT, "account_id", "class_id")

@@ -19,13 +19,13 @@ RUNNING_BALANCES = {"running_balance": "adjusted_amount", "running_converted_bal
 SIGNED_LEG = [*(name for name in schemas.POSTING.names if name != "converted_amount"), *RUNNING_BALANCES.values()]
 
 
-def sign_legs(legs: DataFrame, chart: DataFrame) -> DataFrame:
+def sign_legs(legs: DataFrame, chart: DataFrame, spread_by: str | None = "transaction_id") -> DataFrame:
     """Attach the chart, and sign amounts so that they are positive on their account's normal side.
 
     A leg without a side, or on an account that the chart lacks, stays and is negated.
     """
     on_normal_side = "transaction_type = account_transaction_type"
-    return look_up(legs, chart, ACCOUNT, spread_by="transaction_id").selectExpr(
+    return look_up(legs, chart, ACCOUNT, spread_by).selectExpr(
         "*",
         f"IF({on_normal_side}, amount, -amount) AS adjusted_amount",
         f"IF({on_normal_side}, converted_amount, -converted_amount) AS adjusted_converted_amount",

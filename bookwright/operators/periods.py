@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from bookwright import schemas
 from bookwright.functions.dates import month_of
 from bookwright.functions.keys import ACCOUNT, COMPANY, SERIES
-from bookwright.functions.money import money, total
+from bookwright.functions.money import total
 from bookwright.functions.types import INT, columns_of, schema
 from bookwright.operators.joins import look_up, shuffle_partitions
+from bookwright.operators.ledger import sign_legs
 
 MONTH = "period_first_day"
 
@@ -66,86 +67,83 @@ class Calendar:
         return cls(*monthly.selectExpr(f"min({MONTH})", f"max({MONTH})").first())
 
 
-def monthly_turnover(legs: DataFrame) -> DataFrame:
-    """Legs counted and summed by side, per account, class and month. Undated legs form a null month."""
-    sides = {
-        "debit": "transaction_type = 'debit'",
-        "credit": "transaction_type = 'credit'",
-        "sideless": "(transaction_type IN ('debit', 'credit')) IS NOT TRUE",
-    }
-    return legs.groupBy(*SERIES, month_of("transaction_date").alias(MONTH)).agg(
-        F.expr("count(*) AS legs"),
-        *(
-            total(amount, where=condition).alias(f"{side}_{amount}")
-            for amount in ("amount", "converted_amount")
-            for side, condition in sides.items()
-        ),
-    )
-
+def monthly_activity(legs: DataFrame, chart: DataFrame) -> DataFrame:
+    """The ``legs``, their ``amount`` and the signed net change per account, class, month and side.
 
-def monthly_activity(turnover: DataFrame, chart: DataFrame) -> DataFrame:
-    """Turnover with the chart's columns and the net change, positive on the account's normal side."""
+    Undated legs form a null month. Only the sums meet the chart, not the single legs.
+    """
+    turnover = legs.groupBy(*SERIES, month_of("transaction_date").alias(MONTH), "transaction_type").agg(
+        F.expr("count(*) AS legs"), *(total(amount).alias(amount) for amount in ("amount", "converted_amount"))
+    )
+    return sign_legs(turnover, chart, spread_by=None).selectExpr(
+        *SERIES,
+        MONTH,
+        "transaction_type",
+        "account_class",
+        "legs",
+        "amount",
+        f"adjusted_amount AS {PLAIN.change}",
+        f"adjusted_converted_amount AS {CONVERTED.change}",
+    )
 
-    def net(amount: str) -> str:
-        return f"""IF(account_transaction_type = 'debit', debit_{amount}, -debit_{amount})
-                 + IF(account_transaction_type = 'credit', credit_{amount}, -credit_{amount})
-                 - sideless_{amount}"""
 
-    changes = {PLAIN.change: money(net("amount")), CONVERTED.change: money(net("converted_amount"))}
-    return look_up(turnover, chart, ACCOUNT).withColumns(changes)
+def activity_summary(activity: DataFrame) -> DataFrame:
+    """``monthly_activity`` with the sides next to each other, in one row per account, class and month."""
+    return activity.groupBy(COMPANY, "account_id", "class_id", MONTH).agg(
+        F.expr("sum(legs) AS legs"),
+        *(total("amount", f"transaction_type = '{side}'").alias(f"{side}_amount") for side in ("debit", "credit")),
+        *(total(m.change).alias(m.change) for m in MEASURES),
+    )
 
 
 def fill_months(monthly: DataFrame, keys: Sequence[str], calendar: Calendar, balances: dict[str, str]) -> DataFrame:
-    """Give each group one row for every month of a calendar, and accumulate its changes.
+    """Give each group one row for every month of a calendar, with its changes summed and accumulated.
 
-    ``monthly`` has at most one row per group and month, all within the calendar. A row with a null
-    month only makes its group exist. ``balances`` maps each new cumulative column to the column of
-    changes behind it, which is 0 in added months. ``period_index`` numbers the months from 1.
+    ``monthly`` has a few rows per group and month, all within the calendar. A row with a null month
+    only makes its group exist. ``balances`` maps each new cumulative column to the column of changes
+    behind it, which is 0 in added months. ``period_index`` numbers the months from 1.
 
     Each row is stretched over the quiet months that follow it, so no calendar is joined.
     """
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(MONTH))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A fixed number of partitions, or Spark would merge them by their size before the rows multiply.
-    spans = monthly.repartition(shuffle_partitions(monthly.sparkSession), *keys).withColumns(
-        {
-            "_first": F.lit(calendar.first).cast("date"),
-            "_last": F.lit(calendar.last).cast("date"),
-            "_position": F.row_number().over(in_order),
-            "_next": F.lead(MONTH).over(in_order),
-            **{
-                name: F.expr(f"sum(IF({MONTH} IS NULL, 0, {change}))").over(so_far) for name, change in balances.items()
-            },
-        }
-    )
-    values = {
-        **{change: F.expr(f"IF(_month = {MONTH}, {change}, 0)") for change in balances.values()},
-        **{name: F.expr(f"IF(_month >= {MONTH}, {name}, 0)") for name in balances},
-        MONTH: F.col("_month"),
-        "period_index": F.expr("12 * (year(_month) - year(_first)) + month(_month) - month(_first) + 1"),
-    }
-    start, stop = f"IF(_position = 1, _first, {MONTH})", "coalesce(add_months(_next, -1), _last)"
+    first, last = (f"DATE '{month}'" if month else "CAST(NULL AS DATE)" for month in (calendar.first, calendar.last))
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY position NULLS FIRST"
     return (
-        spans.selectExpr("*", f"explode(IF({start} <= {stop}, sequence({start}, {stop}, INTERVAL 1 MONTH), NULL)) _month")
-        .withColumns(values)
-        .drop("_first", "_last", "_position", "_next", "_month")
+        # A fixed number of partitions, or Spark would merge them by their size before the rows multiply.
+        monthly.repartition(shuffle_partitions(monthly.sparkSession), *keys)
+        .groupBy(*keys, F.expr(f"int(months_between({MONTH}, {first})) + 1 AS position"))
+        .agg(*(F.expr(f"sum(IF({MONTH} IS NULL, 0, {change})) AS {change}") for change in balances.values()))
+        .selectExpr(
+            "*",
+            f"IF(row_number() OVER ({in_order}) = 1, 1, position) AS start",
+            f"coalesce(lead(position) OVER ({in_order}) - 1, int(months_between({last}, {first})) + 1) AS stop",
+            *(f"sum({change}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) {name}" for name, change in balances.items()),
+        )
+        .where("start <= stop")
+        .selectExpr("*", "explode(sequence(start, stop)) AS period_index")
+        .selectExpr(
+            *keys,
+            "period_index",
+            f"add_months({first}, period_index - 1) AS {MONTH}",
+            *(f"IF(period_index = position, {change}, 0) AS {change}" for change in balances.values()),
+            *(f"IF(period_index >= position, {name}, 0) AS {name}" for name in balances),
+        )
     )
 
 
-def account_balances(activity: DataFrame, calendar: Calendar) -> DataFrame:
+def account_balances(activity: DataFrame, chart: DataFrame, calendar: Calendar) -> DataFrame:
     """Beginning balance, net change and ending balance of each account and class in every month.
 
     Only balance sheet accounts carry balances; those of the others are 0. Legs without an account
     leave a series of zeros.
     """
-    known = activity.withColumns({m.change: F.expr(f"IF(account_id IS NULL, 0, {m.change})") for m in MEASURES})
     carries = "financial_statement_helper = 'balance_sheet'"
-    balances = {
+    amounts = {
+        **{m.change: F.expr(f"IF(account_id IS NULL, 0, {m.change})") for m in MEASURES},
         **{m.ending: F.expr(f"IF({carries}, {m.ending}, 0)") for m in MEASURES},
         **{m.beginning: F.expr(f"IF({carries}, {m.ending} - {m.change}, 0)") for m in MEASURES},
     }
-    dense = fill_months(known, SERIES, calendar, {m.ending: m.change for m in MEASURES})
-    return _as_balances(dense.withColumns(balances))
+    dense = fill_months(activity, SERIES, calendar, {m.ending: m.change for m in MEASURES})
+    return _as_balances(look_up(dense, chart, ACCOUNT).withColumns(amounts))
 
 
 def retained_earnings(activity: DataFrame, calendar: Calendar, corrected: bool) -> DataFrame:
@@ -154,7 +152,7 @@ def retained_earnings(activity: DataFrame, calendar: Calendar, corrected: bool)
     income = activity.groupBy(COMPANY, MONTH).agg(*(total(f"{sign} * {m.change}").alias(m.change) for m in MEASURES))
     dense = fill_months(income, [COMPANY], calendar, {m.ending: m.change for m in MEASURES})
     if corrected:
-        dense = dense.withColumns({m.beginning: F.expr(f"{m.ending} - {m.change}") for m in MEASURES})
+        dense = dense.selectExpr("*", *(f"{m.ending} - {m.change} AS {m.beginning}" for m in MEASURES))
     else:
         dense = _run_on_between_companies(dense)
     return _as_balances(dense.withColumns({name: F.lit(value) for name, value in NET_INCOME_ACCOUNT.items()}))
@@ -167,13 +165,16 @@ def _run_on_between_companies(earnings: DataFrame) -> DataFrame:
     every month, so each month works out the carried totals by itself from one row per company.
     """
     earlier = f"PARTITION BY {MONTH} ORDER BY {COMPANY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = earnings.selectExpr(
-        "*", *(f"sum({m.change}) OVER (PARTITION BY {COMPANY}) AS final_{m.ending}" for m in MEASURES)
-    ).selectExpr("*", *(f"sum(final_{m.ending}) OVER ({earlier}) AS carried_{m.ending}" for m in MEASURES))
-    endings = {m.ending: F.expr(f"{m.ending} + coalesce(CAST(carried_{m.ending} AS DECIMAL(29, 4)), 0)") for m in MEASURES}
+    finals = (f"sum({m.change}) OVER (PARTITION BY {COMPANY}) AS final_{m.ending}" for m in MEASURES)
+    carried = (f"sum(final_{m.ending}) OVER ({earlier}) AS carried_{m.ending}" for m in MEASURES)
     is_very_first = f"period_index = 1 AND carried_{PLAIN.ending} IS NULL"
     beginning = F.expr(f"IF({is_very_first}, NULL, {PLAIN.ending} - {PLAIN.change})")
-    return carried.withColumns(endings).withColumns({m.beginning: beginning for m in MEASURES})
+    return (
+        earnings.selectExpr("*", *finals)
+        .selectExpr("*", *carried)
+        .withColumns({m.ending: F.expr(f"{m.ending} + coalesce(carried_{m.ending}, 0)") for m in MEASURES})
+        .withColumns({m.beginning: beginning for m in MEASURES})
+    )
 
 
 def _as_balances(rows: DataFrame) -> DataFrame:

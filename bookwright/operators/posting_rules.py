@@ -17,10 +17,11 @@ Choice = tuple[str, ...]
 
 @dataclass(frozen=True)
 class LineCoding:
-    """What a line contributes. It sees its own columns and the accounts of its ``item``."""
+    """What a line contributes. Without an ``account_id`` of its own, it takes one of its item's accounts."""
 
     account_id: Choice
-    item: Choice = ()
+    item_account_id: Choice = ()
+    item_id: Choice = ()
     class_id: Choice = ()
     customer_id: Choice = ()
     vendor_id: Choice = ()
@@ -95,34 +96,35 @@ INVOICE_DISCOUNT_LABEL = "invoice discount"
 # Documents that post their total; their lines only say what they settle.
 TOTAL_TYPES = ("bill_payment", "credit_card_payment", "payment", "transfer")
 
-_BOUGHT = dict(item=("item_expense_item_id",), class_id=("item_expense_class_id", "account_expense_class_id"))
+_EXPENSE_ACCOUNT = ("account_expense_account_id",)
+_BOUGHT = dict(item_id=("item_expense_item_id",), class_id=("item_expense_class_id", "account_expense_class_id"))
 _BOUGHT_FOR = ("account_expense_customer_id", "item_expense_customer_id")
+_SALE_CLASS = ("sales_item_class_id", "discount_class_id")
 _SOLD = dict(
-    item=("sales_item_item_id",),
-    class_id=("sales_item_class_id", "discount_class_id"),
+    item_id=("sales_item_item_id",),
+    class_id=_SALE_CLASS,
     posts_if="coalesce(discount_account_id, sales_item_account_id, sales_item_item_id) IS NOT NULL",
 )
-_RECEIPT_ACCOUNT = ("discount_account_id", "sales_item_account_id", "parent_income_account_id", "income_account_id")
+_RECEIPT_ACCOUNT = ("discount_account_id", "sales_item_account_id")
+_ITEM_INCOME = ("parent_income_account_id", "income_account_id")
 
-# Invoice lines are not here: discounts and bundles need more than a choice of columns.
 LINE_CODINGS = {
     "bill": LineCoding(
-        (
-            "account_expense_account_id",
-            "asset_account_id",
-            "expense_account_id",
-            "parent_expense_account_id",
-            "parent_income_account_id",
-            "income_account_id",
-        ),
+        _EXPENSE_ACCOUNT,
+        ("asset_account_id", "expense_account_id", "parent_expense_account_id", *_ITEM_INCOME),
         customer_id=_BOUGHT_FOR,
         **_BOUGHT,
     ),
     "credit_memo": LineCoding(
-        ("sales_item_account_id", "income_account_id", "expense_account_id"), amount="-amount", **_SOLD
+        ("sales_item_account_id",), ("income_account_id", "expense_account_id"), amount="-amount", **_SOLD
     ),
-    "deposit": LineCoding(
-        ("deposit_account_id",), class_id=("deposit_class_id",), customer_id=("deposit_customer_id",)
+    "deposit": LineCoding(("deposit_account_id",), class_id=("deposit_class_id",), customer_id=("deposit_customer_id",)),
+    # Discounts and bundles need more than a choice of columns, and are dealt with in ``Entries``.
+    "invoice": LineCoding(
+        ("account_id", "sales_item_account_id"),
+        ("income_account_id",),
+        item_id=("sales_item_item_id", "item_id"),
+        class_id=_SALE_CLASS,
     ),
     "journal_entry": LineCoding(
         ("account_id",),
@@ -133,14 +135,12 @@ LINE_CODINGS = {
         side=("lower(posting_type)",),
         posts_if="amount IS NOT NULL",
     ),
-    "purchase": LineCoding(
-        ("account_expense_account_id", "parent_expense_account_id", "expense_account_id"), **_BOUGHT
+    "purchase": LineCoding(_EXPENSE_ACCOUNT, ("parent_expense_account_id", "expense_account_id"), **_BOUGHT),
+    "refund_receipt": LineCoding(_RECEIPT_ACCOUNT, _ITEM_INCOME, **_SOLD),
+    "sales_receipt": LineCoding(
+        _RECEIPT_ACCOUNT, _ITEM_INCOME, amount="IF(discount_account_id IS NULL, amount, -amount)", **_SOLD
     ),
-    "refund_receipt": LineCoding(_RECEIPT_ACCOUNT, **_SOLD),
-    "sales_receipt": LineCoding(_RECEIPT_ACCOUNT, amount="IF(discount_account_id IS NULL, amount, -amount)", **_SOLD),
     "vendor_credit": LineCoding(
-        ("account_expense_account_id", "parent_income_account_id", "income_account_id", "expense_account_id"),
-        customer_id=_BOUGHT_FOR,
-        **_BOUGHT,
+        _EXPENSE_ACCOUNT, (*_ITEM_INCOME, "expense_account_id"), customer_id=_BOUGHT_FOR, **_BOUGHT
     ),
 }

@@ -121,8 +121,7 @@ def _complete(entries: DataFrame) -> DataFrame:
     """Fill what entries leave open from their headers. A bundle on an invoice of total 0 is free."""
     filled = {name: F.expr(f"coalesce({name}, header_{name})") for name in ("account_id", "side", "label", *TAGS)}
     filled["class_id"] = F.expr("coalesce(class_id, IF(classless, NULL, header_class_id))")
-    if "is_bundle" in entries.columns:
-        filled["amount"] = F.expr("IF(is_bundle AND total_amount = 0, total_amount, amount)")
+    filled["amount"] = F.expr("IF(bundle_id IS NOT NULL AND total_amount = 0, total_amount, amount)")
     return entries.withColumns(filled)
 
 

@@ -44,7 +44,7 @@ def payment_links(links: DataFrame, txn_types: Sequence[str] = tuple(PAID_BY)) -
 
 def live_applications(staged: Staged, *txn_types: str) -> DataFrame:
     """``applications`` of live payments, with their ``payment_date`` and ``payment_rate``."""
-    applied = applications(staged.lines(*(PAID_BY[debt] for debt in txn_types)), txn_types)
+    applied = applications(staged.payment_lines(*(PAID_BY[debt] for debt in txn_types)), txn_types)
     return applied.join(_payments(staged, txn_types), PAYMENT)
 
 
@@ -55,7 +55,7 @@ def payments_received(staged: Staged, *txn_types: str) -> DataFrame:
     are summed side by side rather than joined, so many of both never multiply into pairs.
     """
     links = payment_links(staged.links(*txn_types), txn_types).selectExpr("*", "1 AS links")
-    lines = applications(staged.lines(*(PAID_BY[debt] for debt in txn_types)), txn_types)
+    lines = applications(staged.payment_lines(*(PAID_BY[debt] for debt in txn_types)), txn_types)
     return (
         union_all([links, lines])
         .join(_payments(staged, txn_types), PAYMENT)

@@ -64,7 +64,8 @@ class Staged:
 
     def __init__(self, source: Source, ready: Mapping[str, DataFrame] | None = None) -> None:
         self.source = source
-        self._tables = dict(ready or {})
+        self._ready = dict(ready or {})
+        self._tables = dict(self._ready)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source | str) -> Staged:
@@ -79,7 +80,7 @@ class Staged:
 
     def replacing(self, **tables: DataFrame) -> Staged:
         """These tables with some swapped for the given clean DataFrames."""
-        return Staged(self.source, {**self._tables, **tables})
+        return Staged(self.source, {**self._ready, **tables})
 
     def documents(self, *txn_types: str) -> DataFrame:
         """The current header of each live document of some types."""
@@ -89,6 +90,20 @@ class Staged:
         """The lines of some document types."""
         return self._of_type("txn_lines", txn_types)
 
+    def line_values(self, txn_types: Sequence[str], *columns: Column | str) -> DataFrame:
+        """The key and some values of each line, at less cost than selecting them from ``lines``.
+
+        Copies agree in everything, so they can be dropped from the narrow rows, by hash and not by sort.
+        """
+        if "txn_lines" in self._ready:
+            return self.lines(*txn_types).select(*LINE, *columns)
+        raw = self.source.table("txn_lines").where(F.col("txn_type").isin(*txn_types))
+        return ids_as_text(raw.select(*LINE, *columns).distinct())
+
+    def payment_lines(self, *txn_types: str) -> DataFrame:
+        """The amount of each line of some payment types, and the document that it names."""
+        return self.line_values(txn_types, "amount", "linked_type", "linked_id")
+
     def tax_lines(self, *txn_types: str) -> DataFrame:
         """The live tax lines of some document types."""
         return self._of_type("tax_lines", txn_types)

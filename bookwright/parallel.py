@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
+_MAX_THREADS = 10
 
 
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
@@ -15,6 +16,6 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]])
 
     If a step fails, the others finish before its error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as threads:
+    with ThreadPoolExecutor(max_workers=_MAX_THREADS) as threads:
         running = {name: threads.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     return {name: step.result() for name, step in running.items()}

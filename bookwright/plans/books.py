@@ -29,7 +29,7 @@ class Books:
     """The books of any number of companies under one set of settings.
 
     Most of it is lazy. Two results that several steps read are computed once, on first use, and
-    kept in scratch space: the legs, for the ledger, and the monthly turnover, for the statements.
+    kept in scratch space: the legs, for the ledger, and the monthly activity, for the statements.
     The statements never pay for the ledger's sort. ``legs`` supplies legs that are stored already.
     """
 
@@ -56,13 +56,13 @@ class Books:
 
     @_once
     def activity(self) -> DataFrame:
-        """Turnover and net change per account and class, for the months that have legs."""
-        return periods.monthly_activity(self._turnover, self.chart)
+        """Amount and net change per account, class and side, for the months that have legs."""
+        return materialize(periods.monthly_activity(self.legs, self.chart), "activity")
 
     @_once
     def calendar(self) -> periods.Calendar:
         """The months from the first leg of any company to the last."""
-        return periods.Calendar.spanning(self._turnover)
+        return periods.Calendar.spanning(self.activity)
 
     @_once
     def retained_earnings(self) -> DataFrame:
@@ -72,7 +72,7 @@ class Books:
     @_once
     def balances(self) -> DataFrame:
         """The balances of every account and class in every month, retained earnings included."""
-        return periods.account_balances(self.activity, self.calendar).unionByName(self.retained_earnings)
+        return periods.account_balances(self.activity, self.chart, self.calendar).unionByName(self.retained_earnings)
 
     def store_legs(self) -> DataFrame:
         """Post now, so that everything asked for afterwards reads the stored legs."""
@@ -134,7 +134,3 @@ class Books:
     @_once
     def _posted(self) -> DataFrame:
         return postings.post(self.staged, self.settings)
-
-    @_once
-    def _turnover(self) -> DataFrame:
-        return materialize(periods.monthly_turnover(self.legs), "turnover")

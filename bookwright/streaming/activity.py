@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.keys import COMPANY, DOCUMENT, LINE
 from bookwright.functions.money import total
-from bookwright.operators.periods import CONVERTED, MONTH, PLAIN, monthly_activity, monthly_turnover
+from bookwright.operators.periods import CONVERTED, MONTH, PLAIN, monthly_activity
 from bookwright.operators.posting_rules import RULES, TOTAL_TYPES
 from bookwright.operators.postings import post
 from bookwright.operators.staging import ids_as_text
@@ -38,7 +38,7 @@ class AccountActivity(StreamJob):
         headers = self._headers.join(lines.select(*DOCUMENT), DOCUMENT, "semi")
         staged = self._books.staged.replacing(txn_lines=lines, txn_headers=headers)
         legs = self.postings.commit(batch_id, post(staged, self._books.settings.but(taxed_types=()), _LINE_TYPES))
-        activity = monthly_activity(monthly_turnover(legs), self._books.chart).selectExpr(
+        activity = monthly_activity(legs, self._books.chart).selectExpr(
             COMPANY,
             "account_id",
             "class_id",
