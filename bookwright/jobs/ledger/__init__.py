@@ -8,7 +8,7 @@ from bookwright import schemas
 from bookwright.functions.keys import COMPANY
 from bookwright.jobs.close import ALL_SOURCES, PREVIOUS_BUILD, STANDARD
 from bookwright.operators.ledger import RUNNING_BALANCES
-from bookwright.operators.periods import CONVERTED, MONTH, PLAIN
+from bookwright.operators.periods import activity_summary
 from bookwright.plans import refresh
 from bookwright.plans.books import Books
 from bookwright.settings import Settings
@@ -65,9 +65,7 @@ def refresh_ledger(
 
 def monthly_activity(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
     """Sum debits, credits and net change per account, class and month, for only the months with legs."""
-    return Books.open(spark, source, settings).activity.select(
-        COMPANY, "account_id", "class_id", MONTH, "legs", "debit_amount", "credit_amount", PLAIN.change, CONVERTED.change
-    )
+    return activity_summary(Books.open(spark, source, settings).activity)
 
 
 def general_ledger_by_period(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright import schemas
-from bookwright.functions.choice import label_by_type
+from bookwright.functions.choice import by_type, label_by_type
 from bookwright.functions.keys import COMPANY, DOCUMENT
 from bookwright.functions.money import converted, total
 from bookwright.operators.joins import look_up, union_all
@@ -94,6 +94,7 @@ def settle(staged: Staged, settings: Settings, *txn_types: str) -> DataFrame:
             "transaction_type": F.col("txn_type"),
             "transaction_id": F.col("txn_id"),
             "current_balance": F.col("balance"),
+            "delivery_type": by_type({"invoice": "delivery_type"}),
             "total_converted_amount": converted("total_amount"),
             **{name: F.expr(f"coalesce({name}, 0) * coalesce(estimate_links, 1)") for name in paid},
         }
