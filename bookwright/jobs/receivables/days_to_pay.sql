@@ -2,5 +2,4 @@
 -- The values whose quantiles approx_days_to_pay estimates.
 SELECT source_relation, txn_type, paid_on - transaction_date AS days
 FROM live_documents JOIN applied_payments USING (source_relation, txn_type, txn_id)
-WHERE payment_type = CASE txn_type WHEN 'invoice' THEN 'payment' WHEN 'bill' THEN 'bill_payment' END
-    AND days IS NOT NULL
+WHERE (txn_type, payment_type) IN (('invoice', 'payment'), ('bill', 'bill_payment')) AND days IS NOT NULL

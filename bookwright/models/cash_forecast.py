@@ -5,7 +5,9 @@ all companies together, as a monthly index. A company is then forecast at its me
 that index, which one exceptional receipt cannot move.
 """
 
+import math
 from datetime import date
+from itertools import groupby
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +47,7 @@ def forecast_receipts(monthly: DataFrame, start: date, months: int) -> DataFrame
     start = start.replace(day=1)
     history = Calendar(shift_months(start, -_HISTORY_MONTHS), shift_months(start, -1))
     past = monthly.where(F.col(MONTH) < start)
-    index = _market_index(past.where(F.col(MONTH) >= history.first))
+    index = _market_index(past.where(F.col(MONTH) >= history.first), start)
 
     # Older months become undated rows, which keep a company that has since gone quiet in the forecast.
     recent = past.withColumns({MONTH: F.when(F.col(MONTH) >= history.first, F.col(MONTH)), "traded": F.lit(1)})
@@ -66,10 +68,18 @@ def forecast_receipts(monthly: DataFrame, start: date, months: int) -> DataFrame
     )
 
 
-def _market_index(monthly: DataFrame) -> dict[date, float]:
-    """The number of receipts times their geometric mean, for each month of the history."""
-    pooled = monthly.where("receipts > 0").groupBy(MONTH).agg(F.expr("sum(receipts) * exp(sum(log_sum) / sum(receipts))"))
-    return dict(sorted(pooled.collect()))
+def _market_index(monthly: DataFrame, start: date) -> dict[date, float]:
+    """For each month of the history, the number of receipts times the geometric mean size in its year.
+
+    Sizes show a drift in prices, but within a single month they would only add noise.
+    """
+    pooled = monthly.where("receipts > 0").groupBy(MONTH).agg(F.sum("receipts"), F.sum("log_sum"))
+    index = {}
+    for _, months in groupby(sorted(pooled.collect()), key=lambda row: row[MONTH] >= shift_months(start, -12)):
+        first_days, counts, log_sums = zip(*months, strict=True)
+        size = math.exp(sum(log_sums) / sum(counts))
+        index |= {month: count * size for month, count in zip(first_days, counts, strict=True)}
+    return index
 
 
 def _extend(index: dict[date, float], start: date, months: int) -> dict[date, float]:

@@ -59,12 +59,13 @@ def test_a_document_with_a_third_of_all_lines_is_split_between_tasks(spark, txn_
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10KB")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10KB")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10KB")
     document = ("'a' AS source_relation", f"'{txn_type}' AS txn_type", "IF(id % 3 = 0, 0, id % 1000) AS txn_id")
     made = {
         "txn_headers": session.range(3000).selectExpr(*document, "int(id) AS sync_token"),
         "txn_lines": session.range(90_000).selectExpr(*document, "int(id) line_index", "1 amount", "1 account_id"),
     }
     source = Source.frames(session, **{name: materialize(rows.to(RAW_SCHEMAS[name]), name) for name, rows in made.items()})
-    counted = post(Staged(source), SETTINGS, [txn_type]).groupBy().count()
+    counted = post(Staged(source), SETTINGS, [txn_type]).selectExpr("count(*)", "sum(transaction_index)")
     assert counted.collect()[0][0] == (180_000 if txn_type == "invoice" else 90_000)
     assert "skew=true" in plan_of(counted)
