@@ -1,24 +1,24 @@
 """Expressions that choose a value by document type, so that one pass serves all types."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# SQL expressions in order of preference: the first that is not null counts.
+Choice = tuple[str, ...]
 
-def by_type(choices: Mapping[str, str | Sequence[str]]) -> Column:
-    """The value that the row's ``txn_type`` calls for, null for a type that is not listed.
 
-    A choice is a SQL expression, or several of them of which the first non-null one counts.
-    """
+def by_type(choices: Mapping[str, str | Choice]) -> Column:
+    """The value that the row's ``txn_type`` calls for, null for a type that is not listed."""
     types_by_value = defaultdict(list)
     for txn_type, choice in choices.items():
         if choice:
             value = choice if isinstance(choice, str) else f"coalesce({', '.join(choice)})"
             types_by_value[value].append(f"'{txn_type}'")
     branches = [f"WHEN txn_type IN ({', '.join(types)}) THEN {value}" for value, types in types_by_value.items()]
-    return F.expr(f"CASE {' '.join(branches)} END" if branches else "CAST(NULL AS STRING)")
+    return F.expr(f"CASE {' '.join(branches)} END" if branches else "NULL")
 
 
 def label_by_type(labels: Mapping[str, str | None]) -> Column:

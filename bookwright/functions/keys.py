@@ -11,6 +11,9 @@ ACCOUNT = ["account_id", COMPANY]
 SERIES = [*ACCOUNT, "class_id"]
 LEG = ["transaction_id", COMPANY, "transaction_index", "account_id", "transaction_type", "transaction_source"]
 
+# The ids by which a line or leg is attributed, apart from its account.
+TAGS = ("class_id", "customer_id", "vendor_id", "department_id")
+
 
 def surrogate_key(*columns: str) -> Column:
     """A stable digest of some columns.

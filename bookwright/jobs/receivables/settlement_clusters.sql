@@ -15,14 +15,15 @@ WITH RECURSIVE nodes AS (
     JOIN nodes b ON b.source_relation = n.source_relation AND b.txn_type = n.linked_type AND b.txn_id = n.linked_id
     WHERE a.node <> b.node
 ), reach AS (
-    SELECT near, far FROM edges
+    -- Only a node below all its neighbours can head a cluster, and it never passes through a lower one.
+    SELECT near AS head, near AS node FROM edges GROUP BY near HAVING near < min(far)
     UNION
-    SELECT reach.near, edges.far FROM reach JOIN edges ON edges.near = reach.far
-), grouped AS (
-    SELECT near, min(far) AS head, count(*) AS members, coalesce(sum(owed), 0) AS owed
-    FROM reach JOIN nodes ON node = far
-    GROUP BY ALL
+    SELECT head, far FROM reach JOIN edges ON near = node WHERE far > head
+), members AS (
+    SELECT node, min(head) AS head FROM reach GROUP BY node
 )
 SELECT own.source_relation, own.txn_type, own.txn_id::TEXT AS txn_id, top.txn_type AS cluster_type,
-    top.txn_id::TEXT AS cluster_id, members AS cluster_size, grouped.owed::DECIMAL(19, 4) AS cluster_open_balance
-FROM grouped JOIN nodes own ON own.node = near JOIN nodes top ON top.node = head
+    top.txn_id::TEXT AS cluster_id, count(*) OVER cluster AS cluster_size,
+    coalesce(sum(own.owed) OVER cluster, 0)::DECIMAL(19, 4) AS cluster_open_balance
+FROM members JOIN nodes own USING (node) JOIN nodes top ON top.node = head
+WINDOW cluster AS (PARTITION BY head)

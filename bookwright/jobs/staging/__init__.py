@@ -10,7 +10,7 @@ from bookwright.operators import sync_feed
 from bookwright.operators.joins import union_all
 from bookwright.operators.parties import flatten_parties
 from bookwright.operators.staging import Staged, drop_copies
-from bookwright.operators.staging_audit import audit_staging, with_document_state
+from bookwright.operators.staging_audit import audit_staging, lines_with_document_state
 from bookwright.operators.versions import version_history
 from bookwright.parallel import run_together
 from bookwright.plans.build import publish_staged
@@ -61,8 +61,7 @@ def stage_documents(spark: SparkSession, source: Source | str, output: str | Non
 
 def stage_lines(spark: SparkSession, source: Source | str, output: str | None = None) -> DataFrame:
     """Publish each document line once, marked by whether its document is live, deleted or missing."""
-    source = Source.of(spark, source)
-    lines = with_document_state(Staged(source).table("txn_lines"), source.table("txn_headers"))
+    lines = lines_with_document_state(Staged.open(spark, source))
     return Warehouse(spark, output).replace("document_lines", lines).to(LINE_SUMMARY)
 
 

@@ -39,16 +39,16 @@ def expense_lines(staged: Staged) -> DataFrame:
         "account_id AS booked_account_id",
         f"coalesce(lower(trim(name)), concat({COMPANY}, '/', account_id)) AS booked_topic",
     )
-    return (
-        look_up(staged.lines(*_TXN_TYPES), accounts, ["account_expense_account_id", COMPANY], spread_by="txn_id")
-        .selectExpr(
-            *LINE,
-            "booked_account_id",
-            "booked_topic",
-            r"array_distinct(regexp_extract_all(lower(upper(coalesce(description, ''))), r'\p{L}+', 0)) AS words",
-            "log1p(abs(amount)) AS magnitude",
-        )
-        .join(headers.select(*DOCUMENT, "vendor_id", "transaction_date"), DOCUMENT)
+    lines = staged.line_values(_TXN_TYPES, "account_expense_account_id", "amount", "description")
+    lines = look_up(lines, accounts, ["account_expense_account_id", COMPANY], spread_by="txn_id")
+    return staged.join_headers(lines, headers.select(*DOCUMENT, "vendor_id", "transaction_date")).selectExpr(
+        *LINE,
+        "vendor_id",
+        "transaction_date",
+        "booked_account_id",
+        "booked_topic",
+        r"array_distinct(regexp_extract_all(lower(upper(coalesce(description, ''))), r'\p{L}+', 0)) AS words",
+        "log1p(abs(amount)) AS magnitude",
     )
 
 

@@ -43,11 +43,9 @@ def settled_shares(staged: Staged) -> DataFrame:
     """
     payment_types = sorted(set(SETTLED_BY.values()))
     settles = " OR ".join(f"(linked_type = '{debt}' AND txn_type = '{paid}')" for debt, paid in SETTLED_BY.items())
-    payments = staged.documents(*payment_types).where("transaction_date IS NOT NULL")
+    payments = staged.documents(*payment_types).select(*DOCUMENT, month_of("transaction_date").alias("month"))
     monthly = (
-        staged.payment_lines(*payment_types)
-        .where(settles)
-        .join(payments.select(*DOCUMENT, month_of("transaction_date").alias("month")), DOCUMENT)
+        staged.join_headers(staged.payment_lines(*payment_types).where(settles), payments.where("month IS NOT NULL"))
         .groupBy(F.expr("linked_id AS txn_id"), COMPANY, F.expr("linked_type AS txn_type"), "month")
         .agg(total("amount").alias("applied"))
         .join(staged.documents(*SETTLED_BY).select(*DOCUMENT, "total_amount"), DOCUMENT)

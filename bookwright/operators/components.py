@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.functions.keys import COMPANY
-from bookwright.operators.running import rows_per_task
+from bookwright.operators.sizing import rows_per_task
 from bookwright.sources.scratch import materialize
 
 

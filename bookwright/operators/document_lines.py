@@ -6,169 +6,145 @@ therefore need not tie to the ledger.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright import schemas
-from bookwright.functions.choice import by_type
-from bookwright.functions.keys import ACCOUNT, COMPANY, DOCUMENT
+from bookwright.functions.choice import Choice, by_type
+from bookwright.functions.keys import ACCOUNT, COMPANY, DOCUMENT, TAGS
 from bookwright.functions.money import converted, document_rate
 from bookwright.operators.joins import look_up
 from bookwright.operators.parties import with_party
-from bookwright.operators.posting_rules import Choice
 from bookwright.operators.staging import Staged
 from bookwright.settings import Settings
 
 
 @dataclass(frozen=True)
 class LineForm:
-    """Where a document type keeps each value. A tuple lists columns in order of preference.
+    """Where the lines of a document type keep each value. A tuple lists columns in order of preference.
 
-    They are columns of the line, of its ``item`` (its accounts and ``item_name``), or of the header
-    with the prefix ``header_``. ``negated_if`` turns the line and the document total around, and
-    ``line_negated_if`` only the line.
+    Attributes:
+        item_account_id: The accounts of the line's item, for a line without one of its own.
+        item_description: Likewise for the description.
+        from_header: The values for which the header goes before the line.
+        negated_if: When a header turns its lines and its total around.
     """
 
-    account_id: Choice
-    class_id: Choice
-    customer_id: Choice
-    item: Choice = ()
+    from_header: Choice
+    account_id: Choice = ()
+    item_account_id: Choice = ()
+    item_description: Choice = ()
     item_id: Choice = ()
     item_quantity: Choice = ()
     item_unit_price: Choice = ()
+    class_id: Choice = ()
+    customer_id: Choice = ()
     vendor_id: Choice = ()
+    department_id: Choice = ()
     billable_status: Choice = ()
-    department_id: Choice = ("header_department_id",)
-    doc_number: Choice = ("header_doc_number",)
-    description: Choice = ("description",)
+    amount: str = "amount"
     negated_if: str = "false"
-    line_negated_if: str = "false"
 
 
-_BOUGHT_FOR = ("account_expense_customer_id", "item_expense_customer_id")
-_BOUGHT = dict(
-    item=("item_expense_item_id",),
-    account_id=("account_expense_account_id", "expense_account_id"),
+_BOUGHT = LineForm(
+    from_header=("doc_number", "department_id", "vendor_id"),
+    account_id=("account_expense_account_id",),
+    item_account_id=("expense_account_id",),
+    item_id=("item_expense_item_id",),
     class_id=("account_expense_class_id",),
-    customer_id=_BOUGHT_FOR,
-    vendor_id=("header_vendor_id",),
+    customer_id=("account_expense_customer_id", "item_expense_customer_id"),
     billable_status=("account_expense_billable_status", "item_expense_billable_status"),
 )
-_SOLD = dict(
-    item=("sales_item_item_id",),
-    item_id=("line_item_id",),
+_SOLD = LineForm(
+    from_header=("doc_number", "department_id", "customer_id", "class_id"),
+    item_account_id=("income_account_id", "asset_account_id", "expense_account_id"),
+    item_id=("sales_item_item_id",),
     item_quantity=("sales_item_quantity",),
     item_unit_price=("sales_item_unit_price",),
-    class_id=("header_class_id",),
-    customer_id=("header_customer_id",),
 )
-
-
-def _bought(**differences: Choice | str) -> LineForm:
-    return LineForm(**_BOUGHT | differences)
-
-
-def _sold(*account_id: str, **differences: Choice | str) -> LineForm:
-    return LineForm(account_id, **_SOLD | differences)
-
+_RETURNED = replace(_SOLD, account_id=("sales_item_account_id",), negated_if="true")
 
 EXPENSE_FORMS = {
-    "bill": _bought(description=("description", "item_name")),
-    "purchase": _bought(customer_id=("header_customer_id", *_BOUGHT_FOR), negated_if="header_credit"),
-    "vendor_credit": _bought(class_id=("account_expense_class_id", "item_expense_class_id"), negated_if="true"),
+    "bill": replace(_BOUGHT, item_description=("name",)),
+    "purchase": replace(_BOUGHT, from_header=(*_BOUGHT.from_header, "customer_id"), negated_if="credit"),
+    "vendor_credit": replace(_BOUGHT, class_id=(*_BOUGHT.class_id, "item_expense_class_id"), negated_if="true"),
     "journal_entry": LineForm(
-        account_id=("account_id",),
-        class_id=("class_id",),
-        customer_id=("customer_id",),
-        vendor_id=("vendor_id",),
-        billable_status=("billable_status",),
-        department_id=("department_id",),
-        line_negated_if="lower(posting_type) = 'credit'",
+        from_header=("doc_number",),
+        amount="IF(lower(posting_type) = 'credit', -amount, amount)",
+        **{name: (name,) for name in ("account_id", "billable_status", *TAGS)},
     ),
     "deposit": LineForm(
+        from_header=("department_id",),
         account_id=("deposit_account_id",),
         class_id=("deposit_class_id",),
         customer_id=("deposit_customer_id",),
-        doc_number=(),
     ),
 }
 SALES_FORMS = {
-    "invoice": _sold(
-        "account_id",
-        "income_account_id",
-        "expense_account_id",
-        "asset_account_id",
-        item=("sales_item_item_id", "item_id"),
+    "invoice": replace(
+        _SOLD,
+        from_header=("doc_number", "department_id", "customer_id"),
+        account_id=("account_id",),
+        item_account_id=("income_account_id", "expense_account_id", "asset_account_id"),
+        item_id=("sales_item_item_id", "item_id"),
         item_quantity=("quantity", "sales_item_quantity"),
         class_id=("discount_class_id", "sales_item_class_id"),
     ),
-    "sales_receipt": _sold("income_account_id", "asset_account_id", "expense_account_id"),
-    "refund_receipt": _sold(
-        "sales_item_account_id", "asset_account_id", "income_account_id", "expense_account_id", negated_if="true"
-    ),
-    "credit_memo": _sold(
-        "sales_item_account_id", "income_account_id", "asset_account_id", "expense_account_id", negated_if="true"
+    "sales_receipt": _SOLD,
+    "refund_receipt": replace(
+        _RETURNED, item_account_id=("asset_account_id", "income_account_id", "expense_account_id")
     ),
+    "credit_memo": _RETURNED,
 }
-_FORMS = EXPENSE_FORMS | SALES_FORMS
-_HEADER_COLUMNS = ("doc_number", "department_id", "customer_id", "vendor_id", "class_id", "credit")
-_CHOSEN_COLUMNS = [name for name in schemas.SALES_LINE.names if name in LineForm.__annotations__]
+_LINE_VALUES = ("amount", "account_id", "item_id", "item_quantity", "item_unit_price", "billable_status", *TAGS)
+_ITEM_VALUES = ("name", "income_account_id", "expense_account_id", "asset_account_id")
 
 
 def document_lines(staged: Staged, txn_types: Sequence[str]) -> DataFrame:
     """One ``schemas.SALES_LINE`` row for each line of a live document. Expense lines have no item columns."""
     if not txn_types:
         return staged.source.spark.range(0).to(schemas.SALES_LINE)
-
-    def used(attribute: str) -> bool:
-        return any(getattr(_FORMS[txn_type], attribute) for txn_type in txn_types)
+    forms = {txn_type: (EXPENSE_FORMS | SALES_FORMS)[txn_type] for txn_type in txn_types}
 
     def chosen(attribute: str) -> Column:
-        return by_type({txn_type: getattr(_FORMS[txn_type], attribute) for txn_type in txn_types})
-
-    lines = staged.lines(*txn_types)
-    if used("item"):
-        items = staged.table("products").selectExpr(
-            "item_id AS line_item_id",
-            COMPANY,
-            "name AS item_name",
-            "income_account_id",
-            "expense_account_id",
-            "asset_account_id",
-        )
-        lines = lines.withColumn("line_item_id", chosen("item"))
-        lines = look_up(lines, items, ["line_item_id", COMPANY], spread_by="txn_id")
+        return by_type({txn_type: getattr(form, attribute) for txn_type, form in forms.items()}).alias(attribute)
+
+    def from_header(name: str) -> Column:
+        return by_type({txn_type: name for txn_type, form in forms.items() if name in form.from_header})
+
+    lines = staged.line_values(txn_types, "description", *map(chosen, _LINE_VALUES))
+    if any(form.item_id for form in forms.values()):
+        items = staged.table("products").selectExpr("item_id", COMPANY, *_ITEM_VALUES)
+        lines = look_up(lines, items, ["item_id", COMPANY], spread_by="txn_id")
+    lines = lines.withColumns(
+        {
+            "account_id": F.coalesce("account_id", chosen("item_account_id")),
+            "description": F.coalesce("description", chosen("item_description")),
+            "item_id": by_type(dict.fromkeys(SALES_FORMS, "item_id")),
+        }
+    )
     headers = staged.documents(*txn_types).select(
         *DOCUMENT,
         "transaction_date",
         "total_amount",
         document_rate().alias("rate"),
-        *(F.expr(f"{name} AS header_{name}") for name in _HEADER_COLUMNS),
-    )
-    return (
-        lines.join(headers, DOCUMENT)
-        .withColumns({"negated": chosen("negated_if"), "line_negated": chosen("line_negated_if")})
-        .select(
-            F.expr("txn_id AS transaction_id"),
-            COMPANY,
-            F.expr("line_index AS transaction_line_id"),
-            F.expr("txn_type AS transaction_type"),
-            "transaction_date",
-            "rate",
-            F.expr("IF(negated OR line_negated, -amount, amount) AS amount"),
-            F.expr("IF(negated, -total_amount, total_amount) AS total_amount"),
-            *(chosen(name).alias(name) for name in _CHOSEN_COLUMNS if used(name)),
-        )
-        .withColumns(
-            {
-                "converted_amount": converted("amount", "rate"),
-                "total_converted_amount": converted("total_amount", "rate"),
-            }
-        )
-        .to(schemas.SALES_LINE)
+        chosen("negated_if"),
+        from_header("doc_number").alias("doc_number"),
+        *(from_header(name).alias(f"header_{name}") for name in TAGS),
     )
+    signed = {name: f"IF(negated_if, -{name}, {name})" for name in ("amount", "total_amount")}
+    values = {
+        "transaction_id": F.col("txn_id"),
+        "transaction_type": F.col("txn_type"),
+        "transaction_line_id": F.col("line_index"),
+        "converted_amount": converted(signed["amount"], "rate"),
+        "total_converted_amount": converted(signed["total_amount"], "rate"),
+        **{name: F.expr(value) for name, value in signed.items()},
+        **{name: F.expr(f"coalesce(header_{name}, {name})") for name in TAGS},
+    }
+    return staged.join_headers(lines, headers).withColumns(values).to(schemas.SALES_LINE)
 
 
 def reported_lines(

@@ -7,15 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.functions.choice import by_type
-from bookwright.functions.keys import COMPANY, DOCUMENT, LINE, id_order
+from bookwright.functions.keys import COMPANY, DOCUMENT, LINE, TAGS, id_order
 from bookwright.operators import accounts
-from bookwright.operators.joins import fits_broadcast, look_up, union_all
+from bookwright.operators.joins import look_up, union_all
 from bookwright.operators.posting_rules import DEBIT, INVOICE_DISCOUNT_LABEL, LINE_CODINGS, TAX_INDEX_OFFSET
+from bookwright.operators.sizing import is_small
 from bookwright.operators.staging import Staged, first_per_group
 from bookwright.settings import Settings
 
-TAGS = ("class_id", "customer_id", "vendor_id", "department_id")
-
 # What an entry may add to its document key, line index, amount and account.
 _OPTIONAL_COLUMNS = {
     **dict.fromkeys((*TAGS, "side", "label", "bundle_id"), "STRING"),
@@ -113,7 +112,7 @@ class Entries:
             *(f"{name} AS part_{name}" for name in (*overridden, "account_id")),
         )
 
-        if fits_broadcast(bundles) and fits_broadcast(components):
+        if is_small(bundles) and is_small(components):
             lines = lines.join(F.broadcast(bundles), bundle, "left").join(F.broadcast(components), holder, "left")
         else:
             # Only the lines that can match are shuffled. The filters reach the scans, so none is cleaned twice.

@@ -35,7 +35,7 @@ def check_references(staged: Staged) -> DataFrame:
     )
     lines = _probe(lines, "item", source.table("products"), "item_id")
     lines = _probe(lines, "account", source.table("accounts"), "account_id")
-    lines = lines.join(documents.selectExpr(*DOCUMENT, "is_deleted IS TRUE AS header_deleted"), DOCUMENT, "left")
+    lines = staged.join_headers(lines, documents.selectExpr(*DOCUMENT, "is_deleted IS TRUE AS header_deleted"), "left")
 
     linked = documents.selectExpr("txn_id link_id", COMPANY, "txn_type linked_type", "is_deleted IS TRUE link_deleted")
     links = (

@@ -1,16 +1,12 @@
 """Joins and unions with the size checks and null handling that the operators share."""
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.sources.files import FileSystem
-
-_BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+from bookwright.operators.sizing import is_small
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,31 +14,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind a table are within the session's broadcast limit.
-
-    This bounds a table that has at most a few rows for each row of its files. The planner cannot
-    tell that by itself, since it sizes a self-join by the product of its sides.
-    """
-    files = table.inputFiles()
-    if not files:
-        return False
-    allowance = _broadcast_limit(table.sparkSession)
-    for file in map(unquote, files):
-        allowance -= FileSystem(table.sparkSession.sparkContext, file).size(file)
-        if allowance < 0:
-            return False
-    return True
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
-    """Left-join master data, by broadcast if ``fits_broadcast`` allows and by shuffle otherwise.
+    """Left-join master data, by broadcast if it ``is_small`` and by shuffle otherwise.
 
     In a shuffle, all rows whose first key is null would meet in one task. They match nothing, so
     they are sent wherever their text column ``spread_by`` hashes to. Adaptive execution splits
     the real keys that are hot.
     """
-    if fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     if spread_by is None:
         return rows.join(table, list(keys), "left")
@@ -56,17 +35,21 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return _join(rows, other, keys, [f"{key} <=> _other_{key}" for key in keys], how)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session runs after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which each key listed in ``hot`` is spread over its number of ``pieces``.
+
+    Rows go to a piece by the hash of their ``salt`` columns, which a retried task computes alike,
+    and the matching rows of ``other`` are repeated for every piece.
+    """
+    salted = look_up(rows, hot, keys).selectExpr(
+        *rows.columns, f"pmod(hash({', '.join(salt)}), coalesce(pieces, 1)) AS _piece"
+    )
+    repeated = look_up(other, hot, keys).selectExpr(*other.columns, "explode(sequence(0, coalesce(pieces, 1) - 1)) _piece")
+    return salted.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], conditions: list[str], how: str) -> DataFrame:
     names = [f"_other_{name}" if name in keys else name for name in other.columns]
     return rows.join(other.toDF(*names), F.expr(" AND ".join(conditions)), how).drop(*(f"_other_{key}" for key in keys))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _BYTES_PER_UNIT[unit]

@@ -43,8 +43,10 @@ def general_ledger(legs: DataFrame, chart: DataFrame) -> DataFrame:
 
     Account details are attached after the sort, which keeps the shuffled rows narrow.
     """
-    signed = sign_legs(legs, chart).selectExpr(*SIGNED_LEG)
-    return _describe(running_totals(signed, SERIES, ledger_order(), RUNNING_BALANCES), chart)
+    # Numbering the legs as they are read lets even a long run of equal ones be sliced.
+    numbered = legs.withColumn("leg_number", F.monotonically_increasing_id())
+    signed = sign_legs(numbered, chart).selectExpr(*SIGNED_LEG, "leg_number")
+    return _describe(running_totals(signed, SERIES, [*ledger_order(), "leg_number"], RUNNING_BALANCES), chart)
 
 
 def ledger_without_balances(legs: DataFrame, chart: DataFrame) -> DataFrame:

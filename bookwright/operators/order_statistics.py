@@ -11,14 +11,22 @@ from bookwright.operators.running import running_totals
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``size`` of each group and the ``median`` of its non-null values: of two middle ones, the lower."""
-    values = rows.where(f"{value} IS NOT NULL").selectExpr(*keys, f"{value} AS median")
-    sizes = values.groupBy(*keys).agg(F.expr("count(*) AS size"))
-    numbered = running_totals(values, keys, ["median"], {"place": "1"})
-    return join_null_safe(numbered, sizes, keys).where("place = (size + 1) DIV 2").drop("place")
+    levels = _levels(rows, keys, value)
+    sizes = levels.groupBy(*keys).agg(F.expr("sum(tied) AS size"))
+    return (
+        join_null_safe(running_totals(levels, keys, [value], {"through": "tied"}), sizes, keys)
+        .where("(size + 1) DIV 2 BETWEEN through - tied + 1 AND through")
+        .selectExpr(*keys, "size", f"{value} AS median")
+    )
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the rank of each row in its group, from the greatest value down. Ties share it, and nulls have none."""
-    levels = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS tied"))
-    ranks = running_totals(levels, keys, [F.desc(value)], {"through": "tied"})
-    return join_null_safe(rows, ranks.selectExpr(*keys, value, f"int(through - tied + 1) {name}"), [value, *keys], "left")
+    counted = running_totals(_levels(rows, keys, value), keys, [F.desc(value)], {"through": "tied"})
+    ranks = counted.selectExpr(*keys, value, f"int(through - tied + 1) AS {name}")
+    return join_null_safe(rows, ranks, [value, *keys], "left")
+
+
+def _levels(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value of a group with the number of rows that have it, so that nothing ties."""
+    return rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS tied"))

@@ -18,8 +18,9 @@ from bookwright.functions.dates import month_of
 from bookwright.functions.keys import ACCOUNT, COMPANY, SERIES
 from bookwright.functions.money import total
 from bookwright.functions.types import INT, columns_of, schema
-from bookwright.operators.joins import look_up, shuffle_partitions
+from bookwright.operators.joins import look_up
 from bookwright.operators.ledger import sign_legs
+from bookwright.operators.sizing import shuffle_partitions
 
 MONTH = "period_first_day"
 

@@ -7,13 +7,13 @@ A tuple lists columns in order of preference, and the first that is not null cou
 
 from dataclasses import dataclass
 
+from bookwright.functions.choice import Choice
+
 DEBIT = "debit"
 CREDIT = "credit"
 # Tax lines are numbered from 0 like ordinary lines, so their indexes are moved out of the way.
 TAX_INDEX_OFFSET = 10_000
 
-Choice = tuple[str, ...]
-
 
 @dataclass(frozen=True)
 class LineCoding:

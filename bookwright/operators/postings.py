@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from bookwright import schemas
 from bookwright.functions.choice import by_type, label_by_type
-from bookwright.functions.keys import COMPANY, DOCUMENT
+from bookwright.functions.keys import COMPANY, DOCUMENT, TAGS
 from bookwright.functions.money import converted, posting_rate
 from bookwright.functions.types import TEXT, columns_of, schema
 from bookwright.operators.accounts import control_accounts
-from bookwright.operators.entries import TAGS, Entries
+from bookwright.operators.entries import Entries
 from bookwright.operators.joins import look_up, union_all
 from bookwright.operators.posting_rules import INVOICE_DISCOUNT_LABEL, RULES, TOTAL_TYPES
 from bookwright.operators.running import running_totals
@@ -60,7 +60,7 @@ def _post(staged: Staged, settings: Settings, txn_types: list[str], tax_types: l
     if itemised := sorted({*line_types, *tax_types}):
         headers = _header_terms(staged.documents(*itemised), itemised, controls, settings)
         entries = Entries(staged, settings).of(line_types, tax_types)
-        parts.append(_complete(entries.join(headers, DOCUMENT)))
+        parts.append(_complete(staged.join_headers(entries, headers)))
     if total_types:
         parts.append(_totals(_header_terms(_paid_out(staged, settings, total_types), total_types, controls, settings)))
     if not parts:

@@ -7,24 +7,18 @@ sort order, each slice is accumulated by itself, and the totals of earlier slice
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwright.operators.joins import join_null_safe, shuffle_partitions, union_all
+from bookwright.operators.joins import join_null_safe, union_all
+from bookwright.operators.sizing import is_small, rows_per_task, shuffle_partitions
 from bookwright.sources.scratch import materialize
 
 SLICE = "_slice"
-TASK_ROWS_SETTING = "spark.bookwright.rowsPerTask"
-_DEFAULT_TASK_ROWS = 250_000
 # Slices are hashed to tasks. Making them smaller than a task's share evens out the collisions.
 _SLICES_PER_SHARE = 4
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The size up to which a group is always left to one task."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
-
-
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -32,8 +26,11 @@ def split_crowded(
 
     A group is crowded if it exceeds both ``rows_per_task`` and half of an average task's rows. The
     crowded rows come back with a ``SLICE`` column that rises with ``order`` within each group.
+    Rows that tie in ``order`` stay in one slice, so it must not leave long runs of ties.
     ``rows`` is read more than once, so it should be a stored table or cheap to compute.
     """
+    if is_small(rows):
+        return rows, None
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
@@ -45,14 +42,11 @@ def split_crowded(
     crowded = materialize(sizes.where(F.col("count") > share), "crowded-groups")
     slices = _SLICES_PER_SHARE * crowded.selectExpr("sum(count)").first()[0] // share
     crowded = F.broadcast(crowded.drop("count"))
-    # The row number lets a long run of ties be cut too. Writing the slices fixes them for good,
-    # whereas a recomputation could draw other boundaries.
+    # Writing the slices fixes them for good, whereas a recomputation could draw other boundaries.
     sliced = (
         join_null_safe(rows, crowded, keys, "semi")
-        .withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(slices, *keys, *order, "_row")
+        .repartitionByRange(slices, *keys, *order)
         .withColumn(SLICE, F.spark_partition_id())
-        .drop("_row")
     )
     return join_null_safe(rows, crowded, keys, "anti"), materialize(sliced, "slices")
 

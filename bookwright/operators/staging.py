@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.keys import DOCUMENT, LINE
 from bookwright.functions.types import LONG, TEXT, schema
+from bookwright.operators.joins import salted_join
+from bookwright.operators.sizing import is_small, rows_per_task, shuffle_partitions
+from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
 
 
@@ -116,5 +120,27 @@ class Staged:
         """The live customers, vendors or departments."""
         return self.table("parties").where(F.col("party_type").isin(*party_types))
 
+    def join_headers(self, lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows made from lines to rows made from headers, spreading each very long document over many tasks."""
+        if self._long_documents is None:
+            return lines.join(headers, DOCUMENT, how)
+        return salted_join(lines, headers, DOCUMENT, self._long_documents, ["line_index"], how)
+
+    @cached_property
+    def _long_documents(self) -> DataFrame | None:
+        """A document cannot be long without high line indexes, so file statistics spare this nearly all reading."""
+        spark = self.source.spark
+        lines = self._ready["txn_lines"] if "txn_lines" in self._ready else ids_as_text(self.source.table("txn_lines"))
+        if is_small(lines):
+            return None
+        piece = max(rows_per_task(spark) // 8, 1)
+        found = (
+            lines.where(f"line_index >= {piece} OR line_index < 0")
+            .groupBy(*DOCUMENT)
+            .agg(F.expr(f"int(least(count(*) DIV {piece} + 1, {4 * shuffle_partitions(spark)})) AS pieces"))
+            .where("pieces > 1")
+        )
+        return materialize(found, "long-documents") if found.count() else None
+
     def _of_type(self, name: str, txn_types: Sequence[str]) -> DataFrame:
         return self.table(name).where(F.col("txn_type").isin(*txn_types))

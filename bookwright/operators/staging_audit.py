@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.keys import COMPANY, DOCUMENT, LINE
 from bookwright.operators.joins import union_all
-from bookwright.operators.staging import current_versions, ids_as_text
+from bookwright.operators.staging import Staged, current_versions, ids_as_text
 from bookwright.sources.raw_schemas import entity_column
 
 _COUNTS = ("raw_rows", "copy_rows", "superseded_rows", "deleted_rows", "staged_rows")
@@ -39,12 +39,12 @@ def audit_staging(table: str, raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def with_document_state(lines: DataFrame, raw_headers: DataFrame) -> DataFrame:
-    """Add to staged lines their header's date and ``document_state``: live, deleted or orphan."""
-    headers = ids_as_text(current_versions(raw_headers)).selectExpr(
+def lines_with_document_state(staged: Staged) -> DataFrame:
+    """The staged lines with their header's date and ``document_state``: live, deleted or orphan."""
+    headers = ids_as_text(current_versions(staged.source.table("txn_headers"))).selectExpr(
         *DOCUMENT, "transaction_date", "IF(is_deleted, 'deleted', 'live') AS document_state"
     )
-    return lines.join(headers, DOCUMENT, "left").fillna("orphan", ["document_state"])
+    return staged.join_headers(staged.table("txn_lines"), headers, "left").fillna("orphan", ["document_state"])
 
 
 def _records(table: str, raw: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from threading import RLock
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.operators import accounts, document_lines, ledger, periods, postings, settlement, statements
+from bookwright.operators.sizing import is_small
 from bookwright.operators.staging import Staged
 from bookwright.settings import Settings
 from bookwright.sources.rule_files import find_rules
@@ -87,7 +88,7 @@ class Books:
 
     def general_ledger(self) -> DataFrame:
         """Every leg with account details, signed amounts and running balances."""
-        return ledger.general_ledger(self.store_legs(), self.chart)
+        return ledger.general_ledger(self.legs if is_small(self.legs) else self.store_legs(), self.chart)
 
     def general_ledger_by_period(self) -> DataFrame:
         """Monthly balances with their place in the statements."""

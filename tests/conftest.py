@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from bookwright.operators.running import TASK_ROWS_SETTING
+from bookwright.operators.sizing import TASK_ROWS_SETTING
 from bookwright.session import start_session
 from tests.messy_books import write_messy_books
 

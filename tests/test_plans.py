@@ -5,8 +5,8 @@ import re
 import pytest
 
 from bookwright import Books, Source
-from bookwright.operators.joins import fits_broadcast
 from bookwright.operators.postings import post
+from bookwright.operators.sizing import is_small
 from bookwright.operators.staging import Staged
 from bookwright.plans.build import REPORTS
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
@@ -44,10 +44,10 @@ def test_the_type_reaches_the_scan_and_versions_are_thinned_before_the_shuffle(s
 def test_only_files_of_known_small_size_are_broadcast(spark, data_dir):
     session = spark.newSession()
     accounts = Source.folder(session, data_dir / "sf0.001").table("accounts")
-    assert fits_broadcast(accounts)
-    assert not fits_broadcast(session.range(1))
+    assert is_small(accounts)
+    assert not is_small(session.range(1))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
-    assert not fits_broadcast(accounts)
+    assert not is_small(accounts)
 
 
 @pytest.mark.parametrize("txn_type", ["journal_entry", "invoice"])
