@@ -19,7 +19,8 @@ def settlement_clusters(staged: Staged) -> DataFrame:
     invoices and bills.
     """
     node = "concat(txn_id, ':', txn_type) AS node"
-    documents = materialize(staged.table("txn_headers").selectExpr(node, COMPANY, "txn_type", "txn_id", "balance"), "nodes")
+    headers = staged.table("txn_headers").selectExpr(node, COMPANY, "txn_type", "txn_id", "balance")
+    documents = materialize(headers, "nodes")
     edges = (
         union_all(
             rows.selectExpr(COMPANY, node, "concat(linked_id, ':', linked_type) AS neighbour")

@@ -61,6 +61,19 @@ def trial_balance(legs: DataFrame, chart: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def department_results(ledger: DataFrame) -> DataFrame:
+    """Monthly revenue, expenses and net income per department, which the monthly balances do not keep apart."""
+    return (
+        ledger.where(f"account_class IN ('Revenue', 'Expense') AND {MONTH} IS NOT NULL")
+        .groupBy(COMPANY, "department_id", MONTH)
+        .agg(
+            total("adjusted_converted_amount", where="account_class = 'Revenue'").alias("revenue"),
+            total("adjusted_converted_amount", where="account_class = 'Expense'").alias("expenses"),
+        )
+        .withColumn("net_income", money("revenue - expenses"))
+    )
+
+
 def account_growth(balances: DataFrame) -> DataFrame:
     """Monthly and yearly growth and the seasonal weight of each revenue and expense account."""
     over_time = f"PARTITION BY account_id, {COMPANY} ORDER BY {MONTH}"

@@ -53,7 +53,9 @@ def order_billing(staged: Staged) -> DataFrame:
     txn_types = ("purchase_order", "bill")
     sums = staged.line_values(txn_types, "amount").groupBy(*DOCUMENT).agg(total("amount").alias("line_total"))
     documents = staged.documents(*txn_types).join(sums, DOCUMENT, "left")
-    bills = documents.where("txn_type = 'bill'").selectExpr("txn_id linked_id", COMPANY, "transaction_date", "line_total")
+    bills = documents.where("txn_type = 'bill'").selectExpr(
+        "txn_id AS linked_id", COMPANY, "transaction_date", "line_total"
+    )
     billed = (
         staged.links("purchase_order")
         .where("linked_type = 'bill'")

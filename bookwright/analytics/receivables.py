@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.dates import month_of
@@ -156,14 +156,14 @@ def _remainder_changes(staged: Staged) -> DataFrame:
         .groupBy(*DOCUMENT, month_of("payment_date").alias("paid_in"))
         .agg(total("amount").alias("paid"))
     )
-    so_far = f"PARTITION BY {', '.join(DOCUMENT)} ORDER BY paid_in NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    so_far = Window.partitionBy(*DOCUMENT).orderBy(F.asc_nulls_first("paid_in"))
     first_overdue_day = "greatest(transaction_date, date_add(due_date, 1))"
     return (
         union_all([issued, paid])
-        .selectExpr(COMPANY, "paid_in", "paid", f"first(terms) OVER ({so_far}) terms", f"sum(paid) OVER ({so_far}) to_date")
+        .withColumns({"terms": F.first("terms").over(so_far), "paid_so_far": F.sum("paid").over(so_far)})
         .where("terms IS NOT NULL")
         .selectExpr("*", "terms.*")
-        .withColumn("after", money("total_amount - coalesce(to_date, 0)"))
+        .withColumn("after", money("total_amount - coalesce(paid_so_far, 0)"))
         .withColumn("before", money("coalesce(after + paid, 0)"))
         .select(
             COMPANY,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.dates import month_of
 from bookwright.functions.keys import COMPANY, DOCUMENT
-from bookwright.functions.money import converted, money, posting_rate, total
+from bookwright.functions.money import converted, money, posting_rate, ratio, total
 from bookwright.functions.types import INT, MONEY, QUANTITY, TEXT, schema
 from bookwright.operators.joins import look_up
 from bookwright.operators.order_statistics import rank_descending
@@ -48,6 +48,33 @@ def product_margins(sales_lines: DataFrame, products: DataFrame) -> DataFrame:
     return ranked.to(PRODUCT_MARGINS)
 
 
+def estimate_conversion(staged: Staged) -> DataFrame:
+    """How many of each quarter's dated estimates led to a live invoice, for how much and how soon."""
+    invoices = staged.documents("invoice").select(*DOCUMENT, "transaction_date")
+    won = (
+        staged.links("invoice")
+        .where("linked_type = 'estimate'")
+        .join(invoices, DOCUMENT)
+        .groupBy(F.expr("linked_id AS txn_id"), COMPANY)
+        .agg(F.expr("count(*) AS links"), F.expr("min(transaction_date) AS first_invoiced"))
+    )
+    return (
+        staged.documents("estimate")
+        .where("transaction_date IS NOT NULL")
+        .withColumn("worth", converted("total_amount"))
+        .join(won, ["txn_id", COMPANY], "left")
+        .groupBy(COMPANY, F.expr("trunc(transaction_date, 'quarter') AS quarter_start"))
+        .agg(
+            F.expr("count(*) AS estimates"),
+            F.expr("count(links) AS won"),
+            total("worth").alias("estimated_amount"),
+            total("worth", where="links > 0").alias("won_amount"),
+            F.expr("avg(datediff(first_invoiced, transaction_date)) AS avg_days_to_invoice"),
+        )
+        .withColumn("win_rate", ratio("won", "estimates"))
+    )
+
+
 def active_customers(staged: Staged, precision: int = 14) -> DataFrame:
     """Estimated distinct buying customers per month and over the twelve months ending with it.
 

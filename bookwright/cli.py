@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from importlib import import_module
 from pathlib import Path
 from typing import Any
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright import jobs
 from bookwright.session import start_session
-from bookwright.settings import AccountNames, Settings
+from bookwright.settings import Settings
 from bookwright.sources.entity_tables import EntityTables
 from bookwright.sources.source import Source
 from bookwright.sources.warehouse import Warehouse
@@ -95,4 +96,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _changed(settings: Settings, changes: Mapping[str, Any]) -> Settings:
-    return settings.but(**{name: AccountNames(**value) if name == "names" else value for name, value in changes.items()})
+    return settings.but(**{**changes, "names": replace(settings.names, **changes.get("names", {}))})

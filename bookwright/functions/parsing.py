@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 _WHOLE_NUMBER = r"\A([0-9]+)(?:\.0)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?\z"
-_LEADING_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_LEADING_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ZERO_FRACTION = r"\A(-?[0-9]+)\.0+\z"
 
 

@@ -1,5 +1,6 @@
 """Column types, and a short way to declare a schema."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -24,3 +25,8 @@ def schema(**columns: T.DataType) -> T.StructType:
 def columns_of(struct: T.StructType, *names: str) -> dict[str, T.DataType]:
     """The named columns of a schema, or all of them, ready to be spliced into ``schema``."""
     return {name: struct[name].dataType for name in names or struct.names}
+
+
+def no_rows(spark: SparkSession, struct: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select().to(schema(**columns_of(struct)))

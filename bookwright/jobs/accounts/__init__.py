@@ -40,7 +40,8 @@ def bundle_income_accounts(spark: SparkSession, source: Source | str, settings:
     """List the income accounts that each product bundle can post to."""
     staged = Staged.open(spark, source)
     items = accounts.item_accounts(staged.table("products"))
-    return accounts.bundle_income_accounts(staged.table("bundle_items"), items, staged.table("accounts"), settings.names)
+    components, chart = staged.table("bundle_items"), staged.table("accounts")
+    return accounts.bundle_income_accounts(components, items, chart, settings.names)
 
 
 def convert_currencies(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:

@@ -107,19 +107,15 @@ def validate_books(
 
     Each build gets its own section of the warehouse, with its mismatching keys beside its reports.
     """
-    source = Source.of(spark, source)
+    source, warehouse = Source.of(spark, source), Warehouse(spark, output)
     current = Books.open(spark, source, settings)
+    builds = {"current": current, "stale": Books.open(spark, source.synced_before(stale_since), settings)}
 
-    def validate(name: str, books: Books) -> DataFrame:
-        section = warehouse.section(name)
-        reports = publish_reports(books, section, validation.TIED_REPORTS)
-        tallied = materialize(validation.tie_out(current, reports), "tie-out")
-        section.replace("mismatches", tallied.where("problem IS NOT NULL").drop("checked"))
-        return validation.summarize_tie_out(tallied).select(F.lit(name).alias("build"), "*")
+    def publish_and_validate(name: str) -> DataFrame:
+        publish_reports(builds[name], warehouse.section(name), validation.TIED_REPORTS)
+        return validation.validate(current, warehouse.section(name)).select(F.lit(name).alias("build"), "*")
 
-    warehouse = Warehouse(spark, output)
-    builds = {"current": current, "stale": Books.open(spark, source.synced_before(stale_since), settings)}
-    return union_all(run_together(spark, {name: partial(validate, name, b) for name, b in builds.items()}).values())
+    return union_all(run_together(spark, {name: partial(publish_and_validate, name) for name in builds}).values())
 
 
 def compare_builds(
@@ -134,7 +130,8 @@ def compare_builds(
     warehouse = Warehouse(spark, output)
 
     def publish(name: str, settings: Settings) -> dict[str, DataFrame]:
-        return publish_reports(Books.open(spark, source, settings), warehouse.section(name), validation.COMPARED_REPORTS)
+        books = Books.open(spark, source, settings)
+        return publish_reports(books, warehouse.section(name), validation.COMPARED_REPORTS)
 
     builds = run_together(spark, {"prod": partial(publish, "prod", prod), "dev": partial(publish, "dev", dev)})
     return validation.compare_reports(builds["prod"], builds["dev"], excluded_account_types)
@@ -188,7 +185,8 @@ def reconcile_ledger_amounts(
 ) -> DataFrame:
     """Find the transactions whose ledger total differs between two builds."""
     staged = Staged.open(spark, source)
-    ledgers = (without_account_types(Books(staged, build).ledger_rows(), excluded_account_types) for build in (prod, dev))
+    builds = Books(staged, prod), Books(staged, dev)
+    ledgers = (without_account_types(books.ledger_rows(), excluded_account_types) for books in builds)
     measures = {"amount": "adjusted_amount", "converted_amount": "adjusted_converted_amount"}
     return reconcile_amounts(*ledgers, _TRANSACTION, measures)
 

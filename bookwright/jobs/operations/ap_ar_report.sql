@@ -18,7 +18,8 @@ WITH known AS (
         ON d.source_relation = h.source_relation AND d.party_type = 'department' AND d.party_id = h.department_id
 )
 SELECT * EXCLUDE (address), address.city AS customer_vendor_address_city,
-    address.country AS customer_vendor_address_country, address.line_1 || address.line_2 AS customer_vendor_address_line,
+    address.country AS customer_vendor_address_country,
+    address.line_1 || address.line_2 AS customer_vendor_address_line,
     (current_balance <> 0 AND due_date < DATE '2025-01-01') IS TRUE AS is_overdue,
     if(is_overdue, DATE '2025-01-01' - due_date, 0)::INT AS days_overdue
 FROM named

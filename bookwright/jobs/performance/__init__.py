@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.analytics import performance
 from bookwright.jobs.close import CORRECTED, THIRD_QUARTER_END
+from bookwright.operators.parties import with_party
 from bookwright.plans.books import Books
 from bookwright.settings import Settings
 from bookwright.sources.source import Source
@@ -19,6 +20,13 @@ def trial_balance(
     return performance.trial_balance(books.legs, books.chart, as_of)
 
 
+def department_profit_and_loss(spark: SparkSession, source: Source | str, settings: Settings = CORRECTED) -> DataFrame:
+    """Split each company's monthly result by department. Legs without one form a department of their own."""
+    books = Books.open(spark, source, settings)
+    results = performance.department_results(books.ledger_rows())
+    return with_party(results, books.staged, "department", spread_by=None, department_name="fully_qualified_name")
+
+
 def account_growth(spark: SparkSession, source: Source | str, settings: Settings = CORRECTED) -> DataFrame:
     """Show how each revenue and expense account moves from month to month, year to year and by season."""
     return performance.account_growth(Books.open(spark, source, settings).balances)

@@ -1,23 +1,26 @@
-"""Jobs that post one kind of document, or all of them, as debit and credit legs."""
+"""Jobs that post one kind of document, or all of them, as debit and credit legs.
+
+Each replaces the tables ``postings/<rule>`` of its own rules, the same ones that a full build writes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.jobs.close import ALL_SOURCES, STANDARD
-from bookwright.operators.postings import RULE, post, post_tax
+from bookwright.operators.postings import POSTING_RULES
 from bookwright.operators.staging import Staged
+from bookwright.plans.build import publish_postings
 from bookwright.settings import Settings
 from bookwright.sources.source import Source
 from bookwright.sources.warehouse import Warehouse
 
-_SALES_TAXED = ("invoice", "sales_receipt", "refund_receipt")
+_SALES_TAX = ("invoice_tax", "sales_receipt_tax", "refund_receipt_tax")
 
 
 def post_all_documents(
     spark: SparkSession, source: Source | str, output: str | None = None, settings: Settings = ALL_SOURCES
 ) -> DataFrame:
-    """Post every enabled document and tax line in one pass, into a table with a partition per rule."""
-    legs = post(Staged.open(spark, source), settings)
-    return Warehouse(spark, output).replace("postings", legs, partition_by=RULE).drop(RULE)
+    """Post every enabled document and tax line in a single pass."""
+    return _publish(spark, source, output, settings, *POSTING_RULES)
 
 
 def post_bills(
@@ -129,40 +132,31 @@ def post_sales_tax(
     spark: SparkSession, source: Source | str, output: str | None = None, settings: Settings = ALL_SOURCES
 ) -> DataFrame:
     """Post the tax on invoices, sales receipts and refunds to the account of the agency it is owed to."""
-    return _publish_tax(spark, source, output, settings, "sales", *_SALES_TAXED)
+    return _publish(spark, source, output, settings, *_SALES_TAX)
 
 
 def post_sales_tax_without_agencies(
     spark: SparkSession, source: Source | str, output: str | None = None, settings: Settings = ALL_SOURCES
 ) -> DataFrame:
     """Post the tax on sales and refunds to each company's one tax account, for books without agencies."""
-    return _publish_tax(spark, source, output, settings.but(tax_agencies=False), "sales", *_SALES_TAXED)
+    return _publish(spark, source, output, settings.but(tax_agencies=False), *_SALES_TAX)
 
 
 def post_purchase_tax(
     spark: SparkSession, source: Source | str, output: str | None = None, settings: Settings = ALL_SOURCES
 ) -> DataFrame:
     """Post the tax on purchases as a cost, to the accounts of the purchase's own lines."""
-    return _publish_tax(spark, source, output, settings, "purchase", "purchase")
+    return _publish(spark, source, output, settings, "purchase_tax")
 
 
 def post_journal_tax(
     spark: SparkSession, source: Source | str, output: str | None = None, settings: Settings = ALL_SOURCES
 ) -> DataFrame:
     """Post the tax lines of journal entries to their tax accounts, as single legs without a side."""
-    return _publish_tax(spark, source, output, settings, "journal_entry", "journal_entry")
+    return _publish(spark, source, output, settings, "journal_entry_tax")
 
 
 def _publish(
-    spark: SparkSession, source: Source | str, output: str | None, settings: Settings, txn_type: str
-) -> DataFrame:
-    """Replace ``postings_<type>``. Tax legs are left to the tax jobs, so that no leg is in two tables."""
-    legs = post(Staged.open(spark, source), settings.but(taxed_types=()), [txn_type])
-    return Warehouse(spark, output).replace(f"postings_{txn_type}", legs.drop(RULE))
-
-
-def _publish_tax(
-    spark: SparkSession, source: Source | str, output: str | None, settings: Settings, name: str, *txn_types: str
+    spark: SparkSession, source: Source | str, output: str | None, settings: Settings, *rules: str
 ) -> DataFrame:
-    legs = post_tax(Staged.open(spark, source), settings, txn_types)
-    return Warehouse(spark, output).replace(f"postings_{name}_tax", legs.drop(RULE))
+    return publish_postings(Staged.open(spark, source), Warehouse(spark, output), settings, rules)

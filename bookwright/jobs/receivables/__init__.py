@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwright.analytics import clusters, receivables
+from bookwright.analytics import clusters, receivables, treasury
 from bookwright.jobs.close import BOOKS_START, STANDARD, YEAR_END
 from bookwright.operators.periods import Calendar
 from bookwright.operators.staging import Staged
@@ -43,3 +43,13 @@ def customer_tree_exposure(spark: SparkSession, source: Source | str) -> DataFra
 def settlement_clusters(spark: SparkSession, source: Source | str) -> DataFrame:
     """Group the invoices, bills, credits and payments that settle one another, to reconcile them as a whole."""
     return clusters.settlement_clusters(Staged.open(spark, source))
+
+
+def realized_exchange_gains(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
+    """Sum the monthly gains and losses from settling foreign invoices and bills at a changed rate."""
+    return treasury.exchange_gains(Staged.open(spark, source), settings.home_currency)
+
+
+def undeposited_payments(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
+    """List the customer payments that were received but never fully banked, for the bank reconciliation."""
+    return treasury.undeposited_payments(Staged.open(spark, source), settings)

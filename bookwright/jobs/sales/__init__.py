@@ -16,6 +16,11 @@ def product_margins(spark: SparkSession, source: Source | str, settings: Setting
     return sales.product_margins(books.sales_lines(), books.staged.table("products"))
 
 
+def estimate_conversion(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Show by quarter how many estimates turned into invoices, and how long that took."""
+    return sales.estimate_conversion(Staged.open(spark, source))
+
+
 def approx_active_customers(spark: SparkSession, source: Source | str) -> DataFrame:
     """Estimate how many different customers bought from each company in a month and in the year up to it."""
     return sales.active_customers(Staged.open(spark, source))

@@ -8,7 +8,7 @@ from bookwright.functions.types import DATE, INT, LONG, MONEY, RATE, TEXT, TIME,
 from bookwright.jobs.close import ALL_SOURCES
 from bookwright.operators import sync_feed
 from bookwright.operators.joins import union_all
-from bookwright.operators.parties import flatten_parties
+from bookwright.operators.parties import PARTY_TYPES, flatten_parties
 from bookwright.operators.staging import Staged, drop_copies
 from bookwright.operators.staging_audit import audit_staging, lines_with_document_state
 from bookwright.operators.versions import version_history
@@ -55,8 +55,8 @@ def stage_sources(
 
 def stage_documents(spark: SparkSession, source: Source | str, output: str | None = None) -> DataFrame:
     """Publish the current header of each live document, and return the columns that all types share."""
-    headers = Staged.open(spark, source).table("txn_headers")
-    return Warehouse(spark, output).replace("staged_txn_headers", headers, partition_by="txn_type").to(HEADER_SUMMARY)
+    published = publish_staged(Source.of(spark, source), Warehouse(spark, output), ALL_SOURCES, ["txn_headers"])
+    return published["txn_headers"].to(HEADER_SUMMARY)
 
 
 def stage_lines(spark: SparkSession, source: Source | str, output: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def stage_lines(spark: SparkSession, source: Source | str, output: str | None =
 def stage_parties(spark: SparkSession, source: Source | str, output: str | None = None) -> DataFrame:
     """Publish the live customers, vendors and departments with flat addresses, one list for each."""
     parties = flatten_parties(Staged.open(spark, source).table("parties"))
-    return Warehouse(spark, output).replace("party_lists", parties, partition_by="party_type")
+    return Warehouse(spark, output).replace_each("party_lists", parties, "party_type", PARTY_TYPES)
 
 
 def document_version_history(spark: SparkSession, source: Source | str) -> DataFrame:

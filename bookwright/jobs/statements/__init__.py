@@ -72,7 +72,8 @@ def custom_cash_flow_types(
             *(f"account_{detail}" for detail in ("number", "name", "class", "type", "sub_type")),
             "cash_flow_type",
             "cash_flow_ordinal",
-            *(f"{kind}_{part}_period" for kind in ("cash", "cash_converted") for part in ("beginning", "net", "ending")),
+            *(f"cash_{part}_period" for part in ("beginning", "net", "ending")),
+            *(f"cash_converted_{part}_period" for part in ("beginning", "net", "ending")),
         )
     )
 
@@ -86,7 +87,8 @@ def cash_basis_statements(
     """
     accrual = Books.open(spark, source, settings)
     cash = Books(accrual.staged, settings, cash_basis_legs(accrual.store_legs(), accrual.staged))
-    published = publish_reports(cash, Warehouse(spark, output).section("cash_basis"), ["profit_and_loss", "balance_sheet"])
+    section = Warehouse(spark, output).section("cash_basis")
+    published = publish_reports(cash, section, ["profit_and_loss", "balance_sheet"])
     return union_all(rows.selectExpr(f"'{name}' AS statement", "*") for name, rows in published.items())
 
 

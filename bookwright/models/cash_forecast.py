@@ -85,7 +85,7 @@ def _market_index(monthly: DataFrame, start: date) -> dict[date, float]:
 def _extend(index: dict[date, float], start: date, months: int) -> dict[date, float]:
     """The index a year earlier times the growth over the year; the recent average where there was none."""
     last_year = [month for month in index if month >= shift_months(start, -12)]
-    pairs = [(index[month], index[shift_months(month, -12)]) for month in last_year if shift_months(month, -12) in index]
+    pairs = [(index[month], index[earlier]) for month in last_year if (earlier := shift_months(month, -12)) in index]
     growth = sum(now for now, _ in pairs) / sum(before for _, before in pairs) if pairs else 1.0
     average = fmean(index[month] for month in last_year) if last_year else 0.0
     year_before = {shift_months(start, ahead): index.get(shift_months(start, ahead - 12)) for ahead in range(months)}

@@ -64,7 +64,12 @@ class ExpenseCodingModel:
     def train(cls, coded: DataFrame) -> ExpenseCodingModel:
         """Count over ``expense_lines`` that have a booked account. They are read several times."""
         coded = coded.withColumnsRenamed({"booked_account_id": "account_id", "booked_topic": "topic"})
-        moments = {"lines": "1", "sized": "int(magnitude IS NOT NULL)", "sum": "magnitude", "squares": "magnitude * magnitude"}
+        moments = {
+            "lines": "1",
+            "sized": "int(magnitude IS NOT NULL)",
+            "sum": "magnitude",
+            "squares": "magnitude * magnitude",
+        }
         per_account = coded.groupBy(*ACCOUNT, "topic").agg(
             *(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in moments.items())
         )
@@ -83,7 +88,8 @@ class ExpenseCodingModel:
         accounts = per_account.selectExpr(
             *ACCOUNT, "topic", f"lines / sum(lines) OVER (PARTITION BY {COMPANY}) AS company_share"
         ).join(topics.drop("topic_share"), "topic")
-        vendors = coded.where("vendor_id IS NOT NULL").groupBy("vendor_id", *ACCOUNT).agg(F.expr("count(*) vendor_lines"))
+        with_vendor = coded.where("vendor_id IS NOT NULL")
+        vendors = with_vendor.groupBy("vendor_id", *ACCOUNT).agg(F.expr("count(*) AS vendor_lines"))
         words = (
             coded.selectExpr("explode(words) AS word", "topic")
             .groupBy("word", "topic")

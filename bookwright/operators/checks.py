@@ -94,11 +94,12 @@ def subledger_differences(ledger: DataFrame, staged: Staged) -> DataFrame:
     )
     sides = {"invoice": "receivable", "credit_memo": "receivable", "bill": "payable", "vendor_credit": "payable"}
     documents = staged.documents(*sides).withColumn("side", label_by_type(sides))
+    owed = "IF(txn_type IN ('invoice', 'bill'), balance, -balance) AS owed"
     return (
         union_all(
             [
                 booked.selectExpr(COMPANY, "side", party, "adjusted_amount"),
-                documents.selectExpr(COMPANY, "side", party, "IF(txn_type IN ('invoice', 'bill'), balance, -balance) owed"),
+                documents.selectExpr(COMPANY, "side", party, owed),
             ]
         )
         .groupBy(COMPANY, "side", "party_id")

@@ -15,6 +15,7 @@ from bookwright import schemas
 from bookwright.functions.choice import Choice, by_type
 from bookwright.functions.keys import ACCOUNT, COMPANY, DOCUMENT, TAGS
 from bookwright.functions.money import converted, document_rate
+from bookwright.functions.types import no_rows
 from bookwright.operators.joins import look_up
 from bookwright.operators.parties import with_party
 from bookwright.operators.staging import Staged
@@ -105,7 +106,7 @@ _ITEM_VALUES = ("name", "income_account_id", "expense_account_id", "asset_accoun
 def document_lines(staged: Staged, txn_types: Sequence[str]) -> DataFrame:
     """One ``schemas.SALES_LINE`` row for each line of a live document. Expense lines have no item columns."""
     if not txn_types:
-        return staged.source.spark.range(0).to(schemas.SALES_LINE)
+        return no_rows(staged.source.spark, schemas.SALES_LINE)
     forms = {txn_type: (EXPENSE_FORMS | SALES_FORMS)[txn_type] for txn_type in txn_types}
 
     def chosen(attribute: str) -> Column:

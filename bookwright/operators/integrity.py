@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bookwright.functions.keys import COMPANY, DOCUMENT
 from bookwright.operators.checks import tally
 from bookwright.operators.joins import look_up, union_all
+from bookwright.operators.parties import PARTY_TYPES
 from bookwright.operators.staging import Staged, current_versions, ids_as_text
 
-_PARTY_TYPES = ("customer", "vendor", "department")
 _LINE_ITEM = "coalesce(sales_item_item_id, item_id, item_expense_item_id)"
 _LINE_ACCOUNT = (
     "coalesce(account_id, sales_item_account_id, account_expense_account_id, deposit_account_id, discount_account_id)"
@@ -26,7 +26,7 @@ def check_references(staged: Staged) -> DataFrame:
     documents = ids_as_text(current_versions(source.table("txn_headers")))
 
     headers = staged.table("txn_headers").selectExpr("*", "CAST(NULL AS BIGINT) AS line_index")
-    for kind in _PARTY_TYPES:
+    for kind in PARTY_TYPES:
         parties = source.table("parties").where(F.col("party_type") == kind)
         headers = _probe(headers, kind, parties, "party_id")
 
@@ -47,7 +47,7 @@ def check_references(staged: Staged) -> DataFrame:
 
     references = union_all(
         [
-            _references("txn_headers", headers, _PARTY_TYPES),
+            _references("txn_headers", headers, PARTY_TYPES),
             _references("txn_lines", lines, ("header", "item", "account")),
             _references("txn_links", links, ("link",)),
         ]

@@ -46,7 +46,9 @@ def salted_join(
     salted = look_up(rows, hot, keys).selectExpr(
         *rows.columns, f"pmod(hash({', '.join(salt)}), coalesce(pieces, 1)) AS _piece"
     )
-    repeated = look_up(other, hot, keys).selectExpr(*other.columns, "explode(sequence(0, coalesce(pieces, 1) - 1)) _piece")
+    repeated = look_up(other, hot, keys).selectExpr(
+        *other.columns, "explode(sequence(0, coalesce(pieces, 1) - 1)) AS _piece"
+    )
     return salted.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 

@@ -7,6 +7,8 @@ from bookwright.functions.money import money
 from bookwright.operators.joins import look_up
 from bookwright.operators.staging import Staged
 
+PARTY_TYPES = ("customer", "vendor", "department")
+
 
 def flatten_parties(parties: DataFrame) -> DataFrame:
     """Staged parties as a flat list, with the address in columns of its own."""

@@ -13,62 +13,57 @@ from bookwright import schemas
 from bookwright.functions.choice import by_type, label_by_type
 from bookwright.functions.keys import COMPANY, DOCUMENT, TAGS
 from bookwright.functions.money import converted, posting_rate
-from bookwright.functions.types import TEXT, columns_of, schema
+from bookwright.functions.types import TEXT, columns_of, no_rows, schema
 from bookwright.operators.accounts import control_accounts
 from bookwright.operators.entries import Entries
 from bookwright.operators.joins import look_up, union_all
-from bookwright.operators.posting_rules import INVOICE_DISCOUNT_LABEL, RULES, TOTAL_TYPES
+from bookwright.operators.posting_rules import INVOICE_DISCOUNT_LABEL, LINE_CODINGS, RULES, TOTAL_TYPES
 from bookwright.operators.running import running_totals
 from bookwright.operators.staging import Staged, versions_by_edit_time
-from bookwright.settings import Settings
+from bookwright.settings import TAXABLE_TYPES, Settings
 
 RULE = "posting_rule"
+# A rule is named after its document type; that for the type's tax lines has the suffix "_tax".
+POSTING_RULES = (*RULES, *(f"{txn_type}_tax" for txn_type in sorted(TAXABLE_TYPES)))
 _LEGS = schema(**columns_of(schemas.POSTING), posting_rule=TEXT)
 
 
-def post(staged: Staged, settings: Settings, txn_types: Sequence[str] = tuple(RULES)) -> DataFrame:
-    """The legs of all enabled document types, or some of them, with those of the enabled tax lines.
+def enabled_rules(settings: Settings, rules: Sequence[str] = POSTING_RULES) -> list[str]:
+    """Those of some posting rules that are switched on. Tax needs both its own switch and its document's."""
+    taxes = [f"{txn_type}_tax" for txn_type in settings.enabled(*settings.taxed_types)]
+    return [rule for rule in rules if settings.enabled(rule) or rule in taxes]
 
-    The columns are ``schemas.POSTING`` and ``posting_rule``: the document type, followed by
-    ``_tax`` on tax legs.
-    """
-    enabled = settings.enabled(*txn_types)
-    return _post(staged, settings, enabled, [txn_type for txn_type in enabled if txn_type in settings.taxed_types])
 
-
-def post_tax(staged: Staged, settings: Settings, txn_types: Sequence[str] = tuple(RULES)) -> DataFrame:
-    """Only the tax legs of ``post``."""
-    taxed = [txn_type for txn_type in settings.enabled(*txn_types) if txn_type in settings.taxed_types]
-    return _post(staged, settings, [], taxed)
-
-
-def document_type() -> Column:
-    """The ``txn_type`` of the document behind a leg, from its ``transaction_source``."""
-    types = {rule.label: txn_type for txn_type, rule in RULES.items()} | {INVOICE_DISCOUNT_LABEL: "invoice"}
-    branches = [f"WHEN '{label}' THEN '{txn_type}'" for label, txn_type in types.items() if label != txn_type]
-    return F.expr(f"CASE transaction_source {' '.join(branches)} ELSE transaction_source END")
-
-
-def _post(staged: Staged, settings: Settings, txn_types: list[str], tax_types: list[str]) -> DataFrame:
-    line_types = [txn_type for txn_type in txn_types if txn_type not in TOTAL_TYPES]
-    total_types = [txn_type for txn_type in txn_types if txn_type in TOTAL_TYPES]
+def post(staged: Staged, settings: Settings, rules: Sequence[str] = POSTING_RULES) -> DataFrame:
+    """The legs of all enabled posting rules or some of them, as ``schemas.POSTING`` plus ``posting_rule``."""
+    rules = enabled_rules(settings, rules)
+    line_types = [rule for rule in rules if rule in LINE_CODINGS]
+    total_types = [rule for rule in rules if rule in TOTAL_TYPES]
+    tax_types = [rule.removesuffix("_tax") for rule in rules if rule not in RULES]
     controls = None
-    if any(RULES[txn_type].control for txn_type in txn_types + tax_types):
+    if any(RULES[txn_type].control for txn_type in line_types + total_types + tax_types):
         controls = control_accounts(staged.table("accounts"), settings.names)
 
     parts = []
     if itemised := sorted({*line_types, *tax_types}):
         headers = _header_terms(staged.documents(*itemised), itemised, controls, settings)
         entries = Entries(staged, settings).of(line_types, tax_types)
-        parts.append(_complete(staged.join_headers(entries, headers)))
+        joined = staged.join_headers(entries, headers) if line_types else entries.join(headers, DOCUMENT)
+        parts.append(_complete(joined))
     if total_types:
-        parts.append(_totals(_header_terms(_paid_out(staged, settings, total_types), total_types, controls, settings)))
-    if not parts:
-        return staged.source.spark.range(0).to(_LEGS)
-    return _legs(union_all(parts))
+        headers = _total_headers(staged, settings, total_types)
+        parts.append(_totals(_header_terms(headers, total_types, controls, settings)))
+    return _legs(union_all(parts)) if parts else no_rows(staged.source.spark, _LEGS)
+
+
+def document_type() -> Column:
+    """The ``txn_type`` of the document behind a leg, from its ``transaction_source``."""
+    types = {rule.label: txn_type for txn_type, rule in RULES.items()} | {INVOICE_DISCOUNT_LABEL: "invoice"}
+    branches = [f"WHEN '{label}' THEN '{txn_type}'" for label, txn_type in types.items() if label != txn_type]
+    return F.expr(f"CASE transaction_source {' '.join(branches)} ELSE transaction_source END")
 
 
-def _paid_out(staged: Staged, settings: Settings, txn_types: list[str]) -> DataFrame:
+def _total_headers(staged: Staged, settings: Settings, txn_types: list[str]) -> DataFrame:
     """The headers that post their total. In uncorrected books, every edit of a card payment does."""
     if settings.corrected or "credit_card_payment" not in txn_types:
         return staged.documents(*txn_types)

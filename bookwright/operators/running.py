@@ -26,7 +26,6 @@ def split_crowded(
 
     A group is crowded if it exceeds both ``rows_per_task`` and half of an average task's rows. The
     crowded rows come back with a ``SLICE`` column that rises with ``order`` within each group.
-    Rows that tie in ``order`` stay in one slice, so it must not leave long runs of ties.
     ``rows`` is read more than once, so it should be a stored table or cheap to compute.
     """
     if is_small(rows):
@@ -42,11 +41,15 @@ def split_crowded(
     crowded = materialize(sizes.where(F.col("count") > share), "crowded-groups")
     slices = _SLICES_PER_SHARE * crowded.selectExpr("sum(count)").first()[0] // share
     crowded = F.broadcast(crowded.drop("count"))
-    # Writing the slices fixes them for good, whereas a recomputation could draw other boundaries.
+    # A row number lets even a long run of ties be cut. Sorting by content first makes a retried task
+    # number its rows alike, and writing the slices keeps a recomputation from drawing other boundaries.
     sliced = (
         join_null_safe(rows, crowded, keys, "semi")
-        .repartitionByRange(slices, *keys, *order)
+        .sortWithinPartitions(F.xxhash64(*rows.columns))
+        .withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(slices, *keys, *order, "_row")
         .withColumn(SLICE, F.spark_partition_id())
+        .drop("_row")
     )
     return join_null_safe(rows, crowded, keys, "anti"), materialize(sliced, "slices")
 

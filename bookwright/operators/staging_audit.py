@@ -59,4 +59,5 @@ def _records(table: str, raw: DataFrame) -> DataFrame:
         raw = raw.groupBy(*(LINE if table == "txn_lines" else raw.columns)).agg(F.expr("count(*) AS deliveries"))
     else:
         raw = raw.selectExpr("*", "1 AS deliveries")
-    return raw.selectExpr("*", "1 AS versions", f"{'is_deleted' if 'is_deleted' in raw.columns else 'false'} AS deleted")
+    deleted = "is_deleted" if "is_deleted" in raw.columns else "false"
+    return raw.selectExpr("*", "1 AS versions", f"{deleted} AS deleted")

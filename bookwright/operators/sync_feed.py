@@ -56,7 +56,8 @@ def conform(feed: DataFrame) -> DataFrame:
 
 def initial_documents(headers: DataFrame) -> DataFrame:
     """The ``MERGED`` table before any change: the current version of each raw invoice and bill."""
-    return current_versions(headers.where(F.col("txn_type").isin(*FED_TYPES))).selectExpr("*", "'kept' origin").to(MERGED)
+    current = current_versions(headers.where(F.col("txn_type").isin(*FED_TYPES)))
+    return current.selectExpr("*", "'kept' AS origin").to(MERGED)
 
 
 def merge_changes(documents: DataFrame, changes: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def _with_payload_fields(feed: DataFrame) -> DataFrame:
     objects = f"array<struct<{', '.join(f'{name}: string' for name in _PAYLOAD)}>>"
     wrapped = F.expr("concat('[', payload, ',{}]')")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.coalesce(F.try_variant_get(F.try_parse_json(wrapped), "$", objects), F.from_json(wrapped, objects, strict))
+    exact = F.try_variant_get(F.try_parse_json(wrapped), "$", objects)
+    parsed = F.coalesce(exact, F.from_json(wrapped, objects, strict))
     return (
         feed.withColumn("_parsed", parsed)
         .selectExpr("*", "IF(size(_parsed) = 2, _parsed[0], NULL) AS _fields")

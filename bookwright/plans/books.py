@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import cached_property
-from threading import RLock
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ class _once(cached_property):
     def __get__(self, books: Books | None, owner: type | None = None) -> object:
         if books is None:
             return self
-        with books._lock:
+        with books._locks[self.attrname]:
             return super().__get__(books, owner)
 
 
@@ -38,7 +39,7 @@ class Books:
         self.staged = staged
         self.settings = settings
         self._stored_legs = legs
-        self._lock = RLock()
+        self._locks = defaultdict(Lock)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source | str, settings: Settings | None = None) -> Books:
@@ -77,7 +78,7 @@ class Books:
 
     def store_legs(self) -> DataFrame:
         """Post now, so that everything asked for afterwards reads the stored legs."""
-        with self._lock:
+        with self._locks["legs"]:
             if self._stored_legs is None:
                 self._stored_legs = materialize(self._posted, "legs")
         return self._stored_legs

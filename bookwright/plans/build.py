@@ -5,7 +5,7 @@ simply run again.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,12 @@ from bookwright.functions.keys import COMPANY
 from bookwright.functions.money import total
 from bookwright.operators.checks import key_violations
 from bookwright.operators.joins import union_all
-from bookwright.operators.postings import RULE
+from bookwright.operators.postings import POSTING_RULES, RULE, enabled_rules, post
 from bookwright.operators.staging import Staged
 from bookwright.parallel import run_together
 from bookwright.plans.books import Books
-from bookwright.settings import DOCUMENT_TYPES, TAXABLE_TYPES, Settings
+from bookwright.settings import Settings
+from bookwright.sources.entity_layout import ENTITIES, entities_in_use
 from bookwright.sources.raw_schemas import REPLICATED_TABLES, entity_column
 from bookwright.sources.source import Source
 from bookwright.sources.warehouse import Warehouse
@@ -46,7 +47,7 @@ def build(source: Source, warehouse: Warehouse, settings: Settings) -> dict[str,
     books = Books(staged, settings)
 
     def financial() -> dict[str, DataFrame]:
-        posted = Books(staged, settings, warehouse.replace("postings", books.legs, partition_by=RULE))
+        posted = Books(staged, settings, publish_postings(staged, warehouse, settings))
         return publish_reports(posted, warehouse, REPORTS.keys() - OPERATIONAL_REPORTS, check_keys=True)
 
     def operational() -> dict[str, DataFrame]:
@@ -57,17 +58,32 @@ def build(source: Source, warehouse: Warehouse, settings: Settings) -> dict[str,
     return published["financial"] | published["operational"]
 
 
-def publish_staged(source: Source, warehouse: Warehouse, settings: Settings) -> dict[str, DataFrame]:
-    """Publish ``staged_<table>`` for each raw table in use, with a partition for each enabled entity."""
-    staged = Staged(source)
+def publish_staged(
+    source: Source, warehouse: Warehouse, settings: Settings, tables: Sequence[str] = REPLICATED_TABLES
+) -> dict[str, DataFrame]:
+    """Publish each enabled entity as ``staged/<table>/<entity>``, or as ``staged/<table>`` if it has one to itself."""
+    staged, in_use = Staged(source), entities_in_use(settings)
 
     def publish(table: str) -> DataFrame:
-        rows, entity = staged.table(table), entity_column(table)
-        if unused := _unused_entities(table, settings):
-            rows = rows.where(~F.col(entity).isin(*sorted(unused)))
-        return warehouse.replace(f"staged_{table}", rows, partition_by=entity)
+        rows, column = staged.table(table), entity_column(table)
+        if column is None:
+            return warehouse.replace(f"staged/{table}", rows)
+        kinds = {entity.kind: name in in_use for name, entity in ENTITIES.items() if entity.table == table}
+        rows = rows.where(~F.col(column).isin([kind for kind, enabled in kinds.items() if not enabled]))
+        return warehouse.replace_each(f"staged/{table}", rows, column, [kind for kind in kinds if kinds[kind]])
+
+    wanted = [table for table in tables_in_use(settings) if table in tables]
+    return run_together(source.spark, {table: partial(publish, table) for table in wanted})
+
 
-    return run_together(source.spark, {table: partial(publish, table) for table in tables_in_use(settings)})
+def publish_postings(
+    staged: Staged, warehouse: Warehouse, settings: Settings, rules: Sequence[str] = POSTING_RULES
+) -> DataFrame:
+    """Publish ``postings/<rule>`` for each of some rules that is enabled, and return all their legs as stored."""
+    legs, enabled = post(staged, settings, rules), enabled_rules(settings, rules)
+    if len(enabled) == 1:
+        return warehouse.replace(f"postings/{enabled[0]}", legs.drop(RULE))
+    return warehouse.replace_each("postings", legs, RULE, enabled).drop(RULE)
 
 
 def publish_reports(
@@ -101,23 +117,8 @@ def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def tables_in_use(settings: Settings) -> list[str]:
     """The replicated tables that a build with these settings reads."""
-    switches = {
-        "bundle_items": settings.bundles,
-        "bundle_lines": settings.bundles,
-        "tax_lines": bool(settings.enabled(*settings.taxed_types)),
-        "tax_rates": settings.tax_rates,
-        "txn_links": bool(settings.enabled("bill", "invoice", "purchase_order")),
-    }
-    return [table for table in REPLICATED_TABLES if switches.get(table, True)]
-
-
-def _unused_entities(table: str, settings: Settings) -> set[str]:
-    if table == "parties":
-        return set() if settings.departments else {"department"}
-    if entity_column(table) is None:
-        return set()
-    unused = set(DOCUMENT_TYPES.difference(settings.enabled(*DOCUMENT_TYPES)))
-    return unused | (TAXABLE_TYPES - settings.taxed_types) if table == "tax_lines" else unused
+    used = {ENTITIES[name].table for name in entities_in_use(settings)}
+    return [table for table in REPLICATED_TABLES if table in used]
 
 
 def _report_key_violations(name: str, report: DataFrame, warehouse: Warehouse) -> None:

@@ -13,6 +13,8 @@ from bookwright.operators.periods import CONVERTED, MONTH, PLAIN
 from bookwright.operators.reconcile import compare_totals, without_account_types
 from bookwright.plans.books import Books
 from bookwright.plans.build import REPORTS
+from bookwright.sources.scratch import materialize
+from bookwright.sources.warehouse import Warehouse
 
 CHECKS = ("ledger", "deposits", "balance_sheet", "profit_and_loss", "cash_flow", "expenses_sales")
 COMPARED_REPORTS = ("general_ledger", "profit_and_loss", "balance_sheet", "cash_flow_statement")
@@ -23,7 +25,41 @@ _SIDES = ("expected", "published")
 _FIGURES = [f"{side}_{name}" for name in _MEASURES for side in _SIDES]
 
 
-def tie_out(books: Books, reports: Mapping[str, DataFrame]) -> DataFrame:
+def validate(books: Books, warehouse: Warehouse) -> DataFrame:
+    """Tie the reports stored in a warehouse to the books, and publish the keys that disagree as ``mismatches``.
+
+    Returns the number of compared and of mismatching keys for every check.
+    """
+    tallied = materialize(_tie_out(books, {name: warehouse.read(name) for name in TIED_REPORTS}), "tie-out")
+    warehouse.replace("mismatches", tallied.where("problem IS NOT NULL").drop("checked"))
+    checks = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(CHECKS))).alias("check_name"))
+    return (
+        union_all([tallied, checks])
+        .groupBy("check_name")
+        .agg(F.expr("coalesce(sum(checked), 0) AS keys_compared"), F.expr("count(problem) AS mismatches"))
+    )
+
+
+def compare_reports(
+    prod: Mapping[str, DataFrame], dev: Mapping[str, DataFrame], excluded_account_types: Collection[str] = ()
+) -> DataFrame:
+    """The months in which the ``COMPARED_REPORTS`` of two builds differ in row count or total."""
+
+    def monthly(reports: Mapping[str, DataFrame]) -> DataFrame:
+        return union_all(
+            _amounts(
+                without_account_types(reports[name], excluded_account_types),
+                [f"'{name}' AS report", f"{'cash_flow_period' if name == 'cash_flow_statement' else MONTH} AS {MONTH}"],
+                REPORTS[name],
+            )
+            for name in COMPARED_REPORTS
+        )
+
+    compared = compare_totals(monthly(prod), monthly(dev), ["report", MONTH], _MEASURES)
+    return compared.where("differs OR prod_rows <> dev_rows").drop("differs")
+
+
+def _tie_out(books: Books, reports: Mapping[str, DataFrame]) -> DataFrame:
     """A ``tally`` of the keys on which the ``TIED_REPORTS`` of a build were compared with the books.
 
     ``problem`` is missing, unexpected, amount or null. A key with a problem is given as JSON, with
@@ -62,35 +98,6 @@ def tie_out(books: Books, reports: Mapping[str, DataFrame]) -> DataFrame:
     return tally(union_all(comparisons), ["check_name"], "problem", ["key", *_FIGURES])
 
 
-def summarize_tie_out(tallied: DataFrame) -> DataFrame:
-    """The number of compared and of mismatching keys for every check, also one that had nothing to compare."""
-    checks = tallied.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(CHECKS))).alias("check_name"))
-    return (
-        union_all([tallied, checks])
-        .groupBy("check_name")
-        .agg(F.expr("coalesce(sum(checked), 0) AS keys_compared"), F.expr("count(problem) AS mismatches"))
-    )
-
-
-def compare_reports(
-    prod: Mapping[str, DataFrame], dev: Mapping[str, DataFrame], excluded_account_types: Collection[str] = ()
-) -> DataFrame:
-    """The months in which the ``COMPARED_REPORTS`` of two builds differ in row count or total."""
-
-    def monthly(reports: Mapping[str, DataFrame]) -> DataFrame:
-        return union_all(
-            _amounts(
-                without_account_types(reports[name], excluded_account_types),
-                [f"'{name}' AS report", f"{'cash_flow_period' if name == 'cash_flow_statement' else MONTH} AS {MONTH}"],
-                REPORTS[name],
-            )
-            for name in COMPARED_REPORTS
-        )
-
-    compared = compare_totals(monthly(prod), monthly(dev), ["report", MONTH], _MEASURES)
-    return compared.where("differs OR prod_rows <> dev_rows").drop("differs")
-
-
 def _amounts(rows: DataFrame, keys: Sequence[str], columns: tuple[str, str]) -> DataFrame:
     return rows.selectExpr(*keys, *(f"{column} AS {name}" for name, column in zip(_MEASURES, columns, strict=True)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from bookwright.functions.keys import COMPANY
 from bookwright.functions.parsing import parse_as, parse_id
-from bookwright.functions.types import TEXT, TIME, columns_of, schema
+from bookwright.functions.types import TEXT, TIME, columns_of, no_rows, schema
 from bookwright.operators.joins import look_up, union_all
 from bookwright.operators.staging import drop_deleted
 from bookwright.sources.entity_layout import ENTITIES, key_name
@@ -20,6 +20,7 @@ from bookwright.sources.source import Source
 
 # Flags whose names gain the prefix "is_" when they are staged.
 _FLAGS = ("active", "adjustment", "sub_account", "sub_department", "vendor_1099")
+_STAGED_NAMES = {"address": {"line_1": "address_1", "line_2": "address_2"}, "tax_rate": {"name": "tax_rate_name"}}
 _CSV = {"header": True, "escape": '"', "multiLine": True}
 
 
@@ -81,7 +82,7 @@ class EntityTables:
         declared = ENTITIES[entity].columns
         found = {company: self._open_table(location, entity) for company, location in self._companies.items()}
         parts = [self._typed(rows, company, declared) for company, rows in found.items() if rows is not None]
-        return union_all(parts) if parts else self.spark.range(0).select().to(schema(**declared, source_relation=TEXT))
+        return union_all(parts) if parts else no_rows(self.spark, schema(**declared, source_relation=TEXT))
 
     def staged(self, entity: str) -> DataFrame:
         """An entity's live rows with all the columns that it has, its ``id`` named after it."""
@@ -90,7 +91,8 @@ class EntityTables:
             rows = _with_missing(rows, {"updated_at": TIME, "sync_token": T.IntegerType()})
             repeats = f"PARTITION BY id, {COMPANY}, updated_at ORDER BY sync_token DESC"
             rows = rows.selectExpr("*", f"row_number() OVER ({repeats}) = 1 AS is_most_recent_record")
-        return drop_deleted(rows).withColumnsRenamed({"id": key_name(entity), **{flag: f"is_{flag}" for flag in _FLAGS}})
+        names = {"id": key_name(entity), **{flag: f"is_{flag}" for flag in _FLAGS}, **_STAGED_NAMES.get(entity, {})}
+        return drop_deleted(rows).withColumnsRenamed(names)
 
     def source(self) -> Source:
         """The entities folded into the raw tables, on which every job runs."""
@@ -108,7 +110,7 @@ class EntityTables:
 
     def _raw_table(self, table: str) -> DataFrame:
         parts = [self._fold(name) for name, entity in ENTITIES.items() if entity.table == table]
-        rows = union_all(parts) if parts else self.spark.range(0)
+        rows = union_all(parts) if parts else no_rows(self.spark, RAW_SCHEMAS[table])
         return _with_missing(rows, columns_of(RAW_SCHEMAS[table])).selectExpr(*RAW_SCHEMAS[table].names)
 
     def _fold(self, name: str) -> DataFrame:
@@ -118,7 +120,8 @@ class EntityTables:
             values[entity_column(entity.table)] = f"'{entity.kind}'"
         if "sync_token" in values:
             # Where a table keeps versions but no token, the time of the edit orders them.
-            values["sync_token"] = "coalesce(sync_token, int(timestampdiff(SECOND, TIMESTAMP_NTZ '2000', updated_at)), 0)"
+            edit_time = "int(timestampdiff(SECOND, TIMESTAMP_NTZ '2000-01-01', updated_at))"
+            values["sync_token"] = f"coalesce(sync_token, {edit_time}, 0)"
         if "billing_address_id" in entity.more:
             address = f"struct({', '.join(ADDRESS.names)}) AS found_address"
             addresses = self._declared("address").selectExpr("id AS billing_address_id", COMPANY, address)

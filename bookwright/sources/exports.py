@@ -9,6 +9,9 @@ from bookwright.functions.parsing import parse_as
 from bookwright.operators.joins import look_up
 from bookwright.sources.scratch import materialize
 
+# How Spark spells an empty value in the name of a partition folder.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_company_exports(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """Read ``<folder>/<company>/*`` as one table of the declared columns, tagged with ``source_relation``.
@@ -60,7 +63,7 @@ def _layouts(lines: DataFrame, names: list[str]) -> DataFrame:
 def _column_names(header: Column) -> Column:
     """The names in a header line, in lower case and without quotes, padding or a byte order mark."""
     outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    return F.transform(F.split(header, outside_quotes), lambda name: F.lower(F.btrim(name, F.lit('﻿" '))))
+    return F.transform(F.split(header, outside_quotes), lambda name: F.lower(F.btrim(name, F.lit('\N{BOM}" '))))
 
 
 def _company(file: Column) -> Column:
@@ -70,4 +73,5 @@ def _company(file: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     folder = unescaped(F.regexp_extract(file, "([^/]*)/[^/]*$", 1))
-    return F.when(folder.contains("="), unescaped(F.substring_index(folder, "=", -1))).otherwise(folder)
+    value = F.replace(unescaped(F.substring_index(folder, "=", -1)), F.lit(_EMPTY_PARTITION))
+    return F.when(folder.contains("="), value).otherwise(folder)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that the cluster can reach."""
 
+from uuid import uuid4
+
 from pyspark import SparkContext
 
 
@@ -18,6 +20,10 @@ class FileSystem:
         """Whether there is a file or folder at a path."""
         return self._fs.exists(self._path(path))
 
+    def names(self, folder: str) -> list[str]:
+        """What lies directly in a folder."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
@@ -26,9 +32,9 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str, draft: str) -> None:
-        """Make a new file appear whole or not at all, by writing it at ``draft`` and renaming it."""
-        target, pending = self._path(path), self._path(draft)
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole or not at all, by writing a draft and renaming it."""
+        target, pending = self._path(path), self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.functions.dates import moment
+from bookwright.functions.types import no_rows
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 
 
@@ -55,7 +56,7 @@ class Source:
     @classmethod
     def frames(cls, spark: SparkSession, **tables: DataFrame) -> Source:
         """DataFrames that already have the declared columns. Tables that are not given are empty."""
-        return cls(spark, lambda table: spark.range(0).limit(0).to(RAW_SCHEMAS[table])).replacing(**tables)
+        return cls(spark, lambda table: no_rows(spark, RAW_SCHEMAS[table])).replacing(**tables)
 
     def table(self, name: str) -> DataFrame:
         """The raw rows of one table."""

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -16,15 +16,16 @@ from bookwright.parallel import run_together
 from bookwright.sources.files import FileSystem
 from bookwright.sources.scratch import scratch_folder
 
+Notes = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state of a table: its data folders, and notes that were committed with them."""
+    """One published state of a table: its data folders within the warehouse, and notes committed with them."""
 
     version: int
     folders: list[str]
     schema: dict[str, Any]
-    partition_by: str | None
     notes: dict[str, Any]
 
 
@@ -48,34 +49,47 @@ class Warehouse:
         """A separate set of tables in a subfolder."""
         return Warehouse(self.spark, f"{self.root}/{name}")
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
-    ) -> DataFrame:
-        """Publish rows in place of a table's whole content and return them as stored.
-
-        ``partition_by`` is a text column without nulls; each of its values gets its own folder.
-        """
-        return self._publish(name, rows, self.snapshot(name), [], partition_by, notes)
+    def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Publish rows in place of a table's whole content and return them as stored."""
+        folder = self._write(name, rows)
+        self._commit(name, self._latest_version(name), [folder], rows.schema, notes)
+        return self._open([folder], rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side. Each is committed by itself."""
         return run_together(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
-    def append(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Add rows to an unpartitioned table, all or none of them, and return the whole table."""
+    def replace_each(self, family: str, rows: DataFrame, by: str, expected: Collection[str] = ()) -> DataFrame:
+        """Replace the table ``<family>/<value>`` for each value of a text column, in one pass over the rows.
+
+        The tables of ``expected`` values without rows become empty. The column has no nulls and is
+        not kept in the tables. All the rows are returned as stored, with it.
+        """
+        folder = self._write(family, rows, partition_by=by)
+        parts = [name for name in self._files.names(f"{self.root}/{folder}") if name.startswith(f"{by}=")]
+        written = {part.removeprefix(f"{by}="): [f"{folder}/{part}"] for part in parts}
+        columns = StructType([column for column in rows.schema if column.name != by])
+        for value in {*expected, *written}:
+            name = f"{family}/{value}"
+            self._commit(name, self._latest_version(name), written.get(value, []), columns, None)
+        # Spark reads an empty partition value back as null, and puts the column last.
+        return self._open([folder], rows.schema).fillna("", [by]).selectExpr(*rows.columns)
+
+    def append(self, name: str, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows to a table, all of them or none."""
         current = self.snapshot(name)
-        if current and current.partition_by:
-            raise ValueError(f"Cannot append to the partitioned table {name}")
-        return self._publish(name, rows, current, current.folders if current else [], None, notes)
+        version, kept = (current.version, current.folders) if current else (0, [])
+        self._commit(name, version, [*kept, self._write(name, rows)], rows.schema, notes)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table as last published, or in an earlier version."""
-        return self._open(name, self._published(name, version))
+        snapshot = self._published(name, version)
+        return self._open(snapshot.folders, StructType.fromJson(snapshot.schema))
 
     def read_last_written(self, name: str) -> DataFrame:
         """Only the rows that a table's latest ``append`` or ``replace`` wrote."""
-        current = self._published(name)
-        return self._open(name, replace(current, folders=current.folders[-1:]))
+        snapshot = self._published(name)
+        return self._open(snapshot.folders[-1:], StructType.fromJson(snapshot.schema))
 
     def snapshot(self, name: str, version: int | None = None) -> Snapshot | None:
         """The manifest of a table, or None if it was never published."""
@@ -84,27 +98,25 @@ class Warehouse:
             return None
         return Snapshot(**json.loads(self._files.read_text(self._manifest(name, version))))
 
-    def register(self, name: str, database: str) -> None:
-        """Point a catalog view of the table's name at its present content, for SQL and BI tools."""
-        selects = [f"SELECT * FROM parquet.`{path}`" for path in self._paths(name, self._published(name))]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {' UNION ALL '.join(selects)}")
-
-    def _publish(
-        self,
-        name: str,
-        rows: DataFrame,
-        previous: Snapshot | None,
-        kept: list[str],
-        partition_by: str | None,
-        notes: Mapping[str, Any] | None,
-    ) -> DataFrame:
-        version = previous.version + 1 if previous else 1
-        folder = f"v{version}-{uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        snapshot = Snapshot(version, [*kept, folder], rows.schema.jsonValue(), partition_by, dict(notes or {}))
-        self._files.create_text(self._manifest(name, version), json.dumps(asdict(snapshot)), f"{path}/_manifest")
-        return self._open(name, snapshot)
+    def register(self, name: str, view: str) -> None:
+        """Point a catalog view at a table's present content, for SQL and BI tools."""
+        snapshot = self._published(name)
+        columns = StructType.fromJson(snapshot.schema)
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
+        selects = [f"SELECT * FROM parquet.`{self.root}/{folder}`" for folder in snapshot.folders]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects) or f'SELECT {nulls} LIMIT 0'}")
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"{name}/data-{uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        return folder
+
+    def _commit(self, name: str, previous: int, folders: list[str], columns: StructType, notes: Notes | None) -> None:
+        snapshot = Snapshot(previous + 1, folders, columns.jsonValue(), dict(notes or {}))
+        self._files.create_text(self._manifest(name, snapshot.version), json.dumps(asdict(snapshot)))
+
+    def _open(self, folders: list[str], columns: StructType) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def _published(self, name: str, version: int | None = None) -> Snapshot:
         snapshot = self.snapshot(name, version)
@@ -112,17 +124,6 @@ class Warehouse:
             raise FileNotFoundError(f"No table {name} has been published in {self.root}")
         return snapshot
 
-    def _open(self, name: str, snapshot: Snapshot) -> DataFrame:
-        columns = StructType.fromJson(snapshot.schema)
-        rows = self.spark.read.schema(columns).parquet(*self._paths(name, snapshot))
-        if snapshot.partition_by:
-            # Spark reads an empty partition value back as null, and puts the column last.
-            rows = rows.fillna("", [snapshot.partition_by]).selectExpr(*columns.names)
-        return rows
-
-    def _paths(self, name: str, snapshot: Snapshot) -> list[str]:
-        return [f"{self.root}/{name}/{folder}" for folder in snapshot.folders]
-
     def _manifest(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/manifest-{version}.json"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bookwright.functions.keys import COMPANY, DOCUMENT, LINE
 from bookwright.functions.money import total
 from bookwright.operators.periods import CONVERTED, MONTH, PLAIN, monthly_activity
-from bookwright.operators.posting_rules import RULES, TOTAL_TYPES
+from bookwright.operators.posting_rules import LINE_CODINGS
 from bookwright.operators.postings import post
 from bookwright.operators.staging import ids_as_text
 from bookwright.plans.books import Books
@@ -14,7 +14,7 @@ from bookwright.sources.scratch import materialize
 from bookwright.sources.warehouse import Warehouse
 from bookwright.streaming.runner import BatchTable, StreamJob
 
-_LINE_TYPES = [txn_type for txn_type in RULES if txn_type not in TOTAL_TYPES]
+_LINE_TYPES = tuple(LINE_CODINGS)
 
 
 class AccountActivity(StreamJob):
@@ -37,7 +37,7 @@ class AccountActivity(StreamJob):
         lines = ids_as_text(batch)
         headers = self._headers.join(lines.select(*DOCUMENT), DOCUMENT, "semi")
         staged = self._books.staged.replacing(txn_lines=lines, txn_headers=headers)
-        legs = self.postings.commit(batch_id, post(staged, self._books.settings.but(taxed_types=()), _LINE_TYPES))
+        legs = self.postings.commit(batch_id, post(staged, self._books.settings, _LINE_TYPES))
         activity = monthly_activity(legs, self._books.chart).selectExpr(
             COMPANY,
             "account_id",

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bookwright.functions.types import no_rows
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 from bookwright.sources.warehouse import Warehouse
 
@@ -87,7 +88,7 @@ class StreamJob(ABC):
         """Process all that has arrived, stop, and return the table as stored."""
         self.start(availableNow=True).awaitTermination()
         if self.table.read() is None:
-            self.apply(self.table.warehouse.spark.createDataFrame([], self.stream.schema), -1)
+            self.apply(no_rows(self.stream.sparkSession, self.stream.schema), -1)
         return self.table.compact()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -126,5 +126,6 @@ def _payload(draw: random.Random) -> str:
         "nested": [{"sync_token": 99}],
     }
     text = json.dumps({name: draw.choice(values) for name, values in options.items() if draw.random() < 0.9})
-    broken = [text[: draw.randrange(len(text))], text + " x", f"{text},{text}", f"[{text}]", text.replace('"', "'"), "7"]
+    cut_off = text[: draw.randrange(len(text))]
+    broken = [cut_off, text + " x", f"{text},{text}", f"[{text}]", text.replace('"', "'"), "7"]
     return draw.choice(broken) if draw.random() < 0.2 else text

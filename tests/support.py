@@ -29,7 +29,8 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
 
 
 def source_of(spark: SparkSession, **tables: list[dict]) -> Source:
-    return Source.frames(spark, **{name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in tables.items()})
+    frames = {name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in tables.items()}
+    return Source.frames(spark, **frames)
 
 
 def books_of(spark: SparkSession, settings: Settings = SETTINGS, **tables: list[dict]) -> Books:

@@ -65,7 +65,8 @@ def test_late_payment_beats_the_customers_own_record(spark, folder, record_prope
     past = invoices[(invoices.transaction_date < cutoff) & (invoices.due_date < cutoff)]
     record = past.groupby([COMPANY, "customer_id"]).late.mean().rename("record")
     scored = predictions.predict_late_payment(spark, folder).toPandas()
-    scored = scored.merge(invoices[invoices.transaction_date >= cutoff], how="outer").join(record, on=record.index.names)
+    scored = scored.merge(invoices[invoices.transaction_date >= cutoff], how="outer")
+    scored = scored.join(record, on=record.index.names)
 
     assert scored.is_late.equals(scored.late)
     model = area_under_curve(scored.late_probability, scored.late)
@@ -113,7 +114,8 @@ def test_forecast_beats_last_years_average(spark, folder, record_property):
            GROUP BY ALL HAVING min(day) < DATE '2024-10-01'""",
     )
     rows = rows.merge(exact, how="outer")
-    assert np.allclose(rows.actual_amount.astype(float), rows.actual) and np.allclose(rows.baseline_amount, rows.average)
+    assert np.allclose(rows.actual_amount.astype(float), rows.actual)
+    assert np.allclose(rows.baseline_amount, rows.average)
     assert (rows.forecast_amount >= 0).all()
     error_ratio = (rows.forecast_amount - rows.actual).abs().sum() / (rows.average - rows.actual).abs().sum()
     record_property("error against baseline", error_ratio)
@@ -140,13 +142,11 @@ def test_segments_are_tighter_than_revenue_bands(spark, folder, record_property)
 def test_models_do_not_look_ahead(spark, data_dir):
     source = Source.folder(spark, data_dir / "sf0.01")
     headers, lines = source.table("txn_headers"), source.table("txn_lines")
-    until_autumn = source.replacing(txn_headers=headers.join(
-        headers.where("transaction_date >= '2024-10-01'"), ["source_relation", "txn_type", "txn_id"], "anti"
-    ))
-    inflated = until_autumn.replacing(
-        txn_headers=until_autumn.table("txn_headers").unionByName(
-            headers.where("transaction_date >= '2024-10-01'").withColumn("txn_id", headers.txn_id + 10**6)
-        ),
+    future = headers.where("transaction_date >= '2024-10-01'")
+    past = headers.join(future, [COMPANY, "txn_type", "txn_id"], "anti")
+    until_autumn = source.replacing(txn_headers=past)
+    inflated = source.replacing(
+        txn_headers=past.unionByName(future.withColumn("txn_id", headers.txn_id + 10**6)),
         txn_lines=lines.unionByName(lines.withColumn("txn_id", lines.txn_id + 10**6)),
     )
     for job, outcome in [
@@ -173,6 +173,8 @@ def test_models_cope_with_almost_no_history(spark):
         txn_lines=[line("bill", None, txn_id, account_expense_account_id=EXPENSE) for txn_id in (1, 2)],
     )
     assert values(predictions.predict_late_payment(spark, source), "is_late", "late_probability") == [(True, 0.5)]
-    assert values(predictions.suggest_expense_account(spark, source), "suggested_account_id", "confidence") == [("5", 1)]
-    assert values(predictions.forecast_cash_receipts(spark, source), "baseline_amount", "forecast_amount") == [(0, 0)] * 3
+    suggested = predictions.suggest_expense_account(spark, source)
+    assert values(suggested, "suggested_account_id", "confidence") == [("5", 1)]
+    forecast = predictions.forecast_cash_receipts(spark, source)
+    assert values(forecast, "baseline_amount", "forecast_amount") == [(0, 0)] * 3
     assert values(predictions.segment_customers(spark, source), "document_count", "segment") == [(1, 0)]

@@ -56,7 +56,8 @@ def test_connected_components(request, session):
     path = [("a", f"p{n}", f"p{n + 1}") for n in range(120)]
     star = [("a", "hub", f"s{n}") for n in range(80)]
     pairs = [("b", f"p{n}", f"p{n + 1}") for n in range(0, 20, 2)]
-    edges = frame(request.getfixturevalue(session), path + star + pairs, "source_relation string, node string, neighbour string")
+    columns = "source_relation string, node string, neighbour string"
+    edges = frame(request.getfixturevalue(session), path + star + pairs, columns)
 
     groups = {}
     for row in connected_components(edges).collect():

@@ -50,22 +50,41 @@ def test_only_files_of_known_small_size_are_broadcast(spark, data_dir):
     assert not is_small(accounts)
 
 
-@pytest.mark.parametrize("txn_type", ["journal_entry", "invoice"])
-def test_a_document_with_a_third_of_all_lines_is_split_between_tasks(spark, txn_type):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10KB")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10KB")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10KB")
+def books_with_a_long_document(session, txn_type):
+    """90,000 lines in 1,000 documents, a third of them in one."""
     document = ("'a' AS source_relation", f"'{txn_type}' AS txn_type", "IF(id % 3 = 0, 0, id % 1000) AS txn_id")
     made = {
         "txn_headers": session.range(3000).selectExpr(*document, "int(id) AS sync_token"),
         "txn_lines": session.range(90_000).selectExpr(*document, "int(id) line_index", "1 amount", "1 account_id"),
     }
-    source = Source.frames(session, **{name: materialize(rows.to(RAW_SCHEMAS[name]), name) for name, rows in made.items()})
-    counted = post(Staged(source), SETTINGS, [txn_type]).selectExpr("count(*)", "sum(transaction_index)")
+    stored = {name: materialize(rows.to(RAW_SCHEMAS[name]), name) for name, rows in made.items()}
+    return Staged(Source.frames(session, **stored))
+
+
+def session_with(spark, settings):
+    session = spark.newSession()
+    for name, value in {"sql.autoBroadcastJoinThreshold": "-1", "sql.shuffle.partitions": "32", **settings}.items():
+        session.conf.set(f"spark.{name}", value)
+    return session
+
+
+def test_a_long_document_is_salted(spark):
+    session = session_with(spark, {"sql.adaptive.enabled": "false", "bookwright.rowsPerTask": "2000"})
+    legs = post(books_with_a_long_document(session, "journal_entry"), SETTINGS, ["journal_entry"])
+    per_task = [row["count"] for row in legs.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+    assert sum(per_task) == 90_000 and max(per_task) < 9_000
+
+
+@pytest.mark.parametrize("txn_type", ["journal_entry", "invoice"])
+def test_adaptive_execution_can_split_the_join_to_headers(spark, txn_type):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    adaptive = {
+        "forceOptimizeSkewedJoin": "false",
+        "skewJoin.skewedPartitionFactor": "2",
+        **dict.fromkeys((*sizes, "coalescePartitions.minPartitionSize"), "10KB"),
+    }
+    session = session_with(spark, {f"sql.adaptive.{name}": value for name, value in adaptive.items()})
+    legs = post(books_with_a_long_document(session, txn_type), SETTINGS, [txn_type])
+    counted = legs.selectExpr("count(*)", "sum(transaction_index)")
     assert counted.collect()[0][0] == (180_000 if txn_type == "invoice" else 90_000)
     assert "skew=true" in plan_of(counted)

@@ -52,7 +52,10 @@ def test_bundle_components(spark, settings, revenue):
         spark,
         settings,
         txn_headers=[header("invoice")],
-        txn_lines=[line("invoice", 90, bundle_id=8, account_id=INCOME), line("invoice", 25, index=1, account_id=INCOME)],
+        txn_lines=[
+            line("invoice", 90, bundle_id=8, account_id=INCOME),
+            line("invoice", 25, index=1, account_id=INCOME),
+        ],
         bundle_lines=[
             {"txn_id": 1, "line_index": 5, "invoice_line_index": 0, "amount": 60},
             {"txn_id": 1, "line_index": 6, "invoice_line_index": 0, "amount": 40},

@@ -24,10 +24,10 @@ def mode(warehouse):
 def stop_when_committing(monkeypatch, table):
     create = FileSystem.create_text
 
-    def create_or_stop(files, path, text, draft):
+    def create_or_stop(files, path, text):
         if f"/{table}/" in path:
             raise InterruptedError(table)
-        create(files, path, text, draft)
+        create(files, path, text)
 
     monkeypatch.setattr(FileSystem, "create_text", create_or_stop)
 
@@ -76,13 +76,15 @@ def test_everything_is_posted_again_when_more_than_documents_changed(spark, chan
 def test_a_build_that_stopped_is_run_again(spark, messy_dir, tmp_path, monkeypatch, caplog):
     warehouse = Warehouse(spark, tmp_path)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        stop_when_committing(patched, "postings")
+        stop_when_committing(patched, "postings/invoice")
         build_books(spark, messy_dir, tmp_path)
-    assert warehouse.snapshot("postings") is None
+    assert warehouse.snapshot("postings/invoice") is None
 
     assert_same_rows(build_books(spark, messy_dir, tmp_path).toArrow(), run_sql(messy_dir, definition("build_books")))
     repeated = run_sql(messy_dir, definition("check_unique_keys")).num_rows
     assert warehouse.read("general_ledger_key_violations").count() == repeated > 0
     assert "general_ledger_key_violations" in caplog.text
-    assert warehouse.snapshot("staged_tax_lines") is None
-    assert warehouse.read("staged_txn_headers").where("txn_type = 'purchase_order'").isEmpty()
+    assert_same_rows(warehouse.read("postings/bill").toArrow(), run_sql(messy_dir, definition("post_bills")))
+    assert not warehouse.read("staged/txn_headers/estimate").isEmpty()
+    assert warehouse.snapshot("staged/txn_headers/purchase_order") is None
+    assert warehouse.snapshot("staged/tax_lines/invoice") is None

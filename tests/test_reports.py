@@ -48,7 +48,8 @@ def test_quiet_months_carry_the_balance(spark):
 
 
 @pytest.mark.parametrize(
-    ("corrected", "expected"), [(False, [("a", None, 10, 10), ("b", 10, 7, 17)]), (True, [("a", 0, 10, 10), ("b", 0, 7, 7)])]
+    ("corrected", "expected"),
+    [(False, [("a", None, 10, 10), ("b", 10, 7, 17)]), (True, [("a", 0, 10, 10), ("b", 0, 7, 7)])],
 )
 def test_retained_earnings_of_two_companies(spark, corrected, expected):
     books = books_of(

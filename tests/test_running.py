@@ -46,7 +46,7 @@ def test_a_group_of_identical_rows_is_cut_evenly_and_accumulates_one_by_one(larg
 
 
 def test_lower_medians(session, rows):
-    found = {row.series: row.median for row in lower_medians(frame(session, rows, COLUMNS), ["series"], "amount").collect()}
+    found = dict(values(lower_medians(frame(session, rows, COLUMNS), ["series"], "amount"), "series", "median"))
     keys = {series for series, _, _ in rows}
     assert found == {key: median_low(a for series, _, a in rows if series == key and a is not None) for key in keys}
 

@@ -58,7 +58,8 @@ def test_catalog_tables(spark):
     products = Source.catalog(spark, "raw", {"products": "goods"}).table("products")
     assert values(products, "item_id", "unit_price") == [(4, Decimal("2.5"))]
     entities = EntityTables.catalog(spark, {"a": "raw"}, {"item": "goods"}, synced_column="loaded")
-    assert values(entities.source().table("products"), "item_id", "synced_at") == [("40000000", datetime(2024, 1, 1, 3))]
+    products = entities.source().table("products")
+    assert values(products, "item_id", "synced_at") == [("40000000", datetime(2024, 1, 1, 3))]
 
 
 def test_entity_tables_feed_the_reports(spark, replicas):
@@ -96,7 +97,7 @@ def test_every_entity_has_a_switch_or_is_always_on():
 def test_exports_are_read_by_their_header_lines(spark, tmp_path):
     long_id = "1234567890123456789012345"
     write_files(tmp_path / "a+b Ltd", {"old": "txn_id,total_amount\n1,2.50", "new": 'note,txn_id\n"x,""y",2'})
-    write_files(tmp_path / "company=c%2Fd", {"all": f"﻿TRANSACTION_DATE,txn_id\n2024-02-29 9:30:00,{long_id}.0"})
+    write_files(tmp_path / "company=c%2Fd", {"all": f"\N{BOM}TRANSACTION_DATE,txn_id\n2024-02-29 9:30:00,{long_id}.0"})
     write_files(tmp_path / "e", {"none": "txn_id", "some": "is_deleted,txn_id,total_amount\nTRUE,3,1\n,4,n/a"})
     rows = imports.union_company_exports(spark, str(tmp_path))
     assert values(rows, "source_relation", "txn_id", "transaction_date", "total_amount") == [

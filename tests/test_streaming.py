@@ -53,7 +53,8 @@ def test_a_late_old_version_does_not_revive_a_document(spark, tmp_path, stop_and
     CurrentDocuments(inbox.stream, warehouse).catch_up()
     inbox.deliver(header("bill", 1, sync_token=4), header("bill", 2, sync_token=1))
     stored = stop_and_resume(lambda: CurrentDocuments(inbox.stream, warehouse))
-    assert values(stored, "txn_id", "sync_token", "is_deleted", "balance") == [("1", 5, True, None), ("2", 1, False, None)]
+    found = values(stored, "txn_id", "sync_token", "is_deleted", "balance")
+    assert found == [("1", 5, True, None), ("2", 1, False, None)]
     assert warehouse.read("current_documents").count() == 2
 
 

@@ -25,9 +25,10 @@ def is_json_object(text):
 
 def test_only_one_complete_object_is_well_formed(spark):
     whole = '{"sync_token": 10, "note": {"a": [1, "]"]}, "balance": "2.5", "is_deleted": true}'
-    payloads = ["", "null", "[]", "{}", '"{}"', f" {whole}\n", f"{whole}{whole}", f"{whole},{whole}", '{"a": 1, "a": 2}']
+    payloads = ["", "null", "[]", "{}", '"{}"', f" {whole}\n", whole * 2, f"{whole},{whole}", '{"a": 1, "a": 2}']
     for cut in range(len(whole) + 1):
-        payloads += [whole[:cut], whole[:cut] + whole[cut + 1 :], *(whole[:cut] + mark + whole[cut:] for mark in '0,]}"x')]
+        head, tail = whole[:cut], whole[cut:]
+        payloads += [head, head + tail[1:], *(head + mark + tail for mark in '0,]}"x')]
     verdicts = [(row.payload, row.reject_reason != "malformed") for row in conformed(spark, payloads)]
     assert [text for text, accepted in verdicts if accepted != is_json_object(text)] == []
 

@@ -1,6 +1,5 @@
 """Publishing tables."""
 
-from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
@@ -27,14 +26,20 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
         warehouse.replace("numbers", spark.range(100).selectExpr("IF(id = 99, raise_error('stop'), id) AS id"))
     assert values(warehouse.read("numbers"), "id") == [(0,)]
     assert warehouse.snapshot("numbers").notes == {"run": 1}
-    assert values(warehouse.append("numbers", spark.range(1, 2)), "id") == [(0,), (1,)]
+    warehouse.append("numbers", spark.range(1, 2))
+    assert values(warehouse.read("numbers"), "id") == [(0,), (1,)]
 
 
-@pytest.mark.parametrize("rows", [[], [("", 1), ("007", 2), ("a/b c", 3)]])
-def test_a_partitioned_table_keeps_its_columns_and_values(spark, rows):
-    stored = Warehouse(spark).replace("parts", frame(spark, rows, "kind string, n int"), partition_by="kind")
-    assert stored.dtypes == [("kind", "string"), ("n", "int")]
-    assert values(stored, "*") == rows
+def test_one_pass_replaces_a_table_for_each_value(spark):
+    warehouse, rows = Warehouse(spark), [("", 1), ("007", 2), ("a/b c", 3), ("old", 4)]
+    assert values(warehouse.replace_each("parts", frame(spark, rows, "kind string, n int"), "kind"), "*") == rows
+    assert values(warehouse.read("parts/007"), "*") == [(2,)]
+
+    stored = warehouse.replace_each("parts", frame(spark, [], "kind string, n int"), "kind", expected=["old"])
+    assert stored.dtypes == [("kind", "string"), ("n", "int")] and stored.isEmpty()
+    assert values(warehouse.read("parts/old"), "n") == []
+    warehouse.register("parts/old", "emptied")
+    assert spark.table("emptied").dtypes == [("n", "int")]
 
 
 def test_a_missing_table_is_named(spark):
@@ -47,7 +52,7 @@ def test_a_registered_view_serves_sql(spark):
     warehouse.replace("viewed", spark.range(2))
     warehouse.append("viewed", spark.range(2, 3))
     spark.sql("CREATE DATABASE IF NOT EXISTS reports")
-    warehouse.register("viewed", "reports")
+    warehouse.register("viewed", "reports.viewed")
     assert values(spark.table("reports.viewed"), "id") == [(0,), (1,), (2,)]
 
 
