@@ -146,8 +146,7 @@ def diff_ledger_rows(
 ) -> DataFrame:
     """List the ledger rows that only one of two builds has."""
     staged = Staged.open(spark, source)
-    ledger = Books.ledger_rows if set(RUNNING_BALANCES) <= set(ignore) else Books.general_ledger
-    return diff_rows(ledger(Books(staged, prod)), ledger(Books(staged, dev)), ignore)
+    return validation.diff_ledgers(Books(staged, prod), Books(staged, dev), ignore)
 
 
 def diff_operational_reports(

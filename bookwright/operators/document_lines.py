@@ -103,8 +103,11 @@ _LINE_VALUES = ("amount", "account_id", "item_id", "item_quantity", "item_unit_p
 _ITEM_VALUES = ("name", "income_account_id", "expense_account_id", "asset_account_id")
 
 
-def document_lines(staged: Staged, txn_types: Sequence[str]) -> DataFrame:
-    """One ``schemas.SALES_LINE`` row for each line of a live document. Expense lines have no item columns."""
+def document_lines(staged: Staged, txn_types: Sequence[str], described: bool = True) -> DataFrame:
+    """One ``schemas.SALES_LINE`` row for each line of a live document. Expense lines have no item columns.
+
+    Analyses that need no ``description`` should say so, which keeps the longest column from being read.
+    """
     if not txn_types:
         return no_rows(staged.source.spark, schemas.SALES_LINE)
     forms = {txn_type: (EXPENSE_FORMS | SALES_FORMS)[txn_type] for txn_type in txn_types}
@@ -115,7 +118,8 @@ def document_lines(staged: Staged, txn_types: Sequence[str]) -> DataFrame:
     def from_header(name: str) -> Column:
         return by_type({txn_type: name for txn_type, form in forms.items() if name in form.from_header})
 
-    lines = staged.line_values(txn_types, "description", *map(chosen, _LINE_VALUES))
+    description = F.expr("description" if described else "NULL AS description")
+    lines = staged.line_values(txn_types, description, *map(chosen, _LINE_VALUES))
     if any(form.item_id for form in forms.values()):
         items = staged.table("products").selectExpr("item_id", COMPANY, *_ITEM_VALUES)
         lines = look_up(lines, items, ["item_id", COMPANY], spread_by="txn_id")
@@ -145,31 +149,36 @@ def document_lines(staged: Staged, txn_types: Sequence[str]) -> DataFrame:
         **{name: F.expr(value) for name, value in signed.items()},
         **{name: F.expr(f"coalesce(header_{name}, {name})") for name in TAGS},
     }
-    return staged.join_headers(lines, headers).withColumns(values).to(schemas.SALES_LINE)
+    rows = staged.join_headers(lines, headers).withColumns(values).to(schemas.SALES_LINE)
+    return rows if described else rows.drop("description")
+
+
+def expense_types(settings: Settings) -> list[str]:
+    """The enabled document types that hold expense lines."""
+    return settings.enabled(*EXPENSE_FORMS)
+
+
+def sales_types(settings: Settings) -> list[str]:
+    """The enabled document types that hold sales lines. Without invoices or sales receipts there are none."""
+    return settings.enabled(*SALES_FORMS) if settings.enabled("invoice", "sales_receipt") else []
 
 
-def reported_lines(
-    staged: Staged, chart: DataFrame, settings: Settings, expenses: bool = True, sales: bool = True
-) -> DataFrame:
+def reported_lines(staged: Staged, chart: DataFrame, txn_types: Sequence[str], described: bool = False) -> DataFrame:
     """Expense lines on accounts of class Expense and sales lines on accounts of type Income.
 
-    They carry the chart's columns, and ``transaction_source`` says which of the two they are. There
-    are sales only for books with invoices or sales receipts.
+    They carry the chart's columns, and ``transaction_source`` says which of the two they are.
     """
-    txn_types = settings.enabled(*EXPENSE_FORMS) if expenses else []
-    if sales and settings.enabled("invoice", "sales_receipt"):
-        txn_types += settings.enabled(*SALES_FORMS)
     source = F.when(F.col("transaction_type").isin(*SALES_FORMS), "sales").otherwise("expense")
     return (
-        look_up(document_lines(staged, txn_types).where("account_id IS NOT NULL"), chart, ACCOUNT)
+        look_up(document_lines(staged, txn_types, described).where("account_id IS NOT NULL"), chart, ACCOUNT)
         .withColumn("transaction_source", source)
         .where("IF(transaction_source = 'sales', account_type = 'Income', account_class = 'Expense')")
     )
 
 
 def expenses_sales(staged: Staged, chart: DataFrame, settings: Settings) -> DataFrame:
-    """``reported_lines`` with the names of their parties. Document totals repeat on every line."""
-    rows = reported_lines(staged, chart, settings)
+    """All ``reported_lines`` with the names of their parties. Document totals repeat on every line."""
+    rows = reported_lines(staged, chart, expense_types(settings) + sales_types(settings), described=True)
     rows = with_party(rows, staged, "customer", customer_name="fully_qualified_name", customer_website="website")
     rows = with_party(rows, staged, "vendor", vendor_name="display_name")
     if not settings.departments:

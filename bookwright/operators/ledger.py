@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bookwright import schemas
 from bookwright.functions.dates import month_of
@@ -47,9 +48,9 @@ def general_ledger(legs: DataFrame, chart: DataFrame) -> DataFrame:
     return _describe(running_totals(signed, SERIES, ledger_order(), RUNNING_BALANCES), chart)
 
 
-def ledger_without_balances(legs: DataFrame, chart: DataFrame) -> DataFrame:
-    """The ledger but for its running balances. It needs no sort, so analyses start from it."""
-    return _as_ledger(sign_legs(legs, chart)).drop(*RUNNING_BALANCES)
+def ledger_without_balances(legs: DataFrame, chart: DataFrame, *kept: str) -> DataFrame:
+    """The ledger but for its running balances, so without any sort. ``kept`` names further columns of the legs."""
+    return _as_ledger(sign_legs(legs, chart), *kept).drop(*RUNNING_BALANCES)
 
 
 def replace_documents(ledger: DataFrame, documents: DataFrame, legs: DataFrame, chart: DataFrame) -> DataFrame:
@@ -85,10 +86,10 @@ def _describe(balanced: DataFrame, chart: DataFrame) -> DataFrame:
     return _as_ledger(look_up(balanced, chart, ACCOUNT, spread_by="transaction_id"))
 
 
-def _as_ledger(rows: DataFrame) -> DataFrame:
+def _as_ledger(rows: DataFrame, *kept: str) -> DataFrame:
     derived = {
         "unique_id": surrogate_key(*LEG),
         "period_first_day": month_of("transaction_date"),
         "period_last_day": F.last_day("transaction_date"),
     }
-    return rows.withColumns(derived).to(schemas.LEDGER)
+    return rows.withColumns(derived).to(StructType([*schemas.LEDGER, *(rows.schema[name] for name in kept)]))

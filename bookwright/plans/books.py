@@ -116,12 +116,12 @@ class Books:
         return settlement.payables_receivables(self.staged, self.settings)
 
     def expense_lines(self) -> DataFrame:
-        """The expense half of ``expenses_sales_report``, without party names."""
-        return document_lines.reported_lines(self.staged, self.chart, self.settings, sales=False)
+        """The expense half of ``expenses_sales_report``, without descriptions and party names."""
+        return document_lines.reported_lines(self.staged, self.chart, document_lines.expense_types(self.settings))
 
     def sales_lines(self) -> DataFrame:
-        """The sales half of ``expenses_sales_report``, without party names."""
-        return document_lines.reported_lines(self.staged, self.chart, self.settings, expenses=False)
+        """The sales half of ``expenses_sales_report``, without descriptions and party names."""
+        return document_lines.reported_lines(self.staged, self.chart, document_lines.sales_types(self.settings))
 
     def expenses_sales_report(self) -> DataFrame:
         """Expense and sales lines with account and party names."""

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.keys import COMPANY, LEG
 from bookwright.operators.checks import tally
-from bookwright.operators.document_lines import reported_lines
+from bookwright.operators.document_lines import expense_types, reported_lines, sales_types
 from bookwright.operators.joins import union_all
+from bookwright.operators.ledger import RUNNING_BALANCES, SIGNED_LEG, ledger_without_balances
 from bookwright.operators.periods import CONVERTED, MONTH, PLAIN
-from bookwright.operators.reconcile import compare_totals, without_account_types
+from bookwright.operators.postings import RULE
+from bookwright.operators.reconcile import compare_totals, diff_rows, without_account_types
 from bookwright.plans.books import Books
 from bookwright.plans.build import REPORTS
 from bookwright.sources.scratch import materialize
@@ -59,6 +61,19 @@ def compare_reports(
     return compared.where("differs OR prod_rows <> dev_rows").drop("differs")
 
 
+def diff_ledgers(prod: Books, dev: Books, ignore: Collection[str]) -> DataFrame:
+    """The distinct ledger rows that only one of two builds has, apart from some columns.
+
+    No more of the two ledgers is made than the comparison needs.
+    """
+    if not set(RUNNING_BALANCES) <= set(ignore):
+        return diff_rows(prod.general_ledger(), dev.general_ledger(), ignore)
+    if prod.staged is not dev.staged or set(SIGNED_LEG) & set(ignore):
+        return diff_rows(prod.ledger_rows(), dev.ledger_rows(), ignore)
+    # Under one chart a ledger row follows from its leg, which is a third of its size.
+    return ledger_without_balances(diff_rows(prod.legs, dev.legs, [RULE]), prod.chart, "source").drop(*ignore)
+
+
 def _tie_out(books: Books, reports: Mapping[str, DataFrame]) -> DataFrame:
     """A ``tally`` of the keys on which the ``TIED_REPORTS`` of a build were compared with the books.
 
@@ -90,7 +105,7 @@ def _tie_out(books: Books, reports: Mapping[str, DataFrame]) -> DataFrame:
         _tie(
             "array('expenses_sales')",
             line,
-            reported_lines(books.staged, books.chart, books.settings),
+            reported_lines(books.staged, books.chart, expense_types(books.settings) + sales_types(books.settings)),
             reports["expenses_sales_report"],
             measures={},
         ),

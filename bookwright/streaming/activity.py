@@ -12,9 +12,11 @@ from bookwright.operators.staging import ids_as_text
 from bookwright.plans.books import Books
 from bookwright.sources.scratch import materialize
 from bookwright.sources.warehouse import Warehouse
-from bookwright.streaming.runner import BatchTable, StreamJob
+from bookwright.streaming.runner import BatchTable, StreamJob, only_matching
 
 _LINE_TYPES = tuple(LINE_CODINGS)
+# Bulky columns that posting never reads. A stream cannot see that from inside its batches.
+_NOT_POSTED = ("description", "private_note", "billing_address", "doc_number", "synced_at")
 
 
 class AccountActivity(StreamJob):
@@ -26,16 +28,16 @@ class AccountActivity(StreamJob):
     """
 
     def __init__(self, lines: DataFrame, warehouse: Warehouse, books: Books) -> None:
-        postable = lines.where(F.col("txn_type").isin(*_LINE_TYPES)).drop("description").dropDuplicates(LINE)
+        postable = lines.where(F.col("txn_type").isin(*_LINE_TYPES)).drop(*_NOT_POSTED).dropDuplicates(LINE)
         super().__init__(postable, BatchTable(warehouse, "account_activity", _add_up))
         self.postings = BatchTable(warehouse, "line_postings")
         self._books = books
-        headers = books.staged.documents(*_LINE_TYPES).drop("private_note", "billing_address", "doc_number")
+        headers = books.staged.documents(*_LINE_TYPES).drop(*_NOT_POSTED)
         self._headers = materialize(headers, "headers")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = ids_as_text(batch)
-        headers = self._headers.join(lines.select(*DOCUMENT), DOCUMENT, "semi")
+        headers = only_matching(self._headers, lines.select(*DOCUMENT))
         staged = self._books.staged.replacing(txn_lines=lines, txn_headers=headers)
         legs = self.postings.commit(batch_id, post(staged, self._books.settings, _LINE_TYPES))
         activity = monthly_activity(legs, self._books.chart).selectExpr(

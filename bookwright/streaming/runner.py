@@ -4,9 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookwright.functions.types import no_rows
+from bookwright.operators.sizing import rows_per_task
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 from bookwright.sources.warehouse import Warehouse
 
@@ -16,6 +18,12 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def only_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that a batch's keys name. For a small batch the table is only scanned, not shuffled."""
+    is_few = keys.count() <= rows_per_task(stored.sparkSession)
+    return stored.join(F.broadcast(keys) if is_few else keys.distinct(), keys.columns, "semi")
+
+
 class BatchTable:
     """A warehouse table to which micro-batches add their changes.
 
@@ -53,7 +61,7 @@ class BatchTable:
             return None
         rows = self.warehouse.read(self.name, current.version)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
+            rows = only_matching(rows, matching)
         return self._combine(rows) if self._combine and not current.notes.get("compact") else rows
 
     def compact(self) -> DataFrame:
