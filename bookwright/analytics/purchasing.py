@@ -51,7 +51,7 @@ VENDOR_SPEND = schema(
 def order_billing(staged: Staged) -> DataFrame:
     """Each live purchase order against the distinct live bills that it links to, by the sums of their lines."""
     txn_types = ("purchase_order", "bill")
-    sums = staged.line_values(txn_types, "amount").groupBy(*DOCUMENT).agg(total("amount").alias("line_total"))
+    sums = staged.lines(txn_types, "amount").groupBy(*DOCUMENT).agg(total("amount").alias("line_total"))
     documents = staged.documents(*txn_types).join(sums, DOCUMENT, "left")
     bills = documents.where("txn_type = 'bill'").selectExpr(
         "txn_id AS linked_id", COMPANY, "transaction_date", "line_total"

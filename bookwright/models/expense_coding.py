@@ -39,7 +39,7 @@ def expense_lines(staged: Staged) -> DataFrame:
         "account_id AS booked_account_id",
         f"coalesce(lower(trim(name)), concat({COMPANY}, '/', account_id)) AS booked_topic",
     )
-    lines = staged.line_values(_TXN_TYPES, "account_expense_account_id", "amount", "description")
+    lines = staged.lines(_TXN_TYPES, "account_expense_account_id", "amount", "description")
     lines = look_up(lines, accounts, ["account_expense_account_id", COMPANY], spread_by="txn_id")
     return staged.join_headers(lines, headers.select(*DOCUMENT, "vendor_id", "transaction_date")).selectExpr(
         *LINE,

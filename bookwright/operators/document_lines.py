@@ -119,7 +119,7 @@ def document_lines(staged: Staged, txn_types: Sequence[str], described: bool = T
         return by_type({txn_type: name for txn_type, form in forms.items() if name in form.from_header})
 
     description = F.expr("description" if described else "NULL AS description")
-    lines = staged.line_values(txn_types, description, *map(chosen, _LINE_VALUES))
+    lines = staged.lines(txn_types, description, *map(chosen, _LINE_VALUES))
     if any(form.item_id for form in forms.values()):
         items = staged.table("products").selectExpr("item_id", COMPANY, *_ITEM_VALUES)
         lines = look_up(lines, items, ["item_id", COMPANY], spread_by="txn_id")

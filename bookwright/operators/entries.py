@@ -52,7 +52,7 @@ class Entries:
         columns = [coded(name).alias(name) for name in ("amount", "item_id", "account_id", "side", *TAGS, "posts_if")]
         if "invoice" in txn_types:
             columns += [by_type({"invoice": name}).alias(name) for name in _INVOICE_COLUMNS]
-        lines = self._staged.line_values(txn_types, *columns).where("posts_if")
+        lines = self._staged.lines(txn_types, *columns).where("posts_if")
 
         if any(LINE_CODINGS[txn_type].item_id for txn_type in txn_types):
             lines = look_up(lines, self._items, ["item_id", COMPANY], spread_by="txn_id")

@@ -20,7 +20,7 @@ from bookwright.functions.money import total
 from bookwright.functions.types import INT, columns_of, schema
 from bookwright.operators.joins import look_up
 from bookwright.operators.ledger import sign_legs
-from bookwright.operators.sizing import shuffle_partitions
+from bookwright.operators.sizing import task_count
 
 MONTH = "period_first_day"
 
@@ -110,7 +110,7 @@ def fill_months(monthly: DataFrame, keys: Sequence[str], calendar: Calendar, bal
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY position NULLS FIRST"
     return (
         # A fixed number of partitions, or Spark would merge them by their size before the rows multiply.
-        monthly.repartition(shuffle_partitions(monthly.sparkSession), *keys)
+        monthly.repartition(task_count(monthly), *keys)
         .groupBy(*keys, F.expr(f"int(months_between({MONTH}, {first})) + 1 AS position"))
         .agg(*(F.expr(f"sum(IF({MONTH} IS NULL, 0, {change})) AS {change}") for change in balances.values()))
         .selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.operators.joins import join_null_safe, union_all
-from bookwright.operators.sizing import is_small, rows_per_task, shuffle_partitions
+from bookwright.operators.sizing import rows_per_task, shuffle_partitions
 from bookwright.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -28,8 +28,6 @@ def split_crowded(
     crowded rows come back with a ``SLICE`` column that rises with ``order`` within each group.
     ``rows`` is read more than once, so it should be a stored table or cheap to compute.
     """
-    if is_small(rows):
-        return rows, None
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
@@ -65,7 +63,7 @@ def running_totals(
     """
     ordinary, sliced = split_crowded(rows, keys, order)
     if sliced is None:
-        return _accumulate(ordinary, keys, order, totals)
+        return accumulate(ordinary, keys, order, totals)
 
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # One row per slice and group in it: a few per shuffle partition, whatever the size of the data.
@@ -75,13 +73,14 @@ def running_totals(
         .select(*keys, SLICE, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
     )
     parts = union_all([join_null_safe(sliced, F.broadcast(carried), [*keys, SLICE]), ordinary])
-    return _accumulate(parts, [*keys, SLICE], order, totals).selectExpr(
+    return accumulate(parts, [*keys, SLICE], order, totals).selectExpr(
         *rows.columns, *(f"coalesce({name} + _before_{name}, {name}, _before_{name}) AS {name}" for name in totals)
     )
 
 
-def _accumulate(
+def accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
 ) -> DataFrame:
+    """``running_totals`` in a single pass, for rows that are known to have no crowded group."""
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({name: F.expr(f"sum({value})").over(so_far) for name, value in totals.items()})

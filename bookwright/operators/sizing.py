@@ -22,6 +22,13 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def task_count(rows: DataFrame) -> int:
+    """A fixed number of partitions for some rows: the session's, but at most one per core if they are few."""
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind a table are within the session's broadcast limit. It runs no job.
 

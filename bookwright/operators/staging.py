@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from bookwright.functions.keys import DOCUMENT, LINE
 from bookwright.functions.types import LONG, TEXT, schema
 from bookwright.operators.joins import salted_join
 from bookwright.operators.sizing import is_small, rows_per_task, shuffle_partitions
+from bookwright.parallel import computed_once
 from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
 
@@ -90,23 +90,19 @@ class Staged:
         """The current header of each live document of some types."""
         return self._of_type("txn_headers", txn_types)
 
-    def lines(self, *txn_types: str) -> DataFrame:
-        """The lines of some document types."""
-        return self._of_type("txn_lines", txn_types)
-
-    def line_values(self, txn_types: Sequence[str], *columns: Column | str) -> DataFrame:
-        """The key and some values of each line, at less cost than selecting them from ``lines``.
+    def lines(self, txn_types: Sequence[str], *columns: Column | str) -> DataFrame:
+        """The key and some values of each line of some document types.
 
         Copies agree in everything, so they can be dropped from the narrow rows, by hash and not by sort.
         """
         if "txn_lines" in self._ready:
-            return self.lines(*txn_types).select(*LINE, *columns)
+            return self._of_type("txn_lines", txn_types).select(*LINE, *columns)
         raw = self.source.table("txn_lines").where(F.col("txn_type").isin(*txn_types))
         return ids_as_text(raw.select(*LINE, *columns).distinct())
 
     def payment_lines(self, *txn_types: str) -> DataFrame:
         """The amount of each line of some payment types, and the document that it names."""
-        return self.line_values(txn_types, "amount", "linked_type", "linked_id")
+        return self.lines(txn_types, "amount", "linked_type", "linked_id")
 
     def tax_lines(self, *txn_types: str) -> DataFrame:
         """The live tax lines of some document types."""
@@ -126,9 +122,12 @@ class Staged:
             return lines.join(headers, DOCUMENT, how)
         return salted_join(lines, headers, DOCUMENT, self._long_documents, ["line_index"], how)
 
-    @cached_property
+    @computed_once
     def _long_documents(self) -> DataFrame | None:
-        """A document cannot be long without high line indexes, so file statistics spare this nearly all reading."""
+        """The documents with too many lines for one task and the ``pieces`` to cut each into, if there are any.
+
+        A document cannot be long without high line indexes, so file statistics skip nearly all the data.
+        """
         spark = self.source.spark
         lines = self._ready["txn_lines"] if "txn_lines" in self._ready else ids_as_text(self.source.table("txn_lines"))
         if is_small(lines):

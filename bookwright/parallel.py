@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import cached_property
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,3 +21,13 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]])
     with ThreadPoolExecutor(max_workers=_MAX_THREADS) as threads:
         running = {name: threads.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     return {name: step.result() for name, step in running.items()}
+
+
+class computed_once(cached_property):
+    """A cached property that steps running together wait for, instead of each computing it."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

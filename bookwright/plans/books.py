@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import cached_property
-from threading import Lock
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.operators import accounts, document_lines, ledger, periods, postings, settlement, statements
 from bookwright.operators.sizing import is_small
 from bookwright.operators.staging import Staged
+from bookwright.parallel import computed_once
 from bookwright.settings import Settings
 from bookwright.sources.rule_files import find_rules
 from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
 
 
-class _once(cached_property):
-    """A cached property that reports published from several threads do not compute twice."""
-
-    def __get__(self, books: Books | None, owner: type | None = None) -> object:
-        if books is None:
-            return self
-        with books._locks[self.attrname]:
-            return super().__get__(books, owner)
-
-
 class Books:
     """The books of any number of companies under one set of settings.
 
@@ -39,14 +26,13 @@ class Books:
         self.staged = staged
         self.settings = settings
         self._stored_legs = legs
-        self._locks = defaultdict(Lock)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source | str, settings: Settings | None = None) -> Books:
         """The books in a source, or in a folder of raw Parquet tables."""
         return cls(Staged.open(spark, source), settings or Settings())
 
-    @_once
+    @computed_once
     def chart(self) -> DataFrame:
         """Every live account with its class, statement, normal side and parent."""
         return accounts.classify_accounts(self.staged.table("accounts"))
@@ -56,31 +42,30 @@ class Books:
         """The debit and credit legs of all enabled documents."""
         return self._posted if self._stored_legs is None else self._stored_legs
 
-    @_once
+    @computed_once
     def activity(self) -> DataFrame:
         """Amount and net change per account, class and side, for the months that have legs."""
         return materialize(periods.monthly_activity(self.legs, self.chart), "activity")
 
-    @_once
+    @computed_once
     def calendar(self) -> periods.Calendar:
         """The months from the first leg of any company to the last."""
         return periods.Calendar.spanning(self.activity)
 
-    @_once
+    @computed_once
     def retained_earnings(self) -> DataFrame:
         """The monthly net income adjustment of each company."""
         return periods.retained_earnings(self.activity, self.calendar, self.settings.corrected)
 
-    @_once
+    @computed_once
     def balances(self) -> DataFrame:
         """The balances of every account and class in every month, retained earnings included."""
         return periods.account_balances(self.activity, self.chart, self.calendar).unionByName(self.retained_earnings)
 
     def store_legs(self) -> DataFrame:
         """Post now, so that everything asked for afterwards reads the stored legs."""
-        with self._locks["legs"]:
-            if self._stored_legs is None:
-                self._stored_legs = materialize(self._posted, "legs")
+        if self._stored_legs is None:
+            self._stored_legs = materialize(self._posted, "legs")
         return self._stored_legs
 
     def ledger_rows(self) -> DataFrame:
@@ -89,7 +74,9 @@ class Books:
 
     def general_ledger(self) -> DataFrame:
         """Every leg with account details, signed amounts and running balances."""
-        return ledger.general_ledger(self.legs if is_small(self.legs) else self.store_legs(), self.chart)
+        if self._stored_legs is None and is_small(self._posted):
+            return ledger.general_ledger(self._posted, self.chart, small=True)
+        return ledger.general_ledger(self.store_legs(), self.chart)
 
     def general_ledger_by_period(self) -> DataFrame:
         """Monthly balances with their place in the statements."""
@@ -133,6 +120,6 @@ class Books:
         needed = [*settlement.PAID_BY, *settlement.PAID_BY.values()]
         return self.settings.enabled(*needed) == needed
 
-    @_once
+    @computed_once
     def _posted(self) -> DataFrame:
         return postings.post(self.staged, self.settings)
