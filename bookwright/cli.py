@@ -72,13 +72,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
 
     if options.command == "list":
-        for name, job in available.items():
-            print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:33}{inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()))
         return
 
     job = available[options.job]
     config = tomllib.loads(options.config.read_text(encoding="utf-8")) if options.config else {}
     where = config.pop("source", {}) | ({"location": options.source} if options.source else {})
+    spark_config = config.pop("spark", {})
     if not where:
         parser.error("give --source, or a configuration with a [source]")
     try:
@@ -86,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (TypeError, ValueError) as mistake:
         parser.error(str(mistake))
 
-    spark = start_session(f"bookwright {options.job}")
+    spark = start_session(f"bookwright {options.job}", spark_config)
     source = open_source(spark, **where)
     if "output" in inspect.signature(job).parameters:
         result = job(spark, source, output=options.output, **arguments)

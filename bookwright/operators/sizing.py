@@ -9,6 +9,7 @@ from bookwright.sources.files import FileSystem
 
 TASK_ROWS_SETTING = "spark.bookwright.rowsPerTask"
 _DEFAULT_TASK_ROWS = 200_000
+_MAX_SMALL_FILES = 1_000
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -35,8 +36,9 @@ def is_small(table: DataFrame) -> bool:
     This bounds a table that has at most a few rows for each row of its files. The planner cannot
     tell that by itself, since it sizes a self-join by the product of its sides.
     """
-    files = table.inputFiles()
-    if not files:
+    # The list stays in the JVM: ``DataFrame.inputFiles`` would fetch a large table's names one by one.
+    files = table._jdf.inputFiles()
+    if not 0 < len(files) <= _MAX_SMALL_FILES:
         return False
     allowance = _broadcast_limit(table.sparkSession)
     for file in map(unquote, files):

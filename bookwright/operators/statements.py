@@ -12,8 +12,19 @@ from bookwright.operators.periods import CONVERTED, MONTH, NET_INCOME_ACCOUNT, P
 from bookwright.operators.report_rules import apply_rules
 
 CASH = "Cash or Cash Equivalents"
-# Cash flow types in the order in which a statement lists them.
-CASH_FLOW_TYPES = (CASH, "Operating", "Investing", "Financing")
+# The cash flow types in the order in which a statement lists them, each with its account types.
+CASH_FLOW_TYPES = {
+    CASH: ("Bank",),
+    "Operating": (
+        "Accounts Receivable",
+        "Credit Card",
+        "Other Current Asset",
+        "Accounts Payable",
+        "Other Current Liability",
+    ),
+    "Investing": ("Fixed Asset", "Other Asset"),
+    "Financing": ("Long Term Liability",),
+}
 # The place of each account class within its own statement.
 CLASS_ORDINALS = {"Asset": 1, "Liability": 2, "Equity": 3, "Revenue": 1, "Expense": 2}
 
@@ -39,15 +50,11 @@ def balance_sheet(periods: DataFrame) -> DataFrame:
 
 
 def standard_cash_flow_type() -> Column:
-    """The activity to which a balance sheet account belongs when the user has no rules."""
-    return F.expr(
-        f"""CASE WHEN account_type = 'Bank' THEN '{CASH}'
-                 WHEN account_type IN ('Accounts Receivable', 'Credit Card', 'Other Current Asset',
-                                       'Accounts Payable', 'Other Current Liability')
-                      OR account_name = '{NET_INCOME_ACCOUNT["account_name"]}' THEN 'Operating'
-                 WHEN account_type IN ('Fixed Asset', 'Other Asset') THEN 'Investing'
-                 WHEN account_type = 'Long Term Liability' OR account_class = 'Equity' THEN 'Financing' END"""
-    )
+    """The first cash flow type that fits a balance sheet account. Net income is operating, other equity financing."""
+    fits = {kind: F.col("account_type").isin(*types) for kind, types in CASH_FLOW_TYPES.items()}
+    fits["Operating"] |= F.col("account_name") == NET_INCOME_ACCOUNT["account_name"]
+    fits["Financing"] |= F.col("account_class") == "Equity"
+    return F.coalesce(*(F.when(condition, kind) for kind, condition in fits.items()))
 
 
 def cash_flow_statement(balances: DataFrame, rules: DataFrame | None = None) -> DataFrame:

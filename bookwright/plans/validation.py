@@ -38,7 +38,10 @@ def validate(books: Books, warehouse: Warehouse) -> DataFrame:
     return (
         union_all([tallied, checks])
         .groupBy("check_name")
-        .agg(F.expr("coalesce(sum(checked), 0) AS keys_compared"), F.expr("count(problem) AS mismatches"))
+        .agg(
+            F.expr("coalesce(sum(checked), 0) AS keys_compared"),
+            F.expr("coalesce(sum(checked) FILTER (WHERE problem IS NOT NULL), 0) AS mismatches"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from tests.messy_books import write_messy_books
 
 @pytest.fixture
 def run(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr("bookwright.cli.start_session", lambda name: spark)
+    monkeypatch.setattr("bookwright.cli.start_session", lambda name, config: spark)
 
     def run_job(job, config):
         (tmp_path / "job.toml").write_text(config)
