@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The data is too small for the optimizing JIT compiler to earn back its time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Not UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
