@@ -18,8 +18,9 @@ class Books:
     """The books of any number of companies under one set of settings.
 
     Most of it is lazy. Two results that several steps read are computed once, on first use, and
-    kept in scratch space: the legs, for the ledger, and the monthly activity, for the statements.
-    The statements never pay for the ledger's sort. ``legs`` supplies legs that are stored already.
+    kept in scratch space: the legs, for the ledger of all but small books, and the monthly activity,
+    for the statements. The statements never pay for the ledger's sort. ``legs`` supplies legs from
+    elsewhere, such as stored ones, in place of posting.
     """
 
     def __init__(self, staged: Staged, settings: Settings, legs: DataFrame | None = None) -> None:

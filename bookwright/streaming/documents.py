@@ -49,7 +49,8 @@ class OpenBalances(StreamJob):
     """Keeps ``open_balances``: what each customer owes and each vendor is owed, per currency.
 
     A newer version takes back what the stored one added and adds its own balance, so a batch
-    touches only the parties of its own documents.
+    touches only the parties of its own documents. For the same reason ``as_of`` must stay the same
+    for the life of the table.
     """
 
     def __init__(self, headers: DataFrame, warehouse: Warehouse, as_of: date) -> None:

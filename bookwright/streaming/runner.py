@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookwright.functions.types import no_rows
 from bookwright.operators.sizing import rows_per_task
+from bookwright.sources.files import FileSystem
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 from bookwright.sources.warehouse import Warehouse
 
+# The batch id under which a table is created empty, when nothing has arrived yet.
+_NO_BATCH = -1
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, as a stream of one raw table."""
@@ -85,18 +89,20 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = (
-            self.stream.writeStream.outputMode("append")
-            .option("checkpointLocation", f"{self.table.warehouse.root}/_checkpoints/{self.table.name}")
-            .foreachBatch(self._on_batch)
-        )
+        warehouse, name = self.table.warehouse, self.table.name
+        checkpoint, stored = f"{warehouse.root}/_checkpoints/{name}", warehouse.snapshot(name)
+        resumes = FileSystem(warehouse.spark.sparkContext, checkpoint).exists(f"{checkpoint}/metadata")
+        if stored and stored.notes["batch_id"] > _NO_BATCH and not resumes:
+            # Batch ids would start again from 0, and new batches would be skipped as replays.
+            raise FileNotFoundError(f"{name} has rows but its checkpoint {checkpoint} is gone; use a new warehouse")
+        writer = self.stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._on_batch)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table as stored."""
         self.start(availableNow=True).awaitTermination()
         if self.table.read() is None:
-            self.apply(no_rows(self.stream.sparkSession, self.stream.schema), -1)
+            self.apply(no_rows(self.stream.sparkSession, self.stream.schema), _NO_BATCH)
         return self.table.compact()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -118,3 +118,10 @@ def test_pieces_are_folded_before_they_pile_up(spark):
         table.commit(batch, spark.range(batch, batch + 1))
         assert len(warehouse.snapshot("sums").folders) <= 2
     assert values(table.read(), "id") == [(6,)]
+
+
+def test_a_job_refuses_to_start_over_on_a_table_whose_checkpoint_is_gone(spark, tmp_path):
+    job = CurrentDocuments(Inbox(spark, tmp_path, "txn_headers").stream, Warehouse(spark))
+    job.table.commit(0, spark.range(1))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.catch_up()
