@@ -32,7 +32,7 @@ def settlement_clusters(staged: Staged) -> DataFrame:
         .join(documents, ["node", COMPANY], "semi")
         .join(documents.selectExpr("node AS neighbour", COMPANY), ["neighbour", COMPANY], "semi")
     )
-    members = materialize(documents.join(connected_components(edges), ["node", COMPANY]), "members")
+    members = materialize(documents.join(connected_components(edges, [COMPANY]), ["node", COMPANY]), "members")
     clusters = members.groupBy("component", COMPANY).agg(
         F.min(F.struct("txn_type", numeric_id("txn_id"), "txn_id")).alias("first"),
         F.expr("count(*) AS cluster_size"),

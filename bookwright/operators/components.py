@@ -1,74 +1,58 @@
-"""Connected components of the graphs of many companies.
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-While any company has more edges than a task should hold, the graphs are shrunk by randomised
-contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every
-node merges into the neighbour of lowest hash. That takes a logarithmic number of passes whatever
-the shape. What is left of each company is then small, and one task finishes it.
+In each pass every node draws a hash and merges into the lowest draw within two edges of it, until no
+edge is left. A star or a clique goes in one pass, any other shape in logarithmically many, and no step
+holds a node's neighbours together.
 """
 
-import numpy as np
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.functions.keys import COMPANY
-from bookwright.operators.sizing import rows_per_task
 from bookwright.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each node of an undirected graph with ``component``, which is one of the nodes connected to it.
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Label each ``node`` of an undirected graph with ``component``, which is one of the nodes connected to it.
 
-    ``edges`` has the company and the text columns ``node`` and ``neighbour``.
+    ``edges`` has the columns ``node`` and ``neighbour``, of any one type that can be ordered. Each value of
+    the columns ``within`` has a graph of its own. None of these columns may be null.
     """
-    edges = materialize(edges.select(COMPANY, "node", "neighbour"), "edges")
+    edges = materialize(edges.select(*within, "node", "neighbour"), "edges")
     merges = []
-    while _largest_company(edges) > rows_per_task(edges.sparkSession):
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges)), "leaders"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+    while not edges.isEmpty():
+        merges.append(materialize(_choose_leaders(edges, within, seed=len(merges)), "leaders"))
+        edges = materialize(_contract(edges, merges[-1], within), "edges")
+    if not merges:
+        return edges.withColumnRenamed("neighbour", "component")
 
-    labels = _finish_per_company(edges)
+    labels = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["leader", COMPANY], "left").selectExpr(
-            COMPANY, "node", "coalesce(component, leader) AS component"
+        labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["leader", *within], "left").selectExpr(
+            *within, "node", "coalesce(component, leader) AS component"
         )
     return labels
 
 
-def _largest_company(edges: DataFrame) -> int:
-    return edges.groupBy(COMPANY).count().selectExpr("coalesce(max(count), 0)").first()[0]
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
+    both_ways = edges.selectExpr(*within, "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    draws = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS leader)" for end in ("node", "neighbour"))
+    one_hop = both_ways.groupBy("neighbour", *within).agg(F.expr(f"min(least({draws})) AS best"))
+    # Stored, because adaptive execution splits a hub's edges only if no aggregate precedes the join in its stage.
     return (
-        edges.selectExpr(COMPANY, "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-        .groupBy("node", COMPANY)
-        .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour) AS draw, neighbour)) AS best"))
-        .selectExpr(COMPANY, "node", f"IF(best.draw < xxhash64({seed}, node), best.neighbour, node) AS leader")
+        both_ways.join(materialize(one_hop, "draws"), ["neighbour", *within])
+        .groupBy("node", *within)
+        .agg(F.expr("min(best).leader AS leader"))
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    far_leaders = leaders.selectExpr(COMPANY, "node AS neighbour", "leader AS far_leader")
+def _contract(edges: DataFrame, leaders: DataFrame, within: Sequence[str]) -> DataFrame:
+    far_leaders = leaders.selectExpr(*within, "node AS neighbour", "leader AS far_leader")
     return (
-        edges.join(leaders, ["node", COMPANY])
-        .join(far_leaders, ["neighbour", COMPANY])
+        edges.join(leaders, ["node", *within])
+        .join(far_leaders, ["neighbour", *within])
         .where("leader <> far_leader")
-        .selectExpr(COMPANY, "least(leader, far_leader) AS node", "greatest(leader, far_leader) AS neighbour")
+        .selectExpr(*within, "least(leader, far_leader) AS node", "greatest(leader, far_leader) AS neighbour")
         .distinct()
     )
-
-
-def _finish_per_company(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped to executors by value and they need not import this package.
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(np.concatenate([graph["node"], graph["neighbour"]]), sort=True)
-        near, far = np.split(ends, 2)
-        leader = np.arange(len(nodes))
-        while (leader[near] != leader[far]).any():
-            np.minimum.at(leader, np.maximum(leader[near], leader[far]), np.minimum(leader[near], leader[far]))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        return pd.DataFrame({COMPANY: graph[COMPANY].iloc[0], "node": nodes, "component": nodes[leader]})
-
-    return edges.groupBy(COMPANY).applyInPandas(label, f"{COMPANY} string, node string, component string")

@@ -60,7 +60,7 @@ def test_connected_components(request, session):
     edges = frame(request.getfixturevalue(session), path + star + pairs, columns)
 
     groups = {}
-    for row in connected_components(edges).collect():
+    for row in connected_components(edges, ["source_relation"]).collect():
         groups.setdefault((row.source_relation, row.component), []).append(row.node)
     expected = [{end for _, *ends in group for end in ends} for group in (path, star, *([pair] for pair in pairs))]
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
