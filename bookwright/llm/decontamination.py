@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import Ragged, small_batches
-from bookwright.llm.frames import DOCUMENT_KEY, column_ddl, store, without_documents
+from bookwright.llm.frames import DOCUMENT_KEY, column_ddl, map_batches, store, without_documents
 from bookwright.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -182,7 +182,7 @@ def _coded(docs: DataFrame) -> DataFrame:
             yield batch.drop_columns("text").append_column("words", word_codes(batch["text"]).to_binary())
 
     keyed = docs.selectExpr("doc_id", f"{DOCUMENT_KEY} AS key", "text")
-    return keyed.mapInArrow(code, f"{column_ddl(docs, 'doc_id')}, key string, words binary")
+    return map_batches(keyed, code, f"{column_ddl(docs, 'doc_id')}, key string, words binary")
 
 
 def _search(corpus: DataFrame, block: pa.Table, space: LatentSpace, search: LeakSearch, schema: str) -> DataFrame:
@@ -201,4 +201,4 @@ def _search(corpus: DataFrame, block: pa.Table, space: LatentSpace, search: Leak
                 evidence = {"cosine": cosine, "overlap": overlap, "answer_found": answered}
                 yield pa.record_batch({**documents, "item_id": item_ids.take(item), **evidence})
 
-    return corpus.mapInArrow(scan, schema)
+    return map_batches(corpus, scan, schema)

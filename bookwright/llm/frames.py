@@ -7,14 +7,19 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bookwright.operators.sizing import shuffle_partitions
 from bookwright.sources.scratch import materialize
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # What tells documents apart even if ids are null or used twice. Rows equal in id and text are one document.
 DOCUMENT_KEY = "concat_ws(':', doc_id, hex(xxhash64(text)))"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
 _LANES = 1024
 _MARKED_BUCKETS = 1 << 21
 _SLICE_VALUES = 1 << 15
@@ -32,6 +37,17 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def map_batches(rows: DataFrame, step: BatchStep, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    Spark's default batch of 64 MB is held several times over outside the executor's heap. So unless the session
+    has chosen a size, it is given a small one, which has to stay set until the result is computed.
+    """
+    conf = rows.sparkSession.conf
+    conf.set(_ARROW_BATCH_SETTING, conf.get(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES)))
+    return rows.mapInArrow(step, schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, however often the body or its lambdas use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -130,7 +146,7 @@ def sum_over_tasks(
                 sums[start, 0] = np.frombuffer(data.as_buffer(), dtype) + sums.get((start, 0), 0)
         yield _slice_batch(sums)
 
-    subtotals = rows.mapInArrow(cut, schema).repartition("slice", "subtotal").mapInArrow(add, schema)
+    subtotals = map_batches(rows, cut, schema).repartition("slice", "subtotal").mapInArrow(add, schema)
     total = np.zeros(np.prod(shape), dtype)
     for start, _, data in subtotals.repartition("slice").mapInArrow(add, schema).collect():
         total[start : start + _SLICE_VALUES] = np.frombuffer(data, dtype)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.llm.frames import DOCUMENT_KEY, one_per_group, split_by_presence, store, with_group_values
+from bookwright.llm.frames import DOCUMENT_KEY, map_batches, one_per_group, split_by_presence, store, with_group_values
 from bookwright.llm.shingles import shingle_frequencies, shingle_set, signatures
 from bookwright.operators.components import connected_components
 
@@ -217,4 +217,4 @@ class JaccardJoin:
                 yield batch.select(names).append_column("jaccard", jaccard).drop_null()
 
         schema = pairs.schema.toNullable().add("jaccard", "double")
-        return store(plausible.select(*names, "text_a", "text_b").mapInArrow(verify, schema), "links")
+        return store(map_batches(plausible.select(*names, "text_a", "text_b"), verify, schema), "links")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import Ragged, folded, small_batches, unroll
-from bookwright.llm.frames import column_ddl
+from bookwright.llm.frames import column_ddl, map_batches
 
 UNDETERMINED = "und"
 _PASSAGE_CHARS = 160
@@ -73,7 +73,7 @@ def identify_languages(docs: DataFrame, languages: dict[str, Automaton]) -> Data
             yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(batch["text"], languages)})
 
     schema = f"{column_ddl(docs, 'doc_id')}, lang_pred string, score double, match_length double"
-    return docs.select("doc_id", "text").mapInArrow(identify, schema)
+    return map_batches(docs.select("doc_id", "text"), identify, schema)
 
 
 def keep_identified(
@@ -93,7 +93,7 @@ def keep_identified(
             yield batch.select(["row"]).filter(_has_letter(batch["text"]) & (is_clear | (not languages)))
 
     rows = docs.select("text", F.struct("*").alias("row"))
-    return rows.mapInArrow(keep, rows.drop("text").schema).select("row.*")
+    return map_batches(rows, keep, rows.drop("text").schema).select("row.*")
 
 
 def build_automaton(reference: np.ndarray) -> Automaton:

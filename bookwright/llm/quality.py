@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bookwright.llm.additive_model import AdditiveModel, fit_additive_model
 from bookwright.llm.arrays import from_binary, hash_spans, ngram_hashes, run_starts, small_batches, word_spans
-from bookwright.llm.frames import column_ddl
+from bookwright.llm.frames import column_ddl, map_batches
 
 _PROSE_MARKS = ".,;:'\"()-"
 _BYTE_CLASSES = {
@@ -54,7 +54,7 @@ def text_features(docs: DataFrame) -> DataFrame:
             rows = pa.FixedSizeListArray.from_arrays(measure(batch["text"]).ravel(), len(FEATURES))
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": rows.cast(pa.list_(pa.float32()))})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, f"{column_ddl(docs, 'doc_id')}, features array<float>")
+    return map_batches(docs.select("doc_id", "text"), describe, f"{column_ddl(docs, 'doc_id')}, features array<float>")
 
 
 def learn_quality(features: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> AdditiveModel:

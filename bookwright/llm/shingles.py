@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from bookwright.llm.arrays import from_binary, ngram_hashes, run_starts, small_batches, word_hashes
-from bookwright.llm.frames import DOCUMENT_KEY, column_ddl, sum_over_tasks
+from bookwright.llm.frames import DOCUMENT_KEY, column_ddl, map_batches, sum_over_tasks
 
 _BITMAP_BITS_PER_DIFFERENCE = 8
 _SIGNATURE = pa.struct(
@@ -87,4 +87,4 @@ def signatures(docs: DataFrame, width: int, threshold: Fraction, frequencies: np
 
     schema = "key string, size long, set_id binary, prefix array<long>, bitmap array<long>"
     keyed = docs.selectExpr("doc_id", f"{DOCUMENT_KEY} AS key", "text")
-    return keyed.mapInArrow(sign, f"{column_ddl(docs, 'doc_id')}, {schema}")
+    return map_batches(keyed, sign, f"{column_ddl(docs, 'doc_id')}, {schema}")

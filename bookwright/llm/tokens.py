@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from bookwright.llm.arrays import Ragged, bounds_of, from_binary, small_batches, unroll
-from bookwright.llm.frames import column_ddl
+from bookwright.llm.frames import column_ddl, map_batches
 
 TOKEN_ID = np.dtype("<u4")
 _BATCH_BYTES = 2 << 20
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             )
 
     schema = f"{column_ddl(docs, 'doc_id')}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return map_batches(docs.select("doc_id", "text"), cut, schema)
 
 
 class Encoder:

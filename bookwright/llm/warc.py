@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bookwright.llm.arrays import small_batches
-from bookwright.llm.frames import split_by_presence, store, with_group_values
+from bookwright.llm.frames import map_batches, split_by_presence, store, with_group_values
 
 # Values that the standard prescribes.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -76,7 +76,7 @@ def write_archives(
             count, size = _write_file(path, chain([first], records), crawled_at, archive_bytes)
             yield pa.record_batch({"path": [path], "records": [count], "bytes": [size]})
 
-    manifest = _with_originals(rows, min_revisit_bytes).mapInArrow(write, "path string, records long, bytes long")
+    manifest = map_batches(_with_originals(rows, min_revisit_bytes), write, "path string, records long, bytes long")
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
