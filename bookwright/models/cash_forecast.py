@@ -19,8 +19,6 @@ from bookwright.functions.money import converted, money, total
 from bookwright.operators.periods import MONTH, Calendar, fill_months
 from bookwright.operators.staging import Staged
 
-_HISTORY_MONTHS = 24
-
 
 def monthly_receipts(staged: Staged) -> DataFrame:
     """The converted sum of each company's payments and sales receipts by month, and what the index needs."""
@@ -38,25 +36,23 @@ def monthly_receipts(staged: Staged) -> DataFrame:
 
 
 def forecast_receipts(monthly: DataFrame, start: date, months: int) -> DataFrame:
-    """Forecast up to twelve months from that of ``start``, using only the ``monthly_receipts`` before it.
+    """Forecast up to twelve months from that of ``start``, learning from all the ``monthly_receipts`` before it.
 
     Beside each forecast stand what actually came in and the average of the last twelve months.
     """
     if not 1 <= months <= 12:
         raise ValueError("A forecast covers 1 to 12 months")
     start = start.replace(day=1)
-    history = Calendar(shift_months(start, -_HISTORY_MONTHS), shift_months(start, -1))
-    past = monthly.where(F.col(MONTH) < start)
-    index = _market_index(past.where(F.col(MONTH) >= history.first), start)
-
-    # Older months become undated rows, which keep a company that has since gone quiet in the forecast.
-    recent = past.withColumns({MONTH: F.when(F.col(MONTH) >= history.first, F.col(MONTH)), "traded": F.lit(1)})
+    past = monthly.where(F.col(MONTH) < start).withColumn("traded", F.lit(1))
+    history = Calendar(Calendar.spanning(past).first, shift_months(start, -1))
+    index = _market_index(past, start)
+    last_year = f"{MONTH} >= DATE '{shift_months(start, -12)}'"
     levels = (
-        fill_months(recent, [COMPANY], history, {"amount_to_date": "amount", "months_traded": "traded"})
+        fill_months(past, [COMPANY], history, {"amount_to_date": "amount", "months_traded": "traded"})
         .withColumn("multiple", F.try_divide("amount", F.try_element_at(_by_month(index), F.col(MONTH))))
         .groupBy(COMPANY)
         .agg(
-            F.expr(f"double(sum(amount) FILTER (WHERE period_index > {_HISTORY_MONTHS - 12})) / 12 AS baseline_amount"),
+            (total("amount", where=last_year).cast("double") / 12).alias("baseline_amount"),
             F.expr("greatest(median(multiple) FILTER (WHERE months_traded > 0), 0D) AS level"),
         )
     )
@@ -75,7 +71,7 @@ def _market_index(monthly: DataFrame, start: date) -> dict[date, float]:
     """
     pooled = monthly.where("receipts > 0").groupBy(MONTH).agg(F.sum("receipts"), F.sum("log_sum"))
     index = {}
-    for _, months in groupby(sorted(pooled.collect()), key=lambda row: row[MONTH] >= shift_months(start, -12)):
+    for _, months in groupby(sorted(pooled.collect()), key=lambda row: (_months(row[MONTH], start) - 1) // 12):
         first_days, counts, log_sums = zip(*months, strict=True)
         size = math.exp(sum(log_sums) / sum(counts))
         index |= {month: count * size for month, count in zip(first_days, counts, strict=True)}
@@ -83,13 +79,27 @@ def _market_index(monthly: DataFrame, start: date) -> dict[date, float]:
 
 
 def _extend(index: dict[date, float], start: date, months: int) -> dict[date, float]:
-    """The index a year earlier times the growth over the year; the recent average where there was none."""
-    last_year = [month for month in index if month >= shift_months(start, -12)]
-    pairs = [(index[month], index[earlier]) for month in last_year if (earlier := shift_months(month, -12)) in index]
+    """The index of the same month in all earlier years, grown to the present; the average where there was none.
+
+    A year counts in inverse proportion to its age.
+    """
+    by_age = {_months(month, start): value for month, value in index.items()}
+    pairs = [(value, by_age[age + 12]) for age, value in by_age.items() if age + 12 in by_age]
     growth = sum(now for now, _ in pairs) / sum(before for _, before in pairs) if pairs else 1.0
-    average = fmean(index[month] for month in last_year) if last_year else 0.0
-    year_before = {shift_months(start, ahead): index.get(shift_months(start, ahead - 12)) for ahead in range(months)}
-    return {month: average if before is None else before * growth for month, before in year_before.items()}
+
+    def expected(ahead: int) -> float:
+        same_month = {(age + ahead) // 12: value for age, value in sorted(by_age.items()) if (age + ahead) % 12 == 0}
+        if not same_month:
+            return fmean(index.values() or [0.0])
+        # Growth compounds over the years with receipts only, so that a stray ancient date cannot blow it up.
+        grown = [value * growth**years for years, value in enumerate(same_month.values(), 1)]
+        return fmean(grown, [1 / years for years in same_month])
+
+    return {shift_months(start, ahead): expected(ahead) for ahead in range(months)}
+
+
+def _months(since: date, until: date) -> int:
+    return 12 * (until.year - since.year) + until.month - since.month
 
 
 def _by_month(values: dict[date, float]) -> Column:
