@@ -10,7 +10,7 @@ from bookwright.functions.keys import ACCOUNT, COMPANY, LEG, SERIES, surrogate_k
 from bookwright.functions.money import money
 from bookwright.operators.joins import join_null_safe, look_up, union_all
 from bookwright.operators.postings import document_type
-from bookwright.operators.running import accumulate, running_totals
+from bookwright.operators.running import running_totals
 from bookwright.sources.scratch import materialize
 
 # Each running balance and the amount that it accumulates.
@@ -39,14 +39,13 @@ def ledger_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in (*columns, *RUNNING_BALANCES.values())]
 
 
-def general_ledger(legs: DataFrame, chart: DataFrame, small: bool = False) -> DataFrame:
-    """The ledger of some legs. Unless the books are ``small``, they are read twice and should be a stored table.
+def general_ledger(legs: DataFrame, chart: DataFrame) -> DataFrame:
+    """The ledger of some legs. They are read twice and should be a stored table.
 
     Account details are attached after the sort, which keeps the shuffled rows narrow.
     """
     signed = sign_legs(legs, chart).selectExpr(*SIGNED_LEG)
-    add_balances = accumulate if small else running_totals
-    return _describe(add_balances(signed, SERIES, ledger_order(), RUNNING_BALANCES), chart)
+    return _describe(running_totals(signed, SERIES, ledger_order(), RUNNING_BALANCES), chart)
 
 
 def ledger_without_balances(legs: DataFrame, chart: DataFrame, *kept: str) -> DataFrame:

@@ -63,7 +63,7 @@ def running_totals(
     """
     ordinary, sliced = split_crowded(rows, keys, order)
     if sliced is None:
-        return accumulate(ordinary, keys, order, totals)
+        return _accumulate(ordinary, keys, order, totals)
 
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # One row per slice and group in it: a few per shuffle partition, whatever the size of the data.
@@ -73,12 +73,12 @@ def running_totals(
         .select(*keys, SLICE, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
     )
     parts = union_all([join_null_safe(sliced, F.broadcast(carried), [*keys, SLICE]), ordinary])
-    return accumulate(parts, [*keys, SLICE], order, totals).selectExpr(
+    return _accumulate(parts, [*keys, SLICE], order, totals).selectExpr(
         *rows.columns, *(f"coalesce({name} + _before_{name}, {name}, _before_{name}) AS {name}" for name in totals)
     )
 
 
-def accumulate(
+def _accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
 ) -> DataFrame:
     """``running_totals`` in a single pass, for rows that are known to have no crowded group."""

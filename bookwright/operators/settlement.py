@@ -45,7 +45,7 @@ def payment_links(links: DataFrame, txn_types: Sequence[str] = tuple(PAID_BY)) -
 def live_applications(staged: Staged, *txn_types: str) -> DataFrame:
     """``applications`` of live payments, with their ``payment_date`` and ``payment_rate``."""
     applied = applications(staged.payment_lines(*(PAID_BY[debt] for debt in txn_types)), txn_types)
-    return applied.join(_payments(staged, txn_types), PAYMENT)
+    return staged.join_headers(applied, _payments(staged, txn_types), key=PAYMENT)
 
 
 def payments_received(staged: Staged, *txn_types: str) -> DataFrame:
@@ -57,8 +57,7 @@ def payments_received(staged: Staged, *txn_types: str) -> DataFrame:
     links = payment_links(staged.links(*txn_types), txn_types).selectExpr("*", "1 AS links")
     lines = applications(staged.payment_lines(*(PAID_BY[debt] for debt in txn_types)), txn_types)
     return (
-        union_all([links, lines])
-        .join(_payments(staged, txn_types), PAYMENT)
+        staged.join_headers(union_all([links, lines]), _payments(staged, txn_types), key=PAYMENT)
         .withColumn("converted_amount", converted("amount", "payment_rate"))
         .groupBy(*DOCUMENT, "payment_id", "payment_date")
         .agg(F.expr("count(links) AS links"), total("amount").alias("paid"), total("converted_amount").alias("worth"))

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.keys import DOCUMENT, LINE
 from bookwright.functions.types import LONG, TEXT, schema
-from bookwright.operators.joins import salted_join
-from bookwright.operators.sizing import is_small, rows_per_task, shuffle_partitions
-from bookwright.parallel import computed_once
+from bookwright.operators.joins import salted_join, union_all
+from bookwright.operators.sizing import rows_per_task, shuffle_partitions
 from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
 
+# The lines of a document that are not counted when long ones are looked for.
+_UNCOUNTED_LINES = 64
+
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each group in the given order.
@@ -47,6 +50,11 @@ def ids_as_text(rows: DataFrame) -> DataFrame:
     return rows.to(schema(**{f.name: casts.get(f.name.rpartition("_")[2], f.dataType) for f in rows.schema}))
 
 
+def with_document_type(rows: DataFrame) -> DataFrame:
+    """Rows of a document's table with the whole key of the document. Bundle components belong to invoices."""
+    return rows if "txn_type" in rows.columns else rows.selectExpr("*", "'invoice' AS txn_type")
+
+
 def stage_table(name: str, raw: DataFrame) -> DataFrame:
     """The clean form of a raw table. Lines and links stay whatever became of their header."""
     if name == "txn_headers":
@@ -70,6 +78,7 @@ class Staged:
         self.source = source
         self._ready = dict(ready or {})
         self._tables = dict(self._ready)
+        self._long_documents = cache(self._find_long_documents)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source | str) -> Staged:
@@ -116,27 +125,43 @@ class Staged:
         """The live customers, vendors or departments."""
         return self.table("parties").where(F.col("party_type").isin(*party_types))
 
-    def join_headers(self, lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows made from lines to rows made from headers, spreading each very long document over many tasks."""
-        if self._long_documents is None:
-            return lines.join(headers, DOCUMENT, how)
-        return salted_join(lines, headers, DOCUMENT, self._long_documents, ["line_index"], how)
+    def join_headers(
+        self,
+        lines: DataFrame,
+        headers: DataFrame,
+        how: str = "inner",
+        key: Sequence[str] = DOCUMENT,
+        repeated_by: str | None = None,
+    ) -> DataFrame:
+        """Join rows made from lines to rows made from headers, spreading each very long document over many tasks.
+
+        ``key`` is what both sides call the columns of ``DOCUMENT``. If a header comes once for each of its
+        rows in another table, ``repeated_by`` names that, and a document is as long as the product.
+        """
+        long = self._long_documents(repeated_by)
+        if long is None:
+            return lines.join(headers, list(key), how)
+        return salted_join(lines, headers, key, long.toDF(*key, "pieces"), ["line_index"], how)
 
-    @computed_once
-    def _long_documents(self) -> DataFrame | None:
-        """The documents with too many lines for one task and the ``pieces`` to cut each into, if there are any.
+    def _find_long_documents(self, repeated_by: str | None) -> DataFrame | None:
+        """The documents with too many rows for one task and the ``pieces`` to cut each into, if there are any.
 
-        A document cannot be long without high line indexes, so file statistics skip nearly all the data.
+        A document cannot be long without high line indexes, so nearly all rows are dropped in the scan.
         """
         spark = self.source.spark
-        lines = self._ready["txn_lines"] if "txn_lines" in self._ready else ids_as_text(self.source.table("txn_lines"))
-        if is_small(lines):
-            return None
         piece = max(rows_per_task(spark) // 8, 1)
+        uncounted = min(piece, _UNCOUNTED_LINES)
+
+        def late_rows(name: str) -> DataFrame:
+            rows = self._ready[name] if name in self._ready else ids_as_text(self.source.table(name))
+            late = with_document_type(rows).where(f"line_index NOT BETWEEN 0 AND {uncounted - 1}")
+            return late.selectExpr(*DOCUMENT, f"{name == 'txn_lines'} AS is_line")
+
+        lines, repeats = (f"nvl(nullif(count_if({kind}), 0) + {uncounted}, 1)" for kind in ("is_line", "NOT is_line"))
         found = (
-            lines.where(f"line_index >= {piece} OR line_index < 0")
+            union_all(map(late_rows, filter(None, ("txn_lines", repeated_by))))
             .groupBy(*DOCUMENT)
-            .agg(F.expr(f"int(least(count(*) DIV {piece} + 1, {4 * shuffle_partitions(spark)})) AS pieces"))
+            .agg(F.expr(f"least({lines} * {repeats} DIV {piece}, {lines}, {4 * shuffle_partitions(spark)}) AS pieces"))
             .where("pieces > 1")
         )
         return materialize(found, "long-documents") if found.count() else None

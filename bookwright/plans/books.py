@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.operators import accounts, document_lines, ledger, periods, postings, settlement, statements
-from bookwright.operators.sizing import is_small
 from bookwright.operators.staging import Staged
 from bookwright.parallel import computed_once
 from bookwright.settings import Settings
@@ -17,10 +16,10 @@ from bookwright.sources.source import Source
 class Books:
     """The books of any number of companies under one set of settings.
 
-    Most of it is lazy. Two results that several steps read are computed once, on first use, and
-    kept in scratch space: the legs, for the ledger of all but small books, and the monthly activity,
-    for the statements. The statements never pay for the ledger's sort. ``legs`` supplies legs from
-    elsewhere, such as stored ones, in place of posting.
+    What several steps read is computed once, on first use, and kept in scratch space: the narrow lines
+    and lookups of posting, the legs for the ledger, and the monthly activity for the statements. The
+    statements never pay for the ledger's sort. ``legs`` supplies legs from elsewhere, such as stored
+    ones, in place of posting.
     """
 
     def __init__(self, staged: Staged, settings: Settings, legs: DataFrame | None = None) -> None:
@@ -75,8 +74,6 @@ class Books:
 
     def general_ledger(self) -> DataFrame:
         """Every leg with account details, signed amounts and running balances."""
-        if self._stored_legs is None and is_small(self._posted):
-            return ledger.general_ledger(self._posted, self.chart, small=True)
         return ledger.general_ledger(self.store_legs(), self.chart)
 
     def general_ledger_by_period(self) -> DataFrame:
