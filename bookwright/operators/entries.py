@@ -1,7 +1,10 @@
-"""The first half of posting: reduce wide document lines to narrow entries before they meet their headers."""
+"""The first half of posting: reduce wide document lines to narrow entries, and join them to their headers.
+
+The lines are scanned once and stored narrow. From there only those that lack an account visit the items, only
+those sold as a bundle visit the bundles, and all meet their header, with its components, in one salted join.
+"""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +14,109 @@ from bookwright.functions.keys import COMPANY, DOCUMENT, LINE, TAGS, id_order
 from bookwright.operators import accounts
 from bookwright.operators.joins import look_up, union_all
 from bookwright.operators.posting_rules import DEBIT, INVOICE_DISCOUNT_LABEL, LINE_CODINGS, TAX_INDEX_OFFSET
-from bookwright.operators.sizing import is_small
-from bookwright.operators.staging import Staged, first_per_group
+from bookwright.operators.staging import Staged, first_per_group, with_document_type
+from bookwright.parallel import computed_once, run_together
 from bookwright.settings import Settings
+from bookwright.sources.scratch import materialize
 
 # What an entry may add to its document key, line index, amount and account.
 _OPTIONAL_COLUMNS = {
     **dict.fromkeys((*TAGS, "side", "label", "bundle_id"), "STRING"),
     **dict.fromkeys(("is_tax", "classless"), "BOOLEAN"),
 }
-_INVOICE_COLUMNS = ("detail_type", "bundle_id", "discount_account_id")
+_BUNDLE = ["bundle_id", COMPANY]
+_COMPONENT_VALUES = ("line_index", "amount", "class_id", "account_id")
 
 
-class Entries:
-    """Codes the lines and tax lines of staged books to accounts."""
+class ItemAccounts:
+    """The accounts that items and bundles post to. Each lookup is built and stored on first use."""
 
     def __init__(self, staged: Staged, settings: Settings) -> None:
         self._staged = staged
         self._settings = settings
 
-    def of(self, line_types: Sequence[str], tax_types: Sequence[str]) -> DataFrame:
-        """Entries for the lines of some document types and the tax lines of some, in one shape."""
-        parts = [self._lines(line_types)] if line_types else []
-        if "purchase" in tax_types:
-            parts.append(self._purchase_tax())
+    @computed_once
+    def items(self) -> DataFrame:
+        """Each item's own accounts and those of its parent."""
+        return materialize(accounts.item_accounts(self._staged.table("products")), "items")
+
+    @computed_once
+    def bundles(self) -> DataFrame:
+        """Each bundle's income accounts as ``bundle_account_id``; in corrected books only the first."""
+        staged = self._staged
+        bundles = accounts.bundle_income_accounts(
+            staged.table("bundle_items"), self.items, staged.table("accounts"), self._settings.names
+        )
+        if self._settings.corrected:
+            bundles = first_per_group(bundles, _BUNDLE, *id_order("account_id"))
+        return materialize(bundles.withColumnRenamed("account_id", "bundle_account_id"), "bundles")
+
+    def prepare(self, txn_types: Sequence[str]) -> list[DataFrame]:
+        """Build now the lookups that the lines of some document types need."""
+        items = [self.items] if _have_items(txn_types) else []
+        return items + ([self.bundles] if "invoice" in txn_types and self._settings.bundles else [])
+
+
+class Entries:
+    """Codes the lines and tax lines of staged books to accounts."""
+
+    def __init__(self, staged: Staged, settings: Settings, lookups: ItemAccounts | None = None) -> None:
+        self._staged = staged
+        self._settings = settings
+        self._lookups = lookups or ItemAccounts(staged, settings)
+
+    def of(self, line_types: Sequence[str], tax_types: Sequence[str], headers: DataFrame) -> DataFrame:
+        """Entries for the lines of some document types and the tax lines of some, with their headers' columns."""
+        parts = []
+        if coded_types := sorted({*line_types} | {"purchase"} & {*tax_types}):
+            steps = {"lines": lambda: self._store(coded_types), "lookups": lambda: self._lookups.prepare(coded_types)}
+            lines = run_together(headers.sparkSession, steps)["lines"]
+            if line_types:
+                parts.append(self._line_entries(lines, line_types, headers))
+            if "purchase" in tax_types:
+                parts.append(self._purchase_tax(lines, headers))
         if owed := [txn_type for txn_type in tax_types if txn_type != "purchase"]:
-            parts.append(self._tax_owed(owed))
+            parts.append(self._tax_owed(owed).join(headers, DOCUMENT))
         entries = union_all(parts)
         absent = {name: kind for name, kind in _OPTIONAL_COLUMNS.items() if name not in entries.columns}
         return entries.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in absent.items()))
 
-    @cached_property
-    def _items(self) -> DataFrame:
-        return accounts.item_accounts(self._staged.table("products"))
-
-    def _lines(self, txn_types: Sequence[str]) -> DataFrame:
-        def coded(attribute: str) -> Column:
-            return by_type({txn_type: getattr(LINE_CODINGS[txn_type], attribute) for txn_type in txn_types})
-
-        columns = [coded(name).alias(name) for name in ("amount", "item_id", "account_id", "side", *TAGS, "posts_if")]
-        if "invoice" in txn_types:
-            columns += [by_type({"invoice": name}).alias(name) for name in _INVOICE_COLUMNS]
-        lines = self._staged.lines(txn_types, *columns).where("posts_if")
-
-        if any(LINE_CODINGS[txn_type].item_id for txn_type in txn_types):
-            lines = look_up(lines, self._items, ["item_id", COMPANY], spread_by="txn_id")
-        lines = lines.withColumn("item_account_id", coded("item_account_id"))
+    def _store(self, txn_types: Sequence[str]) -> DataFrame:
+        """The lines that post, without their copies and with only the values that posting reads."""
+        ids = {name: _coded(txn_types, name) for name in ("item_id", "account_id", "side", *TAGS)}
         if "invoice" in txn_types:
-            return self._apply_invoice_rules(lines)
-        return lines.selectExpr(*LINE, "amount", "coalesce(account_id, item_account_id) AS account_id", "side", *TAGS)
+            own = ["detail_type", "discount_account_id", *["bundle_id"] * self._settings.bundles]
+            ids |= {name: by_type({"invoice": name}) for name in own}
+        raw = self._staged.lines(
+            txn_types,
+            *(value.alias(name) for name, value in ids.items()),
+            *(_coded(txn_types, name).alias(name) for name in ("amount", "posts_if")),
+        )
+        # Only journal lines name a side. Without them the column would have no type that Parquet can store.
+        typed = raw.withColumn("side", F.col("side").cast("string"))
+        return materialize(typed.where("posts_if").drop("posts_if"), "lines")
+
+    def _with_accounts(self, lines: DataFrame, txn_types: Sequence[str]) -> DataFrame:
+        """The stored lines of some types with ``item_account_id``, once for each account of their bundle."""
+        lines = lines.where(F.col("txn_type").isin(*txn_types))
+        if not _have_items(txn_types):
+            return lines.selectExpr("*", "NULL AS item_account_id")
+        bundled = []
+        if "invoice" in txn_types and self._settings.bundles:
+            bundled = [look_up(lines.where("bundle_id IS NOT NULL"), self._lookups.bundles, _BUNDLE)]
+            lines = lines.where("bundle_id IS NULL")
+        needs_item = F.expr("account_id IS NULL AND item_id IS NOT NULL")
+        asking = union_all([lines.where(needs_item), *bundled])
+        answered = look_up(asking, self._lookups.items, ["item_id", COMPANY], spread_by="txn_id")
+        lines = union_all([answered, lines.where(~needs_item)])
+        return lines.withColumn("item_account_id", _coded(txn_types, "item_account_id"))
+
+    def _line_entries(self, lines: DataFrame, txn_types: Sequence[str], headers: DataFrame) -> DataFrame:
+        lines = self._with_accounts(lines, txn_types)
+        if "invoice" not in txn_types:
+            return self._staged.join_headers(_on_first_account(lines), headers)
+        join = self._expand_bundles if self._settings.bundles else self._staged.join_headers
+        return self._apply_invoice_rules(join(lines, headers))
 
     def _apply_invoice_rules(self, lines: DataFrame) -> DataFrame:
         """Drop invoices' subtotals and lines without any account, and turn their discounts around.
@@ -69,58 +126,38 @@ class Entries:
         """
         parent = "IF(txn_type = 'invoice', parent_income_account_id, NULL)"
         if self._settings.bundles:
-            lines = self._expand_bundles(lines)
-            account = f"coalesce(part_account_id, account_id, {parent}, item_account_id, bundle_account_id)"
+            account = f"coalesce(account_id, {parent}, item_account_id, bundle_account_id)"
         else:
             account = "coalesce(account_id, item_account_id)"
         kind = f"""CASE WHEN detail_type IS NOT NULL THEN detail_type
                         WHEN txn_type <> 'invoice' OR coalesce({account}, {parent}) IS NOT NULL THEN 'ordinary'
                         WHEN discount_account_id IS NOT NULL THEN 'DiscountLineDetail' END"""
+        posted = {
+            "account_id": f"coalesce({account}, discount_account_id)",
+            "side": f"IF(kind = 'DiscountLineDetail', '{DEBIT}', side)",
+            "label": f"IF(kind = 'DiscountLineDetail', '{INVOICE_DISCOUNT_LABEL}', NULL)",
+        }
         return (
             lines.selectExpr("*", f"{kind} AS kind")
             .where("kind NOT IN ('SubTotalLineDetail', 'NoAccountMapping')")
-            .selectExpr(
-                *LINE,
-                "amount",
-                *TAGS,
-                f"coalesce({account}, discount_account_id) AS account_id",
-                f"IF(kind = 'DiscountLineDetail', '{DEBIT}', side) AS side",
-                f"IF(kind = 'DiscountLineDetail', '{INVOICE_DISCOUNT_LABEL}', NULL) AS label",
-                *(["bundle_id"] if self._settings.bundles else []),
-            )
+            .withColumns({name: F.expr(value) for name, value in posted.items()})
         )
 
-    def _expand_bundles(self, lines: DataFrame) -> DataFrame:
-        """One row per line, bundle account and component, with the component's values in place of the line's.
+    def _expand_bundles(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        """Lines with their headers, once per component, and with the component's values in place of their own.
 
         Uncorrected books pair every line of an invoice with each of the invoice's components.
-        Corrected ones pair a line with its own components only, and give a bundle one account.
+        Corrected ones pair a line with its own components only.
         """
-        bundle = ["bundle_id", COMPANY]
-        holder = LINE if self._settings.corrected else DOCUMENT
-        bundles = accounts.bundle_income_accounts(
-            self._staged.table("bundle_items"), self._items, self._staged.table("accounts"), self._settings.names
-        ).withColumnRenamed("account_id", "bundle_account_id")
+        components = with_document_type(self._staged.table("bundle_lines"))
+        parts = [f"{name} AS part_{name}" for name in _COMPONENT_VALUES]
         if self._settings.corrected:
-            bundles = first_per_group(bundles, bundle, *id_order("bundle_account_id"))
-        overridden = ("line_index", "amount", "class_id")
-        components = self._staged.table("bundle_lines").selectExpr(
-            "txn_id",
-            COMPANY,
-            "'invoice' AS txn_type",
-            *(["invoice_line_index AS line_index"] if self._settings.corrected else []),
-            *(f"{name} AS part_{name}" for name in (*overridden, "account_id")),
-        )
-
-        if is_small(bundles) and is_small(components):
-            lines = lines.join(F.broadcast(bundles), bundle, "left").join(F.broadcast(components), holder, "left")
+            own = components.selectExpr(*DOCUMENT, "invoice_line_index AS line_index", *parts)
+            joined = self._staged.join_headers(look_up(lines, own, LINE), headers)
         else:
-            # Only the lines that can match are shuffled. The filters reach the scans, so none is cleaned twice.
-            invoices = lines.where("txn_type = 'invoice'")
-            sold_as_bundle = invoices.where("bundle_id IS NOT NULL").join(bundles, bundle, "left")
-            invoices = union_all([sold_as_bundle, invoices.where("bundle_id IS NULL")])
-            lines = union_all([look_up(invoices, components, holder), lines.where("txn_type <> 'invoice'")])
-        return lines.withColumns({name: F.expr(f"coalesce(part_{name}, {name})") for name in overridden})
+            headers = look_up(headers, components.selectExpr(*DOCUMENT, *parts), DOCUMENT)
+            joined = self._staged.join_headers(lines, headers, repeated_by="bundle_lines")
+        return joined.withColumns({name: F.expr(f"coalesce(part_{name}, {name})") for name in _COMPONENT_VALUES})
 
     def _tax_lines(self, *txn_types: str) -> DataFrame:
         return self._staged.tax_lines(*txn_types).selectExpr(
@@ -144,10 +181,23 @@ class Entries:
             .selectExpr(*LINE, "amount", "account_id", "is_tax", "txn_type <> 'invoice' AS classless")
         )
 
-    def _purchase_tax(self) -> DataFrame:
+    def _purchase_tax(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         """Tax paid is part of the cost: it goes to each line's account, or in corrected books to the first's."""
-        lines = self._lines(["purchase"])
+        lines = _on_first_account(self._with_accounts(lines, ["purchase"])).select(*LINE, "account_id", "class_id")
         if self._settings.corrected:
             lines = first_per_group(lines, DOCUMENT, "line_index")
-        coding = lines.selectExpr(*DOCUMENT, "account_id", "class_id")
-        return self._tax_lines("purchase").drop("tax_rate_id").join(coding, DOCUMENT)
+        tax = self._tax_lines("purchase").selectExpr(*DOCUMENT, "line_index AS tax_index", "amount", "is_tax")
+        joined = self._staged.join_headers(lines, headers.join(tax, DOCUMENT), repeated_by="tax_lines")
+        return joined.withColumn("line_index", F.col("tax_index"))
+
+
+def _coded(txn_types: Sequence[str], attribute: str) -> Column:
+    return by_type({txn_type: getattr(LINE_CODINGS[txn_type], attribute) for txn_type in txn_types})
+
+
+def _have_items(txn_types: Sequence[str]) -> bool:
+    return any(LINE_CODINGS[txn_type].item_id for txn_type in txn_types)
+
+
+def _on_first_account(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("account_id", F.coalesce("account_id", "item_account_id"))

@@ -15,7 +15,7 @@ from bookwright.functions.keys import COMPANY, DOCUMENT, TAGS
 from bookwright.functions.money import converted, posting_rate
 from bookwright.functions.types import TEXT, columns_of, no_rows, schema
 from bookwright.operators.accounts import control_accounts
-from bookwright.operators.entries import Entries
+from bookwright.operators.entries import Entries, ItemAccounts
 from bookwright.operators.joins import look_up, union_all
 from bookwright.operators.posting_rules import INVOICE_DISCOUNT_LABEL, LINE_CODINGS, RULES, TOTAL_TYPES
 from bookwright.operators.running import running_totals
@@ -34,12 +34,22 @@ def enabled_rules(settings: Settings, rules: Sequence[str] = POSTING_RULES) -> l
     return [rule for rule in rules if settings.enabled(rule) or rule in taxes]
 
 
-def post(staged: Staged, settings: Settings, rules: Sequence[str] = POSTING_RULES) -> DataFrame:
-    """The legs of all enabled posting rules or some of them, as ``schemas.POSTING`` plus ``posting_rule``."""
+def document_of(rule: str) -> str:
+    """The document type that a posting rule books."""
+    return rule.removesuffix("_tax")
+
+
+def post(
+    staged: Staged, settings: Settings, rules: Sequence[str] = POSTING_RULES, lookups: ItemAccounts | None = None
+) -> DataFrame:
+    """The legs of all enabled posting rules or some of them, as ``schemas.POSTING`` plus ``posting_rule``.
+
+    A caller that posts many batches against the same master data passes its ``lookups``.
+    """
     rules = enabled_rules(settings, rules)
     line_types = [rule for rule in rules if rule in LINE_CODINGS]
     total_types = [rule for rule in rules if rule in TOTAL_TYPES]
-    tax_types = [rule.removesuffix("_tax") for rule in rules if rule not in RULES]
+    tax_types = [document_of(rule) for rule in rules if rule not in RULES]
     controls = None
     if any(RULES[txn_type].control for txn_type in line_types + total_types + tax_types):
         controls = control_accounts(staged.table("accounts"), settings.names)
@@ -47,9 +57,7 @@ def post(staged: Staged, settings: Settings, rules: Sequence[str] = POSTING_RULE
     parts = []
     if itemised := sorted({*line_types, *tax_types}):
         headers = _header_terms(staged.documents(*itemised), itemised, controls, settings)
-        entries = Entries(staged, settings).of(line_types, tax_types)
-        joined = staged.join_headers(entries, headers) if line_types else entries.join(headers, DOCUMENT)
-        parts.append(_complete(joined))
+        parts.append(_complete(Entries(staged, settings, lookups).of(line_types, tax_types, headers)))
     if total_types:
         headers = _total_headers(staged, settings, total_types)
         parts.append(_totals(_header_terms(headers, total_types, controls, settings)))
