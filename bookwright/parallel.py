@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
 from typing import Any, TypeVar
@@ -14,12 +15,15 @@ _MAX_THREADS = 10
 
 
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run steps in threads that keep the caller's job group and pool, and return their results by name.
+    """Run steps in threads that keep the caller's job group, pool and scratch scope, and return their results by name.
 
     If a step fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=_MAX_THREADS) as threads:
-        running = {name: threads.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        running = {
+            name: threads.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
     return {name: step.result() for name, step in running.items()}
 
 

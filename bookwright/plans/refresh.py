@@ -7,22 +7,26 @@ has therefore changed nothing, and one that is repeated finds nothing to do.
 import json
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.functions.keys import COMPANY, DOCUMENT
+from bookwright.functions.keys import COMPANY, DOCUMENT, SERIES
 from bookwright.operators.joins import union_all
-from bookwright.operators.ledger import replace_documents
-from bookwright.operators.staging import Staged, ids_as_text
+from bookwright.operators.ledger import ledger_order, replace_documents
+from bookwright.operators.staging import Staged, ids_as_text, with_document_type
+from bookwright.parallel import run_together
 from bookwright.plans.books import Books
 from bookwright.plans.build import tables_in_use
 from bookwright.settings import Settings
+from bookwright.sources.buckets import BucketedTable
 from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
 from bookwright.sources.warehouse import Warehouse
 
 _LEDGER = "general_ledger"
+_ROW_COUNTS = "general_ledger_source_rows"
 _DOCUMENT_TABLES = ("txn_headers", "txn_lines", "bundle_lines", "tax_lines")
 _MASTER_TABLES = ("accounts", "products", "bundle_items", "tax_rates")
 _REPORT_SETTINGS = ("as_of", "departments", "addresses", "ordinal_rules", "cash_flow_rules")
@@ -31,29 +35,38 @@ _REPORT_SETTINGS = ("as_of", "departments", "addresses", "ordinal_rules", "cash_
 def refresh_ledger(source: Source, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Bring the warehouse's ledger up to date with a source, and return it as stored.
 
-    Only documents with newly replicated rows are posted. Everything is posted when that would not
-    be enough: on the first run, and when the settings, master data or already applied rows changed.
+    Only documents with newly replicated rows are posted. A company is posted in full if its master data
+    or its already applied rows changed, and all companies on the first run and when the settings changed.
+    The ledger is bucketed by company, and the buckets without a change are neither read nor written.
     """
     tables = [table for table in tables_in_use(settings) if table in _DOCUMENT_TABLES + _MASTER_TABLES]
-    published = warehouse.snapshot(_LEDGER)
-    fingerprint = _fingerprint(settings)
-    applied = published.notes["applied"] if published and published.notes.get("settings") == fingerprint else {}
-
-    progress = _sync_progress(source, tables, applied)
-    marks = {table: {"rows": seen.rows, "synced_at": seen.newest} for table, seen in progress.items()}
-    if marks == applied:
-        return warehouse.read(_LEDGER)
-
-    grown = [table for table, seen in progress.items() if seen.unapplied]
-    only_appended = applied and all(seen.rows - seen.unapplied == applied[t]["rows"] for t, seen in progress.items())
-    if only_appended and grown and set(grown) <= set(_DOCUMENT_TABLES):
-        touched = materialize(_touched_documents(source, grown, applied), "touched")
-        books = Books(Staged(_only_documents(source, tables, touched)), settings)
-        ledger = replace_documents(warehouse.read(_LEDGER), ids_as_text(touched), books.store_legs(), books.chart)
-        mode = "incremental"
+    ledger, fingerprint = BucketedTable(warehouse, _LEDGER, [COMPANY]), _fingerprint(settings)
+    before = ledger.notes if ledger.notes.get("settings") == fingerprint else None
+    applied = before["applied"] if before else {}
+    progress = materialize(_sync_progress(source, tables, applied), "progress")
+
+    if before is None:
+        buckets, rows = ledger.buckets, Books(Staged(source), settings).general_ledger()
     else:
-        ledger, mode = Books(Staged(source), settings).general_ledger(), "full"
-    return warehouse.replace(_LEDGER, ledger, notes={"applied": marks, "settings": fingerprint, "mode": mode})
+        changed = materialize(_changed_companies(progress, warehouse.read(_ROW_COUNTS, before["counts"])), "changed")
+        if not (buckets := ledger.buckets_of(changed)):
+            return ledger.read()
+        reposted = changed.where("in_full").select(COMPANY)
+        touched = materialize(_touched_documents(source, tables, applied).join(reposted, COMPANY, "anti"), "touched")
+        books = Books(Staged(_narrowed(source, tables, changed, touched)), settings)
+        stored = ledger.read(buckets).join(reposted, COMPANY, "anti")
+        rows = replace_documents(stored, ids_as_text(touched), books.store_legs(), books.chart)
+
+    # The counts take effect only with the ledger, whose notes name their version.
+    warehouse.replace(_ROW_COUNTS, progress.select("table_name", COMPANY, "rows"))
+    notes = {
+        "applied": dict(progress.groupBy("table_name").agg(F.expr("string(max(newest))")).collect()),
+        "counts": warehouse.snapshot(_ROW_COUNTS).version,
+        "settings": fingerprint,
+        "mode": "incremental" if before else "full",
+    }
+    ledger.replace(buckets, rows, notes, order=[*SERIES, *ledger_order()])
+    return ledger.read()
 
 
 def _fingerprint(settings: Settings) -> str:
@@ -61,39 +74,51 @@ def _fingerprint(settings: Settings) -> str:
     return json.dumps(posting, default=sorted, sort_keys=True)
 
 
-def _is_unapplied(table: str, applied: Mapping[str, dict]) -> Column:
-    mark = applied.get(table, {}).get("synced_at")
-    return F.lit(True) if mark is None else F.col("synced_at") > F.lit(mark).cast("timestamp_ntz")
+def _is_unapplied(table: str, applied: Mapping[str, str]) -> Column:
+    mark = applied.get(table)
+    return F.col("synced_at").isNotNull() if mark is None else F.col("synced_at") > F.lit(mark).cast("timestamp_ntz")
 
 
-def _sync_progress(source: Source, tables: list[str], applied: Mapping[str, dict]) -> dict[str, Row]:
-    """One row per table: its size, its latest arrival, and how many of its rows came after the mark."""
-    summaries = (
-        source.table(table).agg(
-            F.lit(table).alias("table"),
+def _sync_progress(source: Source, tables: list[str], applied: Mapping[str, str]) -> DataFrame:
+    """Per table and company: its ``rows``, the ``newest`` arrival, and how many rows came after the mark."""
+    return union_all(
+        source.table(table)
+        .groupBy(F.lit(table).alias("table_name"), COMPANY)
+        .agg(
             F.expr("count(*) AS rows"),
-            F.expr("string(max(synced_at)) AS newest"),
+            F.expr("max(synced_at) AS newest"),
             F.count_if(_is_unapplied(table, applied)).alias("unapplied"),
         )
         for table in tables
     )
-    return {row.table: row for row in union_all(summaries).collect()}
 
 
-def _with_type(table: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "'invoice' AS txn_type") if table == "bundle_lines" else rows
+def _changed_companies(progress: DataFrame, counted: DataFrame) -> DataFrame:
+    """The companies with any change, and whether it takes posting them ``in_full``."""
+    history_changed = F.expr("coalesce(rows - unapplied, 0) <> coalesce(rows_before, 0)")
+    has_arrivals = F.expr("coalesce(unapplied, 0) > 0")
+    return (
+        progress.join(counted.withColumnRenamed("rows", "rows_before"), ["table_name", COMPANY], "full")
+        .where(history_changed | has_arrivals)
+        .groupBy(COMPANY)
+        .agg(F.bool_or(history_changed | F.col("table_name").isin(*_MASTER_TABLES)).alias("in_full"))
+    )
 
 
-def _touched_documents(source: Source, tables: list[str], applied: Mapping[str, dict]) -> DataFrame:
-    arrivals = (_with_type(table, source.table(table).where(_is_unapplied(table, applied))) for table in tables)
-    return union_all(rows.select("txn_id", COMPANY, "txn_type") for rows in arrivals).distinct()
+def _touched_documents(source: Source, tables: list[str], applied: Mapping[str, str]) -> DataFrame:
+    arrivals = (source.table(name).where(_is_unapplied(name, applied)) for name in tables if name in _DOCUMENT_TABLES)
+    return union_all(with_document_type(rows).select(*DOCUMENT) for rows in arrivals).distinct()
 
 
-def _only_documents(source: Source, tables: list[str], documents: DataFrame) -> Source:
-    """The source with all the rows, old and new, of some documents and none of any other."""
-    narrowed = {
-        table: _with_type(table, source.table(table)).join(documents, DOCUMENT, "semi")
-        for table in tables
-        if table in _DOCUMENT_TABLES
-    }
-    return source.replacing(**narrowed)
+def _narrowed(source: Source, tables: list[str], changed: DataFrame, documents: DataFrame) -> Source:
+    """The source with the changed companies' master data, and all rows, old and new, of what is to be posted."""
+
+    def narrow(table: str) -> DataFrame:
+        if table in _MASTER_TABLES:
+            return source.table(table).join(changed, COMPANY, "semi")
+        rows = with_document_type(source.table(table))
+        whole_companies = rows.join(changed.where("in_full"), COMPANY, "semi")
+        return whole_companies.unionByName(rows.join(documents, DOCUMENT, "semi"))
+
+    steps = {table: partial(materialize, narrow(table), table) for table in tables}
+    return source.replacing(**run_together(source.spark, steps))

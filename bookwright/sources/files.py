@@ -1,7 +1,11 @@
 """The few file operations that DataFrames lack, on any file system that the cluster can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 
 
@@ -11,6 +15,7 @@ class FileSystem:
     def __init__(self, context: SparkContext, location: str) -> None:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._jvm = context._jvm
 
     def size(self, path: str) -> int:
         """The length of a file in bytes."""
@@ -32,6 +37,17 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str:
+        """The first line of a UTF-8 file, which may be compressed. Little more than that is read."""
+        stream = self._fs.open(self._path(path))
+        try:
+            codec = self._codecs.getCodec(self._path(path))
+            content = codec.createInputStream(stream) if codec else stream
+            lines = getattr(self._jvm, "java.util.Scanner")(content, "UTF-8")
+            return lines.nextLine() if lines.hasNextLine() else ""
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all, by writing a draft and renaming it."""
         target, pending = self._path(path), self._path(f"{path}.{uuid4().hex}.draft")
@@ -45,8 +61,23 @@ class FileSystem:
 
     def create_temporary_folder(self, path: str) -> None:
         """Make a new folder that is removed when the application ends."""
-        folder = self._path(path)
-        if self._fs.exists(folder):
+        self._create_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+
+    @contextmanager
+    def passing_folder(self, path: str) -> Iterator[None]:
+        """Make a new folder that is removed when the block ends."""
+        self._create_folder(path)
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path(path), True)
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+
+    def _create_folder(self, path: str) -> None:
+        if self.exists(path):
             raise FileExistsError(path)
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
+        self._fs.mkdirs(self._path(path))

@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -9,10 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.sources.files import FileSystem
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet. What is written there is removed when the application ends."""
-    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    """A path that nothing uses yet. What is written there is removed when the application or the scope ends."""
+    parent = _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block at its end, so that a stream does not pile them up."""
+    folder = scratch_folder(spark, "scope")
+    with FileSystem(spark.sparkContext, folder).passing_folder(folder):
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

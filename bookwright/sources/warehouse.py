@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -59,37 +59,51 @@ class Warehouse:
         """Replace several independent tables side by side. Each is committed by itself."""
         return run_together(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
-    def replace_each(self, family: str, rows: DataFrame, by: str, expected: Collection[str] = ()) -> DataFrame:
-        """Replace the table ``<family>/<value>`` for each value of a text column, in one pass over the rows.
+    def replace_each(
+        self,
+        family: str,
+        rows: DataFrame,
+        by: str,
+        expected: Collection[str] = (),
+        table_of: Callable[[str], str] = str,
+    ) -> DataFrame:
+        """Replace the table ``<family>/<table_of(value)>`` for each value of a text column, in one pass over the rows.
 
         The tables of ``expected`` values without rows become empty. The column has no nulls and is
         not kept in the tables. All the rows are returned as stored, with it.
         """
         folder = self._write(family, rows, partition_by=by)
-        parts = [name for name in self._files.names(f"{self.root}/{folder}") if name.startswith(f"{by}=")]
-        written = {part.removeprefix(f"{by}="): [f"{folder}/{part}"] for part in parts}
-        columns = StructType([column for column in rows.schema if column.name != by])
-        for value in {*expected, *written}:
-            name = f"{family}/{value}"
-            self._commit(name, self._latest_version(name), written.get(value, []), columns, None)
+        written = self._parts(folder)
+        for table in set(map(table_of, {*expected, *written})):
+            name, folders = f"{family}/{table}", [part for value, part in written.items() if table_of(value) == table]
+            self._commit(name, self._latest_version(name), folders, rows.drop(by).schema, None)
         # Spark reads an empty partition value back as null, and puts the column last.
         return self._open([folder], rows.schema).fillna("", [by]).selectExpr(*rows.columns)
 
-    def append(self, name: str, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows to a table, all of them or none."""
-        current = self.snapshot(name)
-        version, kept = (current.version, current.folders) if current else (0, [])
-        self._commit(name, version, [*kept, self._write(name, rows)], rows.schema, notes)
+    def replace_parts(
+        self, name: str, rows: DataFrame, by: str, parts: Collection[int], notes: Notes | None = None
+    ) -> None:
+        """Replace some numbered parts of a table, all at once, and leave the files of the others as they are.
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """A table as last published, or in an earlier version."""
+        The column ``by`` says which of the ``parts`` each row belongs to, and is not kept in the table.
+        """
+        current = self.snapshot(name)
+        version, folders = (current.version, current.folders) if current else (0, [])
+        kept = [folder for folder in folders if _part_of(folder) not in {"", *map(str, parts)}]
+        written = self._parts(self._write(name, rows, partition_by=by))
+        self._commit(name, version, [*kept, *written.values()], rows.drop(by).schema, notes)
+
+    def empty(self, name: str) -> None:
+        """Publish a table without its rows, if it has any."""
+        if (current := self.snapshot(name)) and current.folders:
+            self._commit(name, current.version, [], StructType.fromJson(current.schema), None)
+
+    def read(self, name: str, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """A table as last published or in an earlier version, whole or only some of its parts."""
         snapshot = self._published(name, version)
-        return self._open(snapshot.folders, StructType.fromJson(snapshot.schema))
-
-    def read_last_written(self, name: str) -> DataFrame:
-        """Only the rows that a table's latest ``append`` or ``replace`` wrote."""
-        snapshot = self._published(name)
-        return self._open(snapshot.folders[-1:], StructType.fromJson(snapshot.schema))
+        wanted = {*map(str, parts or ())}
+        folders = [folder for folder in snapshot.folders if parts is None or _part_of(folder) in wanted]
+        return self._open(folders, StructType.fromJson(snapshot.schema))
 
     def snapshot(self, name: str, version: int | None = None) -> Snapshot | None:
         """The manifest of a table, or None if it was never published."""
@@ -111,6 +125,11 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder
 
+    def _parts(self, folder: str) -> dict[str, str]:
+        """The subfolders of a partitioned write, by their value."""
+        names = self._files.names(f"{self.root}/{folder}")
+        return {_part_of(name): f"{folder}/{name}" for name in sorted(names) if "=" in name}
+
     def _commit(self, name: str, previous: int, folders: list[str], columns: StructType, notes: Notes | None) -> None:
         snapshot = Snapshot(previous + 1, folders, columns.jsonValue(), dict(notes or {}))
         self._files.create_text(self._manifest(name, snapshot.version), json.dumps(asdict(snapshot)))
@@ -139,3 +158,7 @@ class Warehouse:
             else:
                 absent = middle
         return present
+
+
+def _part_of(folder: str) -> str:
+    return folder.rpartition("/")[2].partition("=")[2]

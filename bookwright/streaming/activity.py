@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.keys import COMPANY, DOCUMENT, LINE
 from bookwright.functions.money import total
+from bookwright.operators.entries import ItemAccounts
 from bookwright.operators.periods import CONVERTED, MONTH, PLAIN, monthly_activity
 from bookwright.operators.posting_rules import LINE_CODINGS
 from bookwright.operators.postings import post
 from bookwright.operators.staging import ids_as_text
 from bookwright.plans.books import Books
+from bookwright.sources.buckets import BucketedTable
 from bookwright.sources.scratch import materialize
 from bookwright.sources.warehouse import Warehouse
-from bookwright.streaming.runner import BatchTable, StreamJob, only_matching
+from bookwright.streaming.runner import LogTable, MergedTable, StreamJob, only_matching
 
 _LINE_TYPES = tuple(LINE_CODINGS)
 # Bulky columns that posting never reads. A stream cannot see that from inside its batches.
@@ -29,17 +31,20 @@ class AccountActivity(StreamJob):
 
     def __init__(self, lines: DataFrame, warehouse: Warehouse, books: Books) -> None:
         postable = lines.where(F.col("txn_type").isin(*_LINE_TYPES)).drop(*_NOT_POSTED).dropDuplicates(LINE)
-        super().__init__(postable, BatchTable(warehouse, "account_activity", _add_up))
-        self.postings = BatchTable(warehouse, "line_postings")
+        super().__init__(postable, MergedTable(warehouse, "account_activity", [COMPANY, MONTH], _add_up))
+        self.postings = LogTable(warehouse, "line_postings")
         self._books = books
-        headers = books.staged.documents(*_LINE_TYPES).drop(*_NOT_POSTED)
-        self._headers = materialize(headers, "headers")
+        self._headers = BucketedTable(Warehouse(warehouse.spark), "headers", DOCUMENT)
+        self._headers.replace(self._headers.buckets, books.staged.documents(*_LINE_TYPES).drop(*_NOT_POSTED))
+        self._lookups = ItemAccounts(books.staged, books.settings)
+        self._lookups.prepare(books.settings.enabled(*_LINE_TYPES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = ids_as_text(batch)
-        headers = only_matching(self._headers, lines.select(*DOCUMENT))
+        headers = only_matching(self._headers.read(self._headers.buckets_of(lines)), lines.select(*DOCUMENT))
         staged = self._books.staged.replacing(txn_lines=lines, txn_headers=headers)
-        legs = self.postings.commit(batch_id, post(staged, self._books.settings, _LINE_TYPES))
+        legs = materialize(post(staged, self._books.settings, _LINE_TYPES, self._lookups), "legs")
+        self.postings.commit(batch_id, legs)
         activity = monthly_activity(legs, self._books.chart).selectExpr(
             COMPANY,
             "account_id",

@@ -10,8 +10,9 @@ from bookwright.functions.money import total
 from bookwright.functions.types import DATE, FLAG, INT, MONEY, TEXT, TIME, schema
 from bookwright.operators.settlement import PAID_BY, with_counterparty
 from bookwright.operators.staging import current_versions, ids_as_text
+from bookwright.sources.scratch import materialize
 from bookwright.sources.warehouse import Warehouse
-from bookwright.streaming.runner import BatchTable, StreamJob
+from bookwright.streaming.runner import MergedTable, StreamJob, only_matching
 
 CURRENT_DOCUMENT = schema(
     source_relation=TEXT,
@@ -39,10 +40,10 @@ class CurrentDocuments(StreamJob):
 
     def __init__(self, headers: DataFrame, warehouse: Warehouse) -> None:
         versions = headers.withColumn("is_deleted", F.expr("is_deleted IS TRUE")).to(CURRENT_DOCUMENT)
-        super().__init__(versions, BatchTable(warehouse, "current_documents", current_versions))
+        super().__init__(versions, MergedTable(warehouse, "current_documents", DOCUMENT, current_versions))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.commit(batch_id, current_versions(batch))
+        self.table.commit(batch_id, batch)
 
 
 class OpenBalances(StreamJob):
@@ -57,13 +58,13 @@ class OpenBalances(StreamJob):
         debts = with_counterparty(ids_as_text(headers.where(F.col("txn_type").isin(*PAID_BY)))).selectExpr(
             *DOCUMENT, "sync_token", "party_id", "currency_id", "due_date", "IF(is_deleted, NULL, balance) AS balance"
         )
-        super().__init__(debts, BatchTable(warehouse, "open_balances", _open_positions))
-        self._debts = BatchTable(warehouse, "open_balance_documents", current_versions)
+        super().__init__(debts, MergedTable(warehouse, "open_balances", _POSITION, _open_positions))
+        self._debts = MergedTable(warehouse, "open_balance_documents", DOCUMENT, current_versions)
         self._as_of = as_of
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._debts.read(matching=batch.select(*DOCUMENT))
-        before = batch.limit(0) if stored is None else stored
+        stored = self._debts.read(self._debts.buckets_of(batch)) if self._debts.notes else batch.limit(0)
+        before = materialize(only_matching(stored, batch.select(*DOCUMENT)), "debts")
         after = current_versions(before.unionByName(batch))
         changes = after.selectExpr("*", "1 AS sign").unionByName(before.selectExpr("*", "-1 AS sign"))
         movements = changes.where("balance <> 0").selectExpr(
@@ -74,7 +75,7 @@ class OpenBalances(StreamJob):
         )
         # Balances first: until the documents are committed too, a replay finds the same ``before``.
         self.table.commit(batch_id, _add_up(movements))
-        self._debts.commit(batch_id, current_versions(batch))
+        self._debts.commit(batch_id, batch)
 
 
 def _add_up(movements: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from bookwright.operators.joins import union_all
 from bookwright.operators.settlement import applications, payment_links
 from bookwright.operators.staging import ids_as_text
 from bookwright.sources.warehouse import Warehouse
-from bookwright.streaming.runner import BatchTable, StreamJob
+from bookwright.streaming.runner import MergedTable, StreamJob
 
 _PAIR = [COMPANY, "txn_type", "txn_id", "payment_id"]
 
@@ -29,7 +29,7 @@ class PaymentMatching(StreamJob):
             ]
         ).dropDuplicates([*_PAIR, "line_index", "line_count"])
         mentions = ids_as_text(mentions).withColumnRenamed("amount", "applied_amount")
-        super().__init__(mentions, BatchTable(warehouse, "payment_pairs", _add_up))
+        super().__init__(mentions, MergedTable(warehouse, "payment_pairs", _PAIR, _add_up))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.commit(batch_id, _add_up(batch))

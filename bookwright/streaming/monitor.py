@@ -7,7 +7,9 @@ from bookwright.functions.keys import COMPANY
 from bookwright.operators.joins import union_all
 from bookwright.operators.sync_feed import conform
 from bookwright.sources.warehouse import Warehouse
-from bookwright.streaming.runner import BatchTable, StreamJob
+from bookwright.streaming.runner import LogTable, MergedTable, StreamJob
+
+_WINDOW = [COMPANY, "window_start"]
 
 
 class SyncMonitor(StreamJob):
@@ -22,8 +24,8 @@ class SyncMonitor(StreamJob):
         records = conform(feed.dropDuplicates(["feed_id"])).selectExpr(
             *feed.columns, "is_deleted", "reject_reason", "true AS is_record"
         )
-        super().__init__(union_all([records, deliveries]), BatchTable(warehouse, "sync_windows", _add_up))
-        self.quarantine = BatchTable(warehouse, "sync_quarantine")
+        super().__init__(union_all([records, deliveries]), MergedTable(warehouse, "sync_windows", _WINDOW, _add_up))
+        self.quarantine = LogTable(warehouse, "sync_quarantine")
         self._window = window
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +43,7 @@ class SyncMonitor(StreamJob):
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(COMPANY, "window_start").agg(
+    return counts.groupBy(*_WINDOW).agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("deliveries", "records", "rejected", "deletions")),
         F.expr("max(newest_received_at) AS newest_received_at"),
     )

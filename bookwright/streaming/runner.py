@@ -1,7 +1,7 @@
 """What the streaming jobs share: reading files as they land, and committing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookwright.functions.types import no_rows
 from bookwright.operators.sizing import rows_per_task
+from bookwright.sources.buckets import BucketedTable
 from bookwright.sources.files import FileSystem
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
+from bookwright.sources.scratch import scratch_scope
 from bookwright.sources.warehouse import Warehouse
 
 # The batch id under which a table is created empty, when nothing has arrived yet.
@@ -23,63 +25,61 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def only_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that a batch's keys name. For a small batch the table is only scanned, not shuffled."""
+    """The stored rows that a batch's keys name. For a small batch they are only scanned, not shuffled."""
     is_few = keys.count() <= rows_per_task(stored.sparkSession)
     return stored.join(F.broadcast(keys) if is_few else keys.distinct(), keys.columns, "semi")
 
 
-class BatchTable:
-    """A warehouse table to which micro-batches add their changes.
+class MergedTable(BucketedTable):
+    """A table into which micro-batches are merged, so that it holds its true rows after each of them.
 
-    A batch writes only its own rows. Its id is committed with them, so a batch that Spark replays
-    after a stop is skipped. ``combine`` folds the rows of several batches into the table's true
-    rows, by keeping the latest or by adding up; without it they all stay. It is applied on reading,
-    and for good once ``max_pieces`` batches have gathered.
+    ``combine`` folds stored and new rows of the same key into one, by keeping the latest or by adding up.
+    A batch reads and rewrites only the buckets of its own keys. Its id is committed with them, so a
+    batch that Spark replays after a stop is skipped.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_pieces: int = 32,
+        self, warehouse: Warehouse, name: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
+        super().__init__(warehouse, name, key)
+        self._combine = combine
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Merge a batch's rows unless they are in already. They are read twice."""
+        notes = self.notes
+        if not notes or notes["batch_id"] < batch_id:
+            buckets = self.buckets_of(rows)
+            together = self.read(buckets).unionByName(rows) if notes else rows
+            self.replace(buckets, self._combine(together), {"batch_id": batch_id})
+
+
+class LogTable:
+    """A table to which each micro-batch adds its rows exactly once.
+
+    Batches are gathered into parts of 1, 2, 4, ... of them, like the digits of a binary counter. So a
+    million batches lie in at most twenty folders, and no row is rewritten more than twenty times.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.warehouse = warehouse
         self.name = name
-        self._combine = combine
-        self._max_pieces = max_pieces
 
-    def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch's rows unless they are in already, and return them as stored."""
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows unless they are in already."""
         current = self.warehouse.snapshot(self.name)
         if current is None or current.notes["batch_id"] < batch_id:
-            if current and len(current.folders) >= self._max_pieces:
-                self.compact()
-            self.warehouse.append(self.name, rows, {"batch_id": batch_id})
-        return self.warehouse.read_last_written(self.name)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame | None:
-        """The table's rows, or only those whose keys are in ``matching``. None before the first batch."""
-        current = self.warehouse.snapshot(self.name)
-        if current is None:
-            return None
-        rows = self.warehouse.read(self.name, current.version)
-        if matching is not None:
-            rows = only_matching(rows, matching)
-        return self._combine(rows) if self._combine and not current.notes.get("compact") else rows
-
-    def compact(self) -> DataFrame:
-        """Store the table in its combined form, which any Parquet reader can use, and return it."""
-        notes = self.warehouse.snapshot(self.name).notes
-        if self._combine is None or notes.get("compact"):
-            return self.read()
-        return self.warehouse.replace(self.name, self.read(), notes={**notes, "compact": True})
+            count = current.version + 1 if current else 1
+            part = (count & -count).bit_length() - 1
+            if part:
+                rows = self.warehouse.read(self.name, parts=range(part)).unionByName(rows)
+            rows = rows.withColumn("part", F.lit(part))
+            self.warehouse.replace_parts(self.name, rows, "part", range(part + 1), {"batch_id": batch_id})
 
 
 class StreamJob(ABC):
     """A stream and the table that it maintains. Its checkpoint lies in the same warehouse."""
 
-    def __init__(self, stream: DataFrame, table: BatchTable) -> None:
+    def __init__(self, stream: DataFrame, table: MergedTable) -> None:
         self.stream = stream
         self.table = table
 
@@ -101,15 +101,16 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table as stored."""
         self.start(availableNow=True).awaitTermination()
-        if self.table.read() is None:
+        if not self.table.notes:
             self.apply(no_rows(self.stream.sparkSession, self.stream.schema), _NO_BATCH)
-        return self.table.compact()
+        return self.table.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stream's state advances only if its batch is read exactly once and in full, also when
         # ``apply`` reads it twice or skips it as a replay.
         batch.persist().count()
         try:
-            self.apply(batch, batch_id)
+            with scratch_scope(self.table.warehouse.spark):
+                self.apply(batch, batch_id)
         finally:
             batch.unpersist()

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bookwright import Warehouse
+from bookwright.functions.types import no_rows
 from bookwright.streaming.activity import AccountActivity
 from bookwright.streaming.documents import CurrentDocuments, OpenBalances
 from bookwright.streaming.matching import PaymentMatching
 from bookwright.streaming.monitor import SyncMonitor
-from bookwright.streaming.runner import BatchTable, read_stream
+from bookwright.streaming.runner import LogTable, read_stream
 from tests.support import INCOME, SETTINGS, arrow_table, books_of, header, line, link, values
 
 
@@ -32,15 +33,15 @@ def stop_and_resume(monkeypatch):
     """Run a job so that it dies just after its first commit, before Spark has recorded the batch; then resume it."""
 
     def run(make_job):
-        append = Warehouse.append
+        job, commit = make_job(), Warehouse.replace_parts
 
-        def append_then_die(*arguments):
-            append(*arguments)
+        def commit_then_die(*arguments):
+            commit(*arguments)
             raise InterruptedError("stopped for the test")
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            patched.setattr(Warehouse, "append", append_then_die)
-            make_job().catch_up()
+            patched.setattr(Warehouse, "replace_parts", commit_then_die)
+            job.catch_up()
         return make_job().catch_up()
 
     return run
@@ -111,17 +112,42 @@ def test_a_redelivered_reject_is_counted_but_quarantined_once(spark, tmp_path, s
     assert values(warehouse.read("sync_quarantine"), "feed_id", "reject_reason") == [(1, "malformed")]
 
 
-def test_pieces_are_folded_before_they_pile_up(spark):
+def test_a_running_jobs_table_is_right_as_stored_after_every_batch(spark, tmp_path):
+    inbox, warehouse = Inbox(spark, tmp_path, "txn_headers"), Warehouse(spark)
+    for version, balance in enumerate([10, 4, 0]):
+        inbox.deliver(header("invoice", customer_id=7, sync_token=version, balance=balance))
+        for job in (CurrentDocuments(inbox.stream, warehouse), OpenBalances(inbox.stream, warehouse, SETTINGS.as_of)):
+            running = job.start()
+            running.processAllAvailable()
+            running.stop()
+        assert values(warehouse.read("current_documents"), "sync_token") == [(version,)]
+        assert values(warehouse.read("open_balances"), "open_documents", "open_balance") == [(1, balance)][:balance]
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    inbox, warehouse = Inbox(spark, tmp_path, "txn_headers"), Warehouse(spark)
+    inbox.deliver(*(header("bill", txn_id) for txn_id in range(100)))
+    CurrentDocuments(inbox.stream, warehouse).catch_up()
+    before, opened, open_folders = set(warehouse.snapshot("current_documents").folders), set(), warehouse._open
+    monkeypatch.setattr(warehouse, "_open", lambda folders, kind: opened.update(folders) or open_folders(folders, kind))
+
+    inbox.deliver(header("bill", 5, sync_token=1))
+    CurrentDocuments(inbox.stream, warehouse).start(availableNow=True).awaitTermination()
+    assert len(before) > 20 and len(opened) == 1
+    assert before - set(warehouse.snapshot("current_documents").folders) == opened
+    assert values(warehouse.read("current_documents"), "count(*)", "sum(sync_token)") == [(100, 1)]
+
+
+def test_a_log_keeps_every_batch_once_in_few_folders(spark):
     warehouse = Warehouse(spark)
-    table = BatchTable(warehouse, "sums", lambda rows: rows.selectExpr("sum(id) AS id"), max_pieces=2)
-    for batch in (0, 1, 1, 2, 3):
-        table.commit(batch, spark.range(batch, batch + 1))
-        assert len(warehouse.snapshot("sums").folders) <= 2
-    assert values(table.read(), "id") == [(6,)]
+    for batch in sorted([*range(13), 3, 7]):
+        LogTable(warehouse, "log").commit(batch, spark.range(batch, batch + 1))
+        assert len(warehouse.snapshot("log").folders) == (batch + 1).bit_count()
+    assert values(warehouse.read("log"), "*") == [(batch,) for batch in range(13)]
 
 
 def test_a_job_refuses_to_start_over_on_a_table_whose_checkpoint_is_gone(spark, tmp_path):
     job = CurrentDocuments(Inbox(spark, tmp_path, "txn_headers").stream, Warehouse(spark))
-    job.table.commit(0, spark.range(1))
+    job.apply(no_rows(spark, job.stream.schema), 0)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         job.catch_up()

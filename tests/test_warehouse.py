@@ -1,12 +1,14 @@
 """Publishing tables."""
 
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from bookwright import Warehouse
-from bookwright.sources.scratch import materialize
+from bookwright.parallel import run_together
+from bookwright.sources.scratch import materialize, scratch_scope
 from tests.support import frame, values
 
 
@@ -26,8 +28,17 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
         warehouse.replace("numbers", spark.range(100).selectExpr("IF(id = 99, raise_error('stop'), id) AS id"))
     assert values(warehouse.read("numbers"), "id") == [(0,)]
     assert warehouse.snapshot("numbers").notes == {"run": 1}
-    warehouse.append("numbers", spark.range(1, 2))
-    assert values(warehouse.read("numbers"), "id") == [(0,), (1,)]
+
+
+def test_parts_are_replaced_and_read_by_themselves(spark):
+    warehouse = Warehouse(spark)
+    warehouse.replace("numbers", spark.range(100, 101))
+    warehouse.replace_parts("numbers", spark.range(6).selectExpr("id", "id % 3 AS part"), "part", range(3))
+    warehouse.replace_parts("numbers", spark.range(7, 8).selectExpr("id", "1 AS part"), "part", [1, 2])
+    assert values(warehouse.read("numbers"), "*") == [(0,), (3,), (7,)]
+    assert values(warehouse.read("numbers", parts=[1, 2]), "*") == [(7,)]
+    warehouse.empty("numbers")
+    assert values(warehouse.read("numbers"), "id") == []
 
 
 def test_one_pass_replaces_a_table_for_each_value(spark):
@@ -49,8 +60,7 @@ def test_a_missing_table_is_named(spark):
 
 def test_a_registered_view_serves_sql(spark):
     warehouse = Warehouse(spark)
-    warehouse.replace("viewed", spark.range(2))
-    warehouse.append("viewed", spark.range(2, 3))
+    warehouse.replace_parts("viewed", spark.range(3).selectExpr("id", "id % 2 AS part"), "part", range(2))
     spark.sql("CREATE DATABASE IF NOT EXISTS reports")
     warehouse.register("viewed", "reports.viewed")
     assert values(spark.table("reports.viewed"), "id") == [(0,), (1,), (2,)]
@@ -62,3 +72,14 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1), "numbers").inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *run_together(spark, {"in a thread": stored_file}).values()]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists() and not any(file.exists() for file in inside)
