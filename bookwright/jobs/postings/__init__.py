@@ -1,6 +1,7 @@
 """Jobs that post one kind of document, or all of them, as debit and credit legs.
 
-Each replaces the tables ``postings/<rule>`` of its own rules, the same ones that a full build writes.
+Each replaces the tables ``postings/<type>`` of its own document types, the same ones that a full build writes.
+A table holds its documents' tax legs too where those are switched on, and the tax jobs return only these.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -15,7 +15,7 @@ from bookwright.functions.keys import COMPANY
 from bookwright.functions.money import total
 from bookwright.operators.checks import key_violations
 from bookwright.operators.joins import union_all
-from bookwright.operators.postings import POSTING_RULES, RULE, enabled_rules, post
+from bookwright.operators.postings import POSTING_RULES, RULE, document_of, enabled_rules, post
 from bookwright.operators.staging import Staged
 from bookwright.parallel import run_together
 from bookwright.plans.books import Books
@@ -51,8 +51,10 @@ def build(source: Source, warehouse: Warehouse, settings: Settings) -> dict[str,
         return publish_reports(posted, warehouse, REPORTS.keys() - OPERATIONAL_REPORTS, check_keys=True)
 
     def operational() -> dict[str, DataFrame]:
-        names = OPERATIONAL_REPORTS if books.has_ap_ar_report else ["expenses_sales_report"]
-        return publish_reports(books, warehouse, names)
+        if books.has_ap_ar_report:
+            return publish_reports(books, warehouse, OPERATIONAL_REPORTS)
+        warehouse.empty("ap_ar_report")
+        return publish_reports(books, warehouse, ["expenses_sales_report"])
 
     published = run_together(source.spark, {"financial": financial, "operational": operational})
     return published["financial"] | published["operational"]
@@ -61,8 +63,14 @@ def build(source: Source, warehouse: Warehouse, settings: Settings) -> dict[str,
 def publish_staged(
     source: Source, warehouse: Warehouse, settings: Settings, tables: Sequence[str] = REPLICATED_TABLES
 ) -> dict[str, DataFrame]:
-    """Publish each enabled entity as ``staged/<table>/<entity>``, or as ``staged/<table>`` if it has one to itself."""
+    """Publish each enabled entity as ``staged/<table>/<entity>``, or as ``staged/<table>`` if it has one to itself.
+
+    The tables of entities that have been switched off are emptied.
+    """
     staged, in_use = Staged(source), entities_in_use(settings)
+    for name, entity in ENTITIES.items():
+        if name not in in_use and entity.table in tables:
+            warehouse.empty("/".join(filter(None, ("staged", entity.table, entity.kind))))
 
     def publish(table: str) -> DataFrame:
         rows, column = staged.table(table), entity_column(table)
@@ -79,11 +87,16 @@ def publish_staged(
 def publish_postings(
     staged: Staged, warehouse: Warehouse, settings: Settings, rules: Sequence[str] = POSTING_RULES
 ) -> DataFrame:
-    """Publish ``postings/<rule>`` for each of some rules that is enabled, and return all their legs as stored."""
-    legs, enabled = post(staged, settings, rules), enabled_rules(settings, rules)
-    if len(enabled) == 1:
-        return warehouse.replace(f"postings/{enabled[0]}", legs.drop(RULE))
-    return warehouse.replace_each("postings", legs, RULE, enabled).drop(RULE)
+    """Publish ``postings/<type>`` for the document type of each of some rules, and return those rules' legs as stored.
+
+    A type's table also holds its tax legs if they are switched on, and is emptied if the type is off.
+    """
+    txn_types = set(map(document_of, rules))
+    enabled = enabled_rules(settings, [rule for rule in POSTING_RULES if document_of(rule) in txn_types])
+    for txn_type in txn_types - set(enabled):
+        warehouse.empty(f"postings/{txn_type}")
+    stored = warehouse.replace_each("postings", post(staged, settings, enabled), RULE, enabled, table_of=document_of)
+    return stored.where(F.col(RULE).isin(*rules)).drop(RULE)
 
 
 def publish_reports(

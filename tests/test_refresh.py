@@ -7,9 +7,10 @@ import pytest
 from bookwright import Books, Source, Warehouse
 from bookwright.jobs.statements import build_books
 from bookwright.plans.refresh import refresh_ledger
+from bookwright.settings import TAXABLE_TYPES
 from bookwright.sources.files import FileSystem
 from bookwright.sql_definitions import definition
-from tests.support import BANK, INCOME, SETTINGS, assert_same_rows, chart, header, run_sql, source_of, values
+from tests.support import BANK, INCOME, SETTINGS, assert_same_rows, chart, header, line, run_sql, source_of, values
 
 
 def transfer(txn_id, synced_at, **more):
@@ -60,7 +61,7 @@ def test_a_stopped_or_repeated_refresh_changes_nothing_and_posts_only_what_is_ne
 
 
 @pytest.mark.parametrize("change", ["settings", "master data", "history"])
-def test_everything_is_posted_again_when_more_than_documents_changed(spark, change):
+def test_a_company_is_posted_again_when_more_than_documents_changed(spark, change):
     warehouse, headers = Warehouse(spark), [transfer(1, "2024-02-01", exchange_rate=2)]
     refresh_ledger(source_of(spark, accounts=chart(), txn_headers=headers), warehouse, SETTINGS)
 
@@ -69,10 +70,48 @@ def test_everything_is_posted_again_when_more_than_documents_changed(spark, chan
     headers = [*headers, transfer(2, "2024-02-01" if change == "history" else "2024-03-01")]
     source = source_of(spark, accounts=accounts, txn_headers=headers)
     refreshed = refresh_ledger(source, warehouse, settings)
-    assert mode(warehouse) == "full"
+    assert mode(warehouse) == ("full" if change == "settings" else "incremental")
     assert_same_rows(refreshed.toArrow(), Books.open(spark, source, settings).general_ledger().toArrow())
 
 
+def test_only_changed_companies_are_posted_and_only_their_buckets_written(spark):
+    def of_each(row):
+        return [row | {"source_relation": company} for company in "abcd"]
+
+    warehouse, late = Warehouse(spark), {"synced_at": "2024-06-01"}
+    tables = {
+        "accounts": [row for account in chart() for row in of_each(account)],
+        "txn_headers": of_each(header("invoice")),
+        "txn_lines": of_each(line("invoice", 10, item_id=1, detail_type="SalesItemLineDetail")),
+    }
+    refresh_ledger(source_of(spark, **tables), warehouse, SETTINGS)
+    before = set(warehouse.snapshot("general_ledger").folders)
+
+    tables["products"] = [{"source_relation": "a", "item_id": 1, "income_account_id": INCOME, **late}]
+    tables["txn_lines"].append(line("invoice", 5, index=1, account_id=INCOME, source_relation="b", **late))
+    expected = Books.open(spark, source_of(spark, **tables), SETTINGS).general_ledger().toArrow()
+    # Altered without a new arrival time, which would show if its company were posted again.
+    tables["txn_lines"][2]["amount"] = 999
+    assert_same_rows(refresh_ledger(source_of(spark, **tables), warehouse, SETTINGS).toArrow(), expected)
+    assert len(before) == 4 and len(before & set(warehouse.snapshot("general_ledger").folders)) == 2
+
+
+def test_tax_legs_lie_in_their_documents_tables_and_leave_with_their_switch(spark, messy_dir, tmp_path):
+    def counts():
+        return {kind: warehouse.read(f"postings/{kind}").count() for kind in (*TAXABLE_TYPES, "credit_card_payment")}
+
+    warehouse, everything = Warehouse(spark, tmp_path), SETTINGS.with_all_sources()
+    posted = dict(Books.open(spark, messy_dir, everything).legs.groupBy("posting_rule").count().collect())
+    build_books(spark, messy_dir, tmp_path, everything)
+    with_tax = {kind: posted[kind] + posted[f"{kind}_tax"] for kind in TAXABLE_TYPES}
+    assert counts() == with_tax | {"credit_card_payment": posted["credit_card_payment"]}
+
+    build_books(spark, messy_dir, tmp_path, SETTINGS.without("payment"))
+    assert counts() == {kind: posted[kind] for kind in TAXABLE_TYPES} | {"credit_card_payment": 0}
+    for stale in ("postings/payment", "staged/tax_lines/invoice", "staged/tax_rates", "ap_ar_report"):
+        assert warehouse.read(stale).isEmpty() and not warehouse.read(stale, version=1).isEmpty()
+
+
 def test_a_build_that_stopped_is_run_again(spark, messy_dir, tmp_path, monkeypatch, caplog):
     warehouse = Warehouse(spark, tmp_path)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
