@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.functions.keys import ACCOUNT, COMPANY, DOCUMENT, LINE
-from bookwright.operators.joins import look_up
+from bookwright.operators.joins import look_up, salted_join
+from bookwright.operators.sizing import rows_per_task
 from bookwright.operators.staging import Staged
 from bookwright.sources.scratch import materialize
 from bookwright.sources.warehouse import Warehouse
@@ -111,25 +112,28 @@ class ExpenseCodingModel:
     def suggest(self, lines: DataFrame) -> DataFrame:
         """The likeliest account and its probability, for ``expense_lines`` of companies that the model knows.
 
-        A line is tried against the accounts that its own company has used, never against others'.
+        A line is tried against all the accounts that its own company has used, never against others'. Its words
+        are first summed into one weight per topic, and it is multiplied by the accounts only after its last shuffle.
         """
         line = [*LINE, "booked_account_id"]
+        habits = self.vendors.groupBy("vendor_id", COMPANY).agg(_map_of("account_id", "vendor_lines").alias("habits"))
+        account = "struct(account_id, topic, company_share, mean, variance)"
+        charts = self.accounts.groupBy(COMPANY).agg(F.expr(f"collect_list({account}) AS chart"))
+        pieces = f"int(count(*) DIV {max(rows_per_task(lines.sparkSession) // 8, 1)}) + 1 AS pieces"
+        large = materialize(lines.groupBy(COMPANY).agg(F.expr(pieces)).where("pieces > 1"), "large-companies")
+
+        damping = f"{_FULL_WEIGHT_WORDS} / greatest(size(words), {_FULL_WEIGHT_WORDS}) AS damping"
+        known = lines.selectExpr(*line, "vendor_id", "magnitude", damping)
+        known = known.join(self._topic_weights(lines), LINE, "left")
+        known = look_up(known, habits, ["vendor_id", COMPANY], spread_by="txn_id")
         # The heavy tails of Student's t keep one unusual amount from outweighing vendor and words.
         fit_of_amount = "coalesce(-ln(variance) / 2 - 3 * log1p(pow(magnitude - mean, 2) / (5 * variance)), 0)"
-        prior = f"ln(coalesce(vendor_lines, 0) + {_VENDOR_SMOOTHING} * company_share)"
-        candidates = look_up(lines, self.accounts, [COMPANY]).where("account_id IS NOT NULL")
-        candidates = look_up(candidates, self.vendors, ["vendor_id", *ACCOUNT], spread_by="txn_id").selectExpr(
-            *line,
-            "account_id",
-            "topic",
-            f"{prior} + {fit_of_amount} AS base",
-            f"{_FULL_WEIGHT_WORDS} / greatest(size(words), {_FULL_WEIGHT_WORDS}) AS damping",
-            "explode_outer(words) AS word",
-        )
+        prior = f"ln(coalesce(try_element_at(habits, account_id), 0) + {_VENDOR_SMOOTHING} * company_share)"
+        wording = "coalesce(try_element_at(weights, topic) * damping, 0)"
         return (
-            look_up(candidates, self.words, ["word", "topic"], spread_by="txn_id")
-            .groupBy(*line, "account_id")
-            .agg(F.expr("round(max(base) + coalesce(sum(weight * damping), 0), 9) AS score"))
+            salted_join(known, charts, [COMPANY], large, LINE)
+            .selectExpr("*", "inline(chart)")
+            .selectExpr(*line, "account_id", f"round({prior} + {fit_of_amount} + {wording}, 9) AS score")
             .groupBy(*line)
             .agg(F.expr("max(struct(score, account_id)) AS best"), F.expr("sum(exp(score)) AS evidence"))
             .selectExpr(
@@ -142,3 +146,25 @@ class ExpenseCodingModel:
                 "round(exp(best.score) / evidence, 9) AS confidence",
             )
         )
+
+    def _topic_weights(self, lines: DataFrame) -> DataFrame:
+        """For each line with a known word, the summed ``weights`` of its words for its company's topics."""
+        spoken = lines.selectExpr(*LINE, "explode(words) AS word")
+        topics = self.accounts.groupBy(COMPANY).agg(F.collect_set("topic").alias("topics"))
+        sparse = (
+            look_up(spoken.select("word", COMPANY).distinct(), topics, [COMPANY])
+            .selectExpr("word", COMPANY, "explode(topics) AS topic")
+            .join(self.words, ["word", "topic"])
+        )
+        return (
+            spoken.join(materialize(sparse, "word-weights"), ["word", COMPANY])
+            .groupBy(*LINE, "topic")
+            .agg(F.expr("sum(weight) AS weight"))
+            .groupBy(*LINE)
+            .agg(_map_of("topic", "weight").alias("weights"))
+        )
+
+
+def _map_of(key: str, value: str) -> Column:
+    """A group's rows as one map. No group here has more rows than one company has accounts."""
+    return F.expr(f"map_from_entries(collect_list(struct({key}, {value})))")
