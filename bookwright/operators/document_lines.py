@@ -7,6 +7,7 @@ therefore need not tie to the ledger.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from bookwright import schemas
 from bookwright.functions.choice import Choice, by_type
 from bookwright.functions.keys import ACCOUNT, COMPANY, DOCUMENT, TAGS
 from bookwright.functions.money import converted, document_rate
-from bookwright.functions.types import no_rows
-from bookwright.operators.joins import look_up
-from bookwright.operators.parties import with_party
+from bookwright.functions.types import TEXT, columns_of, no_rows, schema
+from bookwright.operators.joins import look_up, union_all
 from bookwright.operators.staging import Staged
+from bookwright.parallel import run_together
 from bookwright.settings import Settings
+from bookwright.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,13 @@ SALES_FORMS = {
     ),
     "credit_memo": _RETURNED,
 }
+_FORMS = EXPENSE_FORMS | SALES_FORMS
+_REPORTED_LINE = schema(**columns_of(schemas.SALES_LINE) | columns_of(schemas.CHART), transaction_source=TEXT)
+_PARTY_DETAILS = {
+    "customer": ("fully_qualified_name AS customer_name", "website AS customer_website"),
+    "vendor": ("display_name AS vendor_name",),
+    "department": ("fully_qualified_name AS department_name",),
+}
 _LINE_VALUES = ("amount", "account_id", "item_id", "item_quantity", "item_unit_price", "billable_status", *TAGS)
 _ITEM_VALUES = ("name", "income_account_id", "expense_account_id", "asset_account_id")
 
@@ -110,35 +119,110 @@ def document_lines(staged: Staged, txn_types: Sequence[str], described: bool = T
     """
     if not txn_types:
         return no_rows(staged.source.spark, schemas.SALES_LINE)
-    forms = {txn_type: (EXPENSE_FORMS | SALES_FORMS)[txn_type] for txn_type in txn_types}
+    rows = _joined(staged, _line_side(staged, txn_types, described), _header_side(staged, txn_types))
+    return rows.to(schemas.SALES_LINE).drop(*([] if described else ["description"]))
 
-    def chosen(attribute: str) -> Column:
-        return by_type({txn_type: getattr(form, attribute) for txn_type, form in forms.items()}).alias(attribute)
 
-    def from_header(name: str) -> Column:
-        return by_type({txn_type: name for txn_type, form in forms.items() if name in form.from_header})
+def expense_types(settings: Settings) -> list[str]:
+    """The enabled document types that hold expense lines."""
+    return settings.enabled(*EXPENSE_FORMS)
+
+
+def sales_types(settings: Settings) -> list[str]:
+    """The enabled document types that hold sales lines. Without invoices or sales receipts there are none."""
+    return settings.enabled(*SALES_FORMS) if settings.enabled("invoice", "sales_receipt") else []
+
+
+def reported_lines(staged: Staged, chart: DataFrame, txn_types: Sequence[str]) -> DataFrame:
+    """Expense lines on accounts of class Expense and sales lines on accounts of type Income, without descriptions.
+
+    They carry the chart's columns, and ``transaction_source`` says which of the two they are.
+    """
+    if not txn_types:
+        return no_rows(staged.source.spark, _REPORTED_LINE).drop("description")
+    lines = _reportable(_line_side(staged, txn_types, described=False), chart)
+    return _joined(staged, lines, _header_side(staged, txn_types)).to(_REPORTED_LINE).drop("description")
 
+
+def expenses_sales(staged: Staged, chart: DataFrame, settings: Settings) -> DataFrame:
+    """All ``reported_lines`` with descriptions and the names of their parties. Document totals repeat on every line.
+
+    Parties are looked up before lines meet headers: for the narrow headers, and for the few lines that
+    name a party of their own. So most descriptions stay out of those joins.
+    """
+    spark, txn_types = staged.source.spark, expense_types(settings) + sales_types(settings)
+    hidden = [] if settings.departments else ["department_name"]
+    if not txn_types:
+        return no_rows(spark, schemas.EXPENSES_SALES).drop(*hidden)
+
+    def store(kind: str) -> DataFrame:
+        details = f"struct({', '.join(_PARTY_DETAILS[kind])}) AS details"
+        return materialize(staged.parties(kind).selectExpr("party_id", COMPANY, details), kind)
+
+    # Each list is stored by itself, so that its own size decides whether it is broadcast.
+    kinds = [kind for kind in _PARTY_DETAILS if kind != "department" or settings.departments]
+    parties = run_together(spark, {kind: partial(store, kind) for kind in kinds})
+
+    def named(rows: DataFrame, side: str) -> DataFrame:
+        for kind, stored in parties.items():
+            key = [f"{side}{kind}_id", COMPANY]
+            rows = look_up(rows, stored.toDF(*key, f"{side}{kind}"), key, spread_by="txn_id")
+        return rows
+
+    lines = _reportable(_line_side(staged, txn_types, described=True), chart)
+    has_party = F.coalesce(*(f"{kind}_id" for kind in kinds)).isNotNull()
+    lines = union_all([named(lines.where(has_party), ""), lines.where(~has_party)])
+    rows = _joined(staged, lines, named(_header_side(staged, txn_types), "header_"))
+    chosen = {kind: F.expr(f"IF(header_{kind}_id IS NULL, {kind}, header_{kind})") for kind in kinds}
+    rows = rows.withColumns(chosen).select("*", *(f"{kind}.*" for kind in kinds))
+    return rows.to(schemas.EXPENSES_SALES).drop(*hidden)
+
+
+def _chosen(txn_types: Sequence[str], attribute: str) -> Column:
+    return by_type({txn_type: getattr(_FORMS[txn_type], attribute) for txn_type in txn_types}).alias(attribute)
+
+
+def _line_side(staged: Staged, txn_types: Sequence[str], described: bool) -> DataFrame:
+    """What each line and its item contribute."""
     description = F.expr("description" if described else "NULL AS description")
-    lines = staged.lines(txn_types, description, *map(chosen, _LINE_VALUES))
-    if any(form.item_id for form in forms.values()):
+    lines = staged.lines(txn_types, description, *(_chosen(txn_types, name) for name in _LINE_VALUES))
+    if any(_FORMS[txn_type].item_id for txn_type in txn_types):
         items = staged.table("products").selectExpr("item_id", COMPANY, *_ITEM_VALUES)
         lines = look_up(lines, items, ["item_id", COMPANY], spread_by="txn_id")
-    lines = lines.withColumns(
+    return lines.withColumns(
         {
-            "account_id": F.coalesce("account_id", chosen("item_account_id")),
-            "description": F.coalesce("description", chosen("item_description")),
+            "account_id": F.coalesce("account_id", _chosen(txn_types, "item_account_id")),
+            "description": F.coalesce("description", _chosen(txn_types, "item_description")),
             "item_id": by_type(dict.fromkeys(SALES_FORMS, "item_id")),
         }
     )
-    headers = staged.documents(*txn_types).select(
+
+
+def _reportable(lines: DataFrame, chart: DataFrame) -> DataFrame:
+    source = F.when(F.col("txn_type").isin(*SALES_FORMS), "sales").otherwise("expense")
+    return (
+        look_up(lines.where("account_id IS NOT NULL"), chart, ACCOUNT)
+        .withColumn("transaction_source", source)
+        .where("IF(transaction_source = 'sales', account_type = 'Income', account_class = 'Expense')")
+    )
+
+
+def _header_side(staged: Staged, txn_types: Sequence[str]) -> DataFrame:
+    def from_header(name: str) -> Column:
+        return by_type({txn_type: name for txn_type in txn_types if name in _FORMS[txn_type].from_header})
+
+    return staged.documents(*txn_types).select(
         *DOCUMENT,
         "transaction_date",
         "total_amount",
         document_rate().alias("rate"),
-        chosen("negated_if"),
+        _chosen(txn_types, "negated_if"),
         from_header("doc_number").alias("doc_number"),
         *(from_header(name).alias(f"header_{name}") for name in TAGS),
     )
+
+
+def _joined(staged: Staged, lines: DataFrame, headers: DataFrame) -> DataFrame:
     signed = {name: f"IF(negated_if, -{name}, {name})" for name in ("amount", "total_amount")}
     values = {
         "transaction_id": F.col("txn_id"),
@@ -149,38 +233,4 @@ def document_lines(staged: Staged, txn_types: Sequence[str], described: bool = T
         **{name: F.expr(value) for name, value in signed.items()},
         **{name: F.expr(f"coalesce(header_{name}, {name})") for name in TAGS},
     }
-    rows = staged.join_headers(lines, headers).withColumns(values).to(schemas.SALES_LINE)
-    return rows if described else rows.drop("description")
-
-
-def expense_types(settings: Settings) -> list[str]:
-    """The enabled document types that hold expense lines."""
-    return settings.enabled(*EXPENSE_FORMS)
-
-
-def sales_types(settings: Settings) -> list[str]:
-    """The enabled document types that hold sales lines. Without invoices or sales receipts there are none."""
-    return settings.enabled(*SALES_FORMS) if settings.enabled("invoice", "sales_receipt") else []
-
-
-def reported_lines(staged: Staged, chart: DataFrame, txn_types: Sequence[str], described: bool = False) -> DataFrame:
-    """Expense lines on accounts of class Expense and sales lines on accounts of type Income.
-
-    They carry the chart's columns, and ``transaction_source`` says which of the two they are.
-    """
-    source = F.when(F.col("transaction_type").isin(*SALES_FORMS), "sales").otherwise("expense")
-    return (
-        look_up(document_lines(staged, txn_types, described).where("account_id IS NOT NULL"), chart, ACCOUNT)
-        .withColumn("transaction_source", source)
-        .where("IF(transaction_source = 'sales', account_type = 'Income', account_class = 'Expense')")
-    )
-
-
-def expenses_sales(staged: Staged, chart: DataFrame, settings: Settings) -> DataFrame:
-    """All ``reported_lines`` with the names of their parties. Document totals repeat on every line."""
-    rows = reported_lines(staged, chart, expense_types(settings) + sales_types(settings), described=True)
-    rows = with_party(rows, staged, "customer", customer_name="fully_qualified_name", customer_website="website")
-    rows = with_party(rows, staged, "vendor", vendor_name="display_name")
-    if not settings.departments:
-        return rows.to(schemas.EXPENSES_SALES).drop("department_name")
-    return with_party(rows, staged, "department", department_name="fully_qualified_name").to(schemas.EXPENSES_SALES)
+    return staged.join_headers(lines, headers).withColumns(values)
