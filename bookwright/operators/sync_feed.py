@@ -10,6 +10,7 @@ from bookwright.operators.staging import current_versions, first_per_group
 
 FED_TYPES = ("invoice", "bill")
 
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)'
 _IDENTITY = dict(source_relation=TEXT, txn_type=TEXT, txn_id=TEXT)
 _PAYLOAD = dict(
     sync_token=INT,
@@ -88,17 +89,18 @@ def merge_changes(documents: DataFrame, changes: DataFrame) -> DataFrame:
 def _with_payload_fields(feed: DataFrame) -> DataFrame:
     """Add ``_fields``: the payload's known keys as text, or null unless it is exactly one JSON object.
 
-    Spark's parsers ignore whatever follows the first value, so the payload is read as the first of
-    exactly two array elements. The variant parser keeps every digit of a number but refuses
-    repeated keys; the other one, which goes through doubles, is asked only then.
+    Spark's parser ignores whatever follows the first value. So the payload is read as the first element of
+    an array whose second holds the payload's own digest, which it cannot forge. The values are then read
+    with every number put in quotes, which keeps a number's text exactly as it was written.
     """
-    objects = f"array<struct<{', '.join(f'{name}: string' for name in _PAYLOAD)}>>"
-    wrapped = F.expr("concat('[', payload, ',{}]')")
+    fields = f"struct<{', '.join(f'{name}: string' for name in _PAYLOAD)}>"
+    seal = F.sha2("payload", 256)
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    exact = F.try_variant_get(F.try_parse_json(wrapped), "$", objects)
-    parsed = F.coalesce(exact, F.from_json(wrapped, objects, strict))
+    is_object = F.expr("size(_parsed) = 2 AND get(_parsed, 0) IS NOT NULL") & (F.expr("get(_parsed, 1).seal") == seal)
+    quoted = F.regexp_replace("payload", _STRING_OR_NUMBER, '"$1$2"')
     return (
-        feed.withColumn("_parsed", parsed)
-        .selectExpr("*", "IF(size(_parsed) = 2, _parsed[0], NULL) AS _fields")
+        feed.withColumn("_parsed", F.from_json(sealed, "array<struct<seal: string>>", strict))
+        .withColumn("_fields", F.when(is_object, F.from_json(quoted, fields)))
         .drop("_parsed")
     )

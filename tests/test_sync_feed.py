@@ -26,6 +26,7 @@ def is_json_object(text):
 def test_only_one_complete_object_is_well_formed(spark):
     whole = '{"sync_token": 10, "note": {"a": [1, "]"]}, "balance": "2.5", "is_deleted": true}'
     payloads = ["", "null", "[]", "{}", '"{}"', f" {whole}\n", whole * 2, f"{whole},{whole}", '{"a": 1, "a": 2}']
+    payloads += ['{"sync_token":1},{}] junk', '{"a": 01}', "{1: 2}"]
     for cut in range(len(whole) + 1):
         head, tail = whole[:cut], whole[cut:]
         payloads += [head, head + tail[1:], *(head + mark + tail for mark in '0,]}"x')]
@@ -47,6 +48,12 @@ def test_numbers_keep_every_digit_and_overflow_to_null(spark):
     assert overflowing.reject_reason == "no_version"
 
 
+def test_a_version_is_judged_by_its_own_text_whether_quoted_or_not(spark):
+    spellings = ["5", "5.0", "5.00", "5e0", "-5"]
+    payloads = [f'{{"note": "\\" 1", "sync_token": {quote}{text}{quote}}}' for quote in ("", '"') for text in spellings]
+    assert [row.sync_token for row in conformed(spark, payloads)] == [5, 5, None, None, None] * 2
+
+
 def test_merging_in_batches_in_any_order_equals_one_merge(spark, messy_dir):
     source = Source.folder(spark, messy_dir)
     changes = materialize(sync_feed.conform(source.table("sync_feed")).where("reject_reason IS NULL"), "changes")
