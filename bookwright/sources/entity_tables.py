@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookwright.functions.keys import COMPANY
 from bookwright.functions.parsing import parse_as, parse_id
-from bookwright.functions.types import TEXT, TIME, columns_of, no_rows, schema
-from bookwright.operators.joins import look_up, union_all
-from bookwright.operators.staging import drop_deleted
-from bookwright.sources.entity_layout import ENTITIES, key_name
+from bookwright.functions.types import FLAG, LONG, TEXT, TIME, columns_of, no_rows, schema
+from bookwright.operators.joins import join_null_safe, look_up, union_all
+from bookwright.operators.staging import drop_deleted, first_per_group
+from bookwright.sources.entity_columns import record_key, replica_name, staged_schema
+from bookwright.sources.entity_layout import ENTITIES
 from bookwright.sources.files import FileSystem
 from bookwright.sources.raw_schemas import ADDRESS, RAW_SCHEMAS, entity_column
 from bookwright.sources.source import Source
 
-# Flags whose names gain the prefix "is_" when they are staged.
-_FLAGS = ("active", "adjustment", "sub_account", "sub_department", "vendor_1099")
-_STAGED_NAMES = {"address": {"line_1": "address_1", "line_2": "address_2"}, "tax_rate": {"name": "tax_rate_name"}}
+# What decides which version of a record is the current one. Between equals, a deletion wins.
+_VERSION_ORDER = {"sync_token": LONG, "updated_at": TIME, "synced_at": TIME, "is_deleted": FLAG}
 _CSV = {"header": True, "escape": '"', "multiLine": True}
 
 
@@ -79,20 +79,32 @@ class EntityTables:
 
     def read(self, entity: str) -> DataFrame:
         """All companies' rows of one entity. It is empty, with its declared columns, if no company has it."""
-        declared = ENTITIES[entity].columns
+        published = {replica_name(entity, column.name): column.dataType for column in staged_schema(entity)}
+        declared = published | ENTITIES[entity].columns
         found = {company: self._open_table(location, entity) for company, location in self._companies.items()}
         parts = [self._typed(rows, company, declared) for company, rows in found.items() if rows is not None]
-        return union_all(parts) if parts else no_rows(self.spark, schema(**declared, source_relation=TEXT))
+        return union_all(parts) if parts else no_rows(self.spark, schema(**declared))
 
     def staged(self, entity: str) -> DataFrame:
-        """An entity's live rows with all the columns that it has, its ``id`` named after it."""
-        rows = self.read(entity)
-        if entity == "credit_card_payment_txn":
-            rows = _with_missing(rows, {"updated_at": TIME, "sync_token": T.IntegerType()})
-            repeats = f"PARTITION BY id, {COMPANY}, updated_at ORDER BY sync_token DESC"
-            rows = rows.selectExpr("*", f"row_number() OVER ({repeats}) = 1 AS is_most_recent_record")
-        names = {"id": key_name(entity), **{flag: f"is_{flag}" for flag in _FLAGS}, **_STAGED_NAMES.get(entity, {})}
-        return drop_deleted(rows).withColumnsRenamed(names)
+        """An entity's live records in its published columns, each once and in its current version.
+
+        Card payments keep all their versions, with ``is_most_recent_record`` on the last of each edit.
+        Records with a null in their key cannot be told to be versions of each other, so only their copies go.
+        """
+        published, key = staged_schema(entity), record_key(entity)
+        wanted = {replica_name(entity, column.name): column.dataType for column in published}
+        rows = self.read(entity).to(schema(**_VERSION_ORDER | wanted))
+        newest_first = [F.col(name).try_cast(kind).desc() for name, kind in _VERSION_ORDER.items()]
+        is_keyed = " AND ".join(f"{name} IS NOT NULL" for name in key) or "false"
+        rows = rows.withColumn("_content", F.expr(f"IF({is_keyed}, NULL, struct({', '.join(wanted)}))"))
+        record = [*key, COMPANY, "_content"]
+        live = drop_deleted(first_per_group(rows, record, *newest_first))
+        if "is_most_recent_record" in wanted:
+            versions = first_per_group(rows, [*record, "updated_at", "sync_token"], *newest_first)
+            is_last = F.row_number().over(Window.partitionBy(*record, "updated_at").orderBy(*newest_first)) == 1
+            flagged = versions.withColumn("is_most_recent_record", is_last)
+            live = drop_deleted(join_null_safe(flagged, live.select(*record), record, "semi"))
+        return live.select(*wanted).toDF(*published.names)
 
     def source(self) -> Source:
         """The entities folded into the raw tables, on which every job runs."""

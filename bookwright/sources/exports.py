@@ -1,69 +1,56 @@
 """CSV exports that come one folder per company, each with its own choice and order of columns."""
 
+import csv
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookwright.functions.keys import COMPANY
 from bookwright.functions.parsing import parse_as
-from bookwright.operators.joins import look_up
-from bookwright.sources.scratch import materialize
+from bookwright.functions.types import TEXT, columns_of, no_rows, schema
+from bookwright.operators.joins import union_all
+from bookwright.sources.files import FileSystem
 
 # How Spark spells an empty value in the name of a partition folder.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILES_OPEN_AT_ONCE = 16
 
 
 def read_company_exports(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """Read ``<folder>/<company>/*`` as one table of the declared columns, tagged with ``source_relation``.
 
-    Each file names its columns in a header line and has one record per line. Declared columns that
+    Each file names its columns in its first line, and quoted cells may span lines. Declared columns that
     a file lacks are null, and others are dropped. A folder may also be called ``<key>=<company>``.
 
-    The layouts are data, one row per file, that is joined to the records. So the plan is the same
-    for two companies or two million, whereas a reader for each would make it grow with them.
+    Files are grouped by their first line, so the plan has a scan per layout however many companies share it.
     """
-    lines = (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start AS block_start")
-        .where("value <> ''")
-    )
-    layouts = materialize(_layouts(lines, columns.names), "layouts")
-    width = layouts.selectExpr("coalesce(max(width), 1)").first()[0]
-
-    cells = [f"cell_{number}" for number in range(width)]
-    record = F.from_csv("value", ", ".join(f"{cell} STRING" for cell in cells), {"escape": '"'})
-    values = (parse_as(F.expr(f"get(cells, {field.name}_position)"), field).alias(field.name) for field in columns)
-    return (
-        look_up(lines, layouts, ["file"])
-        .where("value <> header")
-        .withColumn("record", record)
-        .selectExpr("*", "array(record.*) AS cells")
-        .select(COMPANY, *values)
-    )
-
-
-def _layouts(lines: DataFrame, names: list[str]) -> DataFrame:
-    """For each file: its company, header line, number of columns, and where each declared column is."""
-    return (
-        lines.where("block_start = 0")
-        .withColumn("number", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.expr("min_by(value, number) AS header"))
-        .withColumn("names", _column_names(F.col("header")))
-        .select(
-            "file",
-            "header",
-            _company(F.col("file")).alias(COMPANY),
-            F.expr("size(names) AS width"),
-            *(F.expr(f"int(array_position(names, '{name}')) - 1 AS {name}_position") for name in names),
-        )
-    )
-
-
-def _column_names(header: Column) -> Column:
-    """The names in a header line, in lower case and without quotes, padding or a byte order mark."""
-    outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    return F.transform(F.split(header, outside_quotes), lambda name: F.lower(F.btrim(name, F.lit('\N{BOM}" '))))
+    files = list(map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles()))
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as threads:
+        headers = list(threads.map(FileSystem(spark.sparkContext, folder).first_line, files))
+    layouts = defaultdict(list)
+    for file, header in zip(files, headers, strict=True):
+        if names := next(csv.reader([header.lstrip("\N{BOM}")], skipinitialspace=True)):
+            layouts[tuple(name.strip().lower() for name in names)].append(file)
+    nothing = no_rows(spark, schema(source_relation=TEXT, **columns_of(columns)))
+    return union_all([nothing, *(_read_layout(spark, names, files, columns) for names, files in layouts.items())])
+
+
+def _read_layout(spark: SparkSession, names: tuple[str, ...], files: list[str], columns: StructType) -> DataFrame:
+    cells = [f"cell_{number}" for number in range(len(names))]
+    # Spark takes paths as glob patterns.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+    rows = spark.read.csv(paths, schema(**dict.fromkeys(cells, TEXT)), header=True, multiLine=True, escape='"')
+
+    def text(name: str) -> Column:
+        return F.col(cells[names.index(name)]) if name in names else F.lit(None).cast(TEXT)
+
+    values = (parse_as(text(field.name), field).alias(field.name) for field in columns)
+    return rows.select(_company(F.col("_metadata.file_path")).alias(COMPANY), *values)
 
 
 def _company(file: Column) -> Column:

@@ -1,5 +1,6 @@
 """Reading raw data in all its forms."""
 
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -78,16 +79,36 @@ def test_entity_tables_feed_the_reports(spark, replicas):
     assert values(books.ap_ar_report(), *details) == [(None, None, None, 0), ("Fjord AS", "Quay 1B", "3", 10)]
 
 
-def test_entities_are_staged_with_all_their_columns(spark, replicas, tmp_path):
+def test_entities_are_staged_with_their_declared_columns(spark, replicas, tmp_path):
     settings = SETTINGS.but(document_types={"invoice"}, bundles=False)
     counts = imports.stage_entity_tables(replicas, tmp_path, settings)
     assert values(counts.where("entity = 'invoice'"), "source_relation", "staged_rows") == [("north", 1), ("south", 1)]
     entities = Warehouse(spark, tmp_path).section("entities")
-    assert values(entities.read("customer"), "customer_id", "is_active", "taxable") == [("7", True, "true")]
+    assert values(entities.read("customer"), "customer_id", "is_active", "taxable") == [("7", True, True)]
     assert entities.read("vendor").isEmpty()
     assert entities.snapshot("payment") is None
 
 
+def test_staged_entities_hold_each_live_record_once(spark, tmp_path):
+    files = {
+        "invoice": "id,sync_token,balance,is_deleted,colour\n1,10,5,,red\n1,9,8,,\n1,10,5,,red\n2,1,3,true,\n2,0,3,,\n"
+        ",0,1,,\n,0,2,,\n,0,2,,",
+        "invoice_line": "invoice_id,index,amount\n1,0,5\n1,0,5\n1,1,5",
+        "bundle": "id,active,updated_at\n7,true,2024-01-01\n7,false,2024-01-02",
+        "tax_agency": "id,tax_tracked_on_sales\n3,TRUE",
+        "credit_card_payment_txn": "id,sync_token,amount,updated_at,is_deleted\n4,0,1,2024-01-01,\n4,1,2,2024-01-01,\n"
+        "4,1,2,2024-01-01,\n4,2,3,2024-01-02,\n5,0,1,2024-01-01,\n5,1,1,2024-01-02,true",
+    }
+    staged = EntityTables.folders(spark, {"a": write_files(tmp_path / "a", files)}, "csv").staged
+    assert values(staged("invoice"), "invoice_id", "balance") == [(None, 1), (None, 2), ("1", 5)]
+    assert "colour" not in staged("invoice").columns and ("due_date", "date") in staged("invoice").dtypes
+    assert values(staged("invoice_line"), "invoice_id", "index") == [("1", 0), ("1", 1)]
+    assert values(staged("bundle"), "bundle_id", "is_active", "fully_qualified_name") == [("7", False, None)]
+    assert values(staged("tax_agency"), "tax_agency_id", "tax_tracked_on_sales") == [("3", True)]
+    cards = values(staged("credit_card_payment_txn"), "credit_card_payment_id", "amount", "is_most_recent_record")
+    assert cards == [("4", 1, False), ("4", 2, True), ("4", 3, True)]
+
+
 def test_every_entity_has_a_switch_or_is_always_on():
     assert entities_in_use(SETTINGS.with_all_sources()) == list(ENTITIES) and len(ENTITIES) == 47
     bare = SETTINGS.but(document_types=(), bundles=False, departments=False, addresses=False)
@@ -108,6 +129,14 @@ def test_exports_are_read_by_their_header_lines(spark, tmp_path):
     ]
 
 
+def test_a_quoted_cell_of_an_export_may_span_lines(spark, tmp_path):
+    write_files(tmp_path / "a [old] {x}", {"notes": 'txn_id,note,total_amount\n1,"first\nsecond",5.00', "blank": ""})
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "packed.csv.gz").write_bytes(gzip.compress(b"total_amount,txn_id\r\n7,2\r\n"))
+    rows = imports.union_company_exports(spark, str(tmp_path))
+    assert values(rows, "source_relation", "txn_id", "total_amount") == [("a [old] {x}", "1", 5), ("b", "2", 7)]
+
+
 def test_rule_files_keep_their_text_and_faulty_rules_are_flagged(spark, tmp_path):
     files = {
         "ordinal": "rule_id,account_number,account_type,ordinal\n1,0990,,1\n2,990,,\n3,,Bank,3\n4,7,Bank,4",
