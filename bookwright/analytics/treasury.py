@@ -19,23 +19,31 @@ def exchange_gains(staged: Staged, home_currency: str | None) -> DataFrame:
     The ledger converts each of the two at its own rate, so this is what stays behind on the
     converted receivables and payables. It is summed by the month of payment and by the currency
     of the invoice or bill, for foreign currencies only.
+
+    The ledger books a foreign document without a rate at 1, which is no gain. Such payments stand apart in
+    ``unrated_amount``, and what they leave behind in ``unrated_difference``.
     """
-    headers = staged.documents(*PAID_BY, *PAID_BY.values()).withColumn("rate", posting_rate(home_currency))
-    debts = headers.where(F.col("txn_type").isin(*PAID_BY) & ~F.col("currency_id").eqNullSafe(home_currency))
-    payments = headers.where(F.col("txn_type").isin(*PAID_BY.values())).selectExpr(
-        "txn_id AS payment_id", COMPANY, "txn_type AS payment_type", "transaction_date", "rate AS payment_rate"
+    is_home = F.col("currency_id").eqNullSafe(home_currency) & F.col("currency_id").isNotNull()
+    headers = staged.documents(*PAID_BY, *PAID_BY.values()).withColumns(
+        {"rate": posting_rate(home_currency), "is_rated": is_home | F.col("exchange_rate").isNotNull()}
     )
+    debts = headers.where(F.col("txn_type").isin(*PAID_BY) & F.col("currency_id").isNotNull() & ~is_home)
+    payments = headers.where(F.col("txn_type").isin(*PAID_BY.values()) & F.col("transaction_date").isNotNull())
+    payments = payments.select(*DOCUMENT, "transaction_date", "rate", "is_rated")
+    payments = payments.toDF(*PAYMENT, "transaction_date", "payment_rate", "payment_is_rated")
+    rated, difference = "is_rated AND payment_is_rated", "IF(txn_type = 'invoice', settled - booked, booked - settled)"
     return (
-        applications(staged.payment_lines(*PAID_BY.values()))
-        .join(debts.where("currency_id IS NOT NULL").select(*DOCUMENT, "currency_id", "rate"), DOCUMENT)
-        .join(payments.where("transaction_date IS NOT NULL"), PAYMENT)
+        staged.join_headers(applications(staged.payment_lines(*PAID_BY.values())), payments, key=PAYMENT)
+        .join(debts.select(*DOCUMENT, "currency_id", "rate", "is_rated"), DOCUMENT)
         .withColumns({"booked": converted("amount", "rate"), "settled": converted("amount", "payment_rate")})
         .groupBy(COMPANY, month_of("transaction_date").alias(MONTH), "txn_type", "currency_id")
         .agg(
-            total("amount").alias("foreign_amount"),
-            total("booked").alias("booked_value"),
-            total("settled").alias("settled_value"),
-            total("IF(txn_type = 'invoice', settled - booked, booked - settled)").alias("gain"),
+            total("amount", rated).alias("foreign_amount"),
+            total("booked", rated).alias("booked_value"),
+            total("settled", rated).alias("settled_value"),
+            total(difference, rated).alias("gain"),
+            total("amount", f"NOT ({rated})").alias("unrated_amount"),
+            total(difference, f"NOT ({rated})").alias("unrated_difference"),
         )
     )
 
