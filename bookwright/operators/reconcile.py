@@ -59,11 +59,6 @@ def reconcile_amounts(prod: DataFrame, dev: DataFrame, keys: Sequence[str], meas
     return compare_totals(prod, dev, keys, measures).where("differs").drop("prod_rows", "dev_rows", "differs")
 
 
-def reconcile_row_counts(prod: DataFrame, dev: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The row counts of two builds, in all or per key, where they are unequal."""
-    return compare_totals(prod, dev, keys, {}).where("prod_rows IS DISTINCT FROM dev_rows").drop("differs")
-
-
 def without_account_types(rows: DataFrame, excluded: Collection[str]) -> DataFrame:
     """Leave out some account types. Rows of unknown type go too, as they might be of such a type."""
     return rows.where(~F.col("account_type").isin(*excluded)) if excluded else rows

@@ -8,7 +8,7 @@ from bookwright.analytics import performance
 from bookwright.jobs import checks
 from bookwright.jobs.statements import cash_basis_statements
 from bookwright.operators.checks import unbalanced_documents
-from bookwright.operators.reconcile import diff_rows, reconcile_amounts, reconcile_row_counts
+from bookwright.operators.reconcile import compare_totals, diff_rows, reconcile_amounts
 from bookwright.plans import validation
 from bookwright.plans.build import publish_reports
 from bookwright.sql_definitions import definition
@@ -53,7 +53,8 @@ def test_validation_catches_tampered_reports(spark):
     books, warehouse = sound_books(spark), Warehouse(spark)
     reports = publish_reports(books, warehouse, validation.TIED_REPORTS)
     warehouse.replace("general_ledger", reports["general_ledger"].where("account_type <> 'Bank'"))
-    warehouse.append("profit_and_loss", reports["profit_and_loss"].where("account_class = 'Expense'"))
+    surplus = reports["profit_and_loss"].where("account_class = 'Expense'")
+    warehouse.replace("profit_and_loss", reports["profit_and_loss"].union(surplus))
 
     summary = validation.validate(books, warehouse)
     assert values(summary.where("mismatches > 0"), "*") == [("ledger", 6, 1), ("profit_and_loss", 3, 1)]
@@ -69,13 +70,13 @@ def test_two_builds_are_compared_by_rows_sums_and_counts(spark):
     dev = frame(spark, [(None, 1), ("near", Decimal("5.0099")), ("off", Decimal("5.01"))], columns)
 
     assert values(diff_rows(prod, dev, ignore=["amount"]), "*") == [("gone", "from prod")]
-    assert values(reconcile_row_counts(prod, dev), "*") == [(5, 3)]
+    assert values(compare_totals(prod, dev, [], {}), "prod_rows", "dev_rows") == [(5, 3)]
     assert values(reconcile_amounts(prod, dev, ["account"], {"amount": "amount"}), "*") == [
         (None, 2, 1),
         ("gone", 0, None),
         ("off", 5, Decimal("5.01")),
     ]
-    assert diff_rows(prod, prod).isEmpty() and reconcile_row_counts(prod, prod).isEmpty()
+    assert diff_rows(prod, prod).isEmpty()
 
 
 def test_offending_rows_are_published(spark, tmp_path):
