@@ -73,7 +73,7 @@ def undeposited_payments(staged: Staged, settings: Settings) -> DataFrame:
             "currency_id",
             money("total_amount").alias("total_amount"),
             money("total_amount - coalesce(banked, 0)").alias("undeposited_amount"),
-            F.datediff(F.lit(settings.as_of), "transaction_date").alias("days_held"),
+            F.datediff(F.lit(settings.report_date), "transaction_date").alias("days_held"),
         )
         .where("undeposited_amount > 0")
     )

@@ -1,11 +1,26 @@
 """Date and time expressions that do not depend on the time zone of the session or the machine."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def today() -> date:
+    """The present date in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
+def month_end_before(day: date, months: int = 1) -> date:
+    """The last day of the month that lies some months before a date's."""
+    return shift_months(day, 1 - months) - timedelta(days=1)
+
+
+def month_began(day: date) -> datetime:
+    """Midnight on the first of a date's month."""
+    return datetime(day.year, day.month, 1)
+
+
 def moment(value: datetime) -> Column:
     """A point in time as a zone-less UTC literal. A naive value is taken to be in UTC already."""
     if value.tzinfo is not None:

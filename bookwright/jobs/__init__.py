@@ -2,7 +2,7 @@
 
 ``source`` is a ``Source`` or the folder of the raw Parquet tables. A job with an ``output``
 publishes its tables in the warehouse at that location, or in scratch space if it is None, and
-returns what was stored. Settings and dates default to those of the last close, in ``close``.
+returns what was stored. Dates default to the time of the run; ``bookwright.close`` fixes them to a year end.
 
 The ``.sql`` file beside a job states its result in plain DuckDB SQL; the tests hold it to that.
 """

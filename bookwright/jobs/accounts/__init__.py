@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwright.jobs.close import STANDARD
+from bookwright.jobs.defaults import STANDARD
 from bookwright.operators import accounts
 from bookwright.operators.currencies import convert_totals
 from bookwright.operators.staging import Staged

@@ -1,15 +1,16 @@
 """Jobs that check the raw tables, the ledger and the published reports, or compare two builds."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwright.functions.dates import month_began, today
 from bookwright.functions.keys import COMPANY
 from bookwright.functions.money import total
-from bookwright.jobs.close import ALL_SOURCES, CLOSED_AT, CORRECTED, PREVIOUS_BUILD, STANDARD
+from bookwright.jobs.defaults import ALL_SOURCES, CORRECTED, STANDARD
 from bookwright.operators import checks, integrity
 from bookwright.operators.joins import union_all
 from bookwright.operators.ledger import RUNNING_BALANCES
@@ -67,12 +68,12 @@ def check_unique_keys(spark: SparkSession, source: Source | str, settings: Setti
 def source_freshness(
     spark: SparkSession,
     source: Source | str,
-    now: datetime = CLOSED_AT,
+    now: datetime | None = None,
     warn_hours: float = 48,
     error_hours: float = 72,
 ) -> DataFrame:
     """Show how long ago each company's entities were last replicated, to catch a stalled connection."""
-    source = Source.of(spark, source)
+    source, now = Source.of(spark, source), now or datetime.now(UTC)
     return union_all(
         checks.freshness(table, source.table(table), now, warn_hours, error_hours) for table in REPLICATED_TABLES
     )
@@ -101,12 +102,14 @@ def validate_books(
     source: Source | str,
     output: str | None = None,
     settings: Settings = STANDARD,
-    stale_since: datetime = PREVIOUS_BUILD,
+    stale_since: datetime | None = None,
 ) -> DataFrame:
     """Publish a current and a stale build and tie both to the books; only the stale one should mismatch.
 
     Each build gets its own section of the warehouse, with its mismatching keys beside its reports.
+    By default the stale one is that of the start of this month.
     """
+    stale_since = stale_since or month_began(today())
     source, warehouse = Source.of(spark, source), Warehouse(spark, output)
     current = Books.open(spark, source, settings)
     builds = {"current": current, "stale": Books.open(spark, source.synced_before(stale_since), settings)}
@@ -154,14 +157,15 @@ def diff_operational_reports(
     source: Source | str,
     output: str | None = None,
     settings: Settings = STANDARD,
-    prod_built: datetime = PREVIOUS_BUILD,
+    prod_built: datetime | None = None,
     ignore: Collection[str] = (),
 ) -> DataFrame:
     """Publish and count the rows by which the operational reports have changed since an earlier build.
 
     Expense and sales lines dated after that build are new business and do not count as a change.
+    By default it is the build of the start of this month.
     """
-    source = Source.of(spark, source)
+    source, prod_built = Source.of(spark, source), prod_built or month_began(today())
     prod, dev = Books.open(spark, source.synced_before(prod_built), settings), Books.open(spark, source, settings)
     earlier = F.col("transaction_date") < prod_built.date()
     differences = {
@@ -194,11 +198,14 @@ def reconcile_period_amounts(
     spark: SparkSession,
     source: Source | str,
     settings: Settings = STANDARD,
-    prod_built: datetime = PREVIOUS_BUILD,
+    prod_built: datetime | None = None,
     excluded_account_types: Collection[str] = (),
 ) -> DataFrame:
-    """Show which account months have been restated since an earlier build that already covered them."""
-    source = Source.of(spark, source)
+    """Show which account months have been restated since an earlier build that already covered them.
+
+    By default it is the build of the start of this month.
+    """
+    source, prod_built = Source.of(spark, source), prod_built or month_began(today())
 
     def closed_months(raw: Source) -> DataFrame:
         balances = Books.open(spark, raw, settings).balances.where(F.col(MONTH) < prod_built.date().replace(day=1))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from bookwright.functions.keys import COMPANY
 from bookwright.functions.types import DATE, FLAG, INT, MONEY, RATE, TEXT, schema
-from bookwright.jobs.close import ALL_SOURCES
+from bookwright.jobs.defaults import ALL_SOURCES
 from bookwright.operators.joins import union_all
 from bookwright.operators.report_rules import audit_rules
 from bookwright.operators.staging import drop_deleted

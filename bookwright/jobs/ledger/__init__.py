@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright import schemas
 from bookwright.functions.keys import COMPANY
-from bookwright.jobs.close import ALL_SOURCES, PREVIOUS_BUILD, STANDARD
+from bookwright.jobs.defaults import ALL_SOURCES, STANDARD
 from bookwright.operators.ledger import RUNNING_BALANCES
 from bookwright.operators.periods import activity_summary
 from bookwright.plans import refresh
@@ -42,12 +42,12 @@ def refresh_ledger(
     source: Source | str,
     output: str | None = None,
     settings: Settings = STANDARD,
-    first_build: datetime | None = PREVIOUS_BUILD,
+    first_build: datetime | None = None,
 ) -> DataFrame:
     """Merge late, edited and deleted documents into the published ledger, posting no others again.
 
-    A warehouse without a ledger first gets the one that stood at ``first_build``, which stays
-    readable as version 1. The result has each stored leg's key, amounts and balances.
+    With ``first_build``, a warehouse without a ledger first gets the one that stood at that time, which
+    stays readable as version 1. The result has each stored leg's key, amounts and balances.
     """
     source, warehouse = Source.of(spark, source), Warehouse(spark, output)
     if first_build and warehouse.snapshot("general_ledger") is None:

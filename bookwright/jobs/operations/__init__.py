@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright import schemas
-from bookwright.jobs.close import STANDARD
+from bookwright.jobs.defaults import STANDARD
 from bookwright.operators.document_lines import SALES_FORMS, document_lines
 from bookwright.operators.settlement import settle
 from bookwright.operators.staging import Staged

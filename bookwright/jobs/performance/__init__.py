@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.analytics import performance
-from bookwright.jobs.close import CORRECTED, THIRD_QUARTER_END
+from bookwright.jobs.defaults import CORRECTED
 from bookwright.operators.parties import with_party
 from bookwright.plans.books import Books
 from bookwright.settings import Settings
@@ -13,11 +13,11 @@ from bookwright.sources.source import Source
 
 
 def trial_balance(
-    spark: SparkSession, source: Source | str, settings: Settings = CORRECTED, as_of: date = THIRD_QUARTER_END
+    spark: SparkSession, source: Source | str, settings: Settings = CORRECTED, as_of: date | None = None
 ) -> DataFrame:
     """List each account's debits, credits and closing balance at a date, in the home currency."""
     books = Books.open(spark, source, settings)
-    return performance.trial_balance(books.legs, books.chart, as_of)
+    return performance.trial_balance(books.legs, books.chart, as_of or settings.report_date)
 
 
 def department_profit_and_loss(spark: SparkSession, source: Source | str, settings: Settings = CORRECTED) -> DataFrame:

@@ -6,7 +6,7 @@ A table holds its documents' tax legs too where those are switched on, and the t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwright.jobs.close import ALL_SOURCES, STANDARD
+from bookwright.jobs.defaults import ALL_SOURCES, STANDARD
 from bookwright.operators.postings import POSTING_RULES
 from bookwright.operators.staging import Staged
 from bookwright.plans.build import publish_postings

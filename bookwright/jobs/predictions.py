@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwright.functions.dates import month_end_before, shift_months, today
 from bookwright.functions.keys import COMPANY
-from bookwright.jobs.close import HALF_YEAR_END, STANDARD, THIRD_QUARTER_END, YEAR_START
+from bookwright.jobs.defaults import STANDARD
 from bookwright.models import cash_forecast, segments
 from bookwright.models.expense_coding import ExpenseCodingModel, expense_lines
 from bookwright.models.late_payment import LatePaymentModel, invoice_outcomes
@@ -22,20 +23,28 @@ def predict_late_payment(
     source: Source | str,
     output: str | None = None,
     settings: Settings = STANDARD,
-    score_from: date = YEAR_START,
+    score_from: date | None = None,
 ) -> DataFrame:
-    """Train and save a model of late payment on invoices due before a date, and score those issued since."""
+    """Train and save a model of late payment on invoices due before a date, and score those issued since.
+
+    By default the last twelve months are scored.
+    """
+    score_from = score_from or shift_months(settings.report_date, -12)
     warehouse = Warehouse(spark, output)
-    invoices = materialize(invoice_outcomes(Staged.open(spark, source), settings.as_of), "outcomes")
+    invoices = materialize(invoice_outcomes(Staged.open(spark, source), settings.report_date), "outcomes")
     LatePaymentModel.train(invoices.where(F.greatest("transaction_date", "due_date") < score_from)).save(warehouse)
     scored = LatePaymentModel.load(warehouse).score(invoices.where(F.col("transaction_date") >= score_from))
     return scored.select(COMPANY, "txn_id", "is_late", "late_probability")
 
 
 def suggest_expense_account(
-    spark: SparkSession, source: Source | str, output: str | None = None, learn_through: date = HALF_YEAR_END
+    spark: SparkSession, source: Source | str, output: str | None = None, learn_through: date | None = None
 ) -> DataFrame:
-    """Train and save a model of expense coding, and give a second opinion on the lines booked after a date."""
+    """Train and save a model of expense coding, and give a second opinion on the lines booked after a date.
+
+    By default those are the lines of the last six months.
+    """
+    learn_through = learn_through or month_end_before(today(), 7)
     warehouse = Warehouse(spark, output)
     lines = materialize(expense_lines(Staged.open(spark, source)).where("booked_account_id IS NOT NULL"), "coded")
     ExpenseCodingModel.train(lines.where(F.col("transaction_date") <= learn_through)).save(warehouse)
@@ -43,9 +52,10 @@ def suggest_expense_account(
 
 
 def forecast_cash_receipts(
-    spark: SparkSession, source: Source | str, learn_through: date = THIRD_QUARTER_END, months: int = 3
+    spark: SparkSession, source: Source | str, learn_through: date | None = None, months: int = 3
 ) -> DataFrame:
-    """Forecast each company's cash from customers in the months that follow a month end."""
+    """Forecast each company's cash from customers in the months that follow a month end, by default the last."""
+    learn_through = learn_through or month_end_before(today())
     monthly = materialize(cash_forecast.monthly_receipts(Staged.open(spark, source)), "receipts")
     return cash_forecast.forecast_receipts(monthly, learn_through + timedelta(days=1), months)
 
@@ -54,5 +64,5 @@ def segment_customers(
     spark: SparkSession, source: Source | str, settings: Settings = STANDARD, count: int = 5
 ) -> DataFrame:
     """Sort the customers of all companies into segments by how recently, how often and how much they buy."""
-    profiles = materialize(segments.customer_profiles(Staged.open(spark, source), settings.as_of), "profiles")
+    profiles = materialize(segments.customer_profiles(Staged.open(spark, source), settings.report_date), "profiles")
     return segments.assign_segments(profiles, count)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.analytics import purchasing
-from bookwright.jobs.close import STANDARD
+from bookwright.jobs.defaults import STANDARD
 from bookwright.operators.staging import Staged
 from bookwright.plans.books import Books
 from bookwright.settings import Settings

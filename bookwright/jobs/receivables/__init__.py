@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.analytics import clusters, receivables, treasury
-from bookwright.jobs.close import BOOKS_START, STANDARD, YEAR_END
+from bookwright.functions.dates import month_end_before, shift_months, today
+from bookwright.jobs.defaults import STANDARD
 from bookwright.operators.periods import Calendar
 from bookwright.operators.staging import Staged
 from bookwright.settings import Settings
@@ -14,20 +15,24 @@ from bookwright.sources.source import Source
 
 def aging_report(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
     """Split each customer's and vendor's open balance by how long it has been overdue."""
-    return receivables.aging(Staged.open(spark, source), settings.as_of)
+    return receivables.aging(Staged.open(spark, source), settings.report_date)
 
 
 def receivables_by_month(
-    spark: SparkSession, source: Source | str, start: date = BOOKS_START, end: date = YEAR_END
+    spark: SparkSession, source: Source | str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Reconstruct from invoices and payments what was open and overdue at each past month end."""
-    calendar = Calendar(start.replace(day=1), end.replace(day=1))
+    """Reconstruct from invoices and payments what was open and overdue at each past month end.
+
+    By default these are the last 36 month ends.
+    """
+    end = end or month_end_before(today())
+    calendar = Calendar(start.replace(day=1) if start else shift_months(end, -35), end.replace(day=1))
     return receivables.receivables_by_month(Staged.open(spark, source), calendar)
 
 
 def customer_payment_behavior(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
     """Show how promptly each customer pays, as a guide to credit limits and early-payment discounts."""
-    return receivables.payment_behavior(Staged.open(spark, source), settings.as_of)
+    return receivables.payment_behavior(Staged.open(spark, source), settings.report_date)
 
 
 def approx_days_to_pay(spark: SparkSession, source: Source | str) -> DataFrame:

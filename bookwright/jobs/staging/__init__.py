@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.functions.types import DATE, INT, LONG, MONEY, RATE, TEXT, TIME, schema
-from bookwright.jobs.close import ALL_SOURCES
+from bookwright.jobs.defaults import ALL_SOURCES
 from bookwright.operators import sync_feed
 from bookwright.operators.joins import union_all
 from bookwright.operators.parties import PARTY_TYPES, flatten_parties

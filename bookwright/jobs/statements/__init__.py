@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.functions.keys import COMPANY
-from bookwright.jobs.close import CORRECTED, HALF_YEAR_END, STANDARD, YEAR_END, YEAR_START
+from bookwright.jobs.defaults import CORRECTED, STANDARD
 from bookwright.operators import statements
 from bookwright.operators.cash_basis import cash_basis_legs
 from bookwright.operators.joins import union_all
@@ -93,19 +93,21 @@ def cash_basis_statements(
 
 
 def balance_sheet_totals(
-    spark: SparkSession, source: Source | str, settings: Settings = STANDARD, as_of: date = HALF_YEAR_END
+    spark: SparkSession, source: Source | str, settings: Settings = STANDARD, as_of: date | None = None
 ) -> DataFrame:
     """Total the assets, liabilities and equity of all companies at a date, to check against known figures."""
     books = Books.open(spark, source, settings)
-    return statements.balance_sheet_totals(books.balances, books.calendar, as_of)
+    return statements.balance_sheet_totals(books.balances, books.calendar, as_of or settings.report_date)
 
 
 def income_statement_totals(
     spark: SparkSession,
     source: Source | str,
     settings: Settings = STANDARD,
-    start: date = YEAR_START,
-    end: date = YEAR_END,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Total each company's revenue and expenses over a range of months, to check against known figures."""
+    """Total each company's revenue and expenses over a range of months, by default the year to date."""
+    end = end or settings.report_date
+    start = start or end.replace(month=1, day=1)
     return statements.income_statement_totals(Books.open(spark, source, settings).balances, start, end)

@@ -149,7 +149,7 @@ def payables_receivables(staged: Staged, settings: Settings) -> DataFrame:
             {
                 "transaction_with": F.col("party_type"),
                 "address": F.expr("IF(txn_type = 'bill', vendor_address, billing_address)"),
-                "days_overdue": days_overdue(settings.as_of),
+                "days_overdue": days_overdue(settings.report_date),
             }
         )
         .withColumns({"is_overdue": F.expr("days_overdue > 0"), **address})

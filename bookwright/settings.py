@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 
+from bookwright.functions.dates import today
+
 DOCUMENT_TYPES = frozenset(
     {
         "bill",
@@ -46,7 +48,7 @@ class Settings:
 
     Attributes:
         home_currency: Documents in this currency post at rate 1. Without one, all are converted.
-        as_of: The day on which overdue status and ages are judged.
+        as_of: The day on which overdue status and ages are judged. Without one, the day of the run in UTC.
         document_types: The kinds of document that the companies use.
         taxed_types: The kinds of document whose tax lines are posted.
         bundles: Expand the bundle lines of invoices into their components.
@@ -63,7 +65,7 @@ class Settings:
     """
 
     home_currency: str | None = None
-    as_of: date = field(default_factory=date.today)
+    as_of: date | None = None
     document_types: frozenset[str] = DOCUMENT_TYPES - OPT_IN_TYPES
     taxed_types: frozenset[str] = frozenset()
     bundles: bool = True
@@ -83,6 +85,11 @@ class Settings:
                 raise ValueError(f"{name} has unknown values {sorted(chosen - known)}; choose from {sorted(known)}")
             object.__setattr__(self, name, chosen)
 
+    @property
+    def report_date(self) -> date:
+        """``as_of``, or else today."""
+        return self.as_of or today()
+
     @property
     def tax_by_agency(self) -> bool:
         """Whether tax reaches an agency's account, which it can only do through the tax rates."""

@@ -12,9 +12,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bookwright import Books, Settings, Source
+from bookwright.cli import all_jobs
+from bookwright.close import YearEndClose
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 
 SETTINGS = Settings(home_currency="USD", as_of=date(2025, 1, 1))
+CLOSE = YearEndClose(2024, run_at=datetime(2025, 1, 3, 12))
+# Every job by name, with the dates of the sample books' close, for which the SQL definitions are written.
+CLOSING_JOBS = {name: getattr(CLOSE, name, job) for name, job in all_jobs().items()}
 _DEFAULTS = {"source_relation": "a", "sync_token": 0, "line_index": 0, "synced_at": "2024-01-01"}
 
 RECEIVABLE, PAYABLE, BANK, INCOME, EXPENSE, DISCOUNTS = 1, 2, 3, 4, 5, 6

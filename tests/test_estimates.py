@@ -6,11 +6,10 @@ import numpy as np
 import pytest
 
 from bookwright import Source
-from bookwright.jobs import predictions
 from bookwright.jobs.receivables import approx_days_to_pay
 from bookwright.jobs.sales import approx_active_customers
 from bookwright.sql_definitions import definition
-from tests.support import EXPENSE, assert_same_rows, chart, header, line, run_sql, source_of, values
+from tests.support import CLOSE, EXPENSE, assert_same_rows, chart, header, line, run_sql, source_of, values
 
 COMPANY = "source_relation"
 
@@ -64,7 +63,7 @@ def test_late_payment_beats_the_customers_own_record(spark, folder, record_prope
     cutoff = date(2024, 1, 1)
     past = invoices[(invoices.transaction_date < cutoff) & (invoices.due_date < cutoff)]
     record = past.groupby([COMPANY, "customer_id"]).late.mean().rename("record")
-    scored = predictions.predict_late_payment(spark, folder).toPandas()
+    scored = CLOSE.predict_late_payment(spark, folder).toPandas()
     scored = scored.merge(invoices[invoices.transaction_date >= cutoff], how="outer")
     scored = scored.join(record, on=record.index.names)
 
@@ -91,7 +90,7 @@ def test_expense_coding_beats_the_vendors_usual_account(spark, folder, record_pr
     later = lines[lines.later & lines[COMPANY].isin(past[COMPANY])]
     for name, keys in {"by_vendor": [COMPANY, "vendor_id"], "by_company": [COMPANY]}.items():
         later = later.join(past.groupby(keys).account_id.agg(lambda ids: ids.mode().min()).rename(name), on=keys)
-    scored = predictions.suggest_expense_account(spark, folder).toPandas().merge(later, how="outer")
+    scored = CLOSE.suggest_expense_account(spark, folder).toPandas().merge(later, how="outer")
 
     assert scored.booked_account_id.astype(int).equals(scored.account_id)
     assert scored.confidence.between(0, 1).all()
@@ -102,7 +101,7 @@ def test_expense_coding_beats_the_vendors_usual_account(spark, folder, record_pr
 
 
 def test_forecast_beats_last_years_average(spark, folder, record_property):
-    rows = predictions.forecast_cash_receipts(spark, folder).toPandas()
+    rows = CLOSE.forecast_cash_receipts(spark, folder).toPandas()
     exact = table(
         folder,
         """SELECT source_relation, period_first_day,
@@ -123,7 +122,7 @@ def test_forecast_beats_last_years_average(spark, folder, record_property):
 
 
 def test_segments_are_tighter_than_revenue_bands(spark, folder, record_property):
-    rows = predictions.segment_customers(spark, folder).toPandas()
+    rows = CLOSE.segment_customers(spark, folder).toPandas()
     points = np.log1p(rows[["recency_days", "document_count", "revenue"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
 
@@ -150,9 +149,9 @@ def test_models_do_not_look_ahead(spark, data_dir):
         txn_lines=lines.unionByName(lines.withColumn("txn_id", lines.txn_id + 10**6)),
     )
     for job, outcome in [
-        (predictions.forecast_cash_receipts, "actual_amount"),
-        (predictions.predict_late_payment, "is_late"),
-        (predictions.suggest_expense_account, "booked_account_id"),
+        (CLOSE.forecast_cash_receipts, "actual_amount"),
+        (CLOSE.predict_late_payment, "is_late"),
+        (CLOSE.suggest_expense_account, "booked_account_id"),
     ]:
         without, with_future = (job(spark, books).drop(outcome) for books in (until_autumn, inflated))
         if "txn_id" in with_future.columns:
@@ -172,9 +171,9 @@ def test_models_cope_with_almost_no_history(spark):
         ],
         txn_lines=[line("bill", None, txn_id, account_expense_account_id=EXPENSE) for txn_id in (1, 2)],
     )
-    assert values(predictions.predict_late_payment(spark, source), "is_late", "late_probability") == [(True, 0.5)]
-    suggested = predictions.suggest_expense_account(spark, source)
+    assert values(CLOSE.predict_late_payment(spark, source), "is_late", "late_probability") == [(True, 0.5)]
+    suggested = CLOSE.suggest_expense_account(spark, source)
     assert values(suggested, "suggested_account_id", "confidence") == [("5", 1)]
-    forecast = predictions.forecast_cash_receipts(spark, source)
+    forecast = CLOSE.forecast_cash_receipts(spark, source)
     assert values(forecast, "baseline_amount", "forecast_amount") == [(0, 0)] * 3
-    assert values(predictions.segment_customers(spark, source), "document_count", "segment") == [(1, 0)]
+    assert values(CLOSE.segment_customers(spark, source), "document_count", "segment") == [(1, 0)]
