@@ -80,6 +80,14 @@ class YearEndClose:
         """The open receivables at the month ends of this year and the two before."""
         return receivables.receivables_by_month(spark, source, end=self._year_end)
 
+    def credit_loss_allowance(self, spark: SparkSession, source: Source | str) -> DataFrame:
+        """The allowance for doubtful invoices at the year end."""
+        return receivables.credit_loss_allowance(spark, source, closing=self._year_end)
+
+    def unrealized_exchange_gains(self, spark: SparkSession, source: Source | str) -> DataFrame:
+        """The open foreign invoices and bills, revalued at each month end up to the year end."""
+        return receivables.unrealized_exchange_gains(spark, source, closing=self._year_end)
+
     def predict_late_payment(self, spark: SparkSession, source: Source | str, output: str | None = None) -> DataFrame:
         """The year's invoices, scored by a model of earlier years."""
         return predictions.predict_late_payment(spark, source, output, self._settings)

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright import schemas
+from bookwright.analytics.fiscal_years import close_fiscal_years
 from bookwright.functions.keys import COMPANY
-from bookwright.jobs.defaults import ALL_SOURCES, STANDARD
+from bookwright.jobs.defaults import ALL_SOURCES, CORRECTED, STANDARD
 from bookwright.operators.ledger import RUNNING_BALANCES
 from bookwright.operators.periods import activity_summary
-from bookwright.plans import refresh
+from bookwright.plans import audit_export, refresh
 from bookwright.plans.books import Books
 from bookwright.settings import Settings
 from bookwright.sources.source import Source
@@ -86,3 +87,19 @@ def ledger_by_period_corrected(
 def retained_earnings(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
     """Derive the monthly net income adjustment, through which profit reaches the balance sheet."""
     return Books.open(spark, source, settings).retained_earnings.to(schemas.BALANCES)
+
+
+def year_end_close(
+    spark: SparkSession, source: Source | str, settings: Settings = CORRECTED, first_month: int = 4
+) -> DataFrame:
+    """Split retained earnings into earlier fiscal years and the current one. By default a year starts in April."""
+    books = Books.open(spark, source, settings)
+    return close_fiscal_years(books.activity, books.chart, books.calendar, first_month)
+
+
+def export_audit_files(
+    spark: SparkSession, source: Source | str, output: str | None = None, settings: Settings = CORRECTED
+) -> DataFrame:
+    """Deliver each company's yearly journal as CSV files, numbered without gaps and checked by control totals."""
+    journal = audit_export.journal(Books.open(spark, source, settings))
+    return audit_export.export_journal(journal, Warehouse(spark, output))

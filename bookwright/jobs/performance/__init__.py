@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwright.analytics import performance
+from bookwright.analytics import cash_tracing, performance
 from bookwright.jobs.defaults import CORRECTED
 from bookwright.operators.parties import with_party
 from bookwright.plans.books import Books
@@ -51,3 +51,9 @@ def account_tree_rollup(spark: SparkSession, source: Source | str, settings: Set
     """Roll balances up the chart of accounts, through every level of sub-accounts."""
     books = Books.open(spark, source, settings)
     return performance.account_tree(books.staged.table("accounts"), books.activity)
+
+
+def cash_sources_and_uses(spark: SparkSession, source: Source | str, settings: Settings = CORRECTED) -> DataFrame:
+    """Trace each month's movements on the bank accounts to the accounts that the money came from or went to."""
+    books = Books.open(spark, source, settings)
+    return cash_tracing.cash_sources_and_uses(books.legs, books.chart)

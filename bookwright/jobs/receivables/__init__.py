@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwright.analytics import clusters, receivables, treasury
+from bookwright.analytics import clusters, counterparties, credits, receivables, treasury, valuation
 from bookwright.functions.dates import month_end_before, shift_months, today
 from bookwright.jobs.defaults import STANDARD
 from bookwright.operators.periods import Calendar
 from bookwright.operators.staging import Staged
 from bookwright.settings import Settings
 from bookwright.sources.source import Source
+from bookwright.sources.warehouse import Warehouse
 
 
 def aging_report(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
@@ -58,3 +59,28 @@ def realized_exchange_gains(spark: SparkSession, source: Source | str, settings:
 def undeposited_payments(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
     """List the customer payments that were received but never fully banked, for the bank reconciliation."""
     return treasury.undeposited_payments(Staged.open(spark, source), settings)
+
+
+def unrealized_exchange_gains(
+    spark: SparkSession, source: Source | str, settings: Settings = STANDARD, closing: date | None = None
+) -> DataFrame:
+    """Revalue open foreign invoices and bills at each month end up to a closing one, by default the last."""
+    closing = closing or month_end_before(settings.report_date)
+    return valuation.revalue_open_debts(Staged.open(spark, source), settings.home_currency, closing)
+
+
+def credit_loss_allowance(spark: SparkSession, source: Source | str, closing: date | None = None) -> DataFrame:
+    """Set the allowance for doubtful invoices at a month end, by default the last, from past losses by age."""
+    return valuation.loss_allowance(Staged.open(spark, source), closing or month_end_before(today()))
+
+
+def apply_open_credits(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Propose how unused credits settle open invoices and bills, oldest first, before reminders go out."""
+    return credits.apply_credits(Staged.open(spark, source))
+
+
+def resolve_counterparties(spark: SparkSession, source: Source | str, output: str | None = None) -> DataFrame:
+    """Publish which customers and vendors of all companies are one business, and total what it owes and is owed."""
+    staged = Staged.open(spark, source)
+    masters = Warehouse(spark, output).replace("counterparty_masters", counterparties.master_records(staged))
+    return counterparties.business_balances(staged, masters)

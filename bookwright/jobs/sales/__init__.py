@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.analytics import sales
+from bookwright.analytics.revenue_bridge import revenue_bridge
 from bookwright.jobs.defaults import STANDARD
 from bookwright.operators.staging import Staged
 from bookwright.plans.books import Books
@@ -29,3 +30,8 @@ def approx_active_customers(spark: SparkSession, source: Source | str) -> DataFr
 def tax_by_agency(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
     """Sum the figures for each agency's quarterly tax return."""
     return sales.tax_by_agency(Staged.open(spark, source), settings.home_currency)
+
+
+def customer_revenue_bridge(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
+    """Explain each company's quarterly change in sales by new, returning, growing, shrinking and lost customers."""
+    return revenue_bridge(Books.open(spark, source, settings).sales_lines())

@@ -23,6 +23,7 @@ from bookwright.operators.ledger import sign_legs
 from bookwright.operators.sizing import task_count
 
 MONTH = "period_first_day"
+PROFIT_SIGN = "CASE account_class WHEN 'Revenue' THEN 1 WHEN 'Expense' THEN -1 END"
 
 # The account that carries accumulated profit into the balance sheet. No chart contains it.
 NET_INCOME_ACCOUNT = {
@@ -149,8 +150,8 @@ def account_balances(activity: DataFrame, chart: DataFrame, calendar: Calendar)
 
 def retained_earnings(activity: DataFrame, calendar: Calendar, corrected: bool) -> DataFrame:
     """Each company's revenue less expenses by month, accumulated without any year-end close."""
-    sign = "CASE account_class WHEN 'Revenue' THEN 1 WHEN 'Expense' THEN -1 END"
-    income = activity.groupBy(COMPANY, MONTH).agg(*(total(f"{sign} * {m.change}").alias(m.change) for m in MEASURES))
+    profits = (total(f"{PROFIT_SIGN} * {m.change}").alias(m.change) for m in MEASURES)
+    income = activity.groupBy(COMPANY, MONTH).agg(*profits)
     dense = fill_months(income, [COMPANY], calendar, {m.ending: m.change for m in MEASURES})
     if corrected:
         dense = dense.selectExpr("*", *(f"{m.ending} - {m.change} AS {m.beginning}" for m in MEASURES))

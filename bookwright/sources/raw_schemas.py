@@ -178,10 +178,13 @@ RAW_SCHEMAS = {
         cash_flow_type=TEXT,
         ordinal=INT,
     ),
+    "exchange_rates": schema(rate_id=LONG, currency_id=TEXT, rate_date=DATE, rate=RAW_RATE, synced_at=TIME),
 }
 
-# The tables that are replicated from the bookkeeping service, as opposed to its feed and the user's rules.
-REPLICATED_TABLES = tuple(name for name, columns in RAW_SCHEMAS.items() if "synced_at" in columns.names)
+# The tables that are replicated from the bookkeeping service, as opposed to its feed, the rules and market quotes.
+REPLICATED_TABLES = tuple(
+    name for name, columns in RAW_SCHEMAS.items() if {"source_relation", "synced_at"} <= set(columns.names)
+)
 
 
 def entity_column(table: str) -> str | None:

@@ -34,6 +34,7 @@ _TABLES = {
     "accounts": (120, ("source_relation", "account_id"), False),
     "tax_rates": (40, ("source_relation", "tax_rate_id"), False),
     "report_rules": (16, ("rule_id",), False),
+    "exchange_rates": (60, ("rate_id", "currency_id", "rate_date"), False),
 }
 _ALWAYS_SET = {"source_relation", "synced_at", "received_at", "txn_type", "rule_set"}
 _OFTEN_SET = {"amount", "total_amount", "transaction_date", "due_date", "linked_type", "linked_id", "payload", "active"}
@@ -86,7 +87,7 @@ def _row(draw: random.Random, columns: T.StructType, key: set[str]) -> dict:
 def _value(draw: random.Random, column: T.StructField) -> object:
     if column.name in _CHOICES:
         return draw.choice(_CHOICES[column.name])
-    if column.name in ("feed_id", "rule_id"):
+    if column.name in ("feed_id", "rule_id", "rate_id"):
         return draw.randrange(10**6)
     if column.name == "payload":
         return _payload(draw)
