@@ -1,12 +1,14 @@
 """The command line, and what holds for all jobs."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from bookwright import Warehouse
 from bookwright.cli import all_jobs, main
 from tests.messy_books import write_messy_books
+from tests.support import header, source_of, values
 
 
 @pytest.fixture
@@ -33,6 +35,16 @@ def test_run_applies_the_configuration_and_publishes_the_result(run, data_dir):
     assert report.where("not_due <> open_amount").isEmpty()
 
 
+def test_dates_default_to_the_time_of_the_run(spark):
+    today = datetime.now(UTC).date()
+    invoice = header("invoice", balance=1, due_date=str(today - timedelta(10)), synced_at=str(today - timedelta(4)))
+    source, jobs, warehouse = source_of(spark, txn_headers=[invoice]), all_jobs(), Warehouse(spark)
+    assert values(jobs["ap_ar_report"](spark, source), "days_overdue") in ([(10,)], [(11,)])
+    assert values(jobs["source_freshness"](spark, source), "status") == [("error",)]
+    jobs["refresh_ledger"](spark, source, warehouse.root)
+    assert warehouse.snapshot("general_ledger").version == 1
+
+
 @pytest.mark.parametrize("mistake", ["colour = 1", "[settings]\ncolour = 1"])
 def test_a_misspelt_setting_is_refused(run, capsys, mistake):
     with pytest.raises(SystemExit):

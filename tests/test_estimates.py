@@ -121,8 +121,27 @@ def test_forecast_beats_last_years_average(spark, folder, record_property):
     assert error_ratio < 1
 
 
+def test_the_forecast_learns_from_the_oldest_receipts_too(spark):
+    def forecast(first_amount):
+        days = [f"{year}-{month:02d}-15" for year in (2022, 2023, 2024) for month in range(1, 13)]
+        receipts = [header("payment", n, day, total_amount=100 if n else first_amount) for n, day in enumerate(days)]
+        return values(CLOSE.forecast_cash_receipts(spark, source_of(spark, txn_headers=receipts)), "forecast_amount")
+
+    assert forecast(100) == [(100,)] * 3
+    assert all(amount > 101 for (amount,) in forecast(10))
+
+
 def test_segments_are_tighter_than_revenue_bands(spark, folder, record_property):
-    rows = CLOSE.segment_customers(spark, folder).toPandas()
+    found = CLOSE.segment_customers(spark, folder).toArrow()
+    profiles = f"""
+        SELECT source_relation, customer_id::TEXT AS customer_id, count(*) AS document_count,
+            DATE '2025-01-01' - max(transaction_date) AS recency_days, sum(round(total_amount * rate, 4)) AS revenue
+        FROM ({definition("live_documents")})
+        WHERE txn_type IN ('invoice', 'sales_receipt') AND customer_id NOT NULL AND total_amount > 0
+            AND year(transaction_date) < 2025
+        GROUP BY ALL"""
+    assert_same_rows(found.drop_columns("segment"), run_sql(folder, profiles))
+    rows = found.to_pandas()
     points = np.log1p(rows[["recency_days", "document_count", "revenue"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
 

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from bookwright import Books, Source
+from bookwright.operators import entries
 from bookwright.operators.postings import post
 from bookwright.operators.sizing import is_small
 from bookwright.operators.staging import Staged
 from bookwright.plans.build import REPORTS
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 from bookwright.sources.scratch import materialize
-from tests.support import SETTINGS
+from tests.support import CLOSE, SETTINGS
 
 
 def plan_of(rows):
@@ -29,12 +30,31 @@ def test_no_report_forces_a_broadcast_a_product_or_a_single_task(books, report):
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
-def test_all_document_types_post_from_one_narrow_scan_of_the_lines(spark, data_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(Books.open(spark, data_dir / "sf0.001", SETTINGS).legs))
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_posting_scans_the_lines_once_and_builds_the_item_lookup_once(request, session, data_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(entries, "materialize", lambda rows, what: steps.append(rows) or materialize(rows, what))
+    legs = Books.open(request.getfixturevalue(session), data_dir / "sf0.001", SETTINGS.with_all_sources()).legs
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(map(plan_of, [*steps, legs])))
     assert sum("sales_item_item_id" in scan for scan in scans) == 1
+    # The products and their parents.
+    assert sum("is_deleted" in scan and "income_account_id" in scan for scan in scans) == 2
     assert not any("description" in scan or "private_note" in scan for scan in scans)
 
 
+def test_report_lines_are_filtered_by_account_before_they_meet_their_headers(books):
+    plan = plan_of(books.expenses_sales_report())
+    topmost_join = re.search(r"\w+Join \[.*", plan)
+    assert "txn_type" in topmost_join[0] and "Expense" not in plan[: topmost_join.end()]
+    assert "Expense" in plan
+
+
+def test_a_line_meets_its_companys_accounts_only_after_its_words_are_summed(large_scale, data_dir):
+    plan = plan_of(CLOSE.suggest_expense_account(large_scale, data_dir / "sf0.001"))
+    above, _, below = plan.partition("Generate inline(chart")
+    assert "explode(words" in below and not re.search("Join|Generate", above)
+
+
 def test_the_type_reaches_the_scan_and_versions_are_thinned_before_the_shuffle(spark, data_dir):
     plan = plan_of(Staged.open(spark, data_dir / "sf0.001").documents("bill"))
     assert "EqualTo(txn_type,bill)" in plan
@@ -50,17 +70,24 @@ def test_only_files_of_known_small_size_are_broadcast(spark, data_dir):
     assert not is_small(accounts)
 
 
-def books_with_a_long_document(session, txn_type):
-    """90,000 lines in 1,000 documents, a third of them in one."""
+def books_with_a_long_document(session, txn_type, lines=90_000, repeated_by=None):
+    """Lines in 1,000 documents, a third of them in one. That one has 300 rows in the table ``repeated_by``."""
     document = ("'a' AS source_relation", f"'{txn_type}' AS txn_type", "IF(id % 3 = 0, 0, id % 1000) AS txn_id")
     made = {
         "txn_headers": session.range(3000).selectExpr(*document, "int(id) AS sync_token"),
-        "txn_lines": session.range(90_000).selectExpr(*document, "int(id) line_index", "1 amount", "1 account_id"),
+        "txn_lines": session.range(lines).selectExpr(*document, "int(id) line_index", "1 amount", "1 account_id"),
     }
+    if repeated_by:
+        made[repeated_by] = made["txn_lines"].where("txn_id = 0 AND line_index < 900")
     stored = {name: materialize(rows.to(RAW_SCHEMAS[name]), name) for name, rows in made.items()}
     return Staged(Source.frames(session, **stored))
 
 
+def rows_by_task(rows, needed):
+    tasks = rows.selectExpr("spark_partition_id() AS task", needed).groupBy("task")
+    return [count for _, count in tasks.agg({needed: "count"}).collect()]
+
+
 def session_with(spark, settings):
     session = spark.newSession()
     for name, value in {"sql.autoBroadcastJoinThreshold": "-1", "sql.shuffle.partitions": "32", **settings}.items():
@@ -68,11 +95,30 @@ def session_with(spark, settings):
     return session
 
 
-def test_a_long_document_is_salted(spark):
-    session = session_with(spark, {"sql.adaptive.enabled": "false", "bookwright.rowsPerTask": "2000"})
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_a_long_document_is_salted_however_small_its_file(spark, broadcast_limit):
+    settings = {"sql.adaptive.enabled": "false", "sql.autoBroadcastJoinThreshold": broadcast_limit}
+    session = session_with(spark, settings | {"bookwright.rowsPerTask": "2000"})
     legs = post(books_with_a_long_document(session, "journal_entry"), SETTINGS, ["journal_entry"])
-    per_task = [row["count"] for row in legs.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
-    assert sum(per_task) == 90_000 and max(per_task) < 9_000
+    per_task = rows_by_task(legs, "amount")
+    assert "_piece" in plan_of(legs) and sum(per_task) == 90_000
+    assert max(per_task) < (9_000 if broadcast_limit == "-1" else 30_000)
+
+
+def test_a_crowded_series_in_a_small_file_is_sliced(spark):
+    settings = {"sql.adaptive.enabled": "false", "sql.autoBroadcastJoinThreshold": "10MB"}
+    session = session_with(spark, settings | {"bookwright.rowsPerTask": "5000"})
+    ledger = Books(books_with_a_long_document(session, "journal_entry"), SETTINGS).general_ledger()
+    per_task = rows_by_task(ledger, "running_balance")
+    assert sum(per_task) == 90_000 and max(per_task) < 15_000
+
+
+@pytest.mark.parametrize(("rule", "repeated_by"), [("invoice", "bundle_lines"), ("purchase_tax", "tax_lines")])
+def test_a_document_whose_lines_multiply_is_spread_over_tasks(spark, rule, repeated_by):
+    session = session_with(spark, {"sql.adaptive.enabled": "false"})
+    staged = books_with_a_long_document(session, rule.removesuffix("_tax"), 9000, repeated_by)
+    per_task = rows_by_task(post(staged, SETTINGS.with_all_sources(), [rule]), "amount")
+    assert sum(per_task) > 2 * 3000 * 300 and max(per_task) < sum(per_task) / 5
 
 
 @pytest.mark.parametrize("txn_type", ["journal_entry", "invoice"])
