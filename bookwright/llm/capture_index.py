@@ -42,14 +42,14 @@ def url_key(url: str) -> str:
     return f"{site}{port}){path or '/'}{parameters}"
 
 
-def capture_histories(captures: DataFrame, rows_per_range: int = 200_000) -> DataFrame:
-    """Order captures by ``url_key``, ``captured_at`` and ``record_id``.
+def capture_histories(captures: DataFrame, rows_per_range: int = 200_000, tie: str = "record_id") -> DataFrame:
+    """Order captures by ``url_key``, ``captured_at`` and the text of the column ``tie``.
 
     All columns are kept, so leave payloads out. Added, in place of any of the same name, are ``url_key``, the
     ``position`` in the whole index from 0, and which ``visit`` of how many ``visits`` to its URL key the capture
     is. Nulls sort first, repeated rows get a position each, and an empty table stays empty.
     """
-    runs = store(_sorted_runs(captures.drop(*_ADDED)), "runs")
+    runs = store(_sorted_runs(captures.drop(*_ADDED), tie), "runs")
     ranges = max(ceil(runs.count() / rows_per_range), captures.sparkSession.sparkContext.defaultParallelism)
     merged = store(_merged(runs.repartitionByRange(ranges, *_ORDER).sortWithinPartitions("run", "place")), "index")
 
@@ -85,12 +85,12 @@ def merge_runs(runs: Sequence[Iterable[tuple]]) -> Iterator[tuple]:
         play(winner)
 
 
-def _sorted_runs(captures: DataFrame) -> DataFrame:
+def _sorted_runs(captures: DataFrame, tie: str) -> DataFrame:
     """Each Arrow batch as one sorted ``run``, whose rows know their ``place`` in it."""
     keyed = captures.selectExpr(
         "coalesce(url, '') AS url_key",
         f"coalesce(unix_micros(captured_at), {np.iinfo(np.int64).min}L) AS moment",
-        "coalesce(record_id, '') AS tie",
+        f"coalesce(string({tie}), '') AS tie",
         "struct(*) AS row",
     )
 

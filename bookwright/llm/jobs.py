@@ -108,7 +108,8 @@ def archived_pages(spark: SparkSession, folder: str, archive_folder: str | None
     manifest = write_archives(pages, archive_folder or scratch_folder(spark, "warc"), datetime.now(UTC))
     records = read_archives(manifest).withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
     records = store(records.withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType)), "records")
-    index = store(capture_histories(records).withColumn("response_id", F.coalesce("refers_to", "record_id")), "index")
+    index = store(capture_histories(records, tie="page_id"), "index")
+    index = index.withColumn("response_id", F.coalesce("refers_to", "record_id"))
     response = "max(IF(record_type = 'response', struct(page_id, payload_bytes, payload_digest), NULL))"
     return with_group_values(index, ["response_id"], ["position"], response=response).selectExpr(
         "page_id",
