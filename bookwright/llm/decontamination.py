@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import Ragged, small_batches
-from bookwright.llm.frames import DOCUMENT_KEY, column_ddl, map_batches, store, without_documents
+from bookwright.llm.frames import DOCUMENT_KEY, column_ddl, map_batches, store, store_result, without_documents
 from bookwright.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -72,25 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     it. Case and punctuation do not count. Texts and items that are null or have no word match nothing, repeated
     rows of either table count once, null ids are reported as null, and other columns are ignored.
     """
-    answer = "answer" if "answer" in benchmark.columns else "NULL"
-    items = benchmark.selectExpr("item_id", "text", f"CAST({answer} AS string) AS answer").distinct()
-    size = items.selectExpr("sum(octet_length(concat_ws('', text, answer)))").first()[0]
-    blocks = ceil((size or 1) / search.block_bytes)
-
-    corpus = store(_coded(docs), "words")
-    frequencies = corpus_frequencies(corpus)
-    schema = (
-        f"{column_ddl(docs, 'doc_id')}, key string, {column_ddl(items, 'item_id')}, "
-        "cosine double, overlap double, answer_found boolean"
-    )
-    found = []
-    for number in range(blocks):
-        block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow().sort_by("text")
-        space = learn_space(corpus, frequencies, word_codes(block["text"]), search)
-        found.append(store(_search(corpus, block, space, search, schema), "leaks"))
-    strongest = F.expr("max(struct(overlap, answer_found, cosine)) AS evidence")
-    leaks = reduce(DataFrame.union, found).groupBy("doc_id", "key", "item_id").agg(strongest)
-    return leaks.select("doc_id", "key", "item_id", "evidence.*")
+    return store_result(docs.sparkSession, lambda: _leaks(docs, benchmark, search), "leaks")
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -176,6 +158,28 @@ class Item:
         return (overlap, answered) if answered or overlap >= search.min_overlap else None
 
 
+def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    answer = "answer" if "answer" in benchmark.columns else "NULL"
+    items = benchmark.selectExpr("item_id", "text", f"CAST({answer} AS string) AS answer").distinct()
+    size = items.selectExpr("sum(octet_length(concat_ws('', text, answer)))").first()[0]
+    blocks = ceil((size or 1) / search.block_bytes)
+
+    corpus = store(_coded(docs), "words")
+    frequencies = corpus_frequencies(corpus)
+    schema = (
+        f"{column_ddl(docs, 'doc_id')}, key string, {column_ddl(items, 'item_id')}, "
+        "cosine double, overlap double, answer_found boolean"
+    )
+    found = []
+    for number in range(blocks):
+        block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow().sort_by("text")
+        space = learn_space(corpus, frequencies, word_codes(block["text"]), search)
+        found.append(store(_search(corpus, block, space, search, schema), "leaks"))
+    strongest = F.expr("max(struct(overlap, answer_found, cosine)) AS evidence")
+    leaks = reduce(DataFrame.union, found).groupBy("doc_id", "key", "item_id").agg(strongest)
+    return leaks.select("doc_id", "key", "item_id", "evidence.*")
+
+
 def _coded(docs: DataFrame) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

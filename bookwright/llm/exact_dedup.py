@@ -71,7 +71,7 @@ def copy_groups(docs: DataFrame, salts: int = 16, digest: Callable[[Column], Col
 
 def drop_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """The rows that ``copy_groups`` keeps, with all their columns."""
-    return one_per_group(docs, copy_groups(docs, salts).where("group_size > 1"))
+    return one_per_group(docs, lambda: copy_groups(docs, salts).where("group_size > 1"))
 
 
 def _combine(rows: DataFrame, salts: int) -> DataFrame:

@@ -1,16 +1,17 @@
 """DataFrame steps that the corpus operators share. None of them sends a whole group to one task."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookwright.operators.sizing import shuffle_partitions
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import materialize, scratch_scope
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -37,6 +38,13 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns, and remove all the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, compute(), purpose)
+
+
 def map_batches(rows: DataFrame, step: BatchStep, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for rows that hold whole texts.
 
@@ -104,13 +112,17 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return untouched.union(affected.join(unwanted, "key", "anti")).select("row.*")
 
 
-def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, members: Callable[[], DataFrame]) -> DataFrame:
     """All columns of ``docs``, less the ``members`` that are not ``kept``, and with one row of those that are.
 
-    ``members`` has a row with the ``key`` of each row of ``docs`` that is in a group.
+    ``members`` computes a row with the ``key`` of each row of ``docs`` that is in a group.
     """
-    fates = members.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
-    fates = store(fates.where("NOT kept OR repeats > 1"), "dropped")
+
+    def affected() -> DataFrame:
+        documents = members().groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
+        return documents.where("NOT kept OR repeats > 1")
+
+    fates = store_result(docs.sparkSession, affected, "dropped")
     others, repeated = without_documents(docs, fates), fates.where("kept")
     if repeated.isEmpty():
         return others

@@ -27,6 +27,11 @@ _BITMAP_DISTANCE = """
 """
 
 
+def keep_one_per_class(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One row of each of the ``JaccardJoin.classes``, that of ``component_id``, with all its columns."""
+    return one_per_group(docs, JaccardJoin(docs, words, threshold).classes)
+
+
 class JaccardJoin:
     """The links between documents whose sets of ``words``-word shingles have at least ``threshold`` similarity.
 
@@ -79,10 +84,6 @@ class JaccardJoin:
             "least(first_a, first_b).doc_id AS doc_a", "greatest(first_a, first_b).doc_id AS doc_b", "jaccard"
         )
 
-    def deduplicated(self) -> DataFrame:
-        """One row of each class, that of ``component_id``, with all its columns."""
-        return one_per_group(self._docs, self.classes())
-
     @cached_property
     def _signatures(self) -> DataFrame:
         frequencies = shingle_frequencies(self._docs, self._words, self._counter_bits)

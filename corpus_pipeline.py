@@ -4,12 +4,14 @@ Each stage takes the session, what the stage before it kept, and the corpus fold
 Parquet and read again, so a lost executor never sends the work back further than one stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.llm.decontamination import drop_contaminated
 from bookwright.llm.exact_dedup import drop_copies
-from bookwright.llm.frames import store
-from bookwright.llm.jaccard_join import JaccardJoin
+from bookwright.llm.frames import store_result
+from bookwright.llm.jaccard_join import keep_one_per_class
 from bookwright.llm.jobs import SEQUENCE_TOKENS, read_table, training_pieces
 from bookwright.llm.language import keep_identified, learn_languages
 from bookwright.llm.packing import pack
@@ -27,7 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of the documents linked by a Jaccard similarity of 0.8 on five-word shingles."""
-    return JaccardJoin(docs, words=5, threshold=0.8).deduplicated()
+    return keep_one_per_class(docs, words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = store(stage(spark, rows, sf_dir), name)
+        rows = store_result(spark, partial(stage, spark, rows, sf_dir), name)
     return rows

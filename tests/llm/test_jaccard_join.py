@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from bookwright.llm.jaccard_join import JaccardJoin
+from bookwright.llm.jaccard_join import JaccardJoin, keep_one_per_class
 from bookwright.llm.jobs import near_copies, read_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, documents, prose, words
 from tests.support import values
@@ -85,7 +85,7 @@ def test_odd_rows_get_a_class_each(odd_docs):
     expected = [(None, 0, None), (None, 56, None), (None, 56, 6), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4)]
     expected += [(5, 56, 5), (5, 56, 5), (6, 56, 6), (6, 56, 6), (7, 239_996, 7), (8, 1, 8), (9, 1, 9)]
     assert values(join.classes(), "doc_id", "n_shingles", "component_id") == expected
-    kept = join.deduplicated()
+    kept = keep_one_per_class(odd_docs)
     assert kept.columns == odd_docs.columns
     assert counted(kept, "doc_id", "text") == dict.fromkeys(set(ODD_ROWS) - {(None, prose(6))}, 1)
 
