@@ -51,9 +51,14 @@ def map_batches(rows: DataFrame, step: BatchStep, schema: StructType | str) -> D
     Spark's default batch of 64 MB is held several times over outside the executor's heap. So unless the session
     has chosen a size, it is given a small one, which has to stay set until the result is computed.
     """
+
+    def tidy_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        _release_memory()
+
     conf = rows.sparkSession.conf
     conf.set(_ARROW_BATCH_SETTING, conf.get(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES)))
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(tidy_step, schema)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -170,6 +175,13 @@ def column_ddl(rows: DataFrame, name: str) -> str:
     return f"{name} {rows.schema[name].dataType.simpleString()}"
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    # The system pool trims the C heap, in which numpy's arrays and the tokenizer lay.
+    pa.system_memory_pool().release_unused()
+
+
 def _slice_batch(slices: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(
         {
