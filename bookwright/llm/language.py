@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import Ragged, folded, small_batches, unroll
@@ -41,16 +41,16 @@ class Automaton(NamedTuple):
 def learn_languages(labelled: DataFrame, passages: int = 300, max_languages: int = 200) -> dict[str, Automaton]:
     """An automaton for each ``lang``, from a passage of 160 characters of up to ``passages`` of its documents.
 
-    Documents are drawn by a hash of ``doc_id`` and the passage. Rows without a language or a letter teach
-    nothing, a repeated passage counts once, and more than ``max_languages`` languages are an error.
+    Documents are hashed into that many lots, and the lowest hash of each is drawn. Rows without a language or
+    a letter teach nothing, a repeated passage counts once, and more than ``max_languages`` languages are an error.
     """
     middle = f"substr(text, greatest(1, (length(text) - {_PASSAGE_CHARS}) DIV 2), {_PASSAGE_CHARS}) AS passage"
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "passage"))
     sample = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .selectExpr("doc_id", "lang", middle)
-        .withColumn("nth", F.row_number().over(draw))
-        .where(F.col("nth") <= passages)
+        .withColumn("draw", F.xxhash64("doc_id", "passage"))
+        .groupBy("lang", F.pmod("draw", F.lit(passages)))
+        .agg(F.min_by("passage", "draw").alias("passage"))
         .groupBy("lang")
         .agg(F.expr("array_join(sort_array(collect_set(passage)), ' ')"))
         .take(max_languages + 1)
