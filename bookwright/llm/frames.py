@@ -20,7 +20,8 @@ DOCUMENT_KEY = "concat_ws(':', doc_id, hex(xxhash64(text)))"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 4 << 20
+# Arrow doubles its buffers, and a batch ends only after the row that fills it. This keeps most within a megabyte.
+_ARROW_BATCH_BYTES = 900 << 10
 _LANES = 1024
 _MARKED_BUCKETS = 1 << 21
 _SLICE_VALUES = 1 << 15

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from bookwright.llm.frames import column_ddl, map_batches
 UNDETERMINED = "und"
 _PASSAGE_CHARS = 160
 _BLOCK_BYTES = 512
-_BATCH_BYTES = 2 << 20
 # Folded text has no zero byte, so that is free to pad blocks.
 _PADDING = 0
 
@@ -67,10 +67,11 @@ def identify_languages(docs: DataFrame, languages: dict[str, Automaton]) -> Data
     no language was learned, is ``und`` with zeros. Ties go to the language that sorts first. Repeated rows
     and null ids are answered like any others, and no column but ``text`` is looked at.
     """
+    shared = _broadcast(docs, languages)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=_BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(batch["text"], languages)})
+        for batch in small_batches(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(batch["text"], shared.value)})
 
     schema = f"{column_ddl(docs, 'doc_id')}, lang_pred string, score double, match_length double"
     return map_batches(docs.select("doc_id", "text"), identify, schema)
@@ -85,12 +86,13 @@ def keep_identified(
     fewer than ``min_match_length`` bytes at a time, as in an unknown script. If no language was learned there
     is nothing to judge by, and only texts without letters go.
     """
+    shared = _broadcast(docs, languages)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=_BATCH_BYTES):
-            found = _predict(batch["text"], languages)
+        for batch in small_batches(batches):
+            found = _predict(batch["text"], shared.value)
             is_clear = (found["score"] >= min_score) & (found["match_length"] >= min_match_length)
-            yield batch.select(["row"]).filter(_has_letter(batch["text"]) & (is_clear | (not languages)))
+            yield batch.select(["row"]).filter(_has_letter(batch["text"]) & (is_clear | (not shared.value)))
 
     rows = docs.select("text", F.struct("*").alias("row"))
     return map_batches(rows, keep, rows.drop("text").schema).select("row.*")
@@ -152,13 +154,18 @@ def count_phrases(texts: Ragged, automata: list[Automaton]) -> np.ndarray:
     return np.column_stack(counts)
 
 
-def _predict(texts: pa.Array, languages: dict[str, Automaton]) -> dict[str, np.ndarray]:
+def _broadcast(docs: DataFrame, languages: dict[str, Automaton]) -> Broadcast:
+    """The automata as plain tuples, of which each Python worker then holds a single copy."""
+    return docs.sparkSession.sparkContext.broadcast({lang: tuple(automaton) for lang, automaton in languages.items()})
+
+
+def _predict(texts: pa.Array, languages: dict[str, tuple]) -> dict[str, np.ndarray]:
     if not languages:
         zeros = np.zeros(len(texts))
         return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": zeros, "match_length": zeros}
     letters, known = _letters(texts), _has_letter(texts)
     phrases = count_phrases(letters, list(languages.values()))
-    bits = np.array([automaton.bits_per_phrase for automaton in languages.values()])
+    bits = np.array([bits_per_phrase for *_, bits_per_phrase in languages.values()])
     normalised = phrases * bits / bits.max()
     best = normalised.argmin(axis=1)
     # Each further phrase makes a language e times less likely.

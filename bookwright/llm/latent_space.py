@@ -18,7 +18,6 @@ from bookwright.llm.frames import sum_over_tasks
 PASSAGE_WORDS = 32
 # Words are hashed to terms. Term 0 pads short passages, and its frequency holds the number of all passages.
 _TERMS = (1 << 19) + 1
-_BATCH_BYTES = 2 << 20
 _OVERSAMPLING = 16
 _ROWS_IN_CACHE = 32
 
@@ -64,7 +63,7 @@ def word_codes(texts: pa.Array) -> Ragged:
 
 def coded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Small batches, each with the word codes that its binary column ``words`` holds."""
-    return ((batch, from_binary(batch["words"], np.uint32)) for batch in small_batches(batches, "words", _BATCH_BYTES))
+    return ((batch, from_binary(batch["words"], np.uint32)) for batch in small_batches(batches, "words"))
 
 
 def cut_passages(words: Ragged, stride: int = PASSAGE_WORDS) -> Passages:
@@ -171,4 +170,6 @@ def _times(columns: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.nd
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + np.float32(1e-30))[:, None]
+    """Scale rows to length 1, in place."""
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + np.float32(1e-30))[:, None]
+    return vectors

@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,8 @@ from bookwright.llm.arrays import Ragged, bounds_of, from_binary, small_batches,
 from bookwright.llm.frames import column_ddl, map_batches
 
 TOKEN_ID = np.dtype("<u4")
-_BATCH_BYTES = 2 << 20
+# The cache is hashed anew for every call, so fewer calls are faster.
+_BATCHES_PER_CALL = 2
 _CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 128
 # Whether a UTF-8 byte certainly begins something other than white space. The four exceptions can begin Unicode spaces.
@@ -32,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in small_batches(batches, size=_BATCH_BYTES):
+        for batch in map(pa.concat_batches, batched(small_batches(batches), _BATCHES_PER_CALL)):
             encoder = encoder or Encoder(definition)
             encoded = encoder.encode(batch["text"])
             sizes = encoded.lengths + 1
@@ -66,10 +67,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._by_word = _is_plain_byte_level(self._tokenizer)
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size(with_added_tokens=False)))
+        self._token_bytes = np.fromiter((len(spelling or "") for spelling in spellings), np.int64)
+        self._by_word = self._token_bytes.all() and _is_plain_byte_level(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
