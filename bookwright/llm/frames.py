@@ -19,9 +19,13 @@ BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 DOCUMENT_KEY = "concat_ws(':', doc_id, hex(xxhash64(text)))"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# Arrow doubles its buffers, and a batch ends only after the row that fills it. This keeps most within a megabyte.
-_ARROW_BATCH_BYTES = 900 << 10
+# Settings that bound what wide rows take outside an executor's heap.
+_SMALL_BUFFERS = {
+    # Arrow doubles its buffers, and a batch ends only after the row that fills it. This keeps most within a megabyte.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "900k",
+    # A vectored read gains nothing on one wide column, and each of its threads keeps a buffer of the column's size.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 _LANES = 1024
 _MARKED_BUCKETS = 1 << 21
 _SLICE_VALUES = 1 << 15
@@ -49,8 +53,8 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose:
 def map_batches(rows: DataFrame, step: BatchStep, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for rows that hold whole texts.
 
-    Spark's default batch of 64 MB is held several times over outside the executor's heap. So unless the session
-    has chosen a size, it is given a small one, which has to stay set until the result is computed.
+    Spark's default buffers would leave the Python workers little room beside the JVM. So where the session has
+    made no choice of its own it is given small ones, which have to stay set until the result is computed.
     """
 
     def tidy_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +62,8 @@ def map_batches(rows: DataFrame, step: BatchStep, schema: StructType | str) -> D
         _release_memory()
 
     conf = rows.sparkSession.conf
-    conf.set(_ARROW_BATCH_SETTING, conf.get(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES)))
+    for name, value in _SMALL_BUFFERS.items():
+        conf.set(name, conf.get(name, value))
     return rows.mapInArrow(tidy_step, schema)
 
 

@@ -29,13 +29,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     A null or empty text is the end id alone, and the spelling of a special token in a text is ordinary text.
     Every row is tokenized, also if it is repeated or its id is null. Other columns are ignored.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder that it puts there.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in map(pa.concat_batches, batched(small_batches(batches), _BATCHES_PER_CALL)):
-            encoder = encoder or Encoder(definition)
-            encoded = encoder.encode(batch["text"])
+            encoded = shared.value["encoder"].encode(batch["text"])
             sizes = encoded.lengths + 1
             doc, piece = unroll(-(-sizes // capacity))
             first = ((sizes - 1) % capacity + 1)[doc]
