@@ -99,9 +99,12 @@ class Warehouse:
             self._commit(name, current.version, [], StructType.fromJson(current.schema), None)
 
     def read(self, name: str, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """A table as last published or in an earlier version, whole or only some of its parts."""
+        """A table as last published or in an earlier version, whole or only some of its parts.
+
+        Rows that were published without parts count as part of each, so the first change sorts them into theirs.
+        """
         snapshot = self._published(name, version)
-        wanted = {*map(str, parts or ())}
+        wanted = {"", *map(str, parts or ())}
         folders = [folder for folder in snapshot.folders if parts is None or _part_of(folder) in wanted]
         return self._open(folders, StructType.fromJson(snapshot.schema))
 

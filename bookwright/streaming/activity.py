@@ -9,7 +9,7 @@ from bookwright.operators.entries import ItemAccounts
 from bookwright.operators.periods import CONVERTED, MONTH, PLAIN, monthly_activity
 from bookwright.operators.posting_rules import LINE_CODINGS
 from bookwright.operators.postings import post
-from bookwright.operators.staging import ids_as_text
+from bookwright.operators.staging import ids_as_text, with_document_type
 from bookwright.plans.books import Books
 from bookwright.sources.buckets import BucketedTable
 from bookwright.sources.scratch import materialize
@@ -34,15 +34,20 @@ class AccountActivity(StreamJob):
         super().__init__(postable, MergedTable(warehouse, "account_activity", [COMPANY, MONTH], _add_up))
         self.postings = LogTable(warehouse, "line_postings")
         self._books = books
-        self._headers = BucketedTable(Warehouse(warehouse.spark), "headers", DOCUMENT)
-        self._headers.replace(self._headers.buckets, books.staged.documents(*_LINE_TYPES).drop(*_NOT_POSTED))
+        fixed = {"txn_headers": books.staged.documents(*_LINE_TYPES)}
+        if books.settings.bundles and books.settings.enabled("invoice"):
+            fixed["bundle_lines"] = with_document_type(books.staged.table("bundle_lines"))
+        self._by_document = [BucketedTable(Warehouse(warehouse.spark), name, DOCUMENT) for name in fixed]
+        for table in self._by_document:
+            table.replace(table.buckets, fixed[table.name].drop(*_NOT_POSTED))
         self._lookups = ItemAccounts(books.staged, books.settings)
         self._lookups.prepare(books.settings.enabled(*_LINE_TYPES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = ids_as_text(batch)
-        headers = only_matching(self._headers.read(self._headers.buckets_of(lines)), lines.select(*DOCUMENT))
-        staged = self._books.staged.replacing(txn_lines=lines, txn_headers=headers)
+        buckets = self._by_document[0].buckets_of(lines)
+        named = {table.name: only_matching(table.read(buckets), lines.select(*DOCUMENT)) for table in self._by_document}
+        staged = self._books.staged.replacing(txn_lines=lines, **named)
         legs = materialize(post(staged, self._books.settings, _LINE_TYPES, self._lookups), "legs")
         self.postings.commit(batch_id, legs)
         activity = monthly_activity(legs, self._books.chart).selectExpr(

@@ -70,7 +70,7 @@ class LogTable:
         if current is None or current.notes["batch_id"] < batch_id:
             count = current.version + 1 if current else 1
             part = (count & -count).bit_length() - 1
-            if part:
+            if current:
                 rows = self.warehouse.read(self.name, parts=range(part)).unionByName(rows)
             rows = rows.withColumn("part", F.lit(part))
             self.warehouse.replace_parts(self.name, rows, "part", range(part + 1), {"batch_id": batch_id})

@@ -12,7 +12,7 @@ from bookwright.streaming.activity import AccountActivity
 from bookwright.streaming.documents import CurrentDocuments, OpenBalances
 from bookwright.streaming.matching import PaymentMatching
 from bookwright.streaming.monitor import SyncMonitor
-from bookwright.streaming.runner import LogTable, read_stream
+from bookwright.streaming.runner import LogTable, MergedTable, read_stream
 from tests.support import INCOME, SETTINGS, arrow_table, books_of, header, line, link, values
 
 
@@ -146,6 +146,16 @@ def test_a_log_keeps_every_batch_once_in_few_folders(spark):
     assert values(warehouse.read("log"), "*") == [(batch,) for batch in range(13)]
 
 
+def test_tables_from_before_there_were_buckets_keep_their_rows(spark):
+    warehouse = Warehouse(spark)
+    for table in (LogTable(warehouse, "log"), MergedTable(warehouse, "merged", ["id"], lambda rows: rows.distinct())):
+        for batch in (0, 1):
+            warehouse.replace(table.name, spark.range(50), {"batch_id": batch})
+        for batch in (2, 3):
+            table.commit(batch, spark.range(48 + batch, 49 + batch))
+        assert values(warehouse.read(table.name), "id") == [(n,) for n in range(52)]
+
+
 def test_a_job_refuses_to_start_over_on_a_table_whose_checkpoint_is_gone(spark, tmp_path):
     job = CurrentDocuments(Inbox(spark, tmp_path, "txn_headers").stream, Warehouse(spark))
     job.apply(no_rows(spark, job.stream.schema), 0)
