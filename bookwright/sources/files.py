@@ -38,13 +38,12 @@ class FileSystem:
             stream.close()
 
     def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, which may be compressed. Little more than that is read."""
+        """The first line that is not empty in a UTF-8 file, which may be compressed. Little more than that is read."""
         stream = self._fs.open(self._path(path))
         try:
             codec = self._codecs.getCodec(self._path(path))
             content = codec.createInputStream(stream) if codec else stream
-            lines = getattr(self._jvm, "java.util.Scanner")(content, "UTF-8")
-            return lines.nextLine() if lines.hasNextLine() else ""
+            return getattr(self._jvm, "java.util.Scanner")(content, "UTF-8").findWithinHorizon(r"[^\r\n]+", 0) or ""
         finally:
             stream.close()
 

@@ -132,7 +132,7 @@ def test_exports_are_read_by_their_header_lines(spark, tmp_path):
 def test_a_quoted_cell_of_an_export_may_span_lines(spark, tmp_path):
     write_files(tmp_path / "a [old] {x}", {"notes": 'txn_id,note,total_amount\n1,"first\nsecond",5.00', "blank": ""})
     (tmp_path / "b").mkdir()
-    (tmp_path / "b" / "packed.csv.gz").write_bytes(gzip.compress(b"total_amount,txn_id\r\n7,2\r\n"))
+    (tmp_path / "b" / "packed.csv.gz").write_bytes(gzip.compress(b"\r\ntotal_amount,txn_id\r\n7,2\r\n"))
     rows = imports.union_company_exports(spark, str(tmp_path))
     assert values(rows, "source_relation", "txn_id", "total_amount") == [("a [old] {x}", "1", 5), ("b", "2", 7)]
 
