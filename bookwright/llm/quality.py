@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bookwright.llm.additive_model import AdditiveModel, fit_additive_model
 from bookwright.llm.arrays import from_binary, hash_spans, ngram_hashes, run_starts, small_batches, word_spans
-from bookwright.llm.frames import column_ddl, map_batches
+from bookwright.llm.frames import column_ddl, map_batches, store
 
 _PROSE_MARKS = ".,;:'\"()-"
 _BYTE_CLASSES = {
@@ -63,7 +63,10 @@ def learn_quality(features: DataFrame, labels: DataFrame, max_examples: int = 50
     Null labels and null ids are ignored, and labels that disagree about a document are averaged.
     """
     labels = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality")).dropna()
-    examples = features.join(labels, "doc_id").orderBy(F.xxhash64("doc_id", "features")).limit(max_examples).toArrow()
+    labelled, draw = store(features.join(labels, "doc_id"), "examples"), F.xxhash64("doc_id", "features")
+    # Thinned first, or every partition would send in a full sample of its own.
+    thinned = labelled.where(F.pmod(draw, F.lit(max(labelled.count(), 1))) < max_examples)
+    examples = thinned.orderBy(draw).limit(max_examples).toArrow()
     return fit_additive_model(_matrix(examples["features"].combine_chunks()), examples["quality"].to_numpy())
 
 
