@@ -59,8 +59,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 class Encoder:
     """A tokenizer that encodes each distinct word once, where that gives the same ids.
 
-    A plain byte-level BPE always starts a token at the space before a word, so its texts can be cut there
-    and put together from a cache. Any other tokenizer gets whole texts.
+    A plain byte-level BPE always starts a token at the space before a word and after its last letter, so its
+    texts can be cut there and put together from a cache. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -82,6 +82,7 @@ class Encoder:
 
         data, bounds = from_binary(texts)
         is_cut = _word_starts(Ragged(data, bounds))
+        is_cut[1:-1] |= _ends_word(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         known = len(self._words)
@@ -124,6 +125,11 @@ def _word_starts(texts: Ragged) -> np.ndarray:
     return starts
 
 
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """For each gap between two bytes, whether an ASCII letter is followed by white space, a digit or a common mark."""
+    return ((data[:-1] | 0x20) - ord("a") < 26) & (data[1:] < ord("A"))
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
