@@ -74,16 +74,27 @@ def pseudonymize(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
 def _spliced(between: Column, found: Column) -> Column:
     """The new ``text`` and its ``spans``, from the values found and the stretches of text around them."""
 
-    def note(so_far: Column, part: Column) -> Column:
-        start, length = so_far["end"] + F.length(part["before"]), F.length(part["value"]["old"])
-        span = F.struct(part["value"]["kind"].alias("kind"), start.alias("start"), length.alias("length"))
-        spans = F.when(part["value"]["new"].isNull(), so_far["spans"]).otherwise(F.array_append(so_far["spans"], span))
-        return F.struct((start + length).alias("end"), spans.alias("spans"))
-
-    parts = F.zip_with(between, found, lambda before, value: F.struct(before.alias("before"), value.alias("value")))
-    texts = F.zip_with(between, found, lambda before, value: F.concat_ws("", before, F.nvl(value["new"], value["old"])))
-    nothing = F.expr("struct(0 AS end, CAST(array() AS array<struct<kind: string, start: int, length: int>>) AS spans)")
-    return F.struct(F.array_join(texts, "").alias("text"), F.aggregate(parts, nothing, note)["spans"].alias("spans"))
+    def span(end: Column, value: Column) -> Column:
+        length = F.length(value["new"])
+        return F.struct(value["kind"].alias("kind"), (end - length).alias("start"), length.alias("length"))
+
+    def joined(parts: Column) -> Column:
+        spans = F.zip_with(let(F.transform(parts, lambda part: F.length(part)), _running_totals), found, span)
+        replaced = F.filter(spans, lambda each: each["length"].isNotNull())
+        return F.struct(F.array_join(parts, "").alias("text"), replaced.alias("spans"))
+
+    parts = F.zip_with(between, found, lambda before, value: F.concat_ws("", before, F.nvl(value["new"], value["old"])))
+    return let(parts, joined)
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The prefix sums of a non-empty array, by doubling. Appending each sum would copy all those before it."""
+
+    def doubled(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda total, place: total + F.nvl(F.get(sums, place - reach), F.lit(0)))
+
+    reaches = F.filter(_constants(tuple(1 << bit for bit in range(31))), lambda reach: reach < F.size(numbers))
+    return F.aggregate(reaches, numbers.cast("array<int>"), doubled)
 
 
 def _feistel(key: Column, restore: bool, numbers: Column, radices: Column) -> Column:

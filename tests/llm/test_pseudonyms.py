@@ -106,6 +106,15 @@ def test_dates_and_social_security_numbers_stay_in_range(spark):
     assert rewritten(spark, found, restore=True) == days + numbers
 
 
+def test_a_log_full_of_addresses_gets_every_span(spark):
+    # Every other address is invalid.
+    entries = [f"é 10.0.{n % 250}.{n % 2 * 999}" for n in range(40_000)]
+    found = pseudonymize(documents(spark, [(1, "\n".join(entries))]), KEY).first()
+    addresses = list(re.finditer(r"[\d.]+", found.text))
+    assert [(span.start, span.start + span.length) for span in found.spans] == [each.span() for each in addresses[::2]]
+    assert found.text.split("\n")[1::2] == entries[1::2]
+
+
 def test_odd_rows_and_their_columns_pass_unchanged(odd_docs, no_docs):
     found = pseudonymize(odd_docs, KEY)
     assert counted(found, "doc_id", "text") == Counter(ODD_ROWS)
