@@ -55,19 +55,18 @@ def write_archives(
     """Archive each row's ``html`` under its ``page_id`` and ``url`` in a new folder, and return the manifest.
 
     The manifest is stored in the subfolder ``manifest`` and has the ``path``, ``records`` and ``bytes`` of each file.
-    Of equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` (null last) is the response and
-    the other rows, its own repeats too, are revisits of it. Null html is empty and a null URL is ``about:blank``.
-    A record is dated by the timestamp ``fetched_at`` if there is one, and else ``crawled_at``. Other columns are
-    ignored, and an empty table writes no archive.
+    Of equal payloads of at least ``min_revisit_bytes``, the earliest capture of the smallest ``page_id`` (null
+    last) is the response and the other rows, its own repeats too, are revisits of it. Null html is empty and a null
+    URL is ``about:blank``. A record is dated by the timestamp ``fetched_at`` if there is one, and else
+    ``crawled_at``. Other columns are ignored, and an empty table writes no archive.
     """
     fetched_at = F.col("fetched_at") if dict(pages.dtypes).get("fetched_at") == "timestamp" else F.lit(None)
     rows = pages.select(
-        F.expr("concat_ws(':', page_id, hex(xxhash64(coalesce(html, '')))) AS key"),
         "page_id",
         F.coalesce(F.nullif("url", F.lit("")), F.lit(_UNKNOWN_URL)).alias("url"),
         F.coalesce(fetched_at, F.lit(crawled_at)).alias("captured_at"),
         F.expr("binary(coalesce(html, '')) AS payload"),
-    )
+    ).withColumn("key", F.expr("concat_ws(':', page_id, hex(xxhash64(url, captured_at, payload)))"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_capture(row, folder) for batch in small_batches(batches, "payload") for row in batch.to_pylist())
@@ -105,14 +104,17 @@ def read_archives(manifest: DataFrame) -> DataFrame:
 
 
 def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add the ``original`` capture of each large payload that recurs, and number the rows of one key as ``repeat``."""
-    capture = "struct(page_id IS NULL AS unnamed, page_id, key, captured_at, url) AS capture"
+    """Add the ``original`` capture of each large payload that recurs, and number the rows of one key as ``repeat``.
+
+    The key covers the URL and the time, so a page that is fetched again and again is spread over tasks.
+    """
+    capture = "struct(page_id IS NULL AS unnamed, page_id, captured_at, url, key) AS capture"
     # Not the SHA-1 of the headers, for which colliding payloads are known.
     digests = store(rows.selectExpr("unhex(sha2(payload, 256)) AS digest", capture), "digests")
     groups = with_group_values(digests, ["digest"], ["capture"], original="min(capture)", size="count(*)")
     originals = store(groups.where("size > 1").select("capture.key", "original").distinct(), "originals")
     affected, untouched = split_by_presence(rows, originals, "key")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("captured_at", "url"))
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     original = F.when(F.length("payload") >= min_revisit_bytes, F.col("original"))
     affected = affected.join(originals, "key", "left").withColumns({"repeat": repeat, "original": original})
     return affected.unionByName(untouched.withColumn("repeat", F.lit(1)), allowMissingColumns=True)

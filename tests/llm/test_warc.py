@@ -77,6 +77,18 @@ def test_each_record_can_be_fetched_alone_and_small_payloads_are_not_revisits(sp
         assert (b"1970-01-01T00:01:00Z" if row.page_id == "6" else b"2024-05-01T12:00:00Z") in record
 
 
+def test_a_page_fetched_again_and_again_is_written_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pages = session.range(400, numPartitions=2).selectExpr(
+        "1L AS page_id", "'http://example.org/' AS url", "'same' AS html", "timestamp_seconds(999 - id) AS fetched_at"
+    )
+    manifest = write_archives(pages, f"{tmp_path}/crawl", CRAWL)
+    assert values(manifest, "sum(records)", "max(records) < 200") == [(400, True)]
+    first, *later = read_archives(manifest).orderBy("captured_at").collect()
+    assert first.record_type == "response" and {row.refers_to for row in later} == {first.record_id}
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     manifest = write_archives(frame(spark, ODD_PAGES[:1], PAGES), f"{tmp_path}/crawl", CRAWL)
     # Corrupted on purpose.
