@@ -56,7 +56,8 @@ def shingle_frequencies(docs: DataFrame, width: int, counter_bits: int) -> np.nd
             np.add.at(counts, shingles & (counters - 1), np.uint32(1))
         return counts
 
-    return sum_over_tasks(docs.select("text"), tally, [counters], np.uint32)
+    # Summed as floats, which lose digits where integers would wrap around and make a common shingle look rare.
+    return sum_over_tasks(docs.select("text"), tally, [counters], np.float32)
 
 
 def signatures(docs: DataFrame, width: int, threshold: Fraction, frequencies: np.ndarray) -> DataFrame:
