@@ -76,14 +76,32 @@ class JaccardJoin:
 
         A large family of near copies has quadratically many. ``classes`` does not need them all.
         """
-        members = self._sets.selectExpr("set_id", "group_id", "set_id AS label")
-        links = self._verified(self._pairs_across_labels(self._entries, members))
+        links = self._set_links
         for side in "ab":
             links = links.join(self._sets.selectExpr(f"set_id AS {side}", f"first AS first_{side}"), side)
         return links.selectExpr(
             "least(first_a, first_b).doc_id AS doc_a", "greatest(first_a, first_b).doc_id AS doc_b", "jaccard"
         )
 
+    def link_counts(self) -> DataFrame:
+        """For each row: ``doc_id``, ``key`` and ``n_links``, the number of other rows that it links with.
+
+        Rows with equal sets are counted and never paired, but all the ``links`` between different sets are formed.
+        """
+        members = self._signatures.where("size > 0").select("doc_id", "key", "set_id", "lane")
+        copies = store(members.groupBy("set_id").count(), "copies")
+        ends = self._set_links.selectExpr("stack(2, a, b, b, a) AS (set_id, other)")
+        reached = ends.join(copies.toDF("other", "count"), "other").drop("other").union(copies)
+        counts = reached.groupBy("set_id").agg(F.expr("sum(count) - 1 AS n_links"))
+        per_lane = counts.join(self._sets, "set_id").selectExpr("set_id", "n_links", "explode(lanes) AS lane")
+        wordless = self._signatures.where("size = 0").selectExpr("doc_id", "key", "0L AS n_links")
+        return members.join(per_lane, ["set_id", "lane"]).select(*wordless.columns).union(wordless)
+
+    @cached_property
+    def _set_links(self) -> DataFrame:
+        members = self._sets.selectExpr("set_id", "group_id", "set_id AS label")
+        return self._verified(self._pairs_across_labels(self._entries, members))
+
     @cached_property
     def _signatures(self) -> DataFrame:
         frequencies = shingle_frequencies(self._docs, self._words, self._counter_bits)

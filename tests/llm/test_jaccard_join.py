@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -31,6 +32,12 @@ def compare_all_pairs(rows, width, threshold):
     return [(doc_id, len(members), component[doc_id]) for doc_id, members in sets.items()], links
 
 
+def count_partners(rows, width, threshold):
+    sets, least = [shingles(text, width) for _, text in rows], Fraction(str(threshold))
+    partners = (sum(len(one & other) >= least * len(one | other) for other in sets) - 1 if one else 0 for one in sets)
+    return Counter(zip((doc_id for doc_id, _ in rows), partners))
+
+
 def families(seed):
     """Texts that descend from one another by small edits, so that many pairs lie near any threshold."""
     draw = random.Random(seed)
@@ -52,6 +59,7 @@ def test_classes_and_links_equal_those_of_all_pairs(large_scale, width, threshol
     join = JaccardJoin(documents(large_scale, rows), width, threshold, counter_bits)
     assert values(join.classes(), "doc_id", "n_shingles", "component_id") == classes
     assert values(join.links(), "doc_a", "doc_b", "jaccard") == links
+    assert counted(join.link_counts(), "doc_id", "n_links") == count_partners(rows, width, threshold)
 
 
 def test_the_sample_equals_all_pairs(spark, data_dir):
@@ -85,10 +93,12 @@ def test_odd_rows_get_a_class_each(odd_docs):
     expected = [(None, 0, None), (None, 56, None), (None, 56, 6), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4)]
     expected += [(5, 56, 5), (5, 56, 5), (6, 56, 6), (6, 56, 6), (7, 239_996, 7), (8, 1, 8), (9, 1, 9)]
     assert values(join.classes(), "doc_id", "n_shingles", "component_id") == expected
+    assert counted(join.link_counts(), "doc_id", "n_links") == count_partners(ODD_ROWS, 5, 0.8)
     kept = keep_one_per_class(odd_docs)
     assert kept.columns == odd_docs.columns
     assert counted(kept, "doc_id", "text") == dict.fromkeys(set(ODD_ROWS) - {(None, prose(6))}, 1)
 
 
 def test_no_documents_give_no_classes(no_docs):
-    assert JaccardJoin(no_docs).classes().count() == 0
+    join = JaccardJoin(no_docs)
+    assert join.classes().count() == join.link_counts().count() == 0
