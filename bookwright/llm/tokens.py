@@ -1,21 +1,21 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from bookwright.llm.arrays import Ragged, bounds_of, from_binary, small_batches, unroll
+from bookwright.llm.arrays import Ragged, bounds_of, from_binary, hash_spans, small_batches, unroll
 from bookwright.llm.frames import column_ddl, map_batches
 
 TOKEN_ID = np.dtype("<u4")
-# The cache is hashed anew for every call, so fewer calls are faster.
-_BATCHES_PER_CALL = 2
 _CACHED_WORDS = 400_000
+_CACHED_BYTES = 6 << 20
 _WORDS_PER_CALL = 128
 # Whether a UTF-8 byte certainly begins something other than white space. The four exceptions can begin Unicode spaces.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in map(pa.concat_batches, batched(small_batches(batches), _BATCHES_PER_CALL)):
+        for batch in small_batches(batches):
             encoded = shared.value["encoder"].encode(batch["text"])
             sizes = encoded.lengths + 1
             doc, piece = unroll(-(-sizes // capacity))
@@ -71,45 +71,35 @@ class Encoder:
         spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size(with_added_tokens=False)))
         self._token_bytes = np.fromiter((len(spelling or "") for spelling in spellings), np.int64)
         self._by_word = self._token_bytes.all() and _is_plain_byte_level(self._tokenizer)
-        self._forget()
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         if not self._by_word:
             return self._encode_whole(texts.fill_null("").to_pylist())
-        if len(self._words) > _CACHED_WORDS:
-            self._forget()
+        if len(self._cache) > _CACHED_WORDS or len(self._cache.words.values) > _CACHED_BYTES:
+            self._cache = WordCache()
 
         data, bounds = from_binary(texts)
         is_cut = _word_starts(Ragged(data, bounds))
         is_cut[1:-1] |= _ends_word(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, Ragged(data, cuts).to_binary()]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(from_binary(self._words[known:]))
-
-        word = coded.indices[known:].to_numpy()
-        sources = self._ids.bounds[word]
-        lengths = self._ids.bounds[word + 1] - sources
-        targets = bounds_of(lengths)
-        places = np.repeat(sources - targets[:-1], lengths)
-        places += np.arange(len(places))
-        return Ragged(self._ids.values[places], targets[np.searchsorted(cuts, bounds)])
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, TOKEN_ID), np.zeros(1, np.int64))
-
-    def _learn(self, words: Ragged) -> None:
+        words = Ragged(data, cuts).to_binary().dictionary_encode()
+        entries = self._cache.find(words.dictionary)
+        if (is_new := entries < 0).any():
+            new = from_binary(words.dictionary.filter(is_new))
+            entries[is_new] = self._cache.add(new, self._encode_words(new))
+        ids = from_binary(self._cache.ids.to_binary().take(entries).take(words.indices), TOKEN_ID)
+        return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, bounds)])
+
+    def _encode_words(self, words: Ragged) -> Ragged:
         """Encode many words per call, and tell their ids apart by the bytes that each token covers."""
         begins_call = ~_word_starts(words)[words.bounds]
         begins_call[::_WORDS_PER_CALL] = True
         calls = Ragged(words.values, words.bounds[begins_call]).to_binary().cast(pa.string())
         ids = self._encode_whole(calls.to_pylist()).values
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds[1:]) + len(self._ids.values)
-        self._ids = Ragged(np.concatenate([self._ids.values, ids]), np.concatenate([self._ids.bounds, ends]))
+        return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds))
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
         # One text per call keeps the tokenizer to the task's own core.
@@ -117,6 +107,44 @@ class Encoder:
         return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids))))
 
 
+class WordCache:
+    """Numbered ``words`` with their token ``ids``. A word is found by its hash and confirmed by its bytes."""
+
+    def __init__(self) -> None:
+        # Entry 0 is the empty word under the highest hash, so that every search ends at some entry.
+        self.words = Ragged(np.empty(0, np.uint8), np.zeros(2, np.int64))
+        self.ids = Ragged(np.empty(0, TOKEN_ID), np.zeros(2, np.int64))
+        self._hashes, self._entries = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._entries)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The entry of each word, or -1."""
+        entries = self._entries[np.searchsorted(self._hashes, _hashes(from_binary(words)))]
+        is_same = pc.equal(self.words.to_binary().take(entries), words)
+        return np.where(is_same.to_numpy(zero_copy_only=False), entries, -1)
+
+    def add(self, words: Ragged, ids: Ragged) -> np.ndarray:
+        """Keep some more words, and return their entries."""
+        hashes = _hashes(words)
+        entries, order = len(self) + np.arange(len(hashes)), np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, entries[order])
+        self.words, self.ids = _stacked(self.words, words), _stacked(self.ids, ids)
+        return entries
+
+
+def _hashes(words: Ragged) -> np.ndarray:
+    return hash_spans(words.values, words.bounds[:-1], words.lengths)
+
+
+def _stacked(upper: Ragged, lower: Ragged) -> Ragged:
+    bounds = np.concatenate([upper.bounds, len(upper.values) + lower.bounds[1:]])
+    return Ragged(np.concatenate([upper.values, lower.values]), bounds)
+
+
 def _word_starts(texts: Ragged) -> np.ndarray:
     """For each position, the end included, whether a space is there with a word of the same row after it."""
     starts = np.zeros(len(texts.values) + 1, bool)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from bookwright.llm.jobs import packing_layout, read_table, training_pieces
 from bookwright.llm.packing import SumIndex, assemble_sequences, pack, plan_patterns
 from bookwright.llm.tokens import TOKEN_ID, Encoder
-from tests.llm.corpus import ODD_ROWS, counted, documents, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, counted, documents, prose, with_clashing_columns
 from tests.support import frame, values
 
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 　aé文1.'", "  ", "'s", "the", "\n\n", "<|endoftext|>"]
@@ -63,6 +63,13 @@ def test_cached_words_give_the_tokenizers_own_ids(name, monkeypatch):
     compare()
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("bookwright.llm.tokens._hashes", lambda words: words.lengths.astype(np.uint64))
+    encoder, encode = Encoder(definition()), plain_encoder()
+    for texts in ([prose(1), prose(2)], [prose(2), None, prose(3)], [prose(1)]):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts)).rows()] == list(map(encode, texts))
+
+
 @settings(deadline=None, database=None)
 @given(some.lists(some.integers(1, 20), min_size=1, max_size=12), some.integers(0, 3))
 def test_the_index_finds_a_complement_exactly_if_one_is_in_stock(lengths, size):
