@@ -85,6 +85,17 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     return laned.join(groups.withColumn("_lane", F.explode("_lane")), [*keys, "_lane"]).drop("_lane")
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """For ``salted_join``: the values of ``key`` with over a quarter of a task's share of rows, and their ``pieces``.
+
+    There are fewer than four for each shuffle partition, which bounds the broadcast. ``rows`` is read twice,
+    so it should be stored.
+    """
+    piece = rows.count() // (4 * shuffle_partitions(rows.sparkSession)) + 1
+    pieces = rows.groupBy(key).agg(F.expr(f"CAST(ceil(count(*) / {piece}) AS int) AS pieces"))
+    return F.broadcast(store(pieces.where("pieces > 1"), "hot-keys"))
+
+
 def with_positions(rows: DataFrame, group: str, shuffle_by: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0 without gaps, in the order of a hash of ``shuffle_by``.
 

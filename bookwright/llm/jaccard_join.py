@@ -13,17 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.llm.frames import DOCUMENT_KEY, map_batches, one_per_group, split_by_presence, store, with_group_values
+from bookwright.llm.frames import (
+    DOCUMENT_KEY,
+    hot_keys,
+    map_batches,
+    one_per_group,
+    split_by_presence,
+    store,
+    with_group_values,
+)
 from bookwright.llm.shingles import shingle_frequencies, shingle_set, signatures
 from bookwright.operators.components import connected_components
+from bookwright.operators.joins import salted_join
 
 _LANES = 1024
 _ENTRIES_PER_TILE = 256
 # The bits in which two bitmaps differ, once the longer is folded to the length of the shorter.
 _BITMAP_DISTANCE = """
-    aggregate(sequence(0, least(size(a.bitmap), size(b.bitmap)) - 1), 0, (bits, word) -> bits + bit_count(
-        aggregate(sequence(word, size(a.bitmap) - 1, size(b.bitmap)), 0L, (folded, at) -> folded ^ a.bitmap[at]) ^
-        aggregate(sequence(word, size(b.bitmap) - 1, size(a.bitmap)), 0L, (folded, at) -> folded ^ b.bitmap[at])))
+    aggregate(sequence(0, least(size(bitmap_a), size(bitmap_b)) - 1), 0, (bits, word) -> bits + bit_count(
+        aggregate(sequence(word, size(bitmap_a) - 1, size(bitmap_b)), 0L, (folded, at) -> folded ^ bitmap_a[at]) ^
+        aggregate(sequence(word, size(bitmap_b) - 1, size(bitmap_a)), 0L, (folded, at) -> folded ^ bitmap_b[at])))
 """
 
 
@@ -76,10 +85,7 @@ class JaccardJoin:
 
         A large family of near copies has quadratically many. ``classes`` does not need them all.
         """
-        links = self._set_links
-        for side in "ab":
-            links = links.join(self._sets.selectExpr(f"set_id AS {side}", f"first AS first_{side}"), side)
-        return links.selectExpr(
+        return _with_both_sets(self._set_links, self._sets.select("set_id", "first")).selectExpr(
             "least(first_a, first_b).doc_id AS doc_a", "greatest(first_a, first_b).doc_id AS doc_b", "jaccard"
         )
 
@@ -150,10 +156,12 @@ class JaccardJoin:
             .groupBy(F.col("a.group_id").alias("group_a"), F.col("b.group_id").alias("group_b"))
             .agg(F.max("crowd").alias("crowd"))
         )
+        group_pairs = store(group_pairs, "group-pairs")
         pivots = self._sets.groupBy(F.col("group_id").alias("group_b")).agg(F.min("set_id").alias("b"))
         followers = self._sets.selectExpr("group_id AS group_a", "set_id AS a")
-        pairs = group_pairs.join(pivots, "group_b").join(followers, "group_a").where("a <> b")
-        to_pivots = self._verified(pairs.select("a", "b", "crowd"))
+        pairs = salted_join(group_pairs, pivots, ["group_b"], hot_keys(group_pairs, "group_b"), ["group_a"])
+        pairs = salted_join(followers, pairs, ["group_a"], hot_keys(followers, "group_a"), ["a"])
+        to_pivots = self._verified(pairs.where("a <> b").select("a", "b", "crowd"))
 
         ends = to_pivots.selectExpr("explode(array(a, b)) AS set_id", "struct(crowd, b) AS pivot")
         labels = ends.groupBy("set_id").agg(F.expr("max(pivot).b AS label"))
@@ -209,20 +217,15 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The rows of ``pairs`` whose sets ``a`` and ``b`` are linked, with their ``jaccard``."""
         (least, whole), words = self._threshold.as_integer_ratio(), self._words
-        plausible = pairs.select(F.struct("*").alias("pair"))
-        for side in "ba":
-            sets = self._sets.selectExpr(f"struct(set_id, size, bitmap, first.key) AS {side}")
-            plausible = plausible.join(sets, F.expr(f"pair.{side} = {side}.set_id"))
-        plausible = plausible.where(f"{whole + least}L * {_BITMAP_DISTANCE} <= {whole - least} * (a.size + b.size)")
-        plausible = store(plausible.selectExpr("pair.*", "a.key AS key_a", "b.key AS key_b"), "candidates")
-
-        wanted = plausible.selectExpr("explode(array(key_a, key_b)) AS key")
+        names, sets = pairs.columns, self._sets.select("set_id", "size", "bitmap", "first.key")
+        plausible = _with_both_sets(store(pairs, "pairs"), sets)
+        plausible = plausible.where(f"{whole + least}L * {_BITMAP_DISTANCE} <= {whole - least} * (size_a + size_b)")
+        plausible = store(plausible.select(*names, "key_a", "key_b"), "candidates")
+
+        wanted = plausible.selectExpr("stack(2, a, key_a, b, key_b) AS (set_id, key)")
         texts = self._docs.selectExpr(f"{DOCUMENT_KEY} AS key", "binary(text) AS text")
         texts, _ = split_by_presence(texts, wanted, "key")
-        texts = store(texts.distinct().join(wanted.distinct(), "key", "semi"), "texts")
-        for side in "ba":
-            plausible = plausible.join(texts.toDF(f"key_{side}", f"text_{side}"), f"key_{side}")
-        names = pairs.columns
+        texts = store(texts.distinct().join(wanted.distinct(), "key").drop("key"), "texts")
 
         def similarity(text_a: pa.Scalar, text_b: pa.Scalar) -> float | None:
             one, other = shingle_set(text_a.as_py(), words), shingle_set(text_b.as_py(), words)
@@ -236,4 +239,16 @@ class JaccardJoin:
                 yield batch.select(names).append_column("jaccard", jaccard).drop_null()
 
         schema = pairs.schema.toNullable().add("jaccard", "double")
-        return store(map_batches(plausible.select(*names, "text_a", "text_b"), verify, schema), "links")
+        return store(map_batches(_with_both_sets(plausible.select(*names), texts), verify, schema), "links")
+
+
+def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to stored pairs what ``sets`` holds for the ``set_id`` of ``a`` and of ``b``, under those suffixes.
+
+    The pivot of a large family is in a pair with each member, so the pairs of such a set are spread over tasks.
+    """
+    hot = hot_keys(pairs.selectExpr("explode(array(a, b)) AS set_id"), "set_id")
+    for side in "ba":
+        named = sets.toDF(*(side if name == "set_id" else f"{name}_{side}" for name in sets.columns))
+        pairs = salted_join(pairs, named, [side], hot.withColumnRenamed("set_id", side), ["a", "b"])
+    return pairs

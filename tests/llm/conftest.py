@@ -1,5 +1,6 @@
 import pytest
 
+from bookwright.operators.sizing import TASK_ROWS_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 
@@ -11,3 +12,13 @@ def odd_docs(spark):
 @pytest.fixture
 def no_docs(spark):
     return documents(spark, [])
+
+
+@pytest.fixture(scope="session")
+def many_tasks(spark):
+    """A session whose tasks neither broadcast nor merge, so that it shows how small data is spread over them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(TASK_ROWS_SETTING, "20")
+    return session

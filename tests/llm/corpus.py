@@ -35,6 +35,11 @@ def counted(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns).collect()))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 LONG_TEXT = "\n".join(prose(1000 + line, 12) for line in range(20_000))
 # Null and empty texts, null and reused ids, repeated rows, a text of over a megabyte and one that is a single word.
 ODD_ROWS = [

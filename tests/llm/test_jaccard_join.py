@@ -8,9 +8,9 @@ from itertools import combinations
 
 import pytest
 
-from bookwright.llm.jaccard_join import JaccardJoin, keep_one_per_class
+from bookwright.llm.jaccard_join import JaccardJoin, _with_both_sets, keep_one_per_class
 from bookwright.llm.jobs import near_copies, read_table
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, documents, prose, words
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, documents, largest_task_share, prose, words
 from tests.support import values
 
 
@@ -88,6 +88,14 @@ def test_a_large_family_is_connected_without_its_pairs(large_scale, monkeypatch)
     assert sum(tried) < 10 * len(rows)
 
 
+@pytest.mark.parametrize("sides", ["ab", "ba"])
+def test_the_pairs_of_one_pivot_are_spread_over_tasks(many_tasks, sides):
+    pairs = many_tasks.range(1, 3000).selectExpr("0L", "id").toDF(*sides)
+    found = _with_both_sets(pairs, many_tasks.range(3000).selectExpr("id AS set_id", "-id AS size"))
+    assert values(found, "a", "b", "size_a", "size_b") == values(pairs, "a", "b", "-a", "-b")
+    assert largest_task_share(found) < 0.6
+
+
 def test_odd_rows_get_a_class_each(odd_docs):
     join = JaccardJoin(odd_docs)
     expected = [(None, 0, None), (None, 56, None), (None, 56, 6), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4)]
