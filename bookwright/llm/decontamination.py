@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import Ragged, small_batches
-from bookwright.llm.frames import DOCUMENT_KEY, column_ddl, map_batches, store, store_result, without_documents
+from bookwright.llm.frames import (
+    DOCUMENT_KEY,
+    column_ddl,
+    expand_repeats,
+    map_batches,
+    store,
+    store_result,
+    without_documents,
+)
 from bookwright.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -80,9 +88,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     per_document = leaks.groupBy("key").agg(
         F.count("*").alias("leaked_items"), F.expr("max(struct(overlap, answer_found, item_id, cosine)) AS strongest")
     )
+    documents = docs.groupBy("doc_id", F.expr(DOCUMENT_KEY).alias("key")).agg(F.count("*").alias("repeats"))
     return (
-        docs.selectExpr("doc_id", f"{DOCUMENT_KEY} AS key")
-        .join(per_document, "key", "left")
+        expand_repeats(documents.join(per_document, "key", "left"), "key")
         .fillna({"leaked_items": 0})
         .selectExpr("doc_id", "leaked_items > 0 AS contaminated", "leaked_items", "strongest.*")
     )

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.llm.frames import DOCUMENT_KEY, one_per_group, store
+from bookwright.llm.frames import DOCUMENT_KEY, expand_repeats, one_per_group, store
 
 # ASCII white space, which does not count when texts are compared.
 _IGNORED = " \t\n\x0b\x0c\r"
@@ -54,19 +54,21 @@ def copy_groups(docs: DataFrame, salts: int = 16, digest: Callable[[Column], Col
     # Rows find their group by digest once it is proven that no two contents share one, and by content otherwise.
     if stored.groupBy("digest").count().where("count > 1").isEmpty():
         groups, rows = stored, rows.drop("content")
-    members = rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats"))
-    return (
-        members.join(groups.withColumn("lane", F.explode("lanes")), [name for name in rows.columns if name != "rank"])
-        .withColumn("repeat", F.expr("explode(sequence(1, repeats))"))
+    members = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("repeats"))
+        .join(groups.withColumn("lane", F.explode("lanes")), [name for name in rows.columns if name != "rank"])
         .selectExpr(
             "rank.doc_id",
             "winner.doc_id AS keep_id",
             "group_size",
-            "rank.key = winner.key AND repeat = 1 AS kept",
+            "rank.key = winner.key AS kept",
             "digest",
             "rank.key",
+            "repeats",
         )
     )
+    return expand_repeats(members, "key").withColumn("kept", F.expr("kept AND repeat = 1")).drop("repeat")
 
 
 def drop_copies(docs: DataFrame, salts: int = 16) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookwright.operators.sizing import shuffle_partitions
+from bookwright.operators.sizing import rows_per_task, shuffle_partitions
 from bookwright.sources.scratch import materialize, scratch_scope
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -96,24 +96,39 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return F.broadcast(store(pieces.where("pieces > 1"), "hot-keys"))
 
 
+def expand_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Each row as often as its column ``repeats`` says, numbered from 1 as ``repeat``.
+
+    This undoes the counting of equal rows, which no hash can spread. They are made again in blocks of
+    ``rows_per_task``, dealt out to the tasks by their number and the row's ``key``.
+    """
+    block = rows_per_task(rows.sparkSession)
+    return (
+        rows.withColumn("repeat", F.expr(f"explode(sequence(1L, repeats, {block}L))"))
+        .repartition(shuffle_partitions(rows.sparkSession), key, "repeat")
+        .withColumn("repeat", F.expr(f"explode(sequence(repeat, least(repeat + {block - 1}, repeats)))"))
+        .drop("repeats")
+    )
+
+
 def with_positions(rows: DataFrame, group: str, shuffle_by: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0 without gaps, in the order of a hash of ``shuffle_by``.
 
     The hash range is cut into slices that are numbered separately and offset by the counts of earlier ones,
-    so the numbers do not depend on the partitioning. ``rows`` is read twice, so it should be stored.
+    so the numbers do not depend on the partitioning. ``rows`` is read several times, so it should be stored.
     """
     slice_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
-    draw = F.xxhash64(F.lit(name), *shuffle_by)
-    sliced = rows.withColumn("_slice", F.shiftright(draw, 64 - slice_bits))
+    drawn = _with_draws(rows, F.xxhash64(F.lit(name), *shuffle_by))
+    sliced = drawn.withColumn("_slice", F.shiftright("_draw", 64 - slice_bits))
     through_slice = Window.partitionBy(group).orderBy("_slice")
     offsets = (
         sliced.groupBy(group, "_slice")
         .count()
         .select(group, "_slice", (F.sum("count").over(through_slice) - F.col("count")).alias("_before"))
     )
-    in_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(draw, *shuffle_by))
+    in_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_draw", *shuffle_by))
     numbered = sliced.join(offsets, [group, "_slice"]).withColumn(name, F.col("_before") + in_slice - 1)
-    return numbered.drop("_slice", "_before")
+    return numbered.drop("_draw", "_slice", "_before")
 
 
 def split_by_presence(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -192,6 +207,16 @@ def column_ddl(rows: DataFrame, name: str) -> str:
     return f"{name} {rows.schema[name].dataType.simpleString()}"
 
 
+def _with_draws(rows: DataFrame, draw: Column) -> DataFrame:
+    """Add a hash as ``_draw``. A row that is repeated more than ``rows_per_task`` times draws anew for each block."""
+    block, drawn = rows_per_task(rows.sparkSession), rows.withColumn("_draw", draw)
+    crowded = store(drawn.groupBy("_draw").count().where(f"count > {block}"), "crowded")
+    suspects, others = split_by_presence(drawn, crowded, "_draw")
+    repeated = expand_repeats(suspects.groupBy(*drawn.columns).agg(F.count("*").alias("repeats")), "_draw")
+    redrawn = F.expr(f"IF(repeat > {block}, xxhash64(_draw, (repeat - 1) DIV {block}), _draw)")
+    return others.unionByName(repeated.withColumn("_draw", redrawn).drop("repeat"))
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak size."""
     pa.default_memory_pool().release_unused()

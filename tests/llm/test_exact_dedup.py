@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookwright.llm.exact_dedup import COPY_GROUPS_SQL, copy_groups, drop_copies
 from bookwright.llm.jobs import exact_copies, read_table
-from tests.llm.corpus import ODD_ROWS, counted, documents, prose
+from tests.llm.corpus import ODD_ROWS, counted, documents, largest_task_share, prose
 from tests.support import assert_same_rows, values
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
@@ -41,6 +41,13 @@ def test_a_third_of_the_rows_may_be_one_text(large_scale):
     assert_same_rows(copy_groups(docs, salts=4).select(*COLUMNS).toArrow(), stated(docs).select(COLUMNS))
 
 
+def test_rows_equal_in_id_and_text_are_spread_over_tasks(many_tasks):
+    docs = many_tasks.range(3000).selectExpr("IF(id % 10 = 0, id, NULL) AS doc_id", "string(doc_id % 70) AS text")
+    found = copy_groups(docs).select(*COLUMNS)
+    assert_same_rows(found.toArrow(), stated(docs).select(COLUMNS))
+    assert largest_task_share(found) < 0.5
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(odd_docs, no_docs):
     kept = drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 from bookwright.llm.arrays import from_binary, small_batches, word_hashes
-from bookwright.llm.frames import split_by_presence, sum_over_tasks, with_group_values, with_positions
-from tests.llm.corpus import counted
+from bookwright.llm.frames import expand_repeats, split_by_presence, sum_over_tasks, with_group_values, with_positions
+from tests.llm.corpus import counted, largest_task_share
 from tests.support import values
 
 
@@ -19,11 +19,8 @@ def test_group_values_equal_a_window(large_scale):
     assert values(found, "id", "total") == values(rows, "id", "sum(id) OVER (PARTITION BY g)")
 
 
-def test_a_hot_group_is_spread_over_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = lopsided(session)
+def test_a_hot_group_is_spread_over_tasks(many_tasks):
+    rows = lopsided(many_tasks)
     for found in (with_group_values(rows, ["g"], ["id"], n="count(*)"), with_positions(rows, "g", ["id"], "n")):
         tasks = [task for task, _ in values(found, "spark_partition_id()", "n")]
         assert np.bincount(tasks).max() < 1300
@@ -37,6 +34,21 @@ def test_positions_have_no_gaps_and_ignore_the_partitioning(spark):
     assert set(values(found, "g", "n")) == {(g, n) for (g,), size in counted(found, "g").items() for n in range(size)}
 
 
+def test_counted_rows_come_back_numbered_and_spread_over_tasks(many_tasks):
+    counts = [1, 19, 20, 21, 2000]
+    found = expand_repeats(many_tasks.createDataFrame(list(enumerate(counts)), "id long, repeats long"), "id")
+    assert values(found, "id", "repeat") == [(row, n + 1) for row, count in enumerate(counts) for n in range(count)]
+    assert largest_task_share(found) < 0.5
+
+
+def test_equal_rows_get_their_positions_in_many_tasks(many_tasks):
+    rows = many_tasks.range(3000).selectExpr("0 AS g", "IF(id % 10 = 0, id, NULL) AS id")
+    found, again = (with_positions(dealt, "g", ["id"], "n") for dealt in (rows, rows.repartition(7)))
+    assert values(found, "n") == [(n,) for n in range(3000)] and counted(found, "id") == counted(rows, "id")
+    assert values(found, "id", "n") == values(again, "id", "n")
+    assert largest_task_share(found) < 0.5
+
+
 def test_the_split_loses_no_row_and_misses_no_wanted_one(spark):
     maybe, others = split_by_presence(spark.range(500), spark.range(0, 500, 7), "id")
     assert values(maybe.union(others), "id") == values(spark.range(500), "id")
