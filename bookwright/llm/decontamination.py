@@ -2,12 +2,14 @@
 
 Every passage of every document is compared by cosine with the benchmark's passages, in a latent space learned
 from both. Around each close passage, the longest common subsequence with the item is measured and the item's
-answer is looked for.
+answer is looked for. A cosine also depends on an item's surroundings and on the rest of the corpus, so every
+stretch that has enough of an item's words to be a leak is checked too, whatever its cosine.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -36,6 +38,7 @@ from bookwright.llm.latent_space import (
     randomised_svd,
     word_codes,
 )
+from bookwright.llm.rare_words import RareWordIndex
 
 _STRIDE = PASSAGE_WORDS // 2
 _CLOSING_WORDS = 4
@@ -50,7 +53,7 @@ class LeakSearch:
     A leak is a stretch of a document that has ``min_overlap`` of an item's words in order, or
     ``min_overlap_with_answer`` of them and the item's answer verbatim. It must share ``min_shared_words``, or
     the whole of a shorter item. The benchmark is taken in blocks of about ``block_bytes``, which bounds what is
-    sent to the tasks, and each block has a latent space of its own.
+    sent to the tasks, and each block has a latent space of its own. No leak is lost for missing ``min_cosine``.
     """
 
     rank: int = 256
@@ -107,12 +110,17 @@ def learn_space(corpus: DataFrame, frequencies: np.ndarray, items: Ragged, searc
     The items together weigh at least as much as the whole corpus, or their rare words would vanish from the
     leading directions. Directions are scaled to equal strength, or the few that tell languages apart would swamp
     the rest. Those much weaker than a single item are damped instead, as they hold only an item's surroundings.
+    No direction is scaled down further than if the corpus had as much of it as the items do, or a passage that is
+    repeated often would erase the direction of the item in it.
     """
     queries = cut_passages(items, _STRIDE)
     vocabulary = choose_vocabulary(frequencies, queries, search.common_terms)
     weight = max(frequencies[0] / max(len(queries.text), 1), _MIN_ITEM_WEIGHT)
     values, vectors = randomised_svd(corpus, queries, weight, vocabulary, search.rank, search.svd_passes)
-    return LatentSpace(vocabulary, (vectors * values / (values**2 + weight / 4)).astype(np.float32, order="C"))
+    in_items = weight * np.square(LatentSpace(vocabulary, vectors.astype(np.float32)).project(queries)).sum(axis=0)
+    strengths = np.stack([values, np.minimum(values, np.sqrt(2 * in_items))])
+    scales = (strengths / (strengths**2 + weight / 4)).max(axis=0)
+    return LatentSpace(vocabulary, (vectors * scales).astype(np.float32, order="C"))
 
 
 class ItemIndex:
@@ -135,6 +143,11 @@ class ItemIndex:
             columns = (passages.text[first + near], self._passages.text[query], start, cosines[near, query])
             yield from map(Candidate, *(column.tolist() for column in columns))
 
+    def cosine(self, stretch: np.ndarray, item: int) -> float:
+        """The highest cosine of a passage of the stretch and a passage of the item."""
+        vectors = self._space.embed(cut_passages(Ragged(stretch, np.array([0, len(stretch)])), _STRIDE))
+        return float((vectors @ self._vectors[:, self._passages.text == item]).max())
+
 
 class Item:
     """One benchmark item, ready to be compared with stretches of text."""
@@ -142,6 +155,8 @@ class Item:
     def __init__(self, words: np.ndarray, answer: np.ndarray) -> None:
         self.size = len(words)
         self.answer = answer if len(answer) else words[-_CLOSING_WORDS:]
+        self._slack = PASSAGE_WORDS + self.size // 4
+        self.width = self.size + len(self.answer) + 2 * self._slack
         self._places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self._places[word] = self._places.get(word, 0) | 1 << place
@@ -154,10 +169,31 @@ class Item:
             row = (row + matched | row - matched) & full
         return self.size - row.bit_count()
 
+    def least_shared(self, search: LeakSearch) -> int:
+        """The fewest words that a leak has in common with the item."""
+        too_few = sum(shared / self.size < search.min_overlap_with_answer for shared in range(self.size))
+        return max(too_few, min(search.min_shared_words, self.size))
+
     def judge(self, text: np.ndarray, start: int, search: LeakSearch) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if the item leaks at about this word of a text."""
-        slack = PASSAGE_WORDS + self.size // 4
-        stretch = text[max(start - slack, 0) : start + self.size + len(self.answer) + slack]
+        begin = start - self._slack
+        return self._verdict(text[max(begin, 0) : begin + self.width], search)
+
+    def strongest(self, text: np.ndarray, begins: range, search: LeakSearch) -> tuple[float, bool, int] | None:
+        """The best verdict on the stretches that begin at these words of a text, and its word, if any is a leak."""
+        ceiling = self._verdict(text[begins[0] : begins[-1] + self.width], search)
+        if not ceiling:
+            return None
+        # No stretch beats all of them together, and the middle one mostly equals them.
+        leaks, middle = [], len(begins) // 2
+        for begin in chain(begins[middle:], begins[:middle]):
+            if verdict := self.judge(text, begin + self._slack, search):
+                leaks.append((*verdict, begin))
+                if verdict == ceiling:
+                    break
+        return max(leaks, default=None)
+
+    def _verdict(self, stretch: np.ndarray, search: LeakSearch) -> tuple[float, bool] | None:
         shared = self.shared_words(stretch)
         overlap = shared / self.size
         if shared < min(search.min_shared_words, self.size) or overlap < search.min_overlap_with_answer:
@@ -182,7 +218,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     for number in range(blocks):
         block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow().sort_by("text")
         space = learn_space(corpus, frequencies, word_codes(block["text"]), search)
-        found.append(store(_search(corpus, block, space, search, schema), "leaks"))
+        found.append(store(_search(corpus, frequencies, block, space, search, schema), "leaks"))
     strongest = F.expr("max(struct(overlap, answer_found, cosine)) AS evidence")
     leaks = reduce(DataFrame.union, found).groupBy("doc_id", "key", "item_id").agg(strongest)
     return leaks.select("doc_id", "key", "item_id", "evidence.*")
@@ -197,9 +233,13 @@ def _coded(docs: DataFrame) -> DataFrame:
     return map_batches(keyed, code, f"{column_ddl(docs, 'doc_id')}, key string, words binary")
 
 
-def _search(corpus: DataFrame, block: pa.Table, space: LatentSpace, search: LeakSearch, schema: str) -> DataFrame:
+def _search(
+    corpus: DataFrame, frequencies: np.ndarray, block: pa.Table, space: LatentSpace, search: LeakSearch, schema: str
+) -> DataFrame:
     words, item_ids = word_codes(block["text"]), block["item_id"].combine_chunks()
     index, items = ItemIndex(words, space), list(map(Item, words.rows(), word_codes(block["answer"]).rows()))
+    least_shared, widths = [item.least_shared(search) for item in items], [item.width for item in items]
+    rare_words = RareWordIndex(words, frequencies, least_shared, widths)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in coded_batches(batches):
@@ -207,6 +247,12 @@ def _search(corpus: DataFrame, block: pa.Table, space: LatentSpace, search: Leak
             for text, item, start, cosine in index.candidates(texts, search.min_cosine):
                 if verdict := items[item].judge(texts.row(text), start, search):
                     leaks[text, item] = max((*verdict, cosine), leaks.get((text, item), ()))
+            for text, item, begins in rare_words.stretches(texts):
+                leak = items[item].strongest(texts.row(text), begins, search)
+                if leak and leak[:2] > leaks.get((text, item), ())[:2]:
+                    overlap, answered, begin = leak
+                    stretch = texts.row(text)[begin : begin + items[item].width]
+                    leaks[text, item] = (overlap, answered, index.cosine(stretch, item))
             if leaks:
                 (text, item), (overlap, answered, cosine) = np.array(list(leaks)).T, zip(*leaks.values())
                 documents = {name: batch[name].take(text) for name in ("doc_id", "key")}

@@ -50,9 +50,13 @@ class LatentSpace(NamedTuple):
     vocabulary: Vocabulary
     basis: np.ndarray
 
+    def project(self, passages: Passages) -> np.ndarray:
+        """The coordinates of the passages' TF-IDF vectors."""
+        return _times(*self.vocabulary.vectors(passages), self.basis)
+
     def embed(self, passages: Passages) -> np.ndarray:
         """Unit vectors whose dot products are cosines. A passage without a known term is all zeros."""
-        return _unit_rows(_times(*self.vocabulary.vectors(passages), self.basis))
+        return _unit_rows(self.project(passages))
 
 
 def word_codes(texts: pa.Array) -> Ragged:
@@ -61,6 +65,11 @@ def word_codes(texts: pa.Array) -> Ragged:
     return Ragged(hashes.astype(np.uint32), bounds)
 
 
+def terms_of(codes: np.ndarray) -> np.ndarray:
+    """The term that each word code is hashed to."""
+    return codes % (_TERMS - 1) + 1
+
+
 def coded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Small batches, each with the word codes that its binary column ``words`` holds."""
     return ((batch, from_binary(batch["words"], np.uint32)) for batch in small_batches(batches, "words"))
@@ -71,7 +80,7 @@ def cut_passages(words: Ragged, stride: int = PASSAGE_WORDS) -> Passages:
     spare = np.maximum(words.lengths - PASSAGE_WORDS, 0)
     text, nth = unroll(np.where(words.lengths > 0, -(-spare // stride) + 1, 0))
     start = np.minimum(nth * stride, spare[text])
-    stream = np.concatenate([words.values % (_TERMS - 1) + 1, np.zeros(PASSAGE_WORDS, np.uint32)])
+    stream = np.concatenate([terms_of(words.values), np.zeros(PASSAGE_WORDS, np.uint32)])
     terms = np.lib.stride_tricks.sliding_window_view(stream, PASSAGE_WORDS)[words.bounds[text] + start]
     terms *= np.arange(PASSAGE_WORDS) < words.lengths[text, None]
     terms.sort(axis=1)

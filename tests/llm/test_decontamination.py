@@ -73,6 +73,47 @@ def test_reworded_items_are_recalled_as_by_judging_every_place(spark, data_dir):
     assert len(expected) > 800 and len(found & expected) / len(expected) > 0.99
 
 
+@pytest.mark.parametrize("own_words", [0, 40], ids=["copies", "shared passage"])
+@pytest.mark.parametrize("swapped", [(), (2, 6, 10, 13)], ids=["verbatim", "reworded"])
+def test_a_short_item_is_found_in_a_third_of_all_rows(spark, own_words, swapped):
+    # The leak is made up for the test, and so is its rewording.
+    leak = " ".join(f"other{n}" if n in swapped else word for n, word in enumerate(prose(1, 15).split()))
+    passage = f"{prose(2, 12)} {leak} {prose(3, 12)}"
+    rows = [(n, f"{prose(n + 10_000, own_words)} {passage} {prose(n + 20_000, own_words)}") for n in range(3000)]
+    docs = documents(spark, [*rows, *((n, prose(n, 30)) for n in range(3000, 9000))])
+    benchmark = frame(spark, [(n, prose(n, 15)) for n in (1, *range(100, 140))], ITEMS)
+    leaks = find_leaks(docs, benchmark)
+    assert leaks.count() == 3000
+    assert values(leaks, "doc_id", "item_id", "round(15 * overlap)") == [(n, 1, 15 - len(swapped)) for n in range(3000)]
+    assert values(drop_contaminated(docs, benchmark), "doc_id") == [(n,) for n in range(3000, 9000)]
+
+
+def test_copies_of_a_leak_stay_close_to_their_item(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{prose(1, 18)} {prose(2, 12)}' AS text")
+    leaks = find_leaks(docs, frame(spark, [(n, prose(n, 18)) for n in (1, *range(100, 140))], ITEMS))
+    assert leaks.where(leaks.cosine >= LeakSearch().min_cosine).count() == 20_000
+
+
+def test_leaks_equal_judging_every_place_when_no_passage_is_close(spark):
+    draw, search = random.Random(3), LeakSearch(min_cosine=2)
+    vocabulary = words(draw, 60)
+    items = [" ".join(draw.choices(vocabulary, k=size)) for size in (1, 3, 8, 9, 12, 15, 20, 40)]
+    texts = [draw.choices(vocabulary, k=draw.randrange(200)) for _ in range(80)]
+    for text in texts[8:]:
+        # Words of an item are left out and others put between them, to make up a paraphrase.
+        at, kept = draw.randint(0, len(text)), [word for word in draw.choice(items).split() if draw.random() < 0.75]
+        text[at:at] = [each for word in kept for each in (word, *draw.choices(vocabulary, k=draw.choice((0, 0, 9))))]
+    texts, expected = list(map(" ".join, texts)), []
+    for doc_id, text in enumerate(latent_space.word_codes(pa.array(texts)).rows()):
+        for item_id, item in enumerate(latent_space.word_codes(pa.array(items)).rows()):
+            judge = Item(item, item[:0]).judge
+            if verdicts := [verdict for start in range(len(text)) if (verdict := judge(text, start, search))]:
+                expected.append((doc_id, item_id, *max(verdicts)))
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, list(enumerate(items)), ITEMS), search)
+    assert len(expected) > 100
+    assert counted(leaks, "doc_id", "item_id", "overlap", "answer_found") == Counter(expected)
+
+
 @pytest.mark.parametrize("block_bytes", [200_000, 2500])
 def test_the_answer_settles_a_loose_paraphrase(spark, block_bytes):
     question, filler = prose(1, 30).split(), prose(2, 30).split()
