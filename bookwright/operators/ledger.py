@@ -10,7 +10,7 @@ from bookwright.functions.keys import ACCOUNT, COMPANY, LEG, SERIES, surrogate_k
 from bookwright.functions.money import money
 from bookwright.operators.joins import join_null_safe, look_up, union_all
 from bookwright.operators.postings import document_type
-from bookwright.operators.running import running_totals
+from bookwright.operators.running import running_totals_by_period
 from bookwright.sources.scratch import materialize
 
 # Each running balance and the amount that it accumulates.
@@ -19,6 +19,9 @@ RUNNING_BALANCES = {"running_balance": "adjusted_amount", "running_converted_bal
 # All that a ledger row holds beyond what follows from its account and its place in the series.
 SIGNED_LEG = [*(name for name in schemas.POSTING.names if name != "converted_amount"), *RUNNING_BALANCES.values()]
 
+_MONTH_NUMBER = "year(transaction_date) * 12 + month(transaction_date)"
+_BEFORE_ALL_MONTHS = -(2**31)
+
 
 def sign_legs(legs: DataFrame, chart: DataFrame, spread_by: str | None = "transaction_id") -> DataFrame:
     """Attach the chart, and sign amounts so that they are positive on their account's normal side.
@@ -45,7 +48,7 @@ def general_ledger(legs: DataFrame, chart: DataFrame) -> DataFrame:
     Account details are attached after the sort, which keeps the shuffled rows narrow.
     """
     signed = sign_legs(legs, chart).selectExpr(*SIGNED_LEG)
-    return _describe(running_totals(signed, SERIES, ledger_order(), RUNNING_BALANCES), chart)
+    return _describe(_with_balances(signed, ledger_order(), _MONTH_NUMBER), chart)
 
 
 def ledger_without_balances(legs: DataFrame, chart: DataFrame, *kept: str) -> DataFrame:
@@ -76,11 +79,17 @@ def replace_documents(ledger: DataFrame, documents: DataFrame, legs: DataFrame,
     )
     reopened = stored.where(f"{day} >= restart").join(replaced, key, "anti").selectExpr(*SIGNED_LEG)
     tail = materialize(union_all([reopened, fresh, openings]), "reopened")
-    balanced = running_totals(tail, SERIES, [F.asc_nulls_last("is_opening"), *ledger_order()], RUNNING_BALANCES)
+    month = f"IF(is_opening, {_BEFORE_ALL_MONTHS}, {_MONTH_NUMBER})"
+    balanced = _with_balances(tail, [F.asc_nulls_last("is_opening"), *ledger_order()], month)
     settled = stored.where(f"restart IS NULL OR {day} < restart").to(schemas.LEDGER)
     return settled.unionByName(_describe(balanced.where("is_opening IS NULL"), chart))
 
 
+def _with_balances(signed: DataFrame, order: list[Column], month: str) -> DataFrame:
+    """Add the running balances. The legs of a document share most values, so they travel by company and month."""
+    return running_totals_by_period(signed, SERIES, order, RUNNING_BALANCES, COMPANY, month)
+
+
 def _describe(balanced: DataFrame, chart: DataFrame) -> DataFrame:
     """Turn ``SIGNED_LEG`` rows with running balances into ledger rows."""
     return _as_ledger(look_up(balanced, chart, ACCOUNT, spread_by="transaction_id"))

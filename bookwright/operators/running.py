@@ -7,11 +7,11 @@ sort order, each slice is accumulated by itself, and the totals of earlier slice
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookwright.operators.joins import join_null_safe, union_all
-from bookwright.operators.sizing import rows_per_task, shuffle_partitions
+from bookwright.operators.sizing import is_small, rows_per_task, shuffle_partitions, tasks_for
 from bookwright.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -31,7 +31,7 @@ def split_crowded(
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    share = max(rows_per_task(spark), total // (2 * shuffle_partitions(spark)))
+    share = _share(spark, total)
     if largest <= share:
         return rows, None
 
@@ -78,6 +78,63 @@ def running_totals(
     )
 
 
+def running_totals_by_period(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, str],
+    owner: str,
+    time: str,
+) -> DataFrame:
+    """``running_totals`` of some columns, where rows of one ``owner`` and time are much alike across groups.
+
+    ``owner`` is one of the keys, and ``time`` is a coarse SQL expression that rises with ``order``, nulls last.
+    Each owner's rows are cut into periods that go to a task whole, so that like rows compress together in the
+    shuffle, and a group opens each period with the total of its earlier ones. If the list of periods is too long
+    to broadcast, or one group crowds a period, the rows are dealt out by group instead.
+    """
+    spark = rows.sparkSession
+    task_rows = rows_per_task(spark)
+    timed = rows.withColumn("_time", F.expr(time))
+    before = f"sum(count) OVER (PARTITION BY {owner} ORDER BY _time NULLS LAST) - count"
+    periods = materialize(
+        timed.groupBy(owner, "_time")
+        .count()
+        .selectExpr(
+            owner,
+            "_time",
+            f"({before}) * {_SLICES_PER_SHARE} DIV {task_rows} AS _period",
+            # The groups of a time that is too much for one task are shared among several, as a period of its own.
+            f"count DIV {2 * task_rows} + 1 AS _ways",
+        )
+        .withColumn("_period", F.expr("2 * _period + int(_ways > 1)")),
+        "periods",
+    )
+    if not is_small(periods):
+        return running_totals(rows, keys, order, totals)
+
+    lot = F.expr(f"hash({owner}, _period, pmod(hash({', '.join(keys)}), _ways))")
+    placed = join_null_safe(timed, F.broadcast(periods), [owner, "_time"]).withColumn("_lot", lot)
+    part = [*keys, "_period", "_lot"]
+    summed = (F.sum(value).alias(value) for value in totals.values())
+    sums = materialize(placed.groupBy(*part).agg(F.expr("count(*) AS count"), *summed), "period-totals")
+    total, largest = sums.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    if largest > _share(spark, total):
+        return running_totals(rows, keys, order, totals)
+
+    earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (F.sum(value).over(earlier).cast(rows.schema[value].dataType).alias(value) for value in totals.values())
+    openings = sums.select(*part, *carried, F.expr("true AS _carried"))
+    dealt = union_all([placed.drop("_time", "_ways"), openings]).repartition(tasks_for(spark, total), "_lot")
+    accumulated = _accumulate(dealt, part, [F.asc_nulls_last("_carried"), *order], totals)
+    return accumulated.where("_carried IS NULL").select(*rows.columns, *totals)
+
+
+def _share(spark: SparkSession, total: int) -> int:
+    """The most rows, out of a total, that a group may have without being crowded."""
+    return max(rows_per_task(spark), total // (2 * shuffle_partitions(spark)))
+
+
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
 ) -> DataFrame:

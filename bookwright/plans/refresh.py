@@ -65,7 +65,7 @@ def refresh_ledger(source: Source, warehouse: Warehouse, settings: Settings) ->
         "settings": fingerprint,
         "mode": "incremental" if before else "full",
     }
-    ledger.replace(buckets, rows, notes, order=[*SERIES, *ledger_order()])
+    ledger.replace(buckets, rows, notes, order=[*SERIES, *ledger_order()], clustered=True)
     return ledger.read()
 
 

@@ -36,9 +36,18 @@ class BucketedTable:
         return self.warehouse.read(self.name, parts=buckets)
 
     def replace(
-        self, buckets: Collection[int], rows: DataFrame, notes: Notes | None = None, order: Sequence[Column | str] = ()
+        self,
+        buckets: Collection[int],
+        rows: DataFrame,
+        notes: Notes | None = None,
+        order: Sequence[Column | str] = (),
+        clustered: bool = False,
     ) -> None:
-        """Publish rows as the whole content of some buckets, sorted by ``order`` within each file."""
-        dealt = rows.select("*", self._bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket", *order)
+        """Publish rows as the whole content of some buckets, sorted by ``order`` within each file.
+
+        Rows that come ``clustered``, with few keys in each task, are written from where they are, without a shuffle.
+        """
+        dealt = rows.select("*", self._bucket)
+        dealt = (dealt if clustered else dealt.hint("rebalance", "bucket")).sortWithinPartitions("bucket", *order)
         notes = {**(notes or {}), "buckets": len(self.buckets)}
         self.warehouse.replace_parts(self.name, dealt, "bucket", buckets, notes)

@@ -2,8 +2,10 @@
 
 import re
 
+from bookwright import Warehouse
 from bookwright.plans import validation
-from tests.support import INCOME, books_of, header, line
+from bookwright.plans.refresh import refresh_ledger
+from tests.support import INCOME, SETTINGS, books_of, header, line
 from tests.test_plans import plan_of
 
 
@@ -20,3 +22,15 @@ def test_the_ledger_is_tied_out_with_the_legs_of_an_entry_together(spark):
     reports = {name: getattr(books, name)() for name in validation.TIED_REPORTS}
     [shuffle] = shuffles_by_leg(validation._tie_out(books, reports))
     assert "account_id" not in shuffle
+
+
+def test_a_refresh_does_not_shuffle_finished_ledger_rows(spark, monkeypatch):
+    plans, replace_parts = [], Warehouse.replace_parts
+
+    def watched(warehouse, name, rows, *more):
+        plans.append(plan_of(rows))
+        replace_parts(warehouse, name, rows, *more)
+
+    monkeypatch.setattr(Warehouse, "replace_parts", watched)
+    assert refresh_ledger(one_invoice(spark).staged.source, Warehouse(spark), SETTINGS).count() == 2
+    assert "md5" in plans[0].partition("Exchange")[0]

@@ -7,8 +7,9 @@ from statistics import median_low
 import pytest
 
 from bookwright.operators.order_statistics import lower_medians, rank_descending
-from bookwright.operators.running import SLICE, running_totals, split_crowded
+from bookwright.operators.running import SLICE, running_totals, running_totals_by_period, split_crowded
 from tests.support import frame, values
+from tests.test_plans import plan_of, session_with
 
 COLUMNS = "series string, step int, amount long"
 
@@ -58,3 +59,21 @@ def test_ties_share_a_rank(session, rows):
     ranked = rank_descending(frame(session, rows, COLUMNS), ["series"], "amount", "place")
     expected = [(step, None if amount is None else rank(series, amount)) for series, step, amount in rows]
     assert values(ranked, "step", "place") == expected
+
+
+def test_totals_are_carried_from_period_to_period(spark):
+    """One time holds more rows than a task may, the last is null, and the first periods have no amounts."""
+    draw = random.Random(5)
+    series = [None, *"abcdefghijklmno"]
+    rows = [(draw.choice([None, "x"]), draw.choice(series), n, None if n < 200 else n % 9 - 4) for n in range(1500)]
+    session = session_with(spark, {"sql.autoBroadcastJoinThreshold": "10MB", "bookwright.rowsPerTask": "100"})
+    time = "CASE WHEN step < 610 THEN step DIV 20 WHEN step < 1300 THEN 50 WHEN step < 1400 THEN step END"
+    table, keys = frame(session, rows, f"owner string, {COLUMNS}"), ["series", "owner"]
+    totals = running_totals_by_period(table, keys, ["step"], {"total": "amount"}, "owner", time)
+    expected, so_far = [], {}
+    for *key, step, amount in rows:
+        if amount is not None:
+            so_far[tuple(key)] = so_far.get(tuple(key), 0) + amount
+        expected.append((step, so_far.get(tuple(key))))
+    assert "hashpartitioning(_lot" in plan_of(totals)
+    assert values(totals, "step", "total") == expected
