@@ -17,7 +17,7 @@ from bookwright.functions.choice import Choice, by_type
 from bookwright.functions.keys import ACCOUNT, COMPANY, DOCUMENT, TAGS
 from bookwright.functions.money import converted, document_rate
 from bookwright.functions.types import TEXT, columns_of, no_rows, schema
-from bookwright.operators.joins import look_up, union_all
+from bookwright.operators.joins import look_up, look_up_where, union_all
 from bookwright.operators.staging import Staged
 from bookwright.parallel import run_together
 from bookwright.settings import Settings
@@ -166,7 +166,12 @@ def expenses_sales(staged: Staged, chart: DataFrame, settings: Settings) -> Data
     def named(rows: DataFrame, side: str) -> DataFrame:
         for kind, stored in parties.items():
             key = [f"{side}{kind}_id", COMPANY]
-            rows = look_up(rows, stored.toDF(*key, f"{side}{kind}"), key, spread_by="txn_id")
+            names = stored.toDF(*key, f"{side}{kind}")
+            if side and kind != "department":
+                # Few headers name both a customer and a vendor.
+                rows = look_up_where(rows, F.col(key[0]).isNotNull(), names, key)
+            else:
+                rows = look_up(rows, names, key, spread_by="txn_id")
         return rows
 
     lines = _reportable(_line_side(staged, txn_types, described=True), chart)
@@ -188,7 +193,10 @@ def _line_side(staged: Staged, txn_types: Sequence[str], described: bool) -> Dat
     lines = staged.lines(txn_types, description, *(_chosen(txn_types, name) for name in _LINE_VALUES))
     if any(_FORMS[txn_type].item_id for txn_type in txn_types):
         items = staged.table("products").selectExpr("item_id", COMPANY, *_ITEM_VALUES)
-        lines = look_up(lines, items, ["item_id", COMPANY], spread_by="txn_id")
+        lacking = F.col("account_id").isNull()
+        if described and (named := [txn_type for txn_type in txn_types if _FORMS[txn_type].item_description]):
+            lacking |= F.col("description").isNull() & F.col("txn_type").isin(*named)
+        lines = look_up_where(lines, lacking & F.col("item_id").isNotNull(), items, ["item_id", COMPANY])
     return lines.withColumns(
         {
             "account_id": F.coalesce("account_id", _chosen(txn_types, "item_account_id")),

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.operators.sizing import is_small
@@ -30,6 +30,16 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     return _join(rows, table, keys, conditions + [f"{key} = _other_{key}" for key in others], "left")
 
 
+def look_up_where(rows: DataFrame, needed: Column, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``look_up`` for when only some rows have any use for a match. The others stay out of a shuffle.
+
+    ``needed`` is never null. ``rows`` may be read twice, so it should be a stored table or cheap to compute.
+    """
+    if is_small(table):
+        return look_up(rows, table, keys)
+    return union_all([rows.where(needed).join(table, list(keys), "left"), rows.where(~needed)])
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys for which null is a value like any other. The key columns are those of ``rows``."""
     return _join(rows, other, keys, [f"{key} <=> _other_{key}" for key in keys], how)

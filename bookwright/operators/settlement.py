@@ -14,6 +14,7 @@ from bookwright.operators.joins import look_up, union_all
 from bookwright.operators.parties import with_party
 from bookwright.operators.staging import Staged
 from bookwright.settings import Settings
+from bookwright.sources.scratch import materialize
 
 # The kind of payment that settles each kind of debt.
 PAID_BY = {"invoice": "payment", "bill": "bill_payment"}
@@ -77,7 +78,11 @@ def settle(staged: Staged, settings: Settings, *txn_types: str) -> DataFrame:
 
     Each row of an invoice carries its full payments, times the number of links to the row's estimate.
     """
-    rows = staged.documents(*txn_types).join(payments_received(staged, *txn_types), DOCUMENT, "left")
+    return _with_payments(staged.documents(*txn_types), staged, settings, txn_types)
+
+
+def _with_payments(documents: DataFrame, staged: Staged, settings: Settings, txn_types: Sequence[str]) -> DataFrame:
+    rows = documents.join(payments_received(staged, *txn_types), DOCUMENT, "left")
     if "invoice" in txn_types and settings.enabled("estimate"):
         rows = rows.join(_estimates(staged), DOCUMENT, "left").withColumns(
             {
@@ -130,13 +135,17 @@ def payables_receivables(staged: Staged, settings: Settings) -> DataFrame:
         "website AS customer_vendor_website",
         "IF(party_type = 'vendor', billing_address, NULL) AS vendor_address",
     )
-    rows = with_counterparty(settle(staged, settings, *PAID_BY))
-    rows = look_up(rows, parties, ["party_id", COMPANY, "party_type"], spread_by="txn_id")
+    rows = with_counterparty(staged.documents(*PAID_BY))
     hidden = []
     if settings.departments:
-        rows = with_party(rows, staged, "department", department_name="fully_qualified_name")
+        # Stored by themselves, so that their own size decides whether they are broadcast.
+        departments = staged.replacing(parties=materialize(staged.parties("department"), "departments"))
+        rows = with_party(rows, departments, "department", "txn_id", department_name="fully_qualified_name")
     else:
         hidden.append("department_name")
+    rows = look_up(rows, parties, ["party_id", COMPANY, "party_type"], spread_by="txn_id")
+    # Payments come last, which leaves the rows partitioned by document for whatever groups them next.
+    rows = _with_payments(rows, staged, settings, tuple(PAID_BY))
     address = {
         "customer_vendor_address_city": F.expr("address.city"),
         "customer_vendor_address_country": F.expr("address.country"),

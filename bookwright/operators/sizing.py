@@ -55,6 +55,13 @@ def is_small(table: DataFrame) -> bool:
     return True
 
 
+def is_worth_sifting(table: DataFrame) -> bool:
+    """Whether a table is stored and so large that a further scan and a broadcast cost less than shuffling it."""
+    if table.isStreaming or _broadcast_limit(table.sparkSession) <= 0:
+        return False
+    return len(table._jdf.inputFiles()) > 0 and not is_small(table)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

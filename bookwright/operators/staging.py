@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from bookwright.functions.keys import DOCUMENT, LINE
 from bookwright.functions.types import LONG, TEXT, schema
 from bookwright.operators.joins import salted_join, union_all
-from bookwright.operators.sizing import rows_per_task, shuffle_partitions
+from bookwright.operators.sizing import is_small, is_worth_sifting, rows_per_task, shuffle_partitions
+from bookwright.parallel import computed_once
 from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
 
 # The lines of a document that are not counted when long ones are looked for.
 _UNCOUNTED_LINES = 64
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each group in the given order.
@@ -106,8 +109,11 @@ class Staged:
         """
         if "txn_lines" in self._ready:
             return self._of_type("txn_lines", txn_types).select(*LINE, *columns)
-        raw = self.source.table("txn_lines").where(F.col("txn_type").isin(*txn_types))
-        return ids_as_text(raw.select(*LINE, *columns).distinct())
+
+        def narrow(raw: DataFrame) -> DataFrame:
+            return raw.where(F.col("txn_type").isin(*txn_types)).select(*LINE, *columns)
+
+        return ids_as_text(self._each_line_once(narrow, lambda rows: rows.distinct()))
 
     def payment_lines(self, *txn_types: str) -> DataFrame:
         """The amount of each line of some payment types, and the document that it names."""
@@ -143,6 +149,31 @@ class Staged:
             return lines.join(headers, list(key), how)
         return salted_join(lines, headers, key, long.toDF(*key, "pieces"), ["line_index"], how)
 
+    def _each_line_once(self, shape: _Step, drop_repeats: _Step) -> DataFrame:
+        """The raw lines in some shape. Only those that may have a copy go through ``drop_repeats``."""
+        single, repeated = self._sifted_lines
+        once = drop_repeats(shape(repeated))
+        return once if single is None else shape(single).unionByName(once)
+
+    @computed_once
+    def _sifted_lines(self) -> tuple[DataFrame | None, DataFrame]:
+        """The raw lines that are known to have no copy, if any are, and all others.
+
+        Only a hash of each key is shuffled. Lines whose hashes collide merely count among the others,
+        as all lines do if the repeated hashes are too many to broadcast.
+        """
+        raw = self.source.table("txn_lines")
+        if not is_worth_sifting(raw):
+            return None, raw
+        key_hash = F.xxhash64(*LINE)
+        # Nearly all hashes are distinct, so counting them before the shuffle would only fill memory.
+        counted = raw.select(key_hash.alias("_hash")).repartition("_hash").groupBy("_hash").count()
+        hashes = materialize(counted.where("count > 1").drop("count"), "repeated-hashes")
+        if not is_small(hashes):
+            return None, raw
+        single, repeated = (raw.join(F.broadcast(hashes), key_hash == F.col("_hash"), how) for how in ("anti", "semi"))
+        return single, materialize(repeated, "repeated-lines")
+
     def _find_long_documents(self, repeated_by: str | None) -> DataFrame | None:
         """The documents with too many rows for one task and the ``pieces`` to cut each into, if there are any.
 

@@ -2,11 +2,17 @@
 
 import re
 
-from bookwright import Warehouse
+import pytest
+
+from bookwright import Books, Source, Warehouse
+from bookwright.operators.document_lines import document_lines
+from bookwright.operators.staging import Staged
 from bookwright.plans import validation
 from bookwright.plans.refresh import refresh_ledger
-from tests.support import INCOME, SETTINGS, books_of, header, line
-from tests.test_plans import plan_of
+from bookwright.sources.raw_schemas import RAW_SCHEMAS
+from bookwright.sources.scratch import materialize
+from tests.support import INCOME, SETTINGS, books_of, header, line, values
+from tests.test_plans import plan_of, session_with
 
 
 def one_invoice(spark):
@@ -34,3 +40,28 @@ def test_a_refresh_does_not_shuffle_finished_ledger_rows(spark, monkeypatch):
     monkeypatch.setattr(Warehouse, "replace_parts", watched)
     assert refresh_ledger(one_invoice(spark).staged.source, Warehouse(spark), SETTINGS).count() == 2
     assert "md5" in plans[0].partition("Exchange")[0]
+
+
+def lines_with_copies(spark, copies):
+    """20,000 lines, too many to broadcast, of which the first come twice."""
+    session = session_with(spark, {"sql.autoBroadcastJoinThreshold": "20KB", "sql.shuffle.partitions": "4"})
+    columns = ("'a' source_relation", "'bill' txn_type", "id % 20000 txn_id", "0 line_index", "1 amount")
+    raw = session.range(20_000 + copies).selectExpr(*columns).to(RAW_SCHEMAS["txn_lines"])
+    return Staged(Source.frames(session, txn_lines=materialize(raw, "lines")))
+
+
+@pytest.mark.parametrize("copies", [0, 30, 20_000])
+def test_only_lines_with_copies_are_shuffled_unless_they_are_many(spark, copies):
+    lines = lines_with_copies(spark, copies).lines(["bill"], "amount")
+    assert ("LeftAnti" in plan_of(lines)) == (copies < 20_000)
+    assert values(lines, "count(DISTINCT txn_id)", "sum(amount)") == [(20_000, 20_000)]
+
+
+def test_only_lines_that_lack_a_value_are_shuffled_to_their_items(large_scale, messy_dir):
+    lines = document_lines(Staged.open(large_scale, messy_dir), ["bill"])
+    assert "Union" in re.split(r"Join \[[^\]]*item_id", plan_of(lines))[0]
+
+
+def test_settled_documents_are_not_shuffled_again_for_their_parties(large_scale, messy_dir):
+    plan = plan_of(Books.open(large_scale, messy_dir, SETTINGS).ap_ar_report())
+    assert plan.partition("Exchange ")[2].startswith("hashpartitioning(txn_id")
