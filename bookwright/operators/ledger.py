@@ -11,7 +11,7 @@ from bookwright.functions.money import money
 from bookwright.operators.joins import join_null_safe, look_up, union_all
 from bookwright.operators.postings import document_type
 from bookwright.operators.running import running_totals_by_period
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import DENSE_CODEC, materialize
 
 # Each running balance and the amount that it accumulates.
 RUNNING_BALANCES = {"running_balance": "adjusted_amount", "running_converted_balance": "adjusted_converted_amount"}
@@ -78,7 +78,7 @@ def replace_documents(ledger: DataFrame, documents: DataFrame, legs: DataFrame,
         .agg(F.expr("true AS is_opening"), *(money(f"sum({name})").alias(name) for name in RUNNING_BALANCES.values()))
     )
     reopened = stored.where(f"{day} >= restart").join(replaced, key, "anti").selectExpr(*SIGNED_LEG)
-    tail = materialize(union_all([reopened, fresh, openings]), "reopened")
+    tail = materialize(union_all([reopened, fresh, openings]), "reopened", DENSE_CODEC)
     month = f"IF(is_opening, {_BEFORE_ALL_MONTHS}, {_MONTH_NUMBER})"
     balanced = _with_balances(tail, [F.asc_nulls_last("is_opening"), *ledger_order()], month)
     settled = stored.where(f"restart IS NULL OR {day} < restart").to(schemas.LEDGER)

@@ -11,7 +11,7 @@ from bookwright.operators.staging import Staged
 from bookwright.parallel import computed_once
 from bookwright.settings import Settings
 from bookwright.sources.rule_files import find_rules
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import DENSE_CODEC, materialize
 from bookwright.sources.source import Source
 
 
@@ -67,7 +67,7 @@ class Books:
     def store_legs(self) -> DataFrame:
         """Post now, so that everything asked for afterwards reads the stored legs."""
         if self._stored_legs is None:
-            self._stored_legs = materialize(self._posted, "legs")
+            self._stored_legs = materialize(self._posted, "legs", DENSE_CODEC)
         return self._stored_legs
 
     def by_entry(self, legs: DataFrame) -> DataFrame:

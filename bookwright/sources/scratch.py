@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.sources.files import FileSystem
 
+# For long tables of ids, digests and amounts, which Snappy leaves much larger.
+DENSE_CODEC = "zstd"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
@@ -33,14 +36,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A Parquet table rather than a checkpoint, so that later readers can skip columns and the
     planner knows the size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

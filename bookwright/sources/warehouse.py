@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from bookwright.parallel import run_together
 from bookwright.sources.files import FileSystem
-from bookwright.sources.scratch import scratch_folder
+from bookwright.sources.scratch import DENSE_CODEC, scratch_folder
 
 Notes = Mapping[str, Any]
 
@@ -125,7 +125,7 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/data-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by, compression=DENSE_CODEC)
         return folder
 
     def _parts(self, folder: str) -> dict[str, str]:

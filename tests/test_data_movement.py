@@ -65,3 +65,9 @@ def test_only_lines_that_lack_a_value_are_shuffled_to_their_items(large_scale, m
 def test_settled_documents_are_not_shuffled_again_for_their_parties(large_scale, messy_dir):
     plan = plan_of(Books.open(large_scale, messy_dir, SETTINGS).ap_ar_report())
     assert plan.partition("Exchange ")[2].startswith("hashpartitioning(txn_id")
+
+
+def test_legs_and_published_tables_are_stored_densely(spark):
+    legs = one_invoice(spark).store_legs()
+    for table in (legs, Warehouse(spark).replace("legs", legs)):
+        assert {file.split(".")[-2] for file in table.inputFiles()} == {"zstd"}
