@@ -91,7 +91,7 @@ class Staged:
     def table(self, name: str) -> DataFrame:
         """One whole clean table."""
         if name not in self._tables:
-            self._tables[name] = stage_table(name, self.source.table(name))
+            self._tables[name] = self._stage(name)
         return self._tables[name]
 
     def replacing(self, **tables: DataFrame) -> Staged:
@@ -149,6 +149,11 @@ class Staged:
             return lines.join(headers, list(key), how)
         return salted_join(lines, headers, key, long.toDF(*key, "pieces"), ["line_index"], how)
 
+    def _stage(self, name: str) -> DataFrame:
+        if name != "txn_lines":
+            return stage_table(name, self.source.table(name))
+        return ids_as_text(self._each_line_once(drop_deleted, lambda rows: drop_copies(rows, LINE)))
+
     def _each_line_once(self, shape: _Step, drop_repeats: _Step) -> DataFrame:
         """The raw lines in some shape. Only those that may have a copy go through ``drop_repeats``."""
         single, repeated = self._sifted_lines

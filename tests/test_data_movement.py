@@ -71,3 +71,9 @@ def test_legs_and_published_tables_are_stored_densely(spark):
     legs = one_invoice(spark).store_legs()
     for table in (legs, Warehouse(spark).replace("legs", legs)):
         assert {file.split(".")[-2] for file in table.inputFiles()} == {"zstd"}
+
+
+def test_staging_shuffles_only_the_lines_with_copies(spark):
+    lines = lines_with_copies(spark, 30).table("txn_lines")
+    assert "LeftAnti" in plan_of(lines).partition("Exchange")[0]
+    assert values(lines, "count(DISTINCT txn_id)", "sum(amount)") == [(20_000, 20_000)]
