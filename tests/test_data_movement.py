@@ -7,7 +7,7 @@ import pytest
 from bookwright import Books, Source, Warehouse
 from bookwright.operators.document_lines import document_lines
 from bookwright.operators.staging import Staged
-from bookwright.plans import validation
+from bookwright.plans import audit_export, validation
 from bookwright.plans.refresh import refresh_ledger
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 from bookwright.sources.scratch import materialize
@@ -77,3 +77,12 @@ def test_staging_shuffles_only_the_lines_with_copies(spark):
     lines = lines_with_copies(spark, 30).table("txn_lines")
     assert "LeftAnti" in plan_of(lines).partition("Exchange")[0]
     assert values(lines, "count(DISTINCT txn_id)", "sum(amount)") == [(20_000, 20_000)]
+
+
+def test_a_long_year_is_exported_by_as_many_tasks_as_it_needs(spark):
+    session = session_with(spark, {"sql.shuffle.partitions": "2", "bookwright.rowsPerTask": "5000"})
+    columns = ("'a' source_relation", "2024 audit_year", "id + 1 entry_number", "1 line_number")
+    journal = session.range(60_000).selectExpr(*columns).to(audit_export.JOURNAL)
+    read_back = audit_export.export_journal(journal, Warehouse(session))
+    assert len(read_back.inputFiles()) == 6
+    assert values(read_back, "count(*)", "count(DISTINCT entry_number)") == [(60_000, 60_000)]
