@@ -15,13 +15,14 @@ TOLERANCE = Decimal("0.01")
 Deal = Callable[[DataFrame], DataFrame]
 
 
-def diff_rows(prod: DataFrame, dev: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
+def diff_rows(prod: DataFrame, dev: DataFrame, ignore: Collection[str] = (), deal: Deal | None = None) -> DataFrame:
     """The distinct rows that only one of two builds has, with ``source`` saying which."""
     compared = [name for name in prod.columns if name not in ignore]
+    stacked = prod.selectExpr(*compared, "true AS in_prod").unionByName(dev.selectExpr(*compared, "false AS in_prod"))
+    if deal:
+        stacked = deal(stacked)
     return (
-        prod.selectExpr(*compared, "true AS in_prod")
-        .unionByName(dev.selectExpr(*compared, "false AS in_prod"))
-        .groupBy(*compared)
+        stacked.groupBy(*compared)
         .agg(F.expr("every(in_prod) AS prod_only"), F.expr("NOT any(in_prod) AS dev_only"))
         .where("prod_only OR dev_only")
         .selectExpr(*compared, "IF(prod_only, 'from prod', 'from dev') AS source")

@@ -74,7 +74,8 @@ def diff_ledgers(prod: Books, dev: Books, ignore: Collection[str]) -> DataFrame:
     if prod.staged is not dev.staged or set(SIGNED_LEG) & set(ignore):
         return diff_rows(prod.ledger_rows(), dev.ledger_rows(), ignore)
     # Under one chart a ledger row follows from its leg, which is a third of its size.
-    return ledger_without_balances(diff_rows(prod.legs, dev.legs, [RULE]), prod.chart, "source").drop(*ignore)
+    differing = diff_rows(prod.legs, dev.legs, [RULE], prod.by_entry)
+    return ledger_without_balances(differing, prod.chart, "source").drop(*ignore)
 
 
 def _tie_out(books: Books, reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from bookwright import Books, Source, Warehouse
+from bookwright.jobs import checks
 from bookwright.operators.document_lines import document_lines
 from bookwright.operators.staging import Staged
 from bookwright.plans import audit_export, validation
@@ -86,3 +87,8 @@ def test_a_long_year_is_exported_by_as_many_tasks_as_it_needs(spark):
     read_back = audit_export.export_journal(journal, Warehouse(session))
     assert len(read_back.inputFiles()) == 6
     assert values(read_back, "count(*)", "count(DISTINCT entry_number)") == [(60_000, 60_000)]
+
+
+def test_ledgers_are_compared_with_the_legs_of_an_entry_together(spark):
+    [shuffle] = shuffles_by_leg(checks.diff_ledger_rows(spark, one_invoice(spark).staged.source))
+    assert "account_id" not in shuffle
