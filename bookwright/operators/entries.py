@@ -155,8 +155,9 @@ class Entries:
             own = components.selectExpr(*DOCUMENT, "invoice_line_index AS line_index", *parts)
             joined = self._staged.join_headers(look_up(lines, own, LINE), headers)
         else:
-            headers = look_up(headers, components.selectExpr(*DOCUMENT, *parts), DOCUMENT)
-            joined = self._staged.join_headers(lines, headers, repeated_by="bundle_lines")
+            # Stored, or the optimizer would fold their constant type out of the key and shuffle the lines again.
+            shared = materialize(components.selectExpr(*DOCUMENT, *parts), "components")
+            joined = self._staged.join_headers(lines, headers, repeated_by="bundle_lines", details=shared)
         return joined.withColumns({name: F.expr(f"coalesce(part_{name}, {name})") for name in _COMPONENT_VALUES})
 
     def _tax_lines(self, *txn_types: str) -> DataFrame:

@@ -46,20 +46,32 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    salt: Sequence[str],
+    how: str = "inner",
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which each key listed in ``hot`` is spread over its number of ``pieces``.
 
     Rows go to a piece by the hash of their ``salt`` columns, which a retried task computes alike,
-    and the matching rows of ``other`` are repeated for every piece.
+    and the matching rows of ``other`` are repeated for every piece. ``details`` is then left-joined
+    on the same keys and pieces, so that neither side is shuffled again for it.
     """
+
+    def repeated(table: DataFrame) -> DataFrame:
+        pieces = "explode(sequence(0, coalesce(pieces, 1) - 1)) AS _piece"
+        return look_up(table, hot, keys).selectExpr(*table.columns, pieces)
+
     salted = look_up(rows, hot, keys).selectExpr(
         *rows.columns, f"pmod(hash({', '.join(salt)}), coalesce(pieces, 1)) AS _piece"
     )
-    repeated = look_up(other, hot, keys).selectExpr(
-        *other.columns, "explode(sequence(0, coalesce(pieces, 1) - 1)) AS _piece"
-    )
-    return salted.join(repeated, [*keys, "_piece"], how).drop("_piece")
+    joined = salted.join(repeated(other), [*keys, "_piece"], how)
+    if details is not None:
+        joined = joined.join(repeated(details), [*keys, "_piece"], "left")
+    return joined.drop("_piece")
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], conditions: list[str], how: str) -> DataFrame:

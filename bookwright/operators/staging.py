@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.keys import DOCUMENT, LINE
 from bookwright.functions.types import LONG, TEXT, schema
-from bookwright.operators.joins import salted_join, union_all
+from bookwright.operators.joins import look_up, salted_join, union_all
 from bookwright.operators.sizing import is_small, is_worth_sifting, rows_per_task, shuffle_partitions
 from bookwright.parallel import computed_once
 from bookwright.sources.scratch import materialize
@@ -138,16 +138,19 @@ class Staged:
         how: str = "inner",
         key: Sequence[str] = DOCUMENT,
         repeated_by: str | None = None,
+        details: DataFrame | None = None,
     ) -> DataFrame:
         """Join rows made from lines to rows made from headers, spreading each very long document over many tasks.
 
         ``key`` is what both sides call the columns of ``DOCUMENT``. If a header comes once for each of its
         rows in another table, ``repeated_by`` names that, and a document is as long as the product.
+        Such rows can be given as ``details``, which are left-joined where lines and headers have met.
         """
         long = self._long_documents(repeated_by)
         if long is None:
-            return lines.join(headers, list(key), how)
-        return salted_join(lines, headers, key, long.toDF(*key, "pieces"), ["line_index"], how)
+            joined = lines.join(headers, list(key), how)
+            return joined if details is None else look_up(joined, details, key)
+        return salted_join(lines, headers, key, long.toDF(*key, "pieces"), ["line_index"], how, details)
 
     def _stage(self, name: str) -> DataFrame:
         if name != "txn_lines":

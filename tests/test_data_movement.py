@@ -7,13 +7,14 @@ import pytest
 from bookwright import Books, Source, Warehouse
 from bookwright.jobs import checks
 from bookwright.operators.document_lines import document_lines
+from bookwright.operators.postings import post
 from bookwright.operators.staging import Staged
 from bookwright.plans import audit_export, validation
 from bookwright.plans.refresh import refresh_ledger
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 from bookwright.sources.scratch import materialize
 from tests.support import INCOME, SETTINGS, books_of, header, line, values
-from tests.test_plans import plan_of, session_with
+from tests.test_plans import books_with_a_long_document, plan_of, session_with
 
 
 def one_invoice(spark):
@@ -92,3 +93,9 @@ def test_a_long_year_is_exported_by_as_many_tasks_as_it_needs(spark):
 def test_ledgers_are_compared_with_the_legs_of_an_entry_together(spark):
     [shuffle] = shuffles_by_leg(checks.diff_ledger_rows(spark, one_invoice(spark).staged.source))
     assert "account_id" not in shuffle
+
+
+def test_components_cost_the_headers_and_lines_no_further_shuffle(spark):
+    staged = books_with_a_long_document(session_with(spark, {}), "invoice", 9000, "bundle_lines")
+    after_last_shuffle = plan_of(post(staged, SETTINGS, ["invoice"])).partition("Exchange")[0]
+    assert re.findall(r"Join .*_piece.*, (LeftOuter|Inner)", after_last_shuffle) == ["LeftOuter", "Inner"]
