@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bookwright.functions.choice import by_type
 from bookwright.functions.keys import COMPANY, DOCUMENT, LINE, TAGS, id_order
 from bookwright.operators import accounts
-from bookwright.operators.joins import look_up, union_all
+from bookwright.operators.joins import look_up, look_up_where, union_all
 from bookwright.operators.posting_rules import DEBIT, INVOICE_DISCOUNT_LABEL, LINE_CODINGS, TAX_INDEX_OFFSET
 from bookwright.operators.staging import Staged, first_per_group, with_document_type
 from bookwright.parallel import computed_once, run_together
@@ -153,7 +153,8 @@ class Entries:
         parts = [f"{name} AS part_{name}" for name in _COMPONENT_VALUES]
         if self._settings.corrected:
             own = components.selectExpr(*DOCUMENT, "invoice_line_index AS line_index", *parts)
-            joined = self._staged.join_headers(look_up(lines, own, LINE), headers)
+            lines = look_up_where(lines, F.expr("txn_type <=> 'invoice'"), own, LINE)
+            joined = self._staged.join_headers(lines, headers)
         else:
             # Stored, or the optimizer would fold their constant type out of the key and shuffle the lines again.
             shared = materialize(components.selectExpr(*DOCUMENT, *parts), "components")

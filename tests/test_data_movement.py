@@ -99,3 +99,8 @@ def test_components_cost_the_headers_and_lines_no_further_shuffle(spark):
     staged = books_with_a_long_document(session_with(spark, {}), "invoice", 9000, "bundle_lines")
     after_last_shuffle = plan_of(post(staged, SETTINGS, ["invoice"])).partition("Exchange")[0]
     assert re.findall(r"Join .*_piece.*, (LeftOuter|Inner)", after_last_shuffle) == ["LeftOuter", "Inner"]
+
+
+def test_only_invoice_lines_are_shuffled_to_their_own_components(large_scale, messy_dir):
+    legs = post(Staged.open(large_scale, messy_dir), SETTINGS.but(corrected=True), ["invoice", "bill"])
+    assert "Union" in re.split(r"Join \[[^\]]*line_index", plan_of(legs))[0]
