@@ -61,7 +61,8 @@ def check_not_null(
 def check_unique_keys(spark: SparkSession, source: Source | str, settings: Settings = STANDARD) -> DataFrame:
     """Find ledger keys that occur more than once, the mark of legs multiplied by bundles or rival accounts."""
     key = [*_TRANSACTION, "transaction_index", "account_id", "transaction_type"]
-    ledger = Books.open(spark, source, settings).ledger_rows()
+    books = Books.open(spark, source, settings)
+    ledger = books.by_entry(books.ledger_rows().select(*key, "adjusted_amount"))
     return checks.repeated_keys(ledger, key, total("adjusted_amount").alias("adjusted_total"))
 
 

@@ -104,3 +104,11 @@ def test_components_cost_the_headers_and_lines_no_further_shuffle(spark):
 def test_only_invoice_lines_are_shuffled_to_their_own_components(large_scale, messy_dir):
     legs = post(Staged.open(large_scale, messy_dir), SETTINGS.but(corrected=True), ["invoice", "bill"])
     assert "Union" in re.split(r"Join \[[^\]]*line_index", plan_of(legs))[0]
+
+
+def test_keys_are_counted_in_more_tasks_as_the_books_grow(spark):
+    session = session_with(spark, {"sql.shuffle.partitions": "2", "bookwright.rowsPerTask": "5000"})
+    for lines, tasks in ((12_000, 3), (57_000, 12)):
+        repeated = checks.check_unique_keys(session, books_with_a_long_document(session, "journal_entry", lines).source)
+        [shuffle] = shuffles_by_leg(repeated)
+        assert f", {tasks})" in shuffle and "partial_count" not in plan_of(repeated).partition(shuffle)[2]
