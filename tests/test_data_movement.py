@@ -112,3 +112,11 @@ def test_keys_are_counted_in_more_tasks_as_the_books_grow(spark):
         repeated = checks.check_unique_keys(session, books_with_a_long_document(session, "journal_entry", lines).source)
         [shuffle] = shuffles_by_leg(repeated)
         assert f", {tasks})" in shuffle and "partial_count" not in plan_of(repeated).partition(shuffle)[2]
+
+
+def test_the_legs_of_a_document_get_their_balances_in_one_task(spark, messy_dir):
+    session = session_with(spark, {"sql.adaptive.enabled": "false", "sql.autoBroadcastJoinThreshold": "10MB"})
+    ledger = Books.open(session, messy_dir, SETTINGS).general_ledger()
+    document = ("source_relation", "transaction_source", "transaction_id")
+    placed = {row[:-1] for row in values(ledger, *document, "spark_partition_id()", "running_balance")}
+    assert len(placed) == len({row[:-1] for row in placed}) and ledger.rdd.getNumPartitions() > 1
