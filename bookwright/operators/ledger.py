@@ -22,6 +22,15 @@ SIGNED_LEG = [*(name for name in schemas.POSTING.names if name != "converted_amo
 _MONTH_NUMBER = "year(transaction_date) * 12 + month(transaction_date)"
 _BEFORE_ALL_MONTHS = -(2**31)
 
+# A shuffle compresses best where what changes from row to row lies together, so the steadiest columns lead.
+_TRAVEL_ORDER = [
+    *(COMPANY, "transaction_source", "transaction_id", "customer_id", "vendor_id", "department_id", "class_id"),
+    *("account_id", "transaction_type", "transaction_index", "_negated", "_conversion", "_signed"),
+    *("created_at", "updated_at", "transaction_date"),
+]
+# Up to 18 digits, a decimal takes a third of the space in a shuffled row.
+_SHORT_MONEY = "DECIMAL(18, 4)"
+
 
 def sign_legs(legs: DataFrame, chart: DataFrame, spread_by: str | None = "transaction_id") -> DataFrame:
     """Attach the chart, and sign amounts so that they are positive on their account's normal side.
@@ -87,7 +96,33 @@ def replace_documents(ledger: DataFrame, documents: DataFrame, legs: DataFrame,
 
 def _with_balances(signed: DataFrame, order: list[Column], month: str) -> DataFrame:
     """Add the running balances. The legs of a document share most values, so they travel by company and month."""
-    return running_totals_by_period(signed, SERIES, order, RUNNING_BALANCES, COMPANY, month)
+    return running_totals_by_period(signed, SERIES, order, RUNNING_BALANCES, COMPANY, month, _repartition_legs)
+
+
+def _repartition_legs(signed: DataFrame, tasks: int, key: str) -> DataFrame:
+    """Shuffle signed legs with one short amount, its sign and what conversion adds, in place of three long amounts.
+
+    Amounts that cannot be restored from these, such as nulls, huge ones and opening balances, travel in full.
+    """
+    restored = {
+        "amount": "IF(_negated, -_signed, _signed)",
+        "adjusted_amount": "_signed",
+        "adjusted_converted_amount": "_signed + _conversion",
+    }
+    restorable = "abs(amount) = abs(_signed) AND _conversion IS NOT NULL"
+    packed = (
+        signed.selectExpr(
+            "*",
+            "amount <> adjusted_amount AS _negated",
+            f"try_cast(adjusted_amount AS {_SHORT_MONEY}) AS _signed",
+            f"try_cast(adjusted_converted_amount - adjusted_amount AS {_SHORT_MONEY}) AS _conversion",
+        )
+        .selectExpr("*", f"IF({restorable}, NULL, struct({', '.join(restored)})) AS _full")
+        .drop(*restored)
+    )
+    dealt = packed.select(*packed.drop(*_TRAVEL_ORDER).columns, *_TRAVEL_ORDER).repartition(tasks, key)
+    amounts = {name: money(f"IF(_full IS NULL, {value}, _full.{name})") for name, value in restored.items()}
+    return dealt.withColumns(amounts).select(*signed.columns)
 
 
 def _describe(balanced: DataFrame, chart: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ groups are counted first. Those too large for one task are cut into consecutive
 sort order, each slice is accumulated by itself, and the totals of earlier slices are added on.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,13 +85,15 @@ def running_totals_by_period(
     totals: Mapping[str, str],
     owner: str,
     time: str,
+    repartition: Callable[[DataFrame, int, str], DataFrame] = lambda rows, tasks, key: rows.repartition(tasks, key),
 ) -> DataFrame:
     """``running_totals`` of some columns, where rows of one ``owner`` and time are much alike across groups.
 
     ``owner`` is one of the keys, and ``time`` is a coarse SQL expression that rises with ``order``, nulls last.
     Each owner's rows are cut into periods that go to a task whole, so that like rows compress together in the
     shuffle, and a group opens each period with the total of its earlier ones. If the list of periods is too long
-    to broadcast, or one group crowds a period, the rows are dealt out by group instead.
+    to broadcast, or one group crowds a period, the rows are dealt out by group instead. A caller that knows a
+    narrower form for its rows to travel in passes its own ``repartition``.
     """
     spark = rows.sparkSession
     task_rows = rows_per_task(spark)
@@ -125,7 +127,7 @@ def running_totals_by_period(
     earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     carried = (F.sum(value).over(earlier).cast(rows.schema[value].dataType).alias(value) for value in totals.values())
     openings = sums.select(*part, *carried, F.expr("true AS _carried"))
-    dealt = union_all([placed.drop("_time", "_ways"), openings]).repartition(tasks_for(spark, total), "_lot")
+    dealt = repartition(union_all([placed.drop("_time", "_ways"), openings]), tasks_for(spark, total), "_lot")
     accumulated = _accumulate(dealt, part, [F.asc_nulls_last("_carried"), *order], totals)
     return accumulated.where("_carried IS NULL").select(*rows.columns, *totals)
 

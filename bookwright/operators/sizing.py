@@ -47,7 +47,7 @@ def is_small(table: DataFrame) -> bool:
     files = table._jdf.inputFiles()
     if not 0 < len(files) <= _MAX_SMALL_FILES:
         return False
-    allowance = _broadcast_limit(table.sparkSession)
+    allowance = broadcast_limit(table.sparkSession)
     for file in map(unquote, files):
         allowance -= FileSystem(table.sparkSession.sparkContext, file).size(file)
         if allowance < 0:
@@ -57,12 +57,13 @@ def is_small(table: DataFrame) -> bool:
 
 def is_worth_sifting(table: DataFrame) -> bool:
     """Whether a table is stored and so large that a further scan and a broadcast cost less than shuffling it."""
-    if table.isStreaming or _broadcast_limit(table.sparkSession) <= 0:
+    if table.isStreaming or broadcast_limit(table.sparkSession) <= 0:
         return False
     return len(table._jdf.inputFiles()) > 0 and not is_small(table)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast. It is not positive if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * _BYTES_PER_UNIT[unit]

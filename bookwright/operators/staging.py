@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
+from math import exp
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from bookwright.functions.keys import DOCUMENT, LINE
 from bookwright.functions.types import LONG, TEXT, schema
 from bookwright.operators.joins import look_up, salted_join, union_all
-from bookwright.operators.sizing import is_small, is_worth_sifting, rows_per_task, shuffle_partitions
+from bookwright.operators.sizing import broadcast_limit, is_worth_sifting, rows_per_task, shuffle_partitions
 from bookwright.parallel import computed_once
 from bookwright.sources.scratch import materialize
 from bookwright.sources.source import Source
@@ -19,6 +20,10 @@ from bookwright.sources.source import Source
 # The lines of a document that are not counted when long ones are looked for.
 _UNCOUNTED_LINES = 64
 
+# The Bloom filter of repeated keys is a table of numbered 64-bit words. A key sets a few bits in one of them.
+_BYTES_PER_WORD = 12
+_BITS_SET_PER_KEY = 3
+
 _Step = Callable[[DataFrame], DataFrame]
 
 
@@ -167,8 +172,9 @@ class Staged:
     def _sifted_lines(self) -> tuple[DataFrame | None, DataFrame]:
         """The raw lines that are known to have no copy, if any are, and all others.
 
-        Only a hash of each key is shuffled. Lines whose hashes collide merely count among the others,
-        as all lines do if the repeated hashes are too many to broadcast.
+        Only a hash of each key is shuffled, and the repeated ones go into a Bloom filter within the broadcast
+        limit. It misses no copy, and lines that it holds by chance merely count among the others. All lines
+        do if it would hold most of them.
         """
         raw = self.source.table("txn_lines")
         if not is_worth_sifting(raw):
@@ -176,10 +182,19 @@ class Staged:
         key_hash = F.xxhash64(*LINE)
         # Nearly all hashes are distinct, so counting them before the shuffle would only fill memory.
         counted = raw.select(key_hash.alias("_hash")).repartition("_hash").groupBy("_hash").count()
-        hashes = materialize(counted.where("count > 1").drop("count"), "repeated-hashes")
-        if not is_small(hashes):
+        hashes = materialize(counted.where("count > 1"), "repeated-hashes")
+        keys, deliveries = hashes.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+        words = max(min(keys // 2, broadcast_limit(self.source.spark) // _BYTES_PER_WORD), 1)
+        by_chance = (1 - exp(-_BITS_SET_PER_KEY * keys / (64 * words))) ** _BITS_SET_PER_KEY
+        total = raw.count()
+        if (total - deliveries) * (1 - by_chance) < total / 2:
             return None, raw
-        single, repeated = (raw.join(F.broadcast(hashes), key_hash == F.col("_hash"), how) for how in ("anti", "semi"))
+
+        word, bits = _place_in_filter(F.col("_hash"), words)
+        bloom = materialize(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "repeated-keys")
+        word, bits = _place_in_filter(key_hash, words)
+        held = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        single, repeated = (raw.join(F.broadcast(bloom), held, how) for how in ("anti", "semi"))
         return single, materialize(repeated, "repeated-lines")
 
     def _find_long_documents(self, repeated_by: str | None) -> DataFrame | None:
@@ -207,3 +222,11 @@ class Staged:
 
     def _of_type(self, name: str, txn_types: Sequence[str]) -> DataFrame:
         return self.table(name).where(F.col("txn_type").isin(*txn_types))
+
+
+def _place_in_filter(key_hash: Column, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a 64-bit hash belongs to, and its bits there, from separate parts of the hash."""
+    positions = (F.shiftrightunsigned(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_SET_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
+    word = F.shiftrightunsigned(key_hash, 6 * _BITS_SET_PER_KEY) % words
+    return word.cast("int"), reduce(lambda some, more: some.bitwiseOR(more), bits)

@@ -1,19 +1,22 @@
 """Large books move and store no more than they must, and get the same rows for it."""
 
 import re
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from bookwright import Books, Source, Warehouse
+from bookwright import Books, Source, Warehouse, schemas
 from bookwright.jobs import checks
 from bookwright.operators.document_lines import document_lines
+from bookwright.operators.ledger import general_ledger
 from bookwright.operators.postings import post
 from bookwright.operators.staging import Staged
 from bookwright.plans import audit_export, validation
 from bookwright.plans.refresh import refresh_ledger
 from bookwright.sources.raw_schemas import RAW_SCHEMAS
 from bookwright.sources.scratch import materialize
-from tests.support import INCOME, SETTINGS, books_of, header, line, values
+from tests.support import INCOME, SETTINGS, books_of, frame, header, line, values
 from tests.test_plans import books_with_a_long_document, plan_of, session_with
 
 
@@ -59,6 +62,59 @@ def test_only_lines_with_copies_are_shuffled_unless_they_are_many(spark, copies)
     assert values(lines, "count(DISTINCT txn_id)", "sum(amount)") == [(20_000, 20_000)]
 
 
+def shuffled(rows):
+    """The rows and bytes that the topmost shuffle of some rows writes. Adaptive execution must be off."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    steps = [plan]
+    while (step := steps.pop(0)).nodeName() != "Exchange":
+        steps += map(step.children().apply, range(step.children().size()))
+    return [step.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "shuffleBytesWritten")]
+
+
+def test_lines_are_still_sifted_when_a_list_of_their_copies_is_too_long_to_broadcast(spark):
+    staged = lines_with_copies(spark, 5_000)
+    staged.source.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = staged.lines(["bill"], "amount")
+    assert values(lines, "count(DISTINCT txn_id)", "sum(amount)") == [(20_000, 20_000)]
+    # Both deliveries of 5,000 lines, and a few of the other 15,000 by chance.
+    assert shuffled(lines)[0] < 10_500
+
+
+def test_legs_travel_narrow_to_their_running_balances(spark):
+    session = session_with(spark, {"sql.autoBroadcastJoinThreshold": "10MB", "sql.shuffle.partitions": "2"})
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    legs = session.range(20_000, numPartitions=1).selectExpr(
+        "'a' source_relation",
+        "string(id DIV 2) transaction_id",
+        "string(id % 2 + 3) account_id",
+        "IF(id % 2 = 0, 'debit', 'credit') transaction_type",
+        *(f"pmod(hash(id DIV 2), 100000) * 0.01 {name}" for name in ("amount", "converted_amount")),
+    )
+    chart = materialize(books_of(session).chart, "chart")
+    ledger = general_ledger(materialize(legs.to(schemas.POSTING), "legs"), chart)
+    rows, size = shuffled(ledger)
+    assert rows >= 20_000 and size / rows < 20
+
+
+def test_null_and_huge_amounts_reach_the_ledger_unchanged(spark):
+    huge, short = "999999999999999.9999", "99999999999999.9999"
+    pairs = [("1.5", "1.5"), ("-2", "-2.2001"), ("0", "3"), (None, "4"), ("5", None), (None, None)]
+    pairs += [(huge, huge), (short, huge), (huge, f"-{huge}"), (short, "199999999999999.9998")]
+    rows, expected = [], []
+    for month, pair in enumerate(pairs, 1):
+        amounts = [amount and Decimal(amount) for amount in pair]
+        for side, sign in (("credit", 1), ("debit", -1)):
+            rows.append(("a", str(INCOME), date(2024, month, 1), side, *amounts))
+            balances = [(amount or 0) if sign > 0 else 0 for amount in amounts]
+            expected.append((month, side, amounts[0], *(amount and sign * amount for amount in amounts), *balances))
+    columns = "source_relation string, account_id string, transaction_date date, transaction_type string"
+    legs = frame(spark, rows, f"{columns}, amount decimal(19,4), converted_amount decimal(19,4)")
+    ledger = general_ledger(legs.to(schemas.POSTING), books_of(spark).chart)
+    shown = ("amount", "adjusted_amount", "adjusted_converted_amount", "running_balance", "running_converted_balance")
+    assert values(ledger, "month(transaction_date)", "transaction_type", *shown) == expected
+
+
 def test_only_lines_that_lack_a_value_are_shuffled_to_their_items(large_scale, messy_dir):
     lines = document_lines(Staged.open(large_scale, messy_dir), ["bill"])
     assert "Union" in re.split(r"Join \[[^\]]*item_id", plan_of(lines))[0]
