@@ -11,6 +11,8 @@ from bookwright.functions.money import money
 from bookwright.operators.joins import join_null_safe, look_up, union_all
 from bookwright.operators.postings import document_type
 from bookwright.operators.running import running_totals_by_period
+from bookwright.operators.sizing import is_small
+from bookwright.sources.buckets import BUCKET
 from bookwright.sources.scratch import DENSE_CODEC, materialize
 
 # Each running balance and the amount that it accumulates.
@@ -18,6 +20,7 @@ RUNNING_BALANCES = {"running_balance": "adjusted_amount", "running_converted_bal
 
 # All that a ledger row holds beyond what follows from its account and its place in the series.
 SIGNED_LEG = [*(name for name in schemas.POSTING.names if name != "converted_amount"), *RUNNING_BALANCES.values()]
+_ACCOUNT_DETAILS = [name for name in schemas.CHART.names if name in schemas.LEDGER.names and name not in ACCOUNT]
 
 _MONTH_NUMBER = "year(transaction_date) * 12 + month(transaction_date)"
 _BEFORE_ALL_MONTHS = -(2**31)
@@ -51,13 +54,17 @@ def ledger_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in (*columns, *RUNNING_BALANCES.values())]
 
 
-def general_ledger(legs: DataFrame, chart: DataFrame) -> DataFrame:
+def general_ledger(legs: DataFrame, chart: DataFrame, bucket: Column | None = None) -> DataFrame:
     """The ledger of some legs. They are read twice and should be a stored table.
 
     Account details are attached after the sort, which keeps the shuffled rows narrow.
+
+    ``bucket`` is that of a table bucketed by company. It leads the sort and stays as a column, so that the rows can
+    be written as they come. A chart too large to broadcast is then attached first, as its join would undo the order.
     """
-    signed = sign_legs(legs, chart).selectExpr(*SIGNED_LEG)
-    return _describe(_with_balances(signed, ledger_order(), _MONTH_NUMBER), chart)
+    details = _ACCOUNT_DETAILS if bucket is not None and not is_small(chart) else []
+    signed = sign_legs(legs, chart).selectExpr(*SIGNED_LEG, *details)
+    return _describe(_with_balances(signed, ledger_order(), _MONTH_NUMBER, bucket), chart)
 
 
 def ledger_without_balances(legs: DataFrame, chart: DataFrame, *kept: str) -> DataFrame:
@@ -65,11 +72,13 @@ def ledger_without_balances(legs: DataFrame, chart: DataFrame, *kept: str) -> Da
     return _as_ledger(sign_legs(legs, chart), *kept).drop(*RUNNING_BALANCES)
 
 
-def replace_documents(ledger: DataFrame, documents: DataFrame, legs: DataFrame, chart: DataFrame) -> DataFrame:
-    """A stored ledger with all legs of some documents swapped for new ones.
+def replace_documents(
+    ledger: DataFrame, documents: DataFrame, legs: DataFrame, chart: DataFrame, bucket: Column
+) -> tuple[DataFrame, DataFrame]:
+    """A stored ledger with all legs of some documents swapped for new ones, as its settled and its rebalanced rows.
 
-    A series is sorted again only from the day of its first change. Its earlier rows, and all rows
-    of the other series, are carried over as they are.
+    A series is balanced again only from the day of its first change, in ``bucket`` order as in ``general_ledger``.
+    Its earlier rows, and all rows of the other series, are settled and carried over as they are.
     """
     key = ["transaction_id", COMPANY, "txn_type"]
     replaced = documents.withColumnRenamed("txn_id", "transaction_id")
@@ -79,24 +88,32 @@ def replace_documents(ledger: DataFrame, documents: DataFrame, legs: DataFrame,
     day = "coalesce(transaction_date, DATE '9999-12-31')"
     changed = stored.join(replaced, key, "semi").selectExpr(*SIGNED_LEG).unionByName(fresh)
     restarts = materialize(changed.groupBy(*SERIES).agg(F.expr(f"min({day}) AS restart")), "restarts")
-    stored = join_null_safe(stored, restarts, SERIES, "left")
+    # Hashing a task's restarts, at most one per series, takes far less memory than sorting its ledger rows.
+    stored = join_null_safe(stored, restarts if is_small(restarts) else restarts.hint("shuffle_hash"), SERIES, "left")
 
     openings = (
         stored.where(f"{day} < restart")
         .groupBy(*SERIES)
         .agg(F.expr("true AS is_opening"), *(money(f"sum({name})").alias(name) for name in RUNNING_BALANCES.values()))
     )
-    reopened = stored.where(f"{day} >= restart").join(replaced, key, "anti").selectExpr(*SIGNED_LEG)
-    tail = materialize(union_all([reopened, fresh, openings]), "reopened", DENSE_CODEC)
+    # Spark would run an anti join ahead of the filter by restart, and so shuffle and sort the whole ledger.
+    marked = stored.where(f"{day} >= restart").join(replaced.selectExpr(*key, "true AS is_replaced"), key, "left")
+    tail = union_all([marked.where("is_replaced IS NULL").selectExpr(*SIGNED_LEG), fresh])
+    if not is_small(chart):
+        tail = _with_account_details(tail, chart)
+    tail = materialize(union_all([tail, openings]), "reopened", DENSE_CODEC)
     month = f"IF(is_opening, {_BEFORE_ALL_MONTHS}, {_MONTH_NUMBER})"
-    balanced = _with_balances(tail, [F.asc_nulls_last("is_opening"), *ledger_order()], month)
+    balanced = _with_balances(tail, [F.asc_nulls_last("is_opening"), *ledger_order()], month, bucket)
     settled = stored.where(f"restart IS NULL OR {day} < restart").to(schemas.LEDGER)
-    return settled.unionByName(_describe(balanced.where("is_opening IS NULL"), chart))
+    return settled, _describe(balanced.where("is_opening IS NULL"), chart)
 
 
-def _with_balances(signed: DataFrame, order: list[Column], month: str) -> DataFrame:
+def _with_balances(signed: DataFrame, order: list[Column], month: str, bucket: Column | None) -> DataFrame:
     """Add the running balances. The legs of a document share most values, so they travel by company and month."""
-    return running_totals_by_period(signed, SERIES, order, RUNNING_BALANCES, COMPANY, month, _repartition_legs)
+    keys = SERIES
+    if bucket is not None:
+        signed, keys = signed.withColumn(BUCKET, bucket), [BUCKET, *SERIES]
+    return running_totals_by_period(signed, keys, order, RUNNING_BALANCES, COMPANY, month, _repartition_legs)
 
 
 def _repartition_legs(signed: DataFrame, tasks: int, key: str) -> DataFrame:
@@ -126,8 +143,14 @@ def _repartition_legs(signed: DataFrame, tasks: int, key: str) -> DataFrame:
 
 
 def _describe(balanced: DataFrame, chart: DataFrame) -> DataFrame:
-    """Turn ``SIGNED_LEG`` rows with running balances into ledger rows."""
-    return _as_ledger(look_up(balanced, chart, ACCOUNT, spread_by="transaction_id"))
+    """Turn ``SIGNED_LEG`` rows with running balances into ledger rows. Any account details or bucket they have stay."""
+    if not set(_ACCOUNT_DETAILS) <= set(balanced.columns):
+        balanced = _with_account_details(balanced, chart)
+    return _as_ledger(balanced, BUCKET) if BUCKET in balanced.columns else _as_ledger(balanced)
+
+
+def _with_account_details(legs: DataFrame, chart: DataFrame) -> DataFrame:
+    return look_up(legs, chart.select(*ACCOUNT, *_ACCOUNT_DETAILS), ACCOUNT, spread_by="transaction_id")
 
 
 def _as_ledger(rows: DataFrame, *kept: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bookwright.functions.keys import ENTRY
 from bookwright.operators import accounts, document_lines, ledger, periods, postings, settlement, statements
@@ -82,9 +82,12 @@ class Books:
         """The general ledger without its running balances, which makes it far cheaper."""
         return ledger.ledger_without_balances(self.legs, self.chart)
 
-    def general_ledger(self) -> DataFrame:
-        """Every leg with account details, signed amounts and running balances."""
-        return ledger.general_ledger(self.store_legs(), self.chart)
+    def general_ledger(self, bucket: Column | None = None) -> DataFrame:
+        """Every leg with account details, signed amounts and running balances.
+
+        Given the ``bucket`` of a table bucketed by company, the rows have it too and come in its order.
+        """
+        return ledger.general_ledger(self.store_legs(), self.chart, bucket)
 
     def general_ledger_by_period(self) -> DataFrame:
         """Monthly balances with their place in the statements."""

@@ -46,7 +46,7 @@ def refresh_ledger(source: Source, warehouse: Warehouse, settings: Settings) ->
     progress = materialize(_sync_progress(source, tables, applied), "progress")
 
     if before is None:
-        buckets, rows = ledger.buckets, Books(Staged(source), settings).general_ledger()
+        buckets, rows = ledger.buckets, Books(Staged(source), settings).general_ledger(ledger.bucket)
     else:
         changed = materialize(_changed_companies(progress, warehouse.read(_ROW_COUNTS, before["counts"])), "changed")
         if not (buckets := ledger.buckets_of(changed)):
@@ -55,7 +55,7 @@ def refresh_ledger(source: Source, warehouse: Warehouse, settings: Settings) ->
         touched = materialize(_touched_documents(source, tables, applied).join(reposted, COMPANY, "anti"), "touched")
         books = Books(Staged(_narrowed(source, tables, changed, touched)), settings)
         stored = ledger.read(buckets).join(reposted, COMPANY, "anti")
-        rows = replace_documents(stored, ids_as_text(touched), books.store_legs(), books.chart)
+        rows = replace_documents(stored, ids_as_text(touched), books.store_legs(), books.chart, ledger.bucket)
 
     # The counts take effect only with the ledger, whose notes name their version.
     warehouse.replace(_ROW_COUNTS, progress.select("table_name", COMPANY, "rows"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookwright.sources.warehouse import Notes, Warehouse
 
+BUCKET = "bucket"
 BUCKETS_SETTING = "spark.bookwright.buckets"
 _DEFAULT_BUCKETS = 32
 
@@ -19,7 +20,7 @@ class BucketedTable:
         self.name = name
         setting = int(warehouse.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
         self.buckets = range(self.notes.get("buckets", setting))
-        self._bucket = F.pmod(F.xxhash64(*key), F.lit(len(self.buckets))).alias("bucket")
+        self.bucket = F.pmod(F.xxhash64(*key), F.lit(len(self.buckets))).alias(BUCKET)
 
     @property
     def notes(self) -> Notes:
@@ -29,7 +30,7 @@ class BucketedTable:
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the keys of some rows fall in."""
-        return [row.bucket for row in rows.select(self._bucket).distinct().collect()]
+        return [row.bucket for row in rows.select(self.bucket).distinct().collect()]
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets."""
@@ -38,7 +39,7 @@ class BucketedTable:
     def replace(
         self,
         buckets: Collection[int],
-        rows: DataFrame,
+        rows: DataFrame | Sequence[DataFrame],
         notes: Notes | None = None,
         order: Sequence[Column | str] = (),
         clustered: bool = False,
@@ -46,8 +47,15 @@ class BucketedTable:
         """Publish rows as the whole content of some buckets, sorted by ``order`` within each file.
 
         Rows that come ``clustered``, with few keys in each task, are written from where they are, without a shuffle.
+        They may come in several pieces. One that already has its ``bucket`` is taken to be in order, and is not sorted.
         """
-        dealt = rows.select("*", self._bucket)
-        dealt = (dealt if clustered else dealt.hint("rebalance", "bucket")).sortWithinPartitions("bucket", *order)
+
+        def in_order(piece: DataFrame) -> DataFrame:
+            if BUCKET in piece.columns:
+                return piece
+            dealt = piece.select("*", self.bucket)
+            return (dealt if clustered else dealt.hint("rebalance", BUCKET)).sortWithinPartitions(BUCKET, *order)
+
+        first, *more = map(in_order, [rows] if isinstance(rows, DataFrame) else rows)
         notes = {**(notes or {}), "buckets": len(self.buckets)}
-        self.warehouse.replace_parts(self.name, dealt, "bucket", buckets, notes)
+        self.warehouse.replace_parts(self.name, first, BUCKET, buckets, notes, more)
