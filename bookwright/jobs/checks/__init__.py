@@ -21,6 +21,7 @@ from bookwright.parallel import run_together
 from bookwright.plans import validation
 from bookwright.plans.books import Books
 from bookwright.plans.build import publish_reports
+from bookwright.plans.side_by_side import publish_builds
 from bookwright.settings import Settings
 from bookwright.sources.raw_schemas import REPLICATED_TABLES
 from bookwright.sources.scratch import materialize
@@ -131,13 +132,7 @@ def compare_builds(
     excluded_account_types: Collection[str] = (),
 ) -> DataFrame:
     """Publish two builds side by side and list the months in which their row counts or totals differ."""
-    warehouse = Warehouse(spark, output)
-
-    def publish(name: str, settings: Settings) -> dict[str, DataFrame]:
-        books = Books.open(spark, source, settings)
-        return publish_reports(books, warehouse.section(name), validation.COMPARED_REPORTS)
-
-    builds = run_together(spark, {"prod": partial(publish, "prod", prod), "dev": partial(publish, "dev", dev)})
+    builds = publish_builds(Staged.open(spark, source), Warehouse(spark, output), {"prod": prod, "dev": dev})
     return validation.compare_reports(builds["prod"], builds["dev"], excluded_account_types)
 
 
