build_books: write tables per type without sorting their rows

Symptom: build_books spills to disk once its scan tasks get full splits of lines.
Evidence: To write one table per document type, Spark first sorted every task's wide rows by type. On 2.4 million lines, with splits under half full, the task that stages lines already held 218 MB and the one that writes postings 166 MB.
Fix: During a build, a task keeps one Parquet file open per type instead of sorting. The number of open files is bounded by the number of types and rules, and the session's setting is put back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3760 -> 3870 s, shuffle 9.45 -> 9.45 GB, spill 0.50 -> 0.00 GB, read 6.30 -> 6.30 GB, longest task 55 -> 63 s, peak JVM execution memory of a task 1095 -> 491 MB; at 6 GB of input CPU 17221 -> 16096 s, shuffle 68.75 -> 68.48 GB, spill 13.76 -> 6.08 GB, read 39.62 -> 39.20 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 1766 -> 1141 MB; with hot keys, at 1 GB of input CPU 3780 -> 3747 s, shuffle 9.64 -> 9.64 GB, spill 0.32 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 66 -> 56 s, peak JVM execution memory of a task 1019 -> 449 MB.

@@ -19,11 +19,12 @@ from bookwright.operators.postings import POSTING_RULES, RULE, document_of, enab
 from bookwright.operators.staging import Staged
 from bookwright.parallel import run_together
 from bookwright.plans.books import Books
-from bookwright.settings import Settings
+from bookwright.settings import DOCUMENT_TYPES, Settings
 from bookwright.sources.entity_layout import ENTITIES, entities_in_use
 from bookwright.sources.raw_schemas import REPLICATED_TABLES, entity_column
 from bookwright.sources.source import Source
 from bookwright.sources.warehouse import Warehouse
+from bookwright.sources.writers import unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -43,20 +44,21 @@ REPORT_KEYS = {"general_ledger": "unique_id", "cash_flow_statement": "account_un
 
 def build(source: Source, warehouse: Warehouse, settings: Settings) -> dict[str, DataFrame]:
     """Publish everything that the settings call for, and return the reports as stored."""
-    staged = Staged(source, publish_staged(source, warehouse, settings))
-    books = Books(staged, settings)
 
     def financial() -> dict[str, DataFrame]:
         posted = Books(staged, settings, publish_postings(staged, warehouse, settings))
         return publish_reports(posted, warehouse, REPORTS.keys() - OPERATIONAL_REPORTS, check_keys=True)
 
     def operational() -> dict[str, DataFrame]:
+        books = Books(staged, settings)
         if books.has_ap_ar_report:
             return publish_reports(books, warehouse, OPERATIONAL_REPORTS)
         warehouse.empty("ap_ar_report")
         return publish_reports(books, warehouse, ["expenses_sales_report"])
 
-    published = run_together(source.spark, {"financial": financial, "operational": operational})
+    with unsorted_writes(source.spark, max(len(DOCUMENT_TYPES), len(POSTING_RULES))):
+        staged = Staged(source, publish_staged(source, warehouse, settings))
+        published = run_together(source.spark, {"financial": financial, "operational": operational})
     return published["financial"] | published["operational"]
 
 
